@@ -48,6 +48,11 @@ def variance(number: str, *, sample: bool = False) -> str:
     return f"try_divide({exact}, {count} - {int(sample)})"
 
 
+def mean_above(number: str, level: str) -> str:
+    """The mean minus the aggregate `level`, taken via `center` so that no large terms cancel."""
+    return f"(max(center) - {level} + try_divide(sum(({number} - center) * n), {_occurrences(number)}))"
+
+
 def median(number: str) -> str:
     """The exact median. Moving values outside [`low`, `high`] onto its ends bounds the memory needed."""
     clamped = f"CASE WHEN {number} < low THEN low WHEN {number} > high THEN high ELSE {number} END"

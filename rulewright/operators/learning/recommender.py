@@ -101,14 +101,10 @@ def select_rules(
 
 def recommendations(profiles: DataFrame, model: Recommender, threshold: float = THRESHOLD) -> DataFrame:
     """One row per profile: the selected `rule_types` in rule order, the `best_rule` and its confidence."""
-    names = text_array(RULE_TYPES)
-    return (
-        profiles.select(*COLUMN_KEY, model.confidences(F.expr(FEATURES)).alias("scores"))
-        .selectExpr("*", f"IF(array_max(scores) > {threshold!r}D, array_max(scores), NULL) AS best_confidence")
-        .selectExpr(
-            *COLUMN_KEY,
-            f"filter({names}, (name, position) -> scores[position] > {threshold!r}D) AS rule_types",
-            f"element_at({names}, int(array_position(scores, best_confidence))) AS best_rule",
-            "best_confidence",
-        )
+    names, best, least = text_array(RULE_TYPES), "array_max(scores)", f"{threshold!r}D"
+    return profiles.select(*COLUMN_KEY, model.confidences(F.expr(FEATURES)).alias("scores")).selectExpr(
+        *COLUMN_KEY,
+        f"filter({names}, (name, position) -> scores[position] > {least}) AS rule_types",
+        f"IF({best} > {least}, {names}[array_position(scores, {best}) - 1], NULL) AS best_rule",
+        f"IF({best} > {least}, {best}, NULL) AS best_confidence",
     )

@@ -75,7 +75,7 @@ _ENTROPY = f"IF({_DISTINCT} < 2, 0D, least(greatest({_BITS}, 0D), log2({_DISTINC
 _MEAN = moments.mean("number")
 _MEDIAN = moments.median("number")
 _VARIANCE = moments.variance("number")
-_SKEW = f"try_divide(3 * ({_MEAN} - {_MEDIAN}), sqrt({_VARIANCE}))"
+_SKEW = f"try_divide(3 * {moments.mean_above('number', _MEDIAN)}, sqrt({_VARIANCE}))"
 _SKEWNESS = f"CASE WHEN {_VARIANCE} < double('inf') THEN IF(abs({_SKEW}) < {_NEGLIGIBLE_SKEW}, 0D, {_SKEW}) END"
 
 # Tallies are extra rows: one per `shape`, and one per double that several long numbers are `rounded` to.
