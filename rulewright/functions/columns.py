@@ -82,6 +82,10 @@ class SourceColumn:
         # Outside ANSI mode a plain cast would write small decimals with an exponent.
         return f"try_cast({self.quoted} AS STRING)"
 
+    @property
+    def shape(self) -> str:
+        return (text.shape if self.kind in ("string", "other") else text.ascii_shape)(self.text_form)
+
 
 def source_columns(schema: T.StructType) -> dict[str, SourceColumn]:
     """The columns of a schema by their exact names, in schema order."""

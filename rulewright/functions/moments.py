@@ -53,7 +53,11 @@ def mean_above(number: str, level: str) -> str:
     return f"(max(center) - {level} + try_divide(sum(({number} - center) * n), {_occurrences(number)}))"
 
 
+def clamped(number: str) -> str:
+    """The number, moved onto the nearer end of [`low`, `high`] if it lies outside. The median stays the same."""
+    return f"CASE WHEN {number} < low THEN low WHEN {number} > high THEN high ELSE {number} END"
+
+
 def median(number: str) -> str:
-    """The exact median. Moving values outside [`low`, `high`] onto its ends bounds the memory needed."""
-    clamped = f"CASE WHEN {number} < low THEN low WHEN {number} > high THEN high ELSE {number} END"
-    return f"percentile({clamped}, 0.5, n)"
+    """The exact median, in no more memory than the distinct values from `low` to `high` take."""
+    return f"percentile({clamped(number)}, 0.5, n)"

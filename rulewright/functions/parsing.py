@@ -48,11 +48,13 @@ def tests_passed(text: str) -> str:
         f"WHEN {wholly_matches(text, pattern)} THEN {LAYOUT_BITS[layout]}"
         for layout, pattern in LAYOUTS.items()
     )
+    flag = f"IF({_is_token(text, TRUE_TOKENS + FALSE_TOKENS)}, {FLAG}, 0)"
+    # The first and the fourth branch spare ordinary text the regexes it cannot match.
     return f"""
-        CASE WHEN {wholly_matches(text, NUMBER_PATTERN)} THEN {number}
+        CASE WHEN {text} >= 'A' THEN {flag}
+             WHEN {wholly_matches(text, NUMBER_PATTERN)} THEN {number}
              WHEN trim({text}) = '' THEN {NUMBER + INTEGER + BLANK}
-             WHEN {_is_token(text, TRUE_TOKENS + FALSE_TOKENS)} THEN {FLAG}
-             WHEN {text} < '0' OR {text} >= ':' THEN 0
+             WHEN substr({text}, 5, 1) NOT IN ('-', '/') AND substr({text}, 3, 1) != '.' THEN {flag}
              {layouts}
              ELSE 0 END"""
 

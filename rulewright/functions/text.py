@@ -15,23 +15,34 @@ SHAPE_SYMBOLS = {
     "A": string.ascii_uppercase,
     "9": string.digits,
     "P": ";!?",
-    "_": " ",
 }
 SHAPE_SEPARATORS = "@.:/-_"
 
 TIME_TEXT_PATTERN = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}"
-TIME_SHAPE = "9999-99-99_99:99:99.999999"
+
+# The double x in exponent notation with 15, 16 or 17 digits. Java 17 by itself sometimes prints too many.
+_FEWEST_DIGITS = "filter(transform(array('%.14e', '%.15e', '%.16e'), f -> format_string(f, x)), s -> double(s) = x)[0]"
+
+# The same from the exact digits of a long integer, where Java 17 rounds twice and can miss the last one.
+_ROUNDINGS = "transform(array(10000, 1000, 100, 10, 1), u -> round(CAST(bigint(x) AS DECIMAL(20)) / u) * u)"
+_LONG_DIGITS = (
+    f"concat(regexp_replace(string(filter({_ROUNDINGS}, r -> double(r) = x)[0]), '^(-?[0-9])', '$1.'),"
+    " CASE WHEN abs(x) < 1e17 THEN 'e+16' WHEN abs(x) < 1e18 THEN 'e+17' ELSE 'e+18' END)"
+)
 
 
 def shape(text: str) -> str:
     """One symbol per code point, so that 'Hi there!' has the shape 'Aa_aaaaaP'."""
+    digits_folded = f"regexp_replace({text}, {quote_text(r'\p{Nd}')}, '9')"
+    return ascii_shape(f"IF({text} RLIKE '[^ -~]', regexp_replace({digits_folded}, '[^ -~]', '_'), {text})")
+
+
+def ascii_shape(text: str) -> str:
+    """The shape of printable ASCII, such as the text form of a number: a table lookup, with no regex."""
     characters = "".join(SHAPE_SYMBOLS.values())
     symbols = "".join(symbol * len(group) for symbol, group in SHAPE_SYMBOLS.items())
-    other_digit = quote_text(r"[\p{Nd}&&[^9]]")
-    leftover = quote_text("[^" + "".join(SHAPE_SYMBOLS) + SHAPE_SEPARATORS.replace("-", r"\-") + "]")
-    # One table lookup settles nearly every character, which leaves the regexes little to replace.
-    translated = f"translate({text}, '{characters}', '{symbols}')"
-    return f"regexp_replace(regexp_replace({translated}, {other_digit}, '9'), {leftover}, '_')"
+    others = "".join(c for c in " " + string.punctuation if c not in characters + SHAPE_SEPARATORS)
+    return f"translate({text}, {quote_text(characters + others)}, '{symbols}{'_' * len(others)}')"
 
 
 def boolean_text(flag: str) -> str:
@@ -44,34 +55,17 @@ def time_text(time: str) -> str:
 
 
 def double_text(number: str) -> str:
-    """The shortest digits that read back as the double; with an exponent below 1e-4 and from 1e16."""
-    size = f"abs({number})"
-    positional = f"regexp_replace(string(CAST({number} AS DECIMAL(38, 21))), '(?<=[0-9])0+$', '')"
-    exponential = (
-        f"IF({size} >= 1e16 AND {size} < {2.0**63!r}, {_long_digits(number)}, {_fewest_digits(number)})"
-    )
-    return (
-        f"CASE WHEN {number} IS NULL OR {number} = 0 OR {size} >= 1e-3 AND {size} < 1e7 THEN string({number})"
-        f" WHEN {size} >= 1e-4 AND {size} < 1e16 THEN {positional}"
-        f" WHEN {size} = double('inf') THEN IF({number} > 0, 'inf', '-inf')"
+    """The shortest digits that read back as the double; with an exponent below 1e-4 and from 1e16.
+
+    Spark's own spelling is that one from 1e-3 up to 1e7. The rarer sizes are handled inside a lambda,
+    which names the number once and keeps their long formulas out of the generated code.
+    """
+    positional = "regexp_replace(string(CAST(x AS DECIMAL(38, 21))), '(?<=[0-9])0+$', '')"
+    exponential = f"IF(abs(x) BETWEEN 1e16 AND 1e19 AND try_cast(x AS BIGINT) = x, {_LONG_DIGITS}, {_FEWEST_DIGITS})"
+    rare = (
+        f"CASE WHEN abs(x) >= 1e-4 AND abs(x) < 1e16 THEN {positional}"
+        " WHEN abs(x) = double('inf') THEN IF(x > 0, 'inf', '-inf')"
         f" ELSE regexp_replace({exponential}, '[.]?0*e', 'e') END"
     )
-
-
-def _first_that_reads_back(number: str, spellings: list[str]) -> str:
-    tried = " ".join(f"WHEN double({spelling}) THEN {spelling}" for spelling in spellings[:-1])
-    return f"CASE {number} {tried} ELSE {spellings[-1]} END"
-
-
-def _fewest_digits(number: str) -> str:
-    """Exponent notation with 15, 16 or 17 digits. Java 17 by itself sometimes prints too many."""
-    spellings = [f"format_string('%.{decimals}e', {number})" for decimals in (14, 15, 16)]
-    return _first_that_reads_back(number, spellings)
-
-
-def _long_digits(number: str) -> str:
-    """The same for 17- to 19-digit integers, where Java 17 rounds twice and can miss the last digit."""
-    exact = f"CAST(bigint({number}) AS DECIMAL(20, 0))"
-    spellings = [f"string(bround({exact}, {-dropped}))" for dropped in (4, 3, 2, 1, 0)]
-    mantissa = f"regexp_replace({_first_that_reads_back(number, spellings)}, '^(-?[0-9])', '$1.')"
-    return f"concat({mantissa}, 'e+', string(length(string(abs({exact}))) - 1))"
+    is_rare = f"abs({number}) >= 1e7 OR abs({number}) < 1e-3 AND {number} != 0"
+    return f"IF({is_rare}, transform(array({number}), x -> {rare})[0], string({number}))"

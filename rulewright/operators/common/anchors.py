@@ -15,7 +15,6 @@ from rulewright.functions import moments
 from rulewright.operators.common.lookup import Lookup, join_on
 from rulewright.sources.scratch import materialize
 
-ANCHORS = ("center", "low", "high")
 MAX_BRACKET_VALUES = 50_000
 HISTOGRAM_BUCKETS = 4096
 
@@ -36,6 +35,11 @@ def find_anchors(counts: DataFrame, keys: Sequence[str], number: str, *extra: Co
     return anchors.drop("bracket_values")
 
 
+def with_anchors(counts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """The counts, each row with the anchors of its group's `measure` and any `extra` aggregates."""
+    return Lookup(find_anchors(counts, keys, "measure", *extra), keys, materialized=True).attach_to(counts)
+
+
 def _extent(number: str) -> list[Column]:
     """The range of some rows, and an upper bound on how many distinct numbers they hold."""
     distinct = f"""
@@ -54,24 +58,22 @@ def _halved(number: str) -> str:
 def _narrow(counts: DataFrame, brackets: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Shrink each bracket to the histogram bucket that holds the group's middle ranks.
 
-    Buckets are cut both evenly and at powers of two, so far-out values cost one pass, not one each.
+    Buckets are cut both evenly and by order of magnitude, so far-out values cost one pass, not one each.
     """
-    position = f"try_divide({_halved(number)} - {_halved('low')}, {_halved('high')} - {_halved('low')})"
+    position = f"try_divide({_halved('x')} - {_halved('low')}, {_halved('high')} - {_halved('low')})"
+    # Each end is a bucket of its own, so the next bracket is always strictly smaller.
     step = f"""
-        CASE WHEN {number} <= low THEN -1 WHEN {number} >= high THEN {HISTOGRAM_BUCKETS + 1}
-             ELSE floor({position} * {HISTOGRAM_BUCKETS}) END"""
-    inside = f"{number} > low AND {number} < high"
-    numbers = counts.select(*keys, number, "n").where(f"{number} IS NOT NULL AND n > 0")
+        CASE x WHEN low THEN -1 WHEN high THEN {HISTOGRAM_BUCKETS + 1}
+               ELSE floor({position} * {HISTOGRAM_BUCKETS}) END"""
     buckets = (
         Lookup(brackets, keys, materialized=True)
-        .attach_to(numbers)
+        .attach_to(counts.select(*keys, number, "n"))
+        .selectExpr("*", f"{moments.clamped(number)} AS x")
         .groupBy(
-            *keys,
-            F.expr(step).alias("step"),
-            F.expr(f"IF({inside}, sign({number}), NULL)").alias("side"),
-            F.expr(f"IF({inside}, floor(log2(abs({number}))), NULL)").alias("magnitude"),
+            *keys, F.expr(step).alias("step"), F.sign("x").alias("side"), F.rint(F.log2(F.abs("x"))).alias("magnitude")
         )
-        .agg(F.sum("n").alias("n"), *_extent(number))
+        .agg(F.sum("n").alias("n"), *_extent("x"))
+        .where("low IS NOT NULL")
     )
     group = Window.partitionBy(*keys)
     middle = buckets.withColumns(

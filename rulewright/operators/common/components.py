@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewright.operators.common.lookup import Lookup
-from rulewright.sources.scratch import materialize
+from rulewright.sources.scratch import materialize, write_out
 from rulewright.sources.tables import local_table
 
 # Contraction stops at this many edges; the remainder is cheaper to finish in memory.
@@ -22,7 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labelled = nodes.withColumn("component", F.col("node"))
     for step in count():
         ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(ordered.distinct())
+        edges = write_out(ordered.distinct())
         if edges.count() <= MAX_COLLECTED_EDGES:
             break
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (merged, neighbour)")

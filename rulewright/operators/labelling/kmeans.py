@@ -17,13 +17,15 @@ from rulewright.vocabulary import COLUMN_KEY, SEED
 
 MEMBER_SCHEMA = "table_name string, column_name string, clusterer string, cluster_name string, confidence double"
 
+CLUSTERS = 8
+
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-3
 _ATTEMPTS = 5
 _POINTS_PER_TASK = 100_000
 
 
-def kmeans_profiles(corpus: DataFrame, k: int = 8, seed: int = SEED) -> DataFrame:
+def kmeans_profiles(corpus: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Assign every profile to one of `k` clusters of its type, or fewer if it has fewer distinct points.
 
     Metrics span many orders of magnitude, so each is put on a signed log scale and then standardised

@@ -13,14 +13,14 @@ Typed tables and all-text lakes both become *cells*: rows of key columns that na
 size for one column or a million, and work is partitioned by value, so a huge column is no hot key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewright.functions import text, times
 from rulewright.functions.columns import SourceColumn, source_columns
-from rulewright.functions.sql import array_of, struct_of, switch, text_array
+from rulewright.functions.sql import array_of, quote_text, struct_of, switch
 from rulewright.operators.common.lookup import attach
 from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import spread
@@ -33,6 +33,7 @@ PRESENT = "measure IS NOT NULL"
 LAKE_SCHEMA = "row_id bigint, table_name string, column_name string, load_date date, cell_text string"
 
 _DIGITS_OF_A_DOUBLE = 15
+_RESERVED = (*VALUE, "n", "column_name", "position", "fraction", "texts", "wholes", "fractions")
 
 
 def to_cells(
@@ -46,36 +47,61 @@ def to_cells(
 
     Each slice by `by` is then treated as a table of its own. `columns` defaults to all the others.
     """
-    unfit = [name for name in by if not name.isidentifier() or name in (*VALUE, "n", "column_name")]
-    if unfit:
+    return _unpivot(table, table_name, by, columns, counted=False)
+
+
+def count_table(
+    table: DataFrame,
+    table_name: str | None = None,
+    *,
+    by: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """`count_values` of `to_cells`, at half the cost: columns go through the shuffle as numbers, not names."""
+    return _unpivot(table, table_name, by, columns, counted=True)
+
+
+def _unpivot(
+    table: DataFrame, table_name: str | None, by: Sequence[str], columns: Sequence[str] | None, counted: bool
+) -> DataFrame:
+    if unfit := [name for name in by if not name.isidentifier() or name in _RESERVED]:
         raise ValueError(f"rename {unfit} to slice by them: the names are reserved or need quoting")
     schema = source_columns(table.schema)
     chosen = [schema[name] for name in (schema if columns is None else columns) if name not in by]
-    names = {
-        "column_name": f"CAST({text_array(column.name for column in chosen)} AS ARRAY<STRING>)",
-        "kind": f"CAST({text_array(column.kind for column in chosen)} AS ARRAY<STRING>)",
-    }
-    # Flat arrays zipped once per row keep the generated code small, also for hundreds of columns.
-    arrays = {
-        **names,
-        "text": f"CAST({array_of(map(_text_slot, chosen))} AS ARRAY<STRING>)",
-        "whole": f"CAST({array_of(map(_whole_slot, chosen))} AS ARRAY<BIGINT>)",
-        "measure": f"CAST({array_of(map(_fraction_slot, chosen))} AS ARRAY<DOUBLE>)",
-    }
-    seconds = times.whole_units("whole", times.MICROS_PER_SECOND)
-    measure = f"coalesce(measure, length(text), IF(kind = 'timestamp', {seconds}, whole))"
-    cells = _zip_rows(spread(table), by, arrays).withColumns({"measure": F.expr(measure), "n": F.expr("1L")})
+
+    def per_column(expression: Callable[[SourceColumn], str], sql_type: str) -> str:
+        return f"CAST({array_of(map(expression, chosen))} AS ARRAY<{sql_type}>)"
+
+    # Three flat arrays per row keep the generated code small, also for hundreds of columns.
+    slots = (
+        spread(table)
+        .selectExpr(
+            *by,
+            f"{per_column(_text_slot, 'STRING')} AS texts",
+            f"{per_column(_whole_slot, 'BIGINT')} AS wholes",
+            f"{per_column(_fraction_slot, 'DOUBLE')} AS fractions",
+        )
+        .selectExpr(*by, "wholes", "fractions", "posexplode_outer(texts) AS (position, text)")
+        .where("position IS NOT NULL")
+        .selectExpr(*by, "position", "text", "wholes[position] AS whole", "fractions[position] AS fraction")
+    )
+    slots = slots.groupBy(*slots.columns).agg(F.count("*").alias("n")) if counted else slots.selectExpr("*", "1L AS n")
     if not by and not table.isStreaming:
         # A missing value that occurs zero times keeps the columns of an empty table in sight.
-        placeholders = _zip_rows(table.sparkSession.sql("SELECT 1"), (), names).selectExpr("*", "0L AS n")
-        cells = cells.unionByName(placeholders, allowMissingColumns=True)
-    return cells if table_name is None else cells.select(F.lit(table_name).alias("table_name"), "*")
-
-
-def _zip_rows(table: DataFrame, by: Sequence[str], arrays: dict[str, str]) -> DataFrame:
-    packed = table.selectExpr(*by, *(f"{array} AS {name}" for name, array in arrays.items()))
-    names = ", ".join(arrays)
-    return packed.selectExpr(*by, f"inline(arrays_zip({names})) AS ({names})")
+        placeholders = table.sparkSession.range(0, len(chosen), 1, 1).selectExpr("int(id) AS position", "0L AS n")
+        slots = slots.unionByName(placeholders, allowMissingColumns=True)
+    kind = per_column(lambda column: quote_text(column.kind), "STRING") + "[position]"
+    seconds = times.whole_units("whole", times.MICROS_PER_SECOND)
+    return slots.selectExpr(
+        *([] if table_name is None else [f"{quote_text(table_name)} AS table_name"]),
+        *by,
+        per_column(lambda column: quote_text(column.name), "STRING") + "[position] AS column_name",
+        f"{kind} AS kind",
+        "text",
+        "whole",
+        f"coalesce(fraction, length(text), IF({kind} = 'timestamp', {seconds}, whole)) AS measure",
+        "n",
+    )
 
 
 def _text_slot(column: SourceColumn) -> str:
@@ -97,7 +123,7 @@ def _fraction_slot(column: SourceColumn) -> str:
 
 def lake_cells(lake: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cells of a lake (`LAKE_SCHEMA`), keyed by `table_name`, `column_name` and `by`."""
-    return spread(lake).selectExpr(
+    return lake.selectExpr(
         *COLUMN_KEY,
         *by,
         "'string' AS kind",
@@ -146,17 +172,21 @@ def shape_histogram(cells: DataFrame) -> DataFrame:
 def text_form(value: str = "") -> str:
     """SQL for a cell's text form. `value` names a struct made by `SORT_KEY`, if the cell is in one."""
     prefix = f"{value}." if value else ""
-    spellings = {
+    return f"coalesce({prefix}text, {switch('kind', _spellings(prefix))})"
+
+
+def _spellings(prefix: str = "") -> dict[str, str]:
+    return {
         "bigint": f"string({prefix}whole)",
         "double": text.double_text(f"{prefix}measure"),
         "boolean": text.boolean_text(f"{prefix}whole = 1"),
         "timestamp": text.time_text(times.from_micros(f"{prefix}whole")),
     }
-    return f"coalesce({prefix}text, {switch('kind', spellings)})"
 
 
-# The shape of a present cell.
-SHAPE = f"IF(kind = 'timestamp', '{text.TIME_SHAPE}', {text.shape(text_form())})"
+# The shape of a present cell. All times have the same one, so any time can stand in for them.
+_SHAPE_WITHOUT_TEXT = text.ascii_shape(switch("kind", _spellings() | {"timestamp": "'1970-01-01 00:00:00.000000'"}))
+SHAPE = f"coalesce({text.shape('text')}, {_SHAPE_WITHOUT_TEXT})"
 
 # Orders a column's cells in their own type, missing first: numbers by size, text by code point.
 SORT_KEY = struct_of(measure="IF(kind IN ('string', 'other'), NULL, measure)", whole="whole", text="text")

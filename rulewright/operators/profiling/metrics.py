@@ -28,12 +28,17 @@ _NEGLIGIBLE_SKEW = 1e-9
 
 
 class Needs(Flag):
-    """The preparation a metric relies on. The profiler skips whatever no chosen metric needs."""
+    """The preparation a metric relies on. The profiler skips whatever no chosen metric needs.
+
+    `DISTINCT_VALUES` makes each value appear once. `SHAPES` adds a row per shape, with its count in
+    `shape_n`. `MIDDLES` adds a row with the `median` and the `mode`, and gives every value its `center`.
+    Added rows are null in all other columns.
+    """
 
     NOTHING = 0
     DISTINCT_VALUES = auto()
-    ANCHORS = auto()
-    TALLIES = auto()
+    SHAPES = auto()
+    MIDDLES = auto()
 
 
 @dataclass(frozen=True)
@@ -73,17 +78,11 @@ _BITS = f"log2({PRESENT_COUNT}) - try_divide(sum({_VALUE_N} * log2(n)), {PRESENT
 _ENTROPY = f"IF({_DISTINCT} < 2, 0D, least(greatest({_BITS}, 0D), log2({_DISTINCT})))"
 
 _MEAN = moments.mean("number")
-_MEDIAN = moments.median("number")
+_MEDIAN = "max(median)"
 _VARIANCE = moments.variance("number")
 _SKEW = f"try_divide(3 * {moments.mean_above('number', _MEDIAN)}, sqrt({_VARIANCE}))"
 _SKEWNESS = f"CASE WHEN {_VARIANCE} < double('inf') THEN IF(abs({_SKEW}) < {_NEGLIGIBLE_SKEW}, 0D, {_SKEW}) END"
 
-# Tallies are extra rows: one per `shape`, and one per double that several long numbers are `rounded` to.
-_SHAPE_N = "IF(shape IS NOT NULL, tally, NULL)"
-_MODE = """
-    min(CASE WHEN number IS NOT NULL THEN named_struct('rarity', -n, 'number', number)
-             WHEN rounded IS NOT NULL THEN named_struct('rarity', -tally, 'number', rounded) END).number"""
-
 # The standard profile. The order is that of the model's features.
 METRICS = (
     Metric("row_count", BASE, _ROWS, Needs.NOTHING),
@@ -91,24 +90,24 @@ METRICS = (
     Metric("absent_property", BASE, _ABSENT, Needs.NOTHING),
     Metric("value_present", BASE, f"try_divide({PRESENT_COUNT}, {_ROWS})", Needs.NOTHING),
     Metric("value_absent", BASE, f"try_divide({_ABSENT}, {_ROWS})", Needs.NOTHING),
-    Metric("unique_pattern_count", BASE, f"count({_SHAPE_N})", Needs.TALLIES),
+    Metric("unique_pattern_count", BASE, "count(shape_n)", Needs.SHAPES),
     Metric("unique_values_count", BASE, _DISTINCT),
     Metric("top_value_counts", BASE, f"max({_VALUE_N})"),
     Metric("bottom_value_counts", BASE, f"min({_VALUE_N})"),
-    Metric("top_pattern_counts", BASE, f"max({_SHAPE_N})", Needs.TALLIES),
-    Metric("bottom_pattern_counts", BASE, f"min({_SHAPE_N})", Needs.TALLIES),
+    Metric("top_pattern_counts", BASE, "max(shape_n)", Needs.SHAPES),
+    Metric("bottom_pattern_counts", BASE, "min(shape_n)", Needs.SHAPES),
     Metric("discrete_entropy", BASE, _ENTROPY),
     Metric("unique_values", BASE, f"try_divide({_DISTINCT}, {PRESENT_COUNT})"),
     Metric("mean", "numeric", _MEAN, Needs.NOTHING),
     Metric("sum", "numeric", moments.total("number"), Needs.NOTHING),
-    Metric("median", "numeric", _MEDIAN, Needs.ANCHORS),
-    Metric("std_dev", "numeric", f"sqrt({_VARIANCE})", Needs.ANCHORS),
-    Metric("mode", "numeric", _MODE, Needs.DISTINCT_VALUES | Needs.TALLIES),
+    Metric("median", "numeric", _MEDIAN, Needs.MIDDLES),
+    Metric("std_dev", "numeric", f"sqrt({_VARIANCE})", Needs.MIDDLES),
+    Metric("mode", "numeric", "max(mode)", Needs.DISTINCT_VALUES | Needs.MIDDLES),
     Metric("min", "numeric", "min(number)", Needs.NOTHING),
     Metric("max", "numeric", "max(number)", Needs.NOTHING),
-    Metric("pearson_skewness", "numeric", _SKEWNESS, Needs.ANCHORS),
+    Metric("pearson_skewness", "numeric", _SKEWNESS, Needs.MIDDLES),
     Metric("geometric_mean", "numeric", moments.geometric_mean("number"), Needs.NOTHING),
-    Metric("variance", "numeric", _VARIANCE, Needs.ANCHORS),
+    Metric("variance", "numeric", _VARIANCE, Needs.MIDDLES),
     Metric("empty_property", "string", count_of("measure = 0"), Needs.NOTHING),
     Metric("average_string_length", "string", f"try_divide(sum(measure * n), {PRESENT_COUNT})", Needs.NOTHING),
     Metric("string_length_min", "string", "min(measure)", Needs.NOTHING),

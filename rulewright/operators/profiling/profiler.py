@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from rulewright.functions import moments, parsing, times
 from rulewright.functions.sql import quote_name, quote_text
-from rulewright.operators.common.anchors import ANCHORS, find_anchors
+from rulewright.operators.common.anchors import find_anchors, with_anchors
 from rulewright.operators.common.lookup import Lookup, join_on
-from rulewright.operators.profiling.cells import PRESENT, SHAPE, count_values, keys_of, to_cells
+from rulewright.operators.profiling.cells import DIGEST, PRESENT, SHAPE, count_table, count_values, keys_of, to_cells
 from rulewright.operators.profiling.metrics import BASE, METRICS, Metric, Needs, metrics_for, metrics_named
 from rulewright.operators.profiling.semantic_types import (
     CELL_TESTS,
@@ -40,7 +40,7 @@ _METRIC_ERRORS = (
 )
 
 # Numbers with more digits than a double holds: different ones can be the same double.
-_IS_ROUNDED = f"kind = 'bigint' AND abs(measure) >= {2**53} OR kind = 'decimal' AND length(text) > 15"
+_IS_ROUNDED = f"kind = 'bigint' AND abs(measure) >= {2**53} OR kind = 'decimal' AND length(text) >= 15"
 
 
 def profile_table(
@@ -55,10 +55,10 @@ def profile_table(
 
     With `drop_nulls_first`, only values lost in conversion count as absent.
     """
-    cells = to_cells(table, table_name, by=by)
+    counts = count_table(table, table_name, by=by)
     if drop_nulls_first:
-        cells = cells.withColumn("n", F.expr(f"IF({PRESENT}, n, 0)"))
-    return profile_cells(cells, metrics)
+        counts = counts.withColumn("n", F.expr(f"IF({PRESENT}, n, 0)"))
+    return profile_counts(materialize(counts), metrics)
 
 
 def profile_cells(cells: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
@@ -80,11 +80,8 @@ def profile_counts(counts: DataFrame, metrics: Sequence[Metric] = METRICS) -> Da
     tested = counts.selectExpr("*", f"{CELL_TESTS} AS tests").selectExpr("*", f"{number} AS number")
     columns = decide_types(find_anchors(tested, [*keys, "kind"], "number", shared_tests("tests")))
     typed = Lookup(columns.drop("kind"), keys, materialized=True).attach_to(counts)
-
-    # Only parsed text has to be counted again: '007' and '7' have become one value.
-    parsed = F.expr("kind = 'string' AND target_type != 'string'")
-    values = count_values(convert_cells(typed.where(parsed))).unionByName(convert_cells(typed.where(~parsed)))
-    return _evaluate(values, convert_cells(typed), [*keys, *TYPES], metrics)
+    marked = typed.selectExpr("*", "kind = 'string' AND target_type != 'string' AS parsed")
+    return _evaluate(materialize(convert_cells(marked).drop("layout")), [*keys, *TYPES], metrics)
 
 
 def raw_metrics(cells: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
@@ -94,14 +91,15 @@ def raw_metrics(cells: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """
     keys, needs = keys_of(cells), _needs_of(metrics)
     values = count_values(cells) if Needs.DISTINCT_VALUES in needs else cells
-    if Needs.DISTINCT_VALUES in needs and needs & (Needs.ANCHORS | Needs.TALLIES):
+    if Needs.DISTINCT_VALUES in needs and needs != Needs.DISTINCT_VALUES:
         values = materialize(values)
-    if Needs.ANCHORS in needs:
-        values = Lookup(find_anchors(values, keys, "measure"), keys, materialized=True).attach_to(values)
-    values = values.selectExpr("*", f"{type_class('kind')} AS semantic_dtype")
-    # For shape metrics alone, the missing values are enough to keep every column in the result.
-    counted = values.where(f"NOT {PRESENT}") if {m.needs for m in metrics} == {Needs.TALLIES} else values
-    return _evaluate(counted, values, [*keys, "semantic_dtype"], metrics).drop("semantic_dtype")
+    if Needs.MIDDLES in needs:
+        values = with_anchors(values, keys)
+    return _evaluate(_as_stored(values), [*keys, "semantic_dtype"], metrics).drop("semantic_dtype")
+
+
+def _as_stored(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("*", f"{type_class('kind')} AS semantic_dtype", "false AS parsed")
 
 
 def numeric_moments(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -113,8 +111,7 @@ def numeric_moments(table: DataFrame, columns: Sequence[str], by: Sequence[str]
     metrics = [replace(m, aggregate=spread.get(m.name, m.aggregate)) for m in metrics_named(*names)]
     cells = to_cells(table, by=by, columns=columns)
     groups = [*keys_of(cells), "semantic_dtype"]
-    rows = _metric_rows(cells.selectExpr("*", f"{type_class('kind')} AS semantic_dtype"), groups)
-    return _aggregate(rows, groups, metrics).drop("semantic_dtype")
+    return _aggregate(_metric_rows(_as_stored(cells), groups), groups, metrics).drop("semantic_dtype")
 
 
 def profile_long_text(cells: DataFrame) -> DataFrame:
@@ -124,19 +121,13 @@ def profile_long_text(cells: DataFrame) -> DataFrame:
     no counting at all. The texts never leave the task that read them.
     """
     keys, metrics = keys_of(cells), metrics_for("string")
-    digests = f"stack(2, true, unhex(sha2(text, 256)), false, unhex(sha2({SHAPE}, 256)))"
+    digests = f"stack(2, true, {DIGEST}, false, unhex(sha2({SHAPE}, 256)))"
     counted = (
         cells.where(PRESENT)
         .selectExpr(*keys, "n", f"{digests} AS (is_value, digest)")
-        .groupBy(*keys, "is_value", "digest")
+        .groupBy(*keys, F.col("is_value").alias("present"), "digest")
         .agg(F.sum("n").alias("tally"))
-        .selectExpr(
-            *keys,
-            "tally",
-            "is_value AS present",
-            "IF(is_value, tally, NULL) AS n",
-            "IF(is_value, NULL, digest) AS shape",
-        )
+        .selectExpr(*keys, "present", "IF(present, tally, NULL) AS n", "IF(present, NULL, tally) AS shape_n")
     )
     frequencies = _aggregate(counted, keys, [metric for metric in metrics if metric.needs])
     sums = raw_metrics(cells, [metric for metric in metrics if not metric.needs])
@@ -151,13 +142,16 @@ def _needs_of(metrics: Sequence[Metric]) -> Needs:
     return reduce(or_, (metric.needs for metric in metrics), Needs.NOTHING)
 
 
-def _evaluate(
-    values: DataFrame, to_tally: DataFrame, groups: list[str], metrics: Sequence[Metric]
-) -> DataFrame:
-    """Aggregate the values together with the tallies, which saves joining two results."""
-    rows = _metric_rows(values, groups)
-    if Needs.TALLIES in _needs_of(metrics):
-        rows = rows.unionByName(_tallies(to_tally, groups), allowMissingColumns=True)
+def _evaluate(values: DataFrame, groups: list[str], metrics: Sequence[Metric]) -> DataFrame:
+    """Aggregate the values together with the added rows that the metrics need, which saves joining results."""
+    needs = _needs_of(metrics)
+    # Parsing has made '007' and '7' one value.
+    rows = _metric_rows(_count_again(values, "parsed") if Needs.DISTINCT_VALUES in needs else values, groups)
+    if Needs.SHAPES in needs:
+        shapes = values.where(PRESENT).groupBy(*groups, F.expr(SHAPE).alias("shape")).agg(F.sum("n").alias("shape_n"))
+        rows = rows.unionByName(shapes.drop("shape"), allowMissingColumns=True)
+    if Needs.MIDDLES in needs:
+        rows = rows.unionByName(_middles(values, groups), allowMissingColumns=True)
     if all(metric in METRICS for metric in metrics):
         return _aggregate(rows, groups, metrics)
     try:
@@ -181,7 +175,7 @@ def _metric_rows(values: DataFrame, groups: list[str]) -> DataFrame:
     """The columns that metrics read."""
     return values.selectExpr(
         *groups,
-        *(anchor for anchor in ANCHORS if anchor in values.columns),
+        *({"center"} & set(values.columns)),
         "n",
         "measure",
         f"{PRESENT} AS present",
@@ -192,14 +186,22 @@ def _metric_rows(values: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
-def _tallies(values: DataFrame, groups: list[str]) -> DataFrame:
-    pairs = f"stack(2, {SHAPE}, NULL, NULL, IF({_IS_ROUNDED}, measure, NULL)) AS (shape, rounded)"
+def _count_again(values: DataFrame, may_repeat: str) -> DataFrame:
+    """Merge equal values among the rows that meet `may_repeat`. The others are spared the shuffle."""
+    identity = [name for name in values.columns if name != "n"]
+    merged = values.where(may_repeat).groupBy(*identity).agg(F.sum("n").alias("n"))
+    return merged.unionByName(values.where(f"NOT {may_repeat}"))
+
+
+def _middles(values: DataFrame, groups: list[str]) -> DataFrame:
+    """The median and the smallest mode of each numeric column, on its values as doubles."""
+    numbers = values.where(f"semantic_dtype = 'numeric' AND {PRESENT}").selectExpr(
+        *groups, "low", "high", "measure", "n", f"parsed OR {_IS_ROUNDED} AS may_repeat"
+    )
     return (
-        values.where(PRESENT)
-        .selectExpr(*groups, "n", pairs)
-        .where("shape IS NOT NULL OR rounded IS NOT NULL")
-        .groupBy(*groups, "shape", "rounded")
-        .agg(F.sum("n").alias("tally"))
+        _count_again(numbers, "may_repeat")
+        .groupBy(*groups)
+        .agg(F.expr(moments.median("measure")).alias("median"), F.expr("min(struct(-n, measure)).measure AS mode"))
     )
 
 

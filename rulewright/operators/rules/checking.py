@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rulewright.functions import moments
 from rulewright.functions.sql import is_one_of, switch
-from rulewright.operators.common.anchors import find_anchors
-from rulewright.operators.common.lookup import Lookup, attach, join_on
+from rulewright.operators.common.anchors import with_anchors
+from rulewright.operators.common.lookup import attach, join_on
 from rulewright.operators.profiling.cells import PRESENT, SHAPE, count_values, keys_of, text_form
 from rulewright.operators.rules.catalog import BAND, band_error, vet_rules
-from rulewright.operators.rules.fitting import top_values
+from rulewright.operators.rules.fitting import ANCHORED_RULES, RULE_AGGREGATES, top_values
 from rulewright.sources.scratch import materialize
-from rulewright.vocabulary import AGGREGATE_RULES, COLUMN_KEY, ROW_RULES, SET_RULES
+from rulewright.vocabulary import AGGREGATE_RULES, COLUMN_KEY, ROW_RULES, RULE_TYPES, SET_RULES
 
 EVIDENCE_ROWS = 10
 
@@ -42,8 +42,15 @@ def check_counts(counts: DataFrame, rules: DataFrame, band: float = BAND) -> Dat
     Adds `problem` (see `vet_rules`), `row_count`, the `actual_value` of an aggregate and `error_rate`.
     """
     keys = keys_of(counts)
-    vetted = materialize(vet_rules(join_on(rules, _statistics(counts), _shared_keys(counts, rules), "left")))
-    violations = count_violations(counts, vetted.where("problem IS NULL")).drop("row_count", "error_rate")
+    known = rules.where(is_one_of("rule_type", RULE_TYPES)).select("rule_type").distinct()
+    rule_types = {rule_type for (rule_type,) in known.collect()}
+    results = vet_rules(join_on(rules, _statistics(counts, rule_types), _shared_keys(counts, rules), "left"))
+    if rule_types.isdisjoint(ROW_RULES):
+        results = results.withColumn("violation_count", F.lit(0))
+    else:
+        results = materialize(results)
+        violations = count_violations(counts, results.where("problem IS NULL")).drop("row_count", "error_rate")
+        results = join_on(results, violations, [*keys, "rule_id"], "left")
     actual = switch("rule_type", {rule_type: rule_type for rule_type in AGGREGATE_RULES})
     error_rate = f"""
         CASE WHEN problem IS NOT NULL THEN NULL
@@ -51,25 +58,19 @@ def check_counts(counts: DataFrame, rules: DataFrame, band: float = BAND) -> Dat
              WHEN {is_one_of("rule_type", AGGREGATE_RULES)} THEN {band_error("actual_value", "rho_num", band)}
              ELSE try_divide(violation_count, row_count) END"""
     return (
-        join_on(vetted, violations, [*keys, "rule_id"], "left")
-        .selectExpr("*", f"IF(problem IS NULL, nanvl({actual}, NULL) + 0D, NULL) AS actual_value")
+        results.selectExpr("*", f"IF(problem IS NULL, nanvl({actual}, NULL) + 0D, NULL) AS actual_value")
         .selectExpr("*", f"{error_rate} AS error_rate")
         .drop(*AGGREGATE_RULES, "kind", "rho_micros", "present_count", "distinct_count", "violation_count")
     )
 
 
-def _statistics(counts: DataFrame) -> DataFrame:
-    """Per column: its kind, its counts, and each aggregate under the name of the rule type that checks it."""
+def _statistics(counts: DataFrame, rule_types: set[str]) -> DataFrame:
+    """Per column: its kind, its counts, and the aggregates that `rule_types` check, each under that name."""
     keys = keys_of(counts)
-    aggregates = {
-        **_COUNTS,
-        "avg_in_range": moments.mean("measure"),
-        "sum_in_range": moments.total("measure"),
-        "median_in_range": moments.median("measure"),
-        "std_dev_in_range": f"sqrt({moments.variance('measure', sample=True)})",
-    }
-    anchored = Lookup(find_anchors(counts, keys, "measure"), keys, materialized=True).attach_to(counts)
-    return anchored.groupBy(*keys, "kind").agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    aggregates = {name: sql if name in rule_types else "double(NULL)" for name, sql in RULE_AGGREGATES.items()}
+    if rule_types & ANCHORED_RULES:
+        counts = with_anchors(counts, keys)
+    return counts.groupBy(*keys, "kind").agg(*(F.expr(sql).alias(name) for name, sql in (_COUNTS | aggregates).items()))
 
 
 def count_violations(cells: DataFrame, rules: DataFrame) -> DataFrame:

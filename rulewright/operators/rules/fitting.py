@@ -10,8 +10,8 @@ from rulewright.functions import moments, times
 from rulewright.functions.columns import SourceColumn, source_columns
 from rulewright.functions.sql import array_of, finite, quote_text, struct_of, switch, text_array
 from rulewright.functions.text import time_text
-from rulewright.operators.common.anchors import find_anchors
-from rulewright.operators.common.lookup import Lookup, attach, join_on
+from rulewright.operators.common.anchors import with_anchors
+from rulewright.operators.common.lookup import attach, join_on
 from rulewright.operators.common.ranking import top_per_group
 from rulewright.operators.profiling.cells import PRESENT, SORT_KEY, count_shapes, extremes, keys_of, text_form
 from rulewright.operators.rules.catalog import MAX_LISTED_VALUES
@@ -19,8 +19,17 @@ from rulewright.vocabulary import RULE_TYPES
 
 TOP_N = 5
 
+# What each aggregate rule is fitted to and checked on, and the ones that need `with_anchors` first.
+RULE_AGGREGATES = {
+    "avg_in_range": moments.mean("measure"),
+    "sum_in_range": moments.total("measure"),
+    "median_in_range": moments.median("measure"),
+    "std_dev_in_range": f"sqrt({moments.variance('measure', sample=True)})",
+}
+ANCHORED_RULES = {"median_in_range", "std_dev_in_range"}
+
 _TOP_RULES = {"top_N_values_in_set": TOP_N, "most_frequent_value_in_set": 1}
-_TWO_PASS_RULES = {"median_in_range", "std_dev_in_range", "values_in_set"}
+_TWO_PASS_RULES = {*ANCHORED_RULES, "values_in_set"}
 
 # These need a single scan of cells, which then need be neither counted nor materialized.
 ONE_PASS_RULES = set(RULE_TYPES) - {*_TOP_RULES, *_TWO_PASS_RULES, "matches_pattern"}
@@ -82,18 +91,13 @@ def _fit_summaries(counts: DataFrame, rule_types: list[str]) -> DataFrame:
         "greatest": "max(measure)",
         "earliest": "min(whole)",
         "latest": "max(whole)",
-        "mean": moments.mean("measure"),
-        "total": moments.total("measure"),
+        **{rule_type: sql for rule_type, sql in RULE_AGGREGATES.items() if rule_type in rule_types},
     }
     if _TWO_PASS_RULES.intersection(rule_types):
-        anchors = find_anchors(counts, keys, "measure", F.count("measure").alias("distinct_values"))
-        counts = Lookup(anchors, keys, materialized=True).attach_to(counts)
-        aggregates |= {
-            "median": moments.median("measure"),
-            "deviation": f"sqrt({moments.variance('measure', sample=True)})",
-            "set_size": "count(measure)",
-            "members": f"collect_list(IF({PRESENT} AND distinct_values <= {MAX_LISTED_VALUES}, {SORT_KEY}, NULL))",
-        }
+        counts = with_anchors(counts, keys, F.count("measure").alias("distinct_values"))
+    if "values_in_set" in rule_types:
+        is_listed = f"{PRESENT} AND distinct_values <= {MAX_LISTED_VALUES}"
+        aggregates |= {"set_size": "count(measure)", "members": f"collect_list(IF({is_listed}, {SORT_KEY}, NULL))"}
     summary = counts.groupBy(*keys, "kind").agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
 
     def of_measure(aggregate: str) -> dict[str, str]:
@@ -106,10 +110,7 @@ def _fit_summaries(counts: DataFrame, rule_types: list[str]) -> DataFrame:
     parameters = {
         "min_in_range": of_measure("least") | of_time("earliest"),
         "max_in_range": of_measure("greatest") | of_time("latest"),
-        "avg_in_range": of_measure("mean"),
-        "sum_in_range": of_measure("total"),
-        "median_in_range": of_measure("median"),
-        "std_dev_in_range": of_measure("deviation"),
+        **{rule_type: of_measure(rule_type) for rule_type in RULE_AGGREGATES},
         "values_are_not_empty": {"rho_num": "1D"},
         "values_are_empty": {"rho_num": "0D"},
         "values_are_unique": {"rho_num": "1D"},

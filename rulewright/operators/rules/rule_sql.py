@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from rulewright.functions import moments
 from rulewright.functions.columns import source_columns
 from rulewright.functions.sql import as_literal, is_one_of, quote_text, switch, template
-from rulewright.functions.text import shape
 from rulewright.operators.rules.catalog import BAND, band_error, vet_rules
 from rulewright.operators.rules.checking import EVIDENCE_ROWS
 from rulewright.sources.tables import local_table
@@ -15,7 +14,7 @@ from rulewright.vocabulary import AGGREGATE_RULES, COLUMN_KEY, ROW_RULES, SET_RU
 
 SQL_COLUMNS = ("violation_condition_sql", "validation_sql", "sample_sql")
 
-_FRAGMENTS = ("name_sql", "value_sql", "measure_sql", "text_sql")
+_FRAGMENTS = ("name_sql", "value_sql", "measure_sql", "text_sql", "shape_sql")
 
 # Two cheap quantiles fence in the middle, so the exact median holds a sliver of the values in memory.
 _MEDIAN = (
@@ -38,7 +37,7 @@ def bind_to_schema(rules: DataFrame, schema: StructType) -> DataFrame:
     """Vet one table's rules against its schema, and add the SQL fragments that read each rule's column."""
     columns = local_table(
         rules.sparkSession,
-        [(c.name, c.kind, c.quoted, c.value, c.measure, c.text_form) for c in source_columns(schema).values()],
+        [(c.name, c.kind, c.quoted, c.value, c.measure, c.text_form, c.shape) for c in source_columns(schema).values()],
         ", ".join(f"{name} string" for name in ("column_name", "kind", *_FRAGMENTS)),
     )
     # One row per field of a schema that is already in memory.
@@ -63,20 +62,20 @@ def with_expressions(bound: DataFrame, relation: str = "", band: float = BAND) -
         "values_are_not_empty": template("{value_sql} IS NULL"),
         "values_are_empty": template("{value_sql} IS NOT NULL"),
         **dict.fromkeys(SET_RULES, f"coalesce({outside_domain}, {template('{text_sql} NOT IN ({members_sql})')})"),
-        "matches_pattern": template(shape("{text_sql}") + " != {shape_sql}"),
+        "matches_pattern": template("{shape_sql} != {pattern_sql}"),
     }
     actuals = {rule: template(f"nanvl({aggregate}, NULL)") for rule, aggregate in _AGGREGATES.items()}
     rate = _by_family(
         row="try_divide(count_if({condition_sql}), count(*))",
         aggregate=band_error("{actual_sql}", "{rho_sql}", band),
-        unique="try_divide(count({value_sql}) - count(DISTINCT {value_sql}), count({value_sql}))",
+        unique="try_divide(sum(cnt - 1), sum(cnt))",
     )
     return (
         bound.selectExpr(
             "*",
             f"{quote_text(relation)} AS relation",
             f"{parameter} AS rho_sql",
-            f"{as_literal('rho_text')} AS shape_sql",
+            f"{as_literal('rho_text')} AS pattern_sql",
             f"array_join(transform(rho_set, member -> {as_literal('member')}), ', ') AS members_sql",
             f"concat_ws(' AND ', {this_column}) AS column_filter_sql",
         )
@@ -96,25 +95,36 @@ def export_sql(rules: DataFrame, schema: StructType, relation: str, band: float
     `validation_sql` returns the rule's `error_rate`. `sample_sql` returns evidence: violating rows,
     repeated values, or the expected and the actual aggregate.
     """
-    statements = (
-        _by_family(
-            row="{condition_sql}",
-            aggregate=f"/* the aggregate differs from {{rho_sql}} by more than {band:.0%} */",
-            unique="/* a present value occurs more than once */",
+    condition = _by_family(
+        row="{condition_sql}",
+        aggregate=f"/* the aggregate differs from {{rho_sql}} by more than {band:.0%} */",
+        unique="/* a present value occurs more than once */",
+    )
+    by_aggregate = _by_family(
+        row="SELECT {rate_sql} AS error_rate FROM {relation}",
+        aggregate="SELECT {rate_sql} AS error_rate FROM {relation}",
+        unique=(
+            "SELECT {rate_sql} AS error_rate FROM"
+            " (SELECT count(*) AS cnt FROM {relation} WHERE {value_sql} IS NOT NULL GROUP BY {value_sql})"
+        ),
+    )
+    # As a filter, the look-up in a domain table is planned as an ordinary anti-join.
+    by_filter = template(
+        "SELECT try_divide(count(*), (SELECT count(*) FROM {relation})) AS error_rate"
+        " FROM {relation} WHERE {condition_sql}"
+    )
+    sample = _by_family(
+        row=f"SELECT * FROM {{relation}} WHERE {{condition_sql}} LIMIT {EVIDENCE_ROWS}",
+        aggregate=(
+            "SELECT '{rule_type}' AS check_type, {rho_sql} AS expected_value,"
+            " {actual_sql} AS actual_value FROM {relation}"
         ),
-        template("SELECT {rate_sql} AS error_rate FROM {relation}"),
-        _by_family(
-            row=f"SELECT * FROM {{relation}} WHERE {{condition_sql}} LIMIT {EVIDENCE_ROWS}",
-            aggregate=(
-                "SELECT '{rule_type}' AS check_type, {rho_sql} AS expected_value,"
-                " {actual_sql} AS actual_value FROM {relation}"
-            ),
-            unique=(
-                "SELECT {value_sql} AS {name_sql}, count(*) AS cnt FROM {relation}"
-                f" GROUP BY 1 HAVING count(*) > 1 ORDER BY 2 DESC, 1 LIMIT {EVIDENCE_ROWS}"
-            ),
+        unique=(
+            "SELECT {value_sql} AS {name_sql}, count(*) AS cnt FROM {relation}"
+            f" GROUP BY 1 HAVING count(*) > 1 ORDER BY 2 DESC, 1 LIMIT {EVIDENCE_ROWS}"
         ),
     )
+    statements = (condition, f"IF(rho_domain IS NULL, {by_aggregate}, {by_filter})", sample)
     usable = with_expressions(bind_to_schema(rules, schema).where("problem IS NULL"), relation, band)
     return usable.select(*rules.columns, *(F.expr(sql).alias(name) for name, sql in zip(SQL_COLUMNS, statements)))
 

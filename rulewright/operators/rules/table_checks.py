@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from rulewright.functions.sql import array_of, is_one_of, quote_name, struct_of
 from rulewright.operators.common.lookup import attach
 from rulewright.operators.common.ranking import top_per_group
-from rulewright.operators.profiling.cells import count_values, to_cells
+from rulewright.operators.profiling.cells import count_table, to_cells
 from rulewright.operators.rules.catalog import BAND, MAX_LISTED_VALUES, band_error
 from rulewright.operators.rules.checking import EVIDENCE_ROWS, check_counts, set_members
 from rulewright.operators.rules.rule_sql import bind_to_schema, with_expressions
@@ -62,7 +62,7 @@ def check_table(table: DataFrame, rules: DataFrame, by: Sequence[str] = (), band
         .selectExpr(*by, "row_count", "inline(outcomes)")
     ]
     if columns := ruled_columns(counted, table.schema):
-        counts = materialize(count_values(to_cells(table, by=by, columns=columns)))
+        counts = materialize(count_table(table, by=by, columns=columns))
         results.append(check_counts(counts, counted, band).select(*results[0].columns))
     return compiled.select(*kept).join(reduce(DataFrame.unionByName, results), "rule_id", "left")
 

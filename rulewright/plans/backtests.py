@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewright.operators.learning.recommender import THRESHOLD, Recommender
-from rulewright.operators.profiling.cells import count_values, keys_of, to_cells
+from rulewright.operators.profiling.cells import count_table, count_values, keys_of, to_cells
 from rulewright.operators.rules.catalog import with_status
 from rulewright.operators.rules.checking import check_counts, unseen_values
 from rulewright.operators.rules.fitting import ONE_PASS_RULES, fit_rules, value_domains
@@ -22,8 +22,7 @@ def fit_then_check(
     older: DataFrame, newer: DataFrame, store: Store, rule_types: Sequence[str] = RULE_TYPES
 ) -> DataFrame:
     """Fit rule types to every column of `older`, and check `newer` against them."""
-    cells = to_cells(older)
-    counts = cells if set(rule_types) <= ONE_PASS_RULES else materialize(count_values(cells))
+    counts = to_cells(older) if set(rule_types) <= ONE_PASS_RULES else materialize(count_table(older))
     rules = store_large_sets(materialize(fit_rules(counts, rule_types)), counts, store)
     return with_status(check_table(newer, rules))
 
@@ -65,5 +64,5 @@ def backtest(cells: DataFrame, is_later: str, store: Store) -> DataFrame:
 
 def find_unseen_values(earlier: DataFrame, later: DataFrame, columns: Sequence[str], store: Store) -> DataFrame:
     """Store the earlier values of some columns as `domains`, and list the later values outside them."""
-    domains = store.table("domains").replace(value_domains(count_values(to_cells(earlier, columns=columns))))
-    return unseen_values(materialize(count_values(to_cells(later, columns=columns))), domains)
+    domains = store.table("domains").replace(value_domains(count_table(earlier, columns=columns)))
+    return unseen_values(materialize(count_table(later, columns=columns)), domains)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulewright.functions.sql import quote_name
 from rulewright.operators.common.lookup import attach
 from rulewright.operators.learning.recommender import THRESHOLD, Recommender, select_rules
-from rulewright.operators.profiling.cells import count_values, keys_of, lake_cells, to_cells
+from rulewright.operators.profiling.cells import count_table, count_values, keys_of, lake_cells
 from rulewright.operators.profiling.profiler import profile_counts
 from rulewright.operators.profiling.sampling import SAMPLE_ROWS, sample_rows
 from rulewright.operators.rules.catalog import MAX_LISTED_VALUES, PARAMETERS, RULE_KEY, complete_rules, merge_rules
@@ -62,7 +62,7 @@ def suggest_for_table(
     relation: str | None = None,
 ) -> DataFrame:
     """Write a table's `suggestions`, with SQL that checks them on `relation` (by default its name)."""
-    counts = materialize(count_values(to_cells(table, table_name)))
+    counts = materialize(count_table(table, table_name))
     rules = as_rule_table(recommend(counts, model, threshold), counts, store)
     return store.table("suggestions").replace(export_sql(rules, table.schema, relation or quote_name(table_name)))
 
@@ -107,7 +107,7 @@ def update_catalog(
     `catalog` may be `target.read()`. Sets too large to list are left out. Returns the merged catalog
     with this run's `action` on each rule and its `old_rule_id`.
     """
-    counts = materialize(count_values(to_cells(table, table_name)))
+    counts = materialize(count_table(table, table_name))
     fresh = recommend(counts, model, threshold).where(f"NOT {_IS_LARGE_SET}")
     merged = materialize(merge_rules(catalog, fresh))
     target.replace(merged.select(*catalog.columns))

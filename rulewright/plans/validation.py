@@ -8,9 +8,10 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rulewright.functions.sql import array_of, struct_of
-from rulewright.operators.profiling.cells import count_values, lake_cells, to_cells
+from rulewright.operators.profiling.cells import lake_cells, to_cells
 from rulewright.operators.rules.catalog import RULE_KEY, with_status
 from rulewright.operators.rules.checking import check_counts, count_ruled_values, duplicate_samples
 from rulewright.operators.rules.rule_sql import SQL_COLUMNS, export_sql
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 STATUSES = ("passed", "failed", "skipped")
 DAYS_PER_STEP = 31
-_STATEMENTS_PER_QUERY = 100
+_RULES_PER_QUERY = 10
 _FINDINGS = ("actual_value", "error_rate", "status", "problem")
 
 
@@ -115,6 +116,12 @@ def backfill_validation(
     return history.read()
 
 
+def store_rule_sql(rules: DataFrame, schema: StructType, relation: str, store: Store) -> DataFrame:
+    """Write a table's usable rules to `rule_sql`, as statements that run on `relation`."""
+    texts = export_sql(rules, schema, relation).select("rule_id", "column_name", "rule_type", *SQL_COLUMNS)
+    return store.table("rule_sql").replace(texts)
+
+
 def export_and_run(table: DataFrame, view: str, rules: DataFrame, store: Store) -> DataFrame:
     """Write the usable rules' SQL to `rule_sql`, then run the stored texts on the table, as `view`.
 
@@ -122,8 +129,7 @@ def export_and_run(table: DataFrame, view: str, rules: DataFrame, store: Store)
     """
     spark = store.spark
     table.createOrReplaceTempView(view)
-    texts = export_sql(rules, table.schema, view).select("rule_id", "column_name", "rule_type", *SQL_COLUMNS)
-    exported = store.table("rule_sql").replace(texts)
+    exported = store_rule_sql(rules, table.schema, view, store)
 
     def run(statements: Sequence[Row]) -> DataFrame:
         # As scalar subqueries of one query, aggregates over the same view are merged into one scan.
@@ -138,5 +144,6 @@ def export_and_run(table: DataFrame, view: str, rules: DataFrame, store: Store)
         return materialize(spark.sql(f"SELECT {outcomes} AS outcomes").selectExpr("inline_outer(outcomes)"))
 
     nothing = local_table(spark, [], "rule_id bigint, error_rate double, sample_rows int")
-    outcomes = map(run, batched(exported.toLocalIterator(), _STATEMENTS_PER_QUERY))
+    by_column = sorted(exported.collect(), key=lambda rule: rule.column_name)
+    outcomes = map_concurrently(spark, run, batched(by_column, _RULES_PER_QUERY))
     return exported.join(reduce(DataFrame.unionByName, outcomes, nothing), "rule_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewright.functions.sql import is_one_of
-from rulewright.operators.profiling.cells import count_values, lake_cells, to_cells
+from rulewright.operators.profiling.cells import count_table, lake_cells
 from rulewright.operators.rules import checking
 from rulewright.operators.rules.catalog import usable_text_rules, with_band, with_passed
 from rulewright.operators.rules.rolling import rolling_check
@@ -90,7 +90,7 @@ def aggregate_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate rate of every column of the order lines; a column that passes is a key."""
-    counts = count_values(to_cells(Dataset(spark, data_dir).table("lineitem")))
+    counts = count_table(Dataset(spark, data_dir).table("lineitem"))
     return with_passed(checking.duplicate_rates(counts))
 
 

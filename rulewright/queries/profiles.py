@@ -48,7 +48,7 @@ def profile_long_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base metrics of the embeddings, where a whole array is one value. Arrays have no useful shape."""
-    metrics = [metric for metric in metrics_for("other") if Needs.TALLIES not in metric.needs]
+    metrics = [metric for metric in metrics_for("other") if Needs.SHAPES not in metric.needs]
     return profiler.profile_table(Dataset(spark, data_dir).table("embeddings"), metrics=metrics)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rulewright.operators.learning import recommender
-from rulewright.operators.profiling.cells import PRESENT, count_values, to_cells
+from rulewright.operators.profiling.cells import PRESENT, count_table, count_values
 from rulewright.operators.profiling.semantic_types import coerce_cells, infer_types
 from rulewright.operators.rules import fitting
 from rulewright.operators.rules.catalog import RULE_KEY, with_band
@@ -66,7 +66,7 @@ def fit_range_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_aggregate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected mean, sum, median and deviation of every sensor channel, with their allowed bands."""
-    counts = materialize(count_values(to_cells(Dataset(spark, data_dir).table("sensor_frames"))))
+    counts = materialize(count_table(Dataset(spark, data_dir).table("sensor_frames")))
     return with_band(fitting.fit_rules(counts, AGGREGATE_RULES).select("column_name", "rule_type", "rho_num"))
 
 
@@ -88,7 +88,7 @@ def fit_pattern_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_rules_after_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rule types fitted to the converted shipment columns, so that numeric text gets value rules."""
-    counts = materialize(count_values(to_cells(Dataset(spark, data_dir).table("shipments"))))
+    counts = materialize(count_table(Dataset(spark, data_dir).table("shipments")))
     types = materialize(infer_types(counts))
     converted = materialize(count_values(coerce_cells(counts, types).drop("layout")))
     rules = fitting.fit_rules(converted).join(types, "column_name")

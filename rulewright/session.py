@@ -13,7 +13,6 @@ Result = TypeVar("Result")
 # No result depends on these settings; the library also runs in a session that has none of them.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",

@@ -16,7 +16,6 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -27,7 +26,7 @@ def write_csv(table: DataFrame, folder: str) -> None:
     """Export a table with every present value in its text form."""
     columns = source_columns(table.schema).values()
     texts = spread(table).selectExpr(*(f"{column.text_form} AS {column.quoted}" for column in columns))
-    texts.write.options(**DIALECT).csv(folder)
+    texts.write.options(**DIALECT, lineSep="\n").csv(folder)
 
 
 def read_csv(

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,14 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def row_groups_in(spark: SparkSession, path: str) -> int:
+    """The number of row groups of a Parquet file, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(_locate(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -34,21 +44,15 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(".draft")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if not system.rename(draft, location):
         raise OSError(f"could not publish {path}")

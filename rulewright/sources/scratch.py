@@ -28,3 +28,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, for results that several later steps read."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def write_out(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops that join a frame with itself.
+
+    A checkpoint inherits its plan's size estimate, which such a loop squares at every step until the
+    number itself exhausts the memory. A written table is measured afresh.
+    """
+    folder = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -8,27 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rulewright.functions.sql import quote_name
 from rulewright.sources import files
 from rulewright.sources.store import StoredTable
 
-# Inputs within this size range are worth a shuffle to get every core working on them.
-_MIN_SPREAD_BYTES = 512 * 1024
-_MAX_SPREAD_BYTES = 512 * 1024 * 1024
+FILE_FORMATS = ("parquet", "orc", "json")
 
+# Spreading a table pays if it has this many bytes for each core, and would use a quarter of them at most.
+_SPREAD_BYTES_PER_CORE = 64 * 1024
+_SPREAD_GAIN = 4
 
-def read_table(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
-    """Read a catalog table or view by name, or by path a file, a folder or a table this library stored."""
-    if "/" not in source and not files.exists(spark, source):
+
+def _is_catalog_name(spark: SparkSession, source: str) -> bool:
+    return "/" not in source and not files.exists(spark, source)
+
+
+def _format_of(path: str) -> str:
+    suffix = path.rstrip("/").rpartition(".")[2]
+    return suffix if suffix in FILE_FORMATS else "parquet"
+
+
+def read_table(spark: SparkSession, source: str) -> DataFrame:
+    """Read a catalog table or view by name, or by path a table this library stored, a folder or a file.
+
+    Files are Parquet unless the path ends in another of the `FILE_FORMATS`.
+    """
+    if _is_catalog_name(spark, source):
         return spark.table(source)
     stored = StoredTable(spark, source)
-    return stored.read() if stored.exists() else spark.read.format(file_format).load(source)
+    return stored.read() if stored.exists() else spark.read.format(_format_of(source)).load(source)
+
+
+def relation_of(spark: SparkSession, source: str) -> str:
+    """How a SQL statement names a source of `read_table`. For a stored table that is its latest write."""
+    if _is_catalog_name(spark, source):
+        return source
+    stored = StoredTable(spark, source)
+    path = stored.location() if stored.exists() else files.absolute(spark, source)
+    return f"{_format_of(path)}.{quote_name(path)}"
 
 
 def table_name_of(source: str) -> str:
     """The name to file a source under: a catalog name as it is, a path's last part without its suffix."""
     name = source.rstrip("/").rpartition("/")[2]
     stem, _, suffix = name.rpartition(".")
-    return stem if stem and suffix in ("parquet", "orc", "json", "csv") else name
+    return stem if stem and suffix in FILE_FORMATS else name
 
 
 def read_arriving(
@@ -51,17 +75,18 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a table of a few modest files over all cores before heavy per-row work.
+    """Deal a table of very few Parquet row groups over all cores before heavy per-row work.
 
-    A Parquet row group is read by one task, so such a table would occupy one core. Large tables
-    have splits enough and are never shuffled here.
+    A row group is read by one task, so such a table would leave most cores idle. Large tables have
+    row groups enough and are never shuffled here.
     """
-    if table.isStreaming:
-        return table
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    inputs = table._jdf.inputFiles()
-    if len(inputs) >= cores:
+    inputs = [] if table.isStreaming else table._jdf.inputFiles()
+    if not 0 < len(inputs) * _SPREAD_GAIN <= cores:
+        return table
+    paths = [unquote(path) for path in inputs if path.endswith(".parquet")]
+    if sum(files.size_of(spark, path) for path in paths) < cores * _SPREAD_BYTES_PER_CORE:
         return table
-    size = sum(files.size_of(spark, unquote(path)) for path in inputs)
-    return table.repartition(cores) if _MIN_SPREAD_BYTES <= size <= _MAX_SPREAD_BYTES else table
+    readers = sum(files.row_groups_in(spark, path) for path in paths)
+    return table.repartition(cores) if readers * _SPREAD_GAIN <= cores else table

@@ -2,11 +2,16 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame
 
+from rulewright.operators.learning.recommender import Recommender
+from rulewright.operators.learning.trees import Tree
 from rulewright.operators.profiling.cells import LAKE_SCHEMA
 from rulewright.sources.tables import local_table
+from rulewright.vocabulary import RULE_TYPES
 
 RULE_SCHEMA = (
     "rule_id bigint, table_name string, column_name string, rule_type string, confidence double, "
@@ -48,6 +53,27 @@ def lake_table(spark, loads: Sequence[tuple]) -> DataFrame:
     return local_table(spark, [(row_id, *cell) for row_id, cell in enumerate(cells)], LAKE_SCHEMA)
 
 
+def model_for(*rule_types: str) -> Recommender:
+    """A model that recommends these rule types for every column, and is exactly undecided on the others."""
+    return Recommender([[Tree([], [], [], [], [], [float(rule_type in rule_types)])] for rule_type in RULE_TYPES])
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def session_setting(spark, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def is_same(actual, expected) -> bool:
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(is_same, actual, expected))
