@@ -1,6 +1,13 @@
 """Ready-made analyses of a parcel warehouse and its landing lake (see `dataset`).
 
 Each function takes a session and the folder that holds the tables, and returns a DataFrame. What a
-query stores on the way goes to a new scratch store. The `.sql` files beside the code state the same
-results in DuckDB's SQL, and the tests hold the two against each other.
+query stores on the way goes to a new scratch store.
 """
+
+from importlib.resources import files
+
+
+def duckdb_statements() -> dict[str, str]:
+    """By query name, the statements in `sql/` that say in DuckDB's SQL what a query must return."""
+    statements = (path for path in (files(__name__) / "sql").iterdir() if path.name.endswith(".sql"))
+    return dict(sorted((path.name.removesuffix(".sql"), path.read_text()) for path in statements))
