@@ -1,0 +1,70 @@
+"""Training a recommender with MLlib's gradient-boosted trees, which work on any number of examples."""
+
+import math
+from collections import defaultdict
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rulewright.operators.learning.recommender import Recommender
+from rulewright.operators.learning.trees import Settings, Tree
+from rulewright.session import map_concurrently
+from rulewright.sources.scratch import materialize, scratch_folder
+from rulewright.vocabulary import COLUMN_KEY, RULE_TYPES, SEED
+
+# MLlib takes finite features only. A missing metric becomes the lowest one, so it always goes left.
+_FEATURE_LIMIT = 1e300
+_EXAMPLES_PER_TASK = 50_000
+
+
+def train_with_mllib(
+    examples: DataFrame, settings: Settings, *, weighted: bool = False, seed: int = SEED
+) -> Recommender:
+    """Fit one classifier per rule type, side by side.
+
+    MLlib has no `lambda_l2`, honours `num_leaves` through the depth, and draws features per node.
+    """
+    spark = examples.sparkSession
+    features = F.expr(f"transform(features, x -> least(greatest(x, {-_FEATURE_LIMIT}), {_FEATURE_LIMIT}))")
+    # MLlib samples its split candidates by position, so a fixed row order keeps the fit repeatable.
+    rows = materialize(
+        examples.repartition(examples.count() // _EXAMPLES_PER_TASK + 1, *COLUMN_KEY)
+        .sortWithinPartitions(*COLUMN_KEY)
+        .select(
+            array_to_vector(features).alias("features"),
+            (F.col("weight") if weighted else F.lit(1.0)).alias("weight"),
+            *(F.col("targets")[position].alias(rule_type) for position, rule_type in enumerate(RULE_TYPES)),
+        )
+    )
+
+    def fit(rule_type: str) -> list[Tree]:
+        classifier = GBTClassifier(
+            labelCol=rule_type,
+            weightCol="weight",
+            maxIter=settings.n_estimators,
+            maxDepth=min(settings.max_depth, math.ceil(math.log2(settings.num_leaves))),
+            minInstancesPerNode=settings.min_child_samples,
+            stepSize=settings.learning_rate,
+            featureSubsetStrategy=str(float(settings.colsample_bytree)),
+            seed=seed,
+        )
+        return _trees_of(spark, classifier.fit(rows))
+
+    return Recommender([[] for _ in RULE_TYPES] if rows.isEmpty() else map_concurrently(spark, fit, RULE_TYPES))
+
+
+def _trees_of(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
+    """Read a fitted model's nodes back from its saved form, the only place where Python can see them."""
+    folder = scratch_folder(spark, "classifier")
+    model.write().save(folder)
+    weights, splits, values = model.treeWeights, defaultdict(dict), defaultdict(dict)
+    for tree, node in spark.read.parquet(f"{folder}/data").collect():
+        if node.leftChild < 0:
+            # MLlib's margin is half the log-odds.
+            values[tree][node.id] = 2 * weights[tree] * node.prediction
+        else:
+            (threshold,) = node.split.leftCategoriesOrThreshold
+            splits[tree][node.id] = (node.split.featureIndex, threshold, node.leftChild, node.rightChild)
+    return [Tree.from_nodes(splits[tree], values[tree]) for tree in range(len(weights))]

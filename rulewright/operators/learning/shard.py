@@ -1,0 +1,95 @@
+"""What one task does with its shard of the examples: Newton boosting on histograms (Chen and Guestrin, 2016)."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark import cloudpickle
+
+from rulewright.operators.learning.trees import Settings, Tree, margin_of, sigmoid
+
+# Tasks receive this class with its code, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BINS = 128
+
+# A split must beat what the best of a few thousand splits gains on noise.
+MIN_GAIN = 8.0
+_MAX_STEP = 3.0
+_MIN_CURVATURE = 1e-3
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """The upper edges of a feature's quantile bins. The first bin is for missing values."""
+    ordered = np.sort(values[np.isfinite(values)])
+    picks = np.unique(ordered[:: len(ordered) // (BINS - 2) + 1])
+    following = np.searchsorted(ordered, picks, side="right")
+    inner = following < len(ordered)
+    return np.concatenate([[-sys.float_info.max], picks[inner] / 2 + ordered[following[inner]] / 2])
+
+
+class Shard:
+    """Examples, the columns of `features`, binned once for all the rule types that are learned from them."""
+
+    def __init__(self, features: np.ndarray, weight: np.ndarray, settings: Settings):
+        self.features, self.weight, self.settings = features, weight, settings
+        self.edges = [_bin_edges(values) for values in features]
+        self.bins = [np.searchsorted(edges, x) * ~np.isnan(x) for x, edges in zip(features, self.edges)]
+
+    def boost(self, target: np.ndarray, random: np.random.Generator) -> Iterator[Tree]:
+        """Trees whose leaves add up to the log-odds of `target`. The first also holds the prior."""
+        prior = np.log((self.weight @ target + 0.5) / (self.weight @ (1 - target) + 0.5))
+        margin = np.full(len(target), prior)
+        offer = max(round(self.settings.colsample_bytree * len(self.bins)), 1)
+        for number in range(self.settings.n_estimators):
+            probability = sigmoid(margin)
+            slopes = np.stack([probability - target, probability * (1 - probability)]) * self.weight
+            tree = self._grow(slopes, sorted(random.permutation(len(self.bins))[:offer].tolist()))
+            margin += margin_of([tree], self.features)
+            yield tree if number else tree._replace(leaf_value=[value + prior for value in tree.leaf_value])
+
+    def _grow(self, slopes: np.ndarray, offered: list[int]) -> Tree:
+        """One tree on the loss's gradient and curvature, always splitting the leaf that gains most."""
+        members = [np.arange(slopes.shape[1])]
+        sums = [self._running_sums(slice(None), slopes, offered)]
+        depths, offers, splits = [0], {0: self._best_split(sums[0])}, {}
+        while offers and len(splits) + 1 < self.settings.num_leaves:
+            node = max(offers, key=offers.get)
+            gain, choice, last_bin = offers.pop(node)
+            if gain <= MIN_GAIN:
+                break
+            feature, children = offered[choice], (len(members), len(members) + 1)
+            splits[node] = (feature, float(self.edges[feature][last_bin]), *children)
+            goes_left = self.bins[feature][members[node]] <= last_bin
+            left, right = members[node][goes_left], members[node][~goes_left]
+            # Only the smaller side is counted; the other is what remains of the parent.
+            counted = self._running_sums(min(left, right, key=len), slopes, offered)
+            sums += [counted, sums[node] - counted] if len(left) <= len(right) else [sums[node] - counted, counted]
+            members += [left, right]
+            depths += [depths[node] + 1] * 2
+            if depths[-1] < self.settings.max_depth:
+                offers |= {child: self._best_split(sums[child]) for child in children}
+        return Tree.from_nodes(splits, {node: self._step(running[:, 0, -1]) for node, running in enumerate(sums)})
+
+    def _running_sums(self, rows: np.ndarray | slice, slopes: np.ndarray, offered: list[int]) -> np.ndarray:
+        """The gradient, the curvature and the number of the rows up to each bin of each offered feature."""
+        bins = [self.bins[feature][rows] for feature in offered]
+        weights = (slopes[0][rows], slopes[1][rows], None)
+        return np.cumsum([[np.bincount(hit, weight, BINS) for hit in bins] for weight in weights], axis=2)
+
+    def _best_split(self, left: np.ndarray) -> tuple[float, int, int]:
+        """The gain, the position among the offered features and the last left bin of a leaf's best split."""
+        right = left[:, :, -1:] - left
+        allowed = np.minimum(left[2], right[2]) >= max(self.settings.min_child_samples, 1)
+        scores = (self._score(left) + self._score(right)) * allowed
+        best = np.unravel_index(scores.argmax(), scores.shape)
+        return scores[best] - self._score(left[:, 0, -1]), *best
+
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / self._damped(sums[1])
+
+    def _step(self, sums: np.ndarray) -> float:
+        return self.settings.learning_rate * min(max(-sums[0] / self._damped(sums[1]), -_MAX_STEP), _MAX_STEP)
+
+    def _damped(self, curvature: np.ndarray) -> np.ndarray:
+        return curvature + (self.settings.lambda_l2 + _MIN_CURVATURE)

@@ -1,6 +1,5 @@
-"""The numpy steps that tasks run on one batch or shard: walking a tree and growing one."""
+"""Trees, their settings, and walking them for a whole batch of examples inside a task."""
 
-import heapq
 import sys
 from typing import NamedTuple
 
@@ -12,16 +11,9 @@ from pyspark import cloudpickle
 # Tasks receive these functions with their code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BINS = 128
-
-# A split must beat what the best of a few thousand splits gains on noise.
-MIN_GAIN = 8.0
-_MAX_STEP = 3.0
-_MIN_CURVATURE = 1e-3
-
 
 class Settings(NamedTuple):
-    """How trees are boosted. The defaults are the untuned baseline."""
+    """How trees are boosted. The defaults are untuned."""
 
     num_leaves: int = 31
     max_depth: int = 15
@@ -42,6 +34,26 @@ class Tree(NamedTuple):
     right_child: list[int]
     leaf_value: list[float]
 
+    @classmethod
+    def from_nodes(cls, splits: dict[int, tuple[int, float, int, int]], values: dict[int, float]) -> "Tree":
+        """Lay out a tree whose root is node 0, sending missing values left.
+
+        `splits` holds the feature, the threshold and the two children of each inner node, and `values`
+        the value of each leaf.
+        """
+        inner = sorted(splits)
+        leaves = sorted(values.keys() - splits.keys())
+        child = {node: place for place, node in enumerate(inner)}
+        child |= {node: -place - 1 for place, node in enumerate(leaves)}
+        return cls(
+            split_feature=[splits[node][0] for node in inner],
+            threshold=[splits[node][1] for node in inner],
+            missing_left=[True] * len(inner),
+            left_child=[child[splits[node][2]] for node in inner],
+            right_child=[child[splits[node][3]] for node in inner],
+            leaf_value=[values[node] for node in leaves],
+        )
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long Arrow lists as the columns of a matrix, with NaN for null."""
@@ -69,77 +81,3 @@ def margin_of(trees: list[Tree], features: np.ndarray) -> np.ndarray:
     for tree in trees:
         margin += np.take(tree.leaf_value, leaves_reached(tree, features))
     return margin
-
-
-def derivatives(margin: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The gradient and the curvature of each example's weighted logistic loss."""
-    probability = sigmoid(margin)
-    return np.stack([probability - target, probability * (1 - probability)]) * weight
-
-
-def newton_step(gradient: np.ndarray, curvature: np.ndarray, lambda_l2: float) -> np.ndarray:
-    return np.clip(-gradient / (curvature + lambda_l2 + _MIN_CURVATURE), -_MAX_STEP, _MAX_STEP)
-
-
-def bin_features(features: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each value's quantile bin, and each feature's upper bin edges. Missing values get the lowest bin."""
-    edges = []
-    for values in features:
-        ordered = np.sort(values[np.isfinite(values)])
-        picks = np.unique(ordered[:: len(ordered) // (BINS - 2) + 1])
-        following = np.searchsorted(ordered, picks, side="right")
-        inner = following < len(ordered)
-        edges.append(np.concatenate([[-sys.float_info.max], picks[inner] / 2 + ordered[following[inner]] / 2]))
-    bins = [np.where(np.isnan(values), 0, np.searchsorted(upper, values)) for values, upper in zip(features, edges)]
-    return np.stack(bins, axis=1), edges
-
-
-def grow_tree(
-    bins: np.ndarray, edges: list[np.ndarray], slopes: np.ndarray, offered: np.ndarray, settings: Settings
-) -> Tree:
-    """Grow one tree on the `offered` features, always splitting the leaf that gains most."""
-    slots = bins[:, offered] + np.arange(len(offered)) * BINS
-    tree, leaves, splits = Tree([], [], [], [], [], []), [], []
-
-    def histogram(rows: np.ndarray) -> np.ndarray:
-        """Gradient, curvature and count of the rows up to each bin of each feature."""
-        hit = slots[rows].ravel()
-        weights = [*(slope[rows].repeat(len(offered)) for slope in slopes), None]
-        sums = [np.bincount(hit, weight, len(offered) * BINS) for weight in weights]
-        return np.stack(sums).reshape(3, len(offered), BINS).cumsum(axis=2)
-
-    def fit(sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (sums[1] + settings.lambda_l2 + _MIN_CURVATURE)
-
-    def place_leaf(leaf: int, rows: np.ndarray, left: np.ndarray, parent: tuple[list[int], int] | None) -> None:
-        total = left[:, :1, -1:]
-        value = settings.learning_rate * newton_step(*total[:2, 0, 0], settings.lambda_l2)
-        tree.leaf_value[leaf : leaf + 1], leaves[leaf : leaf + 1] = [float(value)], [(rows, left, parent)]
-
-    def offer_split(leaf: int, depth: int) -> None:
-        left = leaves[leaf][1]
-        right = left[:, :, -1:] - left
-        gain = (fit(left) + fit(right)) * (np.minimum(left[2], right[2]) >= max(settings.min_child_samples, 1))
-        best = np.unravel_index(gain.argmax(), gain.shape)
-        if depth < settings.max_depth and (net := gain[best] - fit(left[:, 0, -1])) > MIN_GAIN:
-            heapq.heappush(splits, (-net, leaf, depth, *best))
-
-    everyone = np.arange(len(bins))
-    place_leaf(0, everyone, histogram(everyone), None)
-    offer_split(0, 0)
-    while splits and len(leaves) < settings.num_leaves:
-        _, leaf, depth, choice, last_bin = heapq.heappop(splits)
-        (rows, sums, parent), node, sibling, feature = leaves[leaf], len(tree.threshold), len(leaves), offered[choice]
-        if parent:
-            parent[0][parent[1]] = node
-        for field, entry in zip(tree, (int(feature), float(edges[feature][last_bin]), True, -leaf - 1, -sibling - 1)):
-            field.append(entry)
-        goes_left = bins[rows, feature] <= last_bin
-        left, right = rows[goes_left], rows[~goes_left]
-        # Only the smaller side is counted; the other is what remains of the parent.
-        left_sums = histogram(left) if len(left) <= len(right) else sums - histogram(right)
-        place_leaf(leaf, left, left_sums, (tree.left_child, node))
-        place_leaf(sibling, right, sums - left_sums, (tree.right_child, node))
-        offer_split(leaf, depth + 1)
-        offer_split(sibling, depth + 1)
-    return tree

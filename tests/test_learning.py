@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from rulewright.operators.labelling.corpus import union_profiles
 from rulewright.operators.labelling.kmeans import MEMBER_SCHEMA
-from rulewright.operators.learning import boosting
+from rulewright.operators.learning import boosting, mllib
 from rulewright.operators.learning.boosting import Fit, train_recommenders
 from rulewright.operators.learning.evaluation import hamming_loss, predict, threshold_sweep
 from rulewright.operators.learning.examples import build_examples
@@ -76,12 +78,28 @@ def test_a_model_with_an_unknown_metric_is_refused(spark):
         Recommender.load(local_table(spark, trees, TREE_SCHEMA))
 
 
-@pytest.mark.parametrize(("shard", "largest_shard"), [(5000, 5000), (400, 5000), (300, 200)])
-def test_planted_rules_are_learned_on_one_shard_or_many(examples, monkeypatch, shard, largest_shard):
+@pytest.mark.parametrize("shard", [5000, 400])
+def test_planted_rules_are_learned_on_one_shard_or_many(examples, monkeypatch, shard):
     monkeypatch.setattr(boosting, "SHARD_EXAMPLES", shard)
-    monkeypatch.setattr(boosting, "MAX_SHARD_EXAMPLES", largest_shard)
-    (model,) = train_recommenders(examples.where("split = 'train'"), [Fit(QUICK)])
+    (model,) = train_recommenders(examples, [Fit(QUICK, "split = 'train'")])
     assert {len(trees) for trees in model.ensembles} == {QUICK.n_estimators}
+    assert_planted_rules_are_learned(examples, model)
+
+
+def test_examples_that_outgrow_the_shards_go_to_mllib(examples, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_SHARD_EXAMPLES", 100)
+    fitted, trees_of = {}, mllib._trees_of
+    monkeypatch.setattr(mllib, "_trees_of", lambda spark, gbt: trees_of(spark, fitted.setdefault(gbt.getLabelCol(), gbt)))
+    (model,) = train_recommenders(examples, [Fit(Settings(n_estimators=3), "split = 'train'")])
+    assert_planted_rules_are_learned(examples, model)
+    # The stored trees give the very probabilities of the classifier they were read from.
+    vectors = examples.withColumn("features", array_to_vector(F.expr("transform(features, x -> nvl(x, -1e300))")))
+    theirs = fitted["avg_in_range"].transform(vectors).select("column_name", vector_to_array("probability")[1])
+    ours = predict(examples, model).where("rule_type = 'avg_in_range'").select("column_name", "probability")
+    assert dict(ours.collect()) == pytest.approx(dict(theirs.collect()))
+
+
+def assert_planted_rules_are_learned(examples, model):
     losses = holdout_losses(examples, model)
     assert losses["values_are_unique"] <= 0.02 and losses["avg_in_range"] <= 0.02
     assert losses["values_are_not_empty"] == losses["matches_pattern"] == 0
