@@ -44,7 +44,7 @@ ARGUMENTS = {
     "--cluster-rules": {"required": True, "help": "the map from clusters to rule types"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "the confidence that a rule must exceed"},
     "--tolerance": {"type": float, "default": 0.0, "help": "the highest error rate that passes"},
-    "--limit": {"type": int, "help": "work on a sample of at most this many rows"},
+    "--limit": {"type": int, "help": "work on a sample of at most this many rows per table"},
     "--order-by": {"nargs": "+", "default": (), "help": "the columns by which evidence rows are chosen"},
     "--event-time": {"required": True, "help": "the column that says when a row happened"},
     "--load-time": {"required": True, "help": "the column that says when a row was loaded"},
@@ -147,10 +147,14 @@ def suggest(call: Call) -> None:
         suggestion.suggest_from_sample(*inputs, limit=call.args.limit, **options)
 
 
-@command("lake", "--model", "--threshold")
+@command("lake", "--model", "--threshold", "--limit")
 def suggest_lake(call: Call) -> None:
     """Recommend and fit rules for every lake column."""
-    suggestion.suggest_for_lake(call.read(call.args.lake), call.model(), call.store, call.args.threshold)
+    lake = call.read(call.args.lake)
+    if call.args.limit is not None:
+        profiling.sample_lake(lake, call.store, call.args.limit)
+        lake = call.store.table("sampled_cells").read()
+    suggestion.suggest_for_lake(lake, call.model(), call.store, call.args.threshold)
 
 
 @command("table", "--model", "--rules", "--name", "--threshold")

@@ -48,6 +48,12 @@ def variance(number: str, *, sample: bool = False) -> str:
     return f"try_divide({exact}, {count} - {int(sample)})"
 
 
+def running_variance(number: str, *, sample: bool = False) -> str:
+    """The variance of uncounted numbers in a single pass; exactly 0 if they are all the same."""
+    is_zero = f"count({number}) > {int(sample)} AND {is_constant(number)}"
+    return f"IF({is_zero}, 0D, {'var_samp' if sample else 'var_pop'}({number}))"
+
+
 def mean_above(number: str, level: str) -> str:
     """The mean minus the aggregate `level`, taken via `center` so that no large terms cancel."""
     return f"(max(center) - {level} + try_divide(sum(({number} - center) * n), {_occurrences(number)}))"

@@ -23,7 +23,7 @@ TIME_TEXT_PATTERN = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}"
 # The double x in exponent notation with 15, 16 or 17 digits. Java 17 by itself sometimes prints too many.
 _FEWEST_DIGITS = "filter(transform(array('%.14e', '%.15e', '%.16e'), f -> format_string(f, x)), s -> double(s) = x)[0]"
 
-# The same from the exact digits of a long integer, where Java 17 rounds twice and can miss the last one.
+# The same from the exact digits of a long integer, where double rounding makes Java 17 miss the last one.
 _ROUNDINGS = "transform(array(10000, 1000, 100, 10, 1), u -> round(CAST(bigint(x) AS DECIMAL(20)) / u) * u)"
 _LONG_DIGITS = (
     f"concat(regexp_replace(string(filter({_ROUNDINGS}, r -> double(r) = x)[0]), '^(-?[0-9])', '$1.'),"
@@ -45,6 +45,11 @@ def ascii_shape(text: str) -> str:
     return f"translate({text}, {quote_text(characters + others)}, '{symbols}{'_' * len(others)}')"
 
 
+def digest(text: str) -> str:
+    """32 bytes that stand for a whole text, where the text itself would be too long to shuffle or to keep."""
+    return f"unhex(sha2({text}, 256))"
+
+
 def boolean_text(flag: str) -> str:
     return f"CASE {flag} WHEN true THEN 'True' WHEN false THEN 'False' END"
 

@@ -166,8 +166,9 @@ def _dense_links(points: DataFrame, nearby: DataFrame, space: _Space) -> DataFra
     for halvings in range(1, _MAX_HALVINGS + 1):
         if undecided.selectExpr("coalesce(sum(1D * a_box.points * b_box.points), 0)").first()[0] <= MAX_POINT_PAIRS:
             break
+        involved = undecided.selectExpr("explode(array(a, b)) AS unit").distinct()
         halves = materialize(
-            points.where("dense")
+            attach(points, involved, ["unit"], "left_semi")
             .groupBy("unit", F.expr(part).alias("part"), F.expr(space.cell(halvings)).alias("half"))
             .agg(F.expr(space.box()).alias("box"))
         )

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rulewright.functions.sql import array_of, finite
+from rulewright.operators.labelling.votes import MEMBER_SCHEMA
 from rulewright.operators.profiling.metrics import METRIC_NAMES, metrics_for
 from rulewright.session import map_concurrently
 from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import local_table
 from rulewright.vocabulary import COLUMN_KEY, SEED
 
-MEMBER_SCHEMA = "table_name string, column_name string, clusterer string, cluster_name string, confidence double"
-
 CLUSTERS = 8
 
 _MAX_ITERATIONS = 100

@@ -19,6 +19,9 @@ from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import local_table
 from rulewright.vocabulary import COLUMN_KEY, RULE_TYPES
 
+MEMBER_SCHEMA = "table_name string, column_name string, clusterer string, cluster_name string, confidence double"
+CLUSTER_RULE_SCHEMA = "clusterer string, cluster_type string, cluster_no int, rule_type string"
+
 CLUSTERERS = ("kmeans", "dbscan")
 
 # The least confidence of an assignment in each band, highest first.

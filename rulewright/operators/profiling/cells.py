@@ -190,6 +190,3 @@ SHAPE = f"coalesce({text.shape('text')}, {_SHAPE_WITHOUT_TEXT})"
 
 # Orders a column's cells in their own type, missing first: numbers by size, text by code point.
 SORT_KEY = struct_of(measure="IF(kind IN ('string', 'other'), NULL, measure)", whole="whole", text="text")
-
-# Stands for a cell's whole text where the text itself would be too long to shuffle or to keep.
-DIGEST = "unhex(sha2(text, 256))"

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewright.functions import moments, parsing, times
-from rulewright.functions.sql import quote_name, quote_text
+from rulewright.functions.sql import finite, quote_name, quote_text
+from rulewright.functions.text import digest
 from rulewright.operators.common.anchors import find_anchors, with_anchors
 from rulewright.operators.common.lookup import Lookup, join_on
-from rulewright.operators.profiling.cells import DIGEST, PRESENT, SHAPE, count_table, count_values, keys_of, to_cells
+from rulewright.operators.profiling.cells import PRESENT, SHAPE, count_table, count_values, keys_of, to_cells
 from rulewright.operators.profiling.metrics import BASE, METRICS, Metric, Needs, metrics_for, metrics_named
 from rulewright.operators.profiling.semantic_types import (
     CELL_TESTS,
@@ -104,8 +105,7 @@ def _as_stored(cells: DataFrame) -> DataFrame:
 
 def numeric_moments(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sum, population spread, range and geometric mean of numeric columns, in one scan."""
-    # Uncounted cells carry no weights, so Spark's own running variance applies.
-    variance = f"IF({moments.is_constant('number')}, 0D, var_pop(number))"
+    variance = moments.running_variance("number")
     spread = {"std_dev": f"sqrt({variance})", "variance": variance}
     names = ("property_count", "mean", "sum", "std_dev", "variance", "min", "max", "geometric_mean")
     metrics = [replace(m, aggregate=spread.get(m.name, m.aggregate)) for m in metrics_named(*names)]
@@ -121,7 +121,7 @@ def profile_long_text(cells: DataFrame) -> DataFrame:
     no counting at all. The texts never leave the task that read them.
     """
     keys, metrics = keys_of(cells), metrics_for("string")
-    digests = f"stack(2, true, {DIGEST}, false, unhex(sha2({SHAPE}, 256)))"
+    digests = f"stack(2, true, {digest('text')}, false, {digest(SHAPE)})"
     counted = (
         cells.where(PRESENT)
         .selectExpr(*keys, "n", f"{digests} AS (is_value, digest)")
@@ -208,8 +208,7 @@ def _middles(values: DataFrame, groups: list[str]) -> DataFrame:
 def _aggregate(rows: DataFrame, groups: list[str], metrics: Sequence[Metric]) -> DataFrame:
     def reported(position: int, metric: Metric) -> str:
         applies = "true" if metric.applies_to == BASE else f"semantic_dtype = {quote_text(metric.applies_to)}"
-        value = f"metric_{position}"
-        return f"IF({applies} AND abs({value}) < double('inf'), {value} + 0D, NULL) AS {quote_name(metric.name)}"
+        return f"IF({applies}, {finite(f'metric_{position}')}, NULL) AS {quote_name(metric.name)}"
 
     aggregates = [F.expr(f"double({m.aggregate}) AS metric_{position}") for position, m in enumerate(metrics)]
     results = [reported(position, metric) for position, metric in enumerate(metrics)]

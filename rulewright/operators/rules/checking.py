@@ -9,11 +9,11 @@ from rulewright.functions import moments
 from rulewright.functions.sql import is_one_of, switch
 from rulewright.operators.common.anchors import with_anchors
 from rulewright.operators.common.lookup import attach, join_on
-from rulewright.operators.profiling.cells import PRESENT, SHAPE, count_values, keys_of, text_form
+from rulewright.operators.profiling.cells import PRESENT, SHAPE, VALUE, count_values, keys_of, text_form
 from rulewright.operators.rules.catalog import BAND, band_error, vet_rules
 from rulewright.operators.rules.fitting import ANCHORED_RULES, RULE_AGGREGATES, top_values
 from rulewright.sources.scratch import materialize
-from rulewright.vocabulary import AGGREGATE_RULES, COLUMN_KEY, ROW_RULES, RULE_TYPES, SET_RULES
+from rulewright.vocabulary import AGGREGATE_RULES, COLUMN_KEY, ROW_RULES, RULE_TYPES, SET_RULES, VALUE_RULES
 
 EVIDENCE_ROWS = 10
 
@@ -31,9 +31,11 @@ def _shared_keys(cells: DataFrame, rules: DataFrame) -> list[str]:
 
 
 def count_ruled_values(cells: DataFrame, rules: DataFrame) -> DataFrame:
-    """Materialized counts of just those columns that have a rule."""
+    """Materialized counts of just what the rules look at: their columns, and of some of those only the lengths."""
     keys = _shared_keys(cells, rules)
-    return materialize(count_values(attach(cells, rules.select(*keys).distinct(), keys, "left_semi")))
+    ruled = rules.groupBy(*keys).agg(F.bool_or(F.col("rule_type").isin(*VALUE_RULES)).alias("reads_text"))
+    needed = attach(cells, ruled, keys).withColumn("text", F.expr("IF(reads_text, text, NULL)"))
+    return materialize(count_values(needed.drop("reads_text")))
 
 
 def check_counts(counts: DataFrame, rules: DataFrame, band: float = BAND) -> DataFrame:
@@ -75,10 +77,27 @@ def _statistics(counts: DataFrame, rule_types: set[str]) -> DataFrame:
 
 def count_violations(cells: DataFrame, rules: DataFrame) -> DataFrame:
     """`row_count`, `violation_count` and `error_rate` per slice and row rule among vetted, usable rules."""
-    keys = keys_of(cells)
-    on = [key for key in keys if key in rules.columns]
+    return (
+        _test_cells(cells, rules)
+        .groupBy(*keys_of(cells), "rule_id")
+        .agg(F.sum("n").alias("row_count"), F.sum("violations").alias("violation_count"))
+        .selectExpr("*", "try_divide(violation_count, row_count) AS error_rate")
+    )
+
+
+def violating_values(cells: DataFrame, rules: DataFrame, size: int = EVIDENCE_ROWS) -> DataFrame:
+    """The values that most often violate each row rule among vetted, usable rules, with their `cnt`."""
+    tested = _test_cells(cells, rules).where("violations > 0")
+    offending = count_values(tested.selectExpr(*keys_of(cells), "rule_id", *VALUE, "violations AS n"))
+    return top_values(offending, size).selectExpr("rule_id", "place", "value_text", "n AS cnt")
+
+
+def _test_cells(cells: DataFrame, rules: DataFrame) -> DataFrame:
+    """Cells by `rule_id`, whose `n` add up to the rule's rows and whose `violations` to its violations."""
+    on = [key for key in keys_of(cells) if key in rules.columns]
+    identity = [*keys_of(cells), "rule_id", *VALUE]
     rules = rules.where(is_one_of("rule_type", ROW_RULES))
-    tested = attach(cells, rules.select(*on, "rule_id", "rule_type", "rho_num", "rho_micros", "rho_text"), on)
+    paired = attach(cells, rules.select(*on, "rule_id", "rule_type", "rho_num", "rho_micros", "rho_text"), on)
     violates = {
         "min_in_range": "IF(kind = 'timestamp', whole < rho_micros, measure < rho_num)",
         "max_in_range": "IF(kind = 'timestamp', whole > rho_micros, measure > rho_num)",
@@ -86,15 +105,16 @@ def count_violations(cells: DataFrame, rules: DataFrame) -> DataFrame:
         "values_are_empty": PRESENT,
         "matches_pattern": f"{PRESENT} AND {SHAPE} != rho_text",
     }
-    by_predicate = tested.selectExpr(*keys, "rule_id", "n", f"IF({switch('rule_type', violates)}, n, 0) AS bad")
-    candidates = tested.where(f"{_IS_SET_RULE} AND {PRESENT}").selectExpr("*", f"{text_form()} AS allowed_value")
-    outside = join_on(candidates, set_members(rules, on), [*on, "rule_id", "allowed_value"], "left_anti")
-    return (
-        by_predicate.unionByName(outside.selectExpr(*keys, "rule_id", "0L AS n", "n AS bad"))
-        .groupBy(*keys, "rule_id")
-        .agg(F.sum("n").alias("row_count"), F.sum("bad").alias("violation_count"))
-        .selectExpr("*", "try_divide(violation_count, row_count) AS error_rate")
+    by_predicate = paired.selectExpr(*identity, "n", f"IF({switch('rule_type', violates)}, n, 0) AS violations")
+    # Sets are met in a join on the value. Counting first keeps a common value from being a hot key.
+    candidates = (
+        paired.where(f"{_IS_SET_RULE} AND {PRESENT}")
+        .groupBy(*identity)
+        .agg(F.sum("n").alias("violations"))
+        .selectExpr("*", f"{text_form()} AS allowed_value")
     )
+    outside = join_on(candidates, set_members(rules, on), [*on, "rule_id", "allowed_value"], "left_anti")
+    return by_predicate.unionByName(outside.selectExpr(*identity, "0L AS n", "violations"))
 
 
 def set_members(rules: DataFrame, keys: list[str]) -> DataFrame:

@@ -29,7 +29,7 @@ def rolling_check(
             F.min("measure").alias("least"),
             F.max("measure").alias("greatest"),
             F.expr(moments.mean("measure")).alias("mean"),
-            F.expr(f"IF({moments.is_constant('measure')}, 0D, var_pop(measure) * count(measure))").alias("squares"),
+            F.expr(f"{moments.running_variance('measure')} * count(measure)").alias("squares"),
         )
     )
     fitted = Lookup(join_on(_pool_earlier_days(daily, day, window_days), daily, keys), keys)

@@ -26,10 +26,7 @@ _AGGREGATES = {
     "avg_in_range": f"try_divide({moments.denoised_sum('{measure_sql}')}, count({{measure_sql}}))",
     "sum_in_range": moments.denoised_sum("{measure_sql}"),
     "median_in_range": _MEDIAN,
-    "std_dev_in_range": (
-        f"IF(count({{measure_sql}}) > 1 AND {moments.is_constant('{measure_sql}')},"
-        " 0D, stddev_samp({measure_sql}))"
-    ),
+    "std_dev_in_range": f"sqrt({moments.running_variance('{measure_sql}', sample=True)})",
 }
 
 

@@ -5,12 +5,12 @@ scan and no shuffle. Rules that need to compare values with each other go throug
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rulewright.functions.columns import source_columns
 from rulewright.functions.sql import array_of, is_one_of, quote_name, struct_of
 from rulewright.operators.common.lookup import attach
 from rulewright.operators.common.ranking import top_per_group
@@ -20,7 +20,7 @@ from rulewright.operators.rules.checking import EVIDENCE_ROWS, check_counts, set
 from rulewright.operators.rules.rule_sql import bind_to_schema, with_expressions
 from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import spread
-from rulewright.vocabulary import ROW_RULES, SEED, SET_RULES
+from rulewright.vocabulary import ROW_RULES, SEED, SET_RULES, VALUE_RULES
 
 # Beyond this many rules, joining them to value counts beats one very wide aggregate.
 MAX_SCAN_RULES = 400
@@ -39,32 +39,40 @@ def check_table(table: DataFrame, rules: DataFrame, by: Sequence[str] = (), band
     Returns the rules with `rule_id`, `problem`, the slice, `row_count`, `actual_value` and
     `error_rate`. An unusable rule has one row, without results.
     """
-    bound = bind_to_schema(rules, table.drop(*by).schema)
-    kept = [*dict.fromkeys([*rules.columns, "rule_id"]), "problem"]
+    bound = with_expressions(bind_to_schema(rules, table.drop(*by).schema), band=band)
+    described = list(dict.fromkeys([*rules.columns, "rule_id"]))
     compiled = materialize(
-        with_expressions(bound, band=band).selectExpr(*kept, "actual_sql", "rate_sql", f"{_NEEDS_COUNTS} AS counted")
+        bound.selectExpr(*described, "problem", "actual_sql", "rate_sql", f"{_NEEDS_COUNTS} AS needs_counts")
     )
     usable = compiled.where("problem IS NULL")
-    scanned = usable.where("NOT counted").select("rule_id", "actual_sql", "rate_sql").take(MAX_SCAN_RULES + 1)
-    if len(scanned) > MAX_SCAN_RULES:
-        scanned = []
-    counted = (usable.where("counted") if scanned else usable).select(*kept).drop("problem")
-
-    outcomes = [
-        struct_of(rule_id=f"{rule_id}L", actual_value=f"double({actual or 'NULL'})", error_rate=rate)
-        for rule_id, actual, rate in scanned
-    ]
-    outcome = "ARRAY<STRUCT<rule_id BIGINT, actual_value DOUBLE, error_rate DOUBLE>>"
-    results = [
-        spread(table if scanned else table.limit(0))
-        .groupBy(*by)
-        .agg(F.count("*").alias("row_count"), F.expr(f"CAST({array_of(outcomes)} AS {outcome}) AS outcomes"))
-        .selectExpr(*by, "row_count", "inline(outcomes)")
-    ]
-    if columns := ruled_columns(counted, table.schema):
-        counts = materialize(count_table(table, by=by, columns=columns))
-        results.append(check_counts(counts, counted, band).select(*results[0].columns))
-    return compiled.select(*kept).join(reduce(DataFrame.unionByName, results), "rule_id", "left")
+    scanned = usable.where("NOT needs_counts").select("rule_id", "actual_sql", "rate_sql").take(MAX_SCAN_RULES + 1)
+    if 0 < len(scanned) <= MAX_SCAN_RULES:
+        results, remaining = _check_by_scan(table, scanned, by), usable.where("needs_counts").select(*described)
+        if not remaining.isEmpty():
+            results = results.unionByName(_check_by_counts(table, remaining, by, band))
+    else:
+        results = _check_by_counts(table, usable.select(*described), by, band)
+    return compiled.select(*described, "problem").join(results, "rule_id", "left")
+
+
+def _check_by_scan(table: DataFrame, rules: Sequence[Row], by: Sequence[str]) -> DataFrame:
+    outcomes = array_of(
+        struct_of(rule_id=f"{rule_id}L", actual_value=actual_sql or "double(NULL)", error_rate=rate_sql)
+        for rule_id, actual_sql, rate_sql in rules
+    )
+    totals = spread(table).groupBy(*by).agg(F.count("*").alias("row_count"), F.expr(outcomes).alias("outcomes"))
+    return totals.selectExpr(*by, "row_count", "inline_outer(outcomes)")
+
+
+def _check_by_counts(table: DataFrame, rules: DataFrame, by: Sequence[str], band: float) -> DataFrame:
+    schema, named = source_columns(table.schema), ruled_columns(rules, table.schema)
+    compared = ruled_columns(rules.where(is_one_of("rule_type", VALUE_RULES)), table.schema)
+    # Texts that no rule compares are counted by their length alone.
+    lengths = {
+        name: F.expr(schema[name].measure) for name in named if name not in compared and schema[name].kind == "string"
+    }
+    counts = materialize(count_table(table.withColumns(lengths), by=by, columns=named))
+    return check_counts(counts, rules, band).select(*by, "row_count", "rule_id", "actual_value", "error_rate")
 
 
 def ruled_columns(rules: DataFrame, schema: StructType) -> list[str]:

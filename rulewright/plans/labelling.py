@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rulewright.operators.labelling.kmeans import MEMBER_SCHEMA
 from rulewright.operators.labelling.label_model import ITERATIONS, fit_label_model, weak_labels
-from rulewright.operators.labelling.votes import vote_matrix
+from rulewright.operators.labelling.votes import MEMBER_SCHEMA, vote_matrix
 from rulewright.sources.store import Store
 from rulewright.vocabulary import SEED
 

@@ -72,6 +72,12 @@ def violation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.select("rule_id", "load_date", "row_count", "violation_count", "error_rate")
 
 
+def violation_samples_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each row rule of the lake, the ten values that violate it most often."""
+    data = Dataset(spark, data_dir)
+    return checking.violating_values(data.lake_cells(), usable_text_rules(data.lake_rules()))
+
+
 def aggregate_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected against actual for every stored mean, sum, median and deviation rule."""
     data = Dataset(spark, data_dir)

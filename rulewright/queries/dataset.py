@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulewright.operators.labelling.corpus import build_corpus
-from rulewright.operators.learning.recommender import Recommender
-from rulewright.operators.profiling.cells import lake_cells, to_cells
+from rulewright.operators.labelling.corpus import build_corpus, profile_schema
+from rulewright.operators.labelling.votes import CLUSTER_RULE_SCHEMA, MEMBER_SCHEMA
+from rulewright.operators.learning.recommender import TREE_SCHEMA, Recommender
+from rulewright.operators.profiling.cells import LAKE_SCHEMA, lake_cells, to_cells
 from rulewright.sources.tables import read_arriving
 from rulewright.vocabulary import SEMANTIC_TYPES
 
@@ -18,17 +19,29 @@ SHIPMENTS_SCHEMA = """
     fee_text string, ship_day_text string, scanned_text string, invoice_day_text string, legacy_code string"""
 SHIPMENT_TIMES = ("booked_at", "loaded_at", "due_date")
 
+# The library itself defines these layouts, which saves a job to look each one up.
+_FIXED_SCHEMAS = {
+    "lake_cells": LAKE_SCHEMA,
+    "model_trees": TREE_SCHEMA,
+    "cluster_members": MEMBER_SCHEMA,
+    "cluster_rules": CLUSTER_RULE_SCHEMA,
+    **{f"{semantic_type}_profiles": profile_schema(semantic_type) for semantic_type in SEMANTIC_TYPES},
+}
+
 # Loads from this day on are "later"; rules are learned from the ones before.
 FIRST_LATER_DAY = "DATE '2025-03-22'"
 
 
 @dataclass(frozen=True)
 class Dataset:
+    """The tables in one folder, and the views of them that several queries start from."""
+
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        reader = self.spark.read.schema(_FIXED_SCHEMAS[name]) if name in _FIXED_SCHEMAS else self.spark.read
+        return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, schema: str) -> DataFrame:
         return read_arriving(self.spark, f"{self.folder}/{name}.parquet", schema)

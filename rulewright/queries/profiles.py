@@ -19,6 +19,11 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.store_profile(shipments, "shipments", Store.scratch(spark, "profile"))
 
 
+def profile_present_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipments' profile with missing values dropped first, so that only conversion losses are absent."""
+    return profiler.profile_table(Dataset(spark, data_dir).table("shipments"), "shipments", drop_nulls_first=True)
+
+
 def profile_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the sensor frames, which have hundreds of sparse channels."""
     return profiler.profile_table(Dataset(spark, data_dir).table("sensor_frames"))

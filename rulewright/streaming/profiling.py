@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rulewright.functions import moments
 from rulewright.functions.sql import finite
+from rulewright.functions.text import digest
 from rulewright.operators.labelling.corpus import union_profiles
 from rulewright.operators.learning.recommender import THRESHOLD, Recommender, select_rules
 from rulewright.operators.profiling.cells import PRESENT, SHAPE, lake_cells, to_cells
 from rulewright.operators.profiling.semantic_types import shared_tests, type_history
 from rulewright.operators.rules.catalog import RULE_KEY
 from rulewright.sources.store import Store
-from rulewright.streaming.runner import first_sightings, on_changes
+from rulewright.streaming.runner import first_sightings, on_changes, on_column_changes
 from rulewright.vocabulary import COLUMN_KEY
 
 
@@ -23,15 +24,20 @@ def watch_profile(rows: DataFrame, store: Store, *, interval: str | None = None)
 
     The state is one row per column and one digest per distinct shape; old rows are never read again.
     """
+    publish = store.table("running_profile", ["column_name"]).upsert
+    return on_column_changes(rows, _running_profile, store, interval, publish)
+
+
+def _running_profile(rows: DataFrame) -> DataFrame:
     cells = to_cells(rows)
-    new_shapes = first_sightings(cells.where(PRESENT).selectExpr("column_name", f"unhex(sha2({SHAPE}, 256)) AS shape"))
+    new_shapes = first_sightings(cells.where(PRESENT).selectExpr("column_name", f"{digest(SHAPE)} AS shape"))
     measures = {
         "measure_min": "min(measure)",
         "measure_max": "max(measure)",
         "measure_mean": moments.mean("measure"),
-        "measure_std_dev": f"IF({moments.is_constant('measure')}, 0D, stddev_pop(measure))",
+        "measure_std_dev": f"sqrt({moments.running_variance('measure')})",
     }
-    running = (
+    return (
         cells.selectExpr("column_name", "measure", "n", "false AS is_new_shape")
         .union(new_shapes.selectExpr("column_name", "double(NULL)", "0L", "true"))
         .groupBy("column_name")
@@ -42,7 +48,6 @@ def watch_profile(rows: DataFrame, store: Store, *, interval: str | None = None)
             F.count_if("is_new_shape").alias("unique_pattern_count"),
         )
     )
-    return on_changes(running, store, interval, store.table("running_profile", ["column_name"]).upsert)
 
 
 def watch_types(lake: DataFrame, store: Store, *, interval: str | None = None) -> StreamingQuery:
@@ -76,6 +81,8 @@ def watch_new_profiles(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert `recommendations` for profiles as they land. Needs no state: a repeat replaces its own rows."""
-    recommendations = store.table("recommendations", RULE_KEY)
-    selected = select_rules(union_profiles(profile_streams), model, threshold)
-    return on_changes(selected, store, interval, lambda rows: recommendations.upsert(rows.dropDuplicates(list(RULE_KEY))))
+
+    def publish(selected: DataFrame) -> None:
+        store.table("recommendations", RULE_KEY).upsert(selected.dropDuplicates(list(RULE_KEY)))
+
+    return on_changes(select_rules(union_profiles(profile_streams), model, threshold), store, interval, publish)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rulewright.sources.scratch import materialize
 from rulewright.sources.store import Store
+from rulewright.sources.tables import local_table
 
 
 def resumable(stream: DataFrame, store: Store, interval: str | None) -> DataStreamWriter:
@@ -29,6 +30,24 @@ def on_changes(
     return writer.foreachBatch(lambda changes, _: publish(materialize(changes))).start()
 
 
+def on_column_changes(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    store: Store,
+    interval: str | None,
+    publish: Callable[[DataFrame], None],
+) -> StreamingQuery:
+    """`on_changes` for a summary with one row per column, which the columns have even before any row comes."""
+
+    def publish_batch(changes: DataFrame, batch_id: int) -> None:
+        changes = materialize(changes)
+        if batch_id == 0 and changes.isEmpty():
+            changes = summarise(local_table(store.spark, [], rows.schema.toNullable().toDDL()))
+        publish(changes)
+
+    return resumable(summarise(rows), store, interval).outputMode("update").foreachBatch(publish_batch).start()
+
+
 def pin_rules(rules: DataFrame, store: Store) -> DataFrame:
     """The rules as they were when the stream first started. Its state only makes sense for those."""
     return store.table("rules").ensure(lambda: rules)

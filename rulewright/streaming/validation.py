@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 from rulewright.functions import moments, times
 from rulewright.functions.columns import source_columns
 from rulewright.functions.sql import is_one_of, switch
-from rulewright.operators.profiling.cells import DIGEST, PRESENT, lake_cells, to_cells
+from rulewright.functions.text import digest
+from rulewright.operators.profiling.cells import PRESENT, lake_cells, to_cells
 from rulewright.operators.rules.catalog import band_error, usable_text_rules
 from rulewright.operators.rules.table_checks import RowRules, ruled_columns
 from rulewright.plans.validation import split_routes
 from rulewright.sources.store import Store
-from rulewright.streaming.runner import first_sightings, on_changes, pin_rules, resumable
+from rulewright.streaming.runner import first_sightings, on_changes, on_column_changes, pin_rules, resumable
 from rulewright.vocabulary import COLUMN_KEY
 
 
@@ -61,7 +62,7 @@ def watch_aggregate_bands(
     aggregates = {
         "avg_in_range": "avg(measure)",
         "sum_in_range": "sum(measure)",
-        "std_dev_in_range": f"IF(count(measure) > 1 AND {moments.is_constant('measure')}, 0D, stddev_samp(measure))",
+        "std_dev_in_range": f"sqrt({moments.running_variance('measure', sample=True)})",
     }
     watched = usable_text_rules(pin_rules(rules.where(is_one_of("rule_type", aggregates)), store))
     running = lake_cells(lake).groupBy(*COLUMN_KEY).agg(
@@ -81,21 +82,24 @@ def watch_aggregate_bands(
 def watch_duplicates(rows: DataFrame, rules: DataFrame, store: Store, *, interval: str | None = None) -> StreamingQuery:
     """Keep the exact `duplicate_rates` of the uniqueness rules. The state is one short key per distinct value."""
     unique = pin_rules(rules.where("rule_type = 'values_are_unique'").select("rule_id", "column_name"), store)
-    cells = to_cells(rows, columns=ruled_columns(unique, rows.schema))
-    new_values = first_sightings(cells.where(PRESENT).selectExpr("column_name", f"{DIGEST} AS text", "whole", "measure"))
-    running = (
-        cells.selectExpr("column_name", f"{PRESENT} AS present", "false AS is_new")
-        .union(new_values.selectExpr("column_name", "false", "true"))
-        .groupBy("column_name")
-        .agg(
-            F.count_if("present").alias("present_count"),
-            (F.count_if("present") - F.count_if("is_new")).alias("duplicate_count"),
+    watched = ruled_columns(unique, rows.schema)
+
+    def summarise(arriving: DataFrame) -> DataFrame:
+        cells = to_cells(arriving, columns=watched)
+        values = cells.where(PRESENT).selectExpr("column_name", f"{digest('text')} AS digest", "whole", "measure")
+        return (
+            cells.selectExpr("column_name", f"{PRESENT} AS present", "false AS is_new")
+            .union(first_sightings(values).selectExpr("column_name", "false", "true"))
+            .groupBy("column_name")
+            .agg(
+                F.count_if("present").alias("present_count"),
+                (F.count_if("present") - F.count_if("is_new")).alias("duplicate_count"),
+            )
+            .selectExpr("*", "try_divide(duplicate_count, present_count) AS error_rate")
         )
-        .selectExpr("*", "try_divide(duplicate_count, present_count) AS error_rate")
-    )
 
     def publish(columns: DataFrame) -> None:
         rates = columns.join(unique, "column_name").select("rule_id", *columns.columns)
         store.table("duplicate_rates", ["rule_id"]).upsert(rates)
 
-    return on_changes(running, store, interval, publish)
+    return on_column_changes(rows, summarise, store, interval, publish)

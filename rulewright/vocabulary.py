@@ -38,5 +38,8 @@ BOUND_RULES = ("min_in_range", "max_in_range")
 AGGREGATE_RULES = ("avg_in_range", "sum_in_range", "median_in_range", "std_dev_in_range")
 SET_RULES = ("values_in_set", "top_N_values_in_set", "most_frequent_value_in_set")
 
+# Rules that look at the values themselves. For the others, a text's length is enough.
+VALUE_RULES = (*SET_RULES, "values_are_unique", "matches_pattern")
+
 # Rules that a single row can violate.
 ROW_RULES = tuple(rule for rule in RULE_TYPES if rule not in (*AGGREGATE_RULES, "values_are_unique"))

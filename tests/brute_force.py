@@ -224,6 +224,11 @@ def measure(value):
     return float(len(value) if isinstance(value, str) else value)
 
 
+def running_profile(values: list, dtype: str) -> dict:
+    moments = numeric_metrics(list(map(epoch_seconds if dtype == "datetime" else measure, present(values))))
+    return {**base_metrics(values), **{f"measure_{name}": value for name, value in moments.items()}}
+
+
 def aggregate(rule_type: str, values: list) -> float | None:
     measures = list(map(measure, present(values)))
     if not measures:

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from rulewright.functions.sql import quote_name
 from rulewright.sources.tables import local_table
+from tests.samples import flatten
 
 NAN, INF = float("nan"), float("inf")
 
@@ -27,8 +28,8 @@ COLUMNS = {
     "time": ("timestamp_ntz", "datetime", [*TIMES, TIMES[0], *[None] * 4]),
     "due": ("date", "datetime", [date(1970, 1, 1), date(2099, 12, 31), date(1500, 2, 28), *[None] * 5]),
     "a.b `c`": ("string", "string", ["O'Brien", "back\\slash", "${env:HOME}", "", "é٣😀", "a\nb", "N/a", "O'Brien"]),
-    "text": ("string", "string", ["ǅ", "ab-1", "CD-2", "12", " N/A", "null", None, "￿"]),
-    "flag": ("string", "string", [" T", "false\n", "1", " 0", "f", None, "TRUE", "t"]),
+    "text": ("string", "string", ["ǅ", "ab-1", "CD-2", "12", " N/A", "null", None, "\uffff"]),
+    "flag": ("string", "string", [" T", "false\n", "1", "\u00a00", "f", None, "TRUE", "t"]),
     "n": ("string", "string", ["10", "+20", "007", "7", " 3 ", "", "  ", None]),
     "fee": ("string", "string", [".5", "5.", "1e3", "-0", "9223372036854775808", "0.50", None, " "]),
     "day": ("string", "string", ["01.01.2024", "31.02.2024", "29.02.2024", "01.01.0000", *[None] * 4]),
@@ -43,9 +44,5 @@ def odd_table(spark, rows=slice(None)):
 
 
 def per_column(describe, rows=slice(None)) -> list[dict]:
-    """The rows that `describe(values, dtype)` gives for each column, with the column's name."""
-    return [
-        {"table_name": "t", "column_name": name, **row}
-        for name, (_, dtype, values) in COLUMNS.items()
-        for row in describe(values[rows], dtype)
-    ]
+    """What `describe(values, dtype)` gives for each column, as one row or several, with the column's names."""
+    return flatten({("t", name): describe(values[rows], dtype) for name, (_, dtype, values) in COLUMNS.items()})

@@ -1,4 +1,3 @@
-from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -16,11 +15,16 @@ def checked_on(rows, rules):
     return [brute_force.check(rule, column(rows, rule["column_name"])) for rule in rules]
 
 
-def repeats(values):
-    """The values that occur more than once, commonest first; all missing ones count as one, ahead on a tie."""
+def evidence(rule, values, least_count):
+    """The ten commonest values that occur often enough. All missing ones count as one, ahead on a tie."""
     seen = brute_force.present(values)
-    counted = [(None, len(values) - len(seen)), *brute_force.commonest(seen)]
-    return sorted((item for item in counted if item[1] > 1), key=lambda item: -item[1])
+    counted = [(brute_force.text_form(value), count) for value, count in brute_force.commonest(seen)]
+    ranked = sorted([(None, len(values) - len(seen)), *counted], key=lambda item: -item[1])
+    return [
+        {**rule, "place": place, "value_text": text, "cnt": count}
+        for place, (text, count) in enumerate(ranked[:10], 1)
+        if count >= least_count
+    ]
 
 
 @pytest.mark.parametrize(("query", "for_shipments"), [(checks.validate_table, True), (checks.validate_lake, False)])
@@ -32,7 +36,11 @@ def test_reports(samples, query, for_shipments):
 
 def test_each_day_is_checked_as_a_table_of_its_own(samples):
     rules = samples.usable_rules()
-    expected = [{**row, "load_day": day} for day, rows in samples.shipments_by_day.items() for row in checked_on(rows, rules)]
+    expected = [
+        {**outcome, "load_day": day}
+        for day, rows in samples.shipments_by_day.items()
+        for outcome in checked_on(rows, rules)
+    ]
     assert_same_rows(samples.run(checks.backfill_daily_validation), expected, "load_day", "rule_id")
 
 
@@ -40,8 +48,8 @@ def test_exported_sql_gives_the_right_figures(samples):
     expected = checked_on(samples.rows("shipments"), samples.usable_rules())
     for rule in expected:
         is_unique = rule["rule_type"] == "values_are_unique"
-        evidence = len(repeats(samples.target_of(rule)[0])) if is_unique else rule["violation_count"]
-        rule["sample_rows"] = 1 if rule["rule_type"] in AGGREGATE_RULES else min(10, evidence)
+        found = len(evidence(rule, samples.target_of(rule)[0], 2)) if is_unique else rule["violation_count"]
+        rule["sample_rows"] = 1 if rule["rule_type"] in AGGREGATE_RULES else min(10, found)
     exported = samples.run(checks.export_rule_sql)
     assert all(rule.pop(name) for rule in exported for name in SQL_COLUMNS)
     assert_same_rows(exported, expected, "rule_id")
@@ -93,14 +101,18 @@ def test_aggregates_against_their_bands(samples):
 
 
 def test_repeated_values_as_evidence(samples):
-    expected = [
-        {**rule, "place": place, "value_text": None if value is None else brute_force.text_form(value), "cnt": count}
-        for rule in samples.usable_rules(["values_are_unique"], lake=True)
-        for place, (value, count) in enumerate(repeats(samples.target_of(rule)[0])[:10], 1)
-    ]
+    rules = samples.usable_rules(["values_are_unique"], lake=True)
+    expected = [row for rule in rules for row in evidence(rule, samples.target_of(rule)[0], 2)]
     assert_same_rows(samples.run(checks.duplicate_samples), expected, "rule_id", "place")
 
 
+def test_violating_lake_values_as_evidence(samples):
+    expected = []
+    for rule in samples.usable_rules(ROW_RULES, shipments=False, lake=True):
+        expected += evidence(rule, [text for text in samples.target_of(rule)[0] if brute_force.violates(rule, text)], 1)
+    assert_same_rows(samples.run(checks.violation_samples_lake), expected, "rule_id", "place")
+
+
 def test_newer_orders_against_rules_from_older_ones(samples):
     dated = [order for order in samples.rows("orders") if order["o_orderdate"]]
     older, newer = ([o for o in dated if (o["o_orderdate"] >= datetime(2000, 1, 1)) == side] for side in (False, True))

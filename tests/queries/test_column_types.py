@@ -10,12 +10,13 @@ from tests.support import assert_same_rows
 
 
 def test_types_of_typed_tables(samples):
-    expected = samples.per_column("shipments", brute_force.infer) + samples.per_column("sensor_frames", brute_force.infer)
+    expected = [row for name in ("shipments", "sensor_frames") for row in samples.per_column(name, brute_force.infer)]
     assert_same_rows(samples.run(column_types.infer_types), expected, *COLUMN_KEY)
 
 
 def test_types_of_lake_columns(samples):
-    assert_same_rows(samples.run(column_types.infer_types_lake), samples.per_lake_column(brute_force.infer), *COLUMN_KEY)
+    expected = samples.per_lake_column(brute_force.infer)
+    assert_same_rows(samples.run(column_types.infer_types_lake), expected, *COLUMN_KEY)
 
 
 @pytest.mark.parametrize(
@@ -85,4 +86,5 @@ def test_the_typed_copy_is_described_by_its_own_values(samples):
             "max_text": brute_force.text_form(max(kept)) if kept else None,
         }
 
-    assert_same_rows(samples.run(column_types.write_typed_table), samples.per_column("shipments", describe), "column_name")
+    expected = samples.per_column("shipments", describe)
+    assert_same_rows(samples.run(column_types.write_typed_table), expected, "column_name")

@@ -30,7 +30,10 @@ def test_weak_labels_follow_the_votes(samples):
     assert labels.keys() == votes.keys()
     for key, row in labels.items():
         assert row["votes"] == [votes[key][voter] for voter in VOTERS]
-        assert (row["label"] == 1 and 0.5 < row["prob"] <= 1) if 1 in row["votes"] else (row["label"], row["prob"]) == (-1, 0.5)
+        if 1 in row["votes"]:
+            assert row["label"] == 1 and 0.5 < row["prob"] <= 1
+        else:
+            assert (row["label"], row["prob"]) == (-1, 0.5)
     patterns = group(({**row, "votes": tuple(row["votes"])} for row in labels.values()), "rule_type", "votes")
     assert all(len(set(column(rows, "prob"))) == 1 for rows in patterns.values())
 

@@ -48,11 +48,11 @@ class Samples:
         """What `describe(values, dtype)` gives for each column, as one row or several, with the column's names."""
         rows = self.rows(table) if rows is None else rows
         described = {name: describe(column(rows, name), dtype) for name, dtype in self.dtypes(table).items()}
-        return _flatten({(table, name): result for name, result in described.items()})
+        return flatten({(table, name): result for name, result in described.items()})
 
     def per_lake_column(self, describe) -> list[dict]:
         """The same for `describe(texts)` over the lake."""
-        return _flatten({key: describe(column(cells)) for key, cells in self.lake.items()})
+        return flatten({key: describe(column(cells)) for key, cells in self.lake.items()})
 
     @cached_property
     def lake(self) -> dict[tuple[str, str], list[dict]]:
@@ -113,7 +113,7 @@ class Samples:
         return {key: targets for key, targets in self.targets.items() if key in self.corpus}
 
 
-def _flatten(results: dict) -> list[dict]:
+def flatten(results: dict) -> list[dict]:
     return [
         {**named(key), **row}
         for key, result in results.items()

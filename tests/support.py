@@ -40,8 +40,9 @@ def index(rows: Iterable[Mapping], *keys: str) -> dict:
 
 def rule_table(spark, rules: Sequence[tuple], table_name: str = "t") -> DataFrame:
     """Rules numbered from 1, from (column, rule type, parameter). The parameter's type picks its column."""
+    slots = (float, str, list)
     rows = [
-        (number, table_name, column, rule_type, None, *(rho if isinstance(rho, t) else None for t in (float, str, list)))
+        (number, table_name, column, rule_type, None, *(rho if isinstance(rho, slot) else None for slot in slots))
         for number, (column, rule_type, rho) in enumerate(rules, 1)
     ]
     return local_table(spark, rows, RULE_SCHEMA)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from rulewright.operators.labelling.corpus import profile_schema
+from rulewright.operators.rules.rule_sql import SQL_COLUMNS
 from rulewright.plans import profiling, suggestion, validation
 from rulewright.sources.tables import local_table
 from rulewright.vocabulary import RULE_TYPES, SEMANTIC_TYPES
@@ -52,8 +53,8 @@ def test_suggestions_come_with_sql_that_runs(spark, store, caplog):
     assert "avg_in_range cannot be fitted to 1 of its recommended columns, such as day" in caplog.text
     table.union(table.selectExpr("id + 1100", "day").limit(300)).createOrReplaceTempView("`new load`")
     results = {
-        (rule.column_name, rule.rule_type): (spark.sql(rule.validation_sql).first()[0], spark.sql(rule.sample_sql).count())
-        for rule in rules.collect()
+        (name, rule_type): (spark.sql(rate).first()[0], spark.sql(sample).count())
+        for name, rule_type, _, rate, sample in rules.select("column_name", "rule_type", *SQL_COLUMNS).collect()
     }
     assert results == {
         ("id", "values_in_set"): (200 / 1500, 10),
@@ -70,7 +71,7 @@ def test_an_empty_table_gets_no_suggestions(spark, store):
 
 
 def test_rules_from_a_sample_fit_the_stored_sample(spark, store):
-    (rule,) = suggestion.suggest_from_sample(spark.range(1000), "t", model_for("sum_in_range"), store, limit=50).collect()
+    rule = suggestion.suggest_from_sample(spark.range(1000), "t", model_for("sum_in_range"), store, limit=50).first()
     assert (rule.sample_rows, rule.rho_num) == (50, sum(row.id for row in store.table("sample").read().collect()))
 
 
@@ -79,7 +80,8 @@ def test_a_catalog_can_be_updated_in_place(spark, store):
     target.replace(rule_table(spark, [("other", "values_are_unique", 1.0)]))
     for size in (5, 9):
         suggestion.update_catalog(target.read(), spark.range(size), "t", model_for("max_in_range"), target)
-    assert sorted(target.read().select("rule_id", "column_name", "rho_num").collect()) == [(1, "other", 1), (2, "id", 8)]
+    catalog = target.read().select("rule_id", "column_name", "rho_num")
+    assert sorted(catalog.collect()) == [(1, "other", 1), (2, "id", 8)]
 
 
 def test_only_failed_rules_get_evidence(spark, store):
@@ -94,15 +96,17 @@ def test_only_failed_rules_get_evidence(spark, store):
 
 
 def test_the_lake_scorecard_counts_statuses(spark, store):
-    checks = [("a", "max_in_range", 1.0), ("a", "max_in_range", 2.0), ("a", "sum_in_range", None), ("b", "min_in_range", 1.0)]
+    unusable = [("a", "sum_in_range", None), ("b", "min_in_range", 1.0)]
+    checks = [("a", "max_in_range", 1.0), ("a", "max_in_range", 2.0), *unusable]
     validation.validate_lake(lake_table(spark, [("t", "a", MARCH[0], ["xy", None])]), rule_table(spark, checks), store)
     assert rows_of(store.table("scorecard").read()) == [{"table_name": "t", "passed": 1, "failed": 1, "skipped": 2}]
 
 
 def test_quarantine_keeps_every_row_once_however_often_it_runs(spark, store):
     table = local_table(spark, [(1, "a"), (2, None), (2, None), (3, "b")], "id int, note string")
+    rules = rule_table(spark, [("note", "values_are_not_empty", 1.0)])
     for _ in range(2):
-        clean, quarantined = validation.quarantine(table, rule_table(spark, [("note", "values_are_not_empty", 1.0)]), store)
+        clean, quarantined = validation.quarantine(table, rules, store)
     assert sorted(clean.collect()) == [(1, "a"), (3, "b")]
     assert quarantined.collect() == [(2, None, [1])] * 2
 
@@ -118,6 +122,7 @@ def test_a_backfill_resumes_and_redoes_single_days(spark, store):
     assert backfill(1, first=date(2030, 1, 1)) == []
     assert backfill(1, last=MARCH[1], days_per_step=1) == [True, True]
     # A step that was stopped has left rows for the third day, but no marker.
-    store.table("history").read().limit(1).drop("day").write.parquet(store.path(f"history/000000009-changes/day={MARCH[2]}"))
+    half_written = store.path(f"history/000000009-changes/day={MARCH[2]}")
+    store.table("history").read().limit(1).drop("day").write.parquet(half_written)
     assert backfill(9) == [True, True, False, False]
     assert backfill(1, first=MARCH[3], redo=True) == [True, True, False, True]

@@ -13,10 +13,6 @@ def by_column(profile):
     return index(rows_of(profile), "column_name")
 
 
-def expected_profile(rows=slice(None)):
-    return per_column(lambda values, dtype: [brute_force.profile(values, dtype)], rows)
-
-
 def test_metrics_worked_out_by_hand(spark):
     rows = [
         (1.0, "ab-1", "10", "01.01.2024"),
@@ -41,18 +37,19 @@ def test_metrics_worked_out_by_hand(spark):
 def test_odd_values_in_any_layout_and_sql_mode(spark, partitions, ansi):
     with session_setting(spark, "spark.sql.ansi.enabled", ansi):
         profile = profile_table(odd_table(spark).repartition(partitions), "t")
-        assert_same_rows(profile, expected_profile(), "column_name")
+        assert_same_rows(profile, per_column(brute_force.profile), "column_name")
 
 
 def test_an_empty_table_still_has_its_columns(spark):
-    assert_same_rows(profile_table(odd_table(spark, slice(0))), expected_profile(slice(0)), "column_name")
+    expected = per_column(brute_force.profile, slice(0))
+    assert_same_rows(profile_table(odd_table(spark, slice(0))), expected, "column_name")
 
 
 def test_dropping_nulls_first_leaves_only_conversion_losses_absent(spark):
     metrics = metrics_named("row_count", "absent_property")
     profile = by_column(profile_table(odd_table(spark), metrics=metrics, drop_nulls_first=True))
-    counts = {name: (profile[name]["row_count"], profile[name]["absent_property"]) for name in ("amount", "day", "blank")}
-    assert counts == {"amount": (6, 0), "day": (4, 2), "blank": (0, 0)}
+    counts = {name: (row["row_count"], row["absent_property"]) for name, row in profile.items()}
+    assert (counts["amount"], counts["day"], counts["blank"]) == ((6, 0), (4, 2), (0, 0))
 
 
 def test_each_slice_gets_its_own_type(spark):

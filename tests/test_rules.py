@@ -108,7 +108,8 @@ def test_sets_too_large_to_list_are_checked_by_a_join(spark, store):
     newer = spark.range(1400, 1600).selectExpr("nullif(id, 1599) AS id")
     (fitted,) = fit_then_check(spark.range(1500), newer, store, ["values_in_set"]).collect()
     assert (fitted.rho_set, fitted.set_size, fitted.error_rate) == (None, 1500, 99 / 200)
-    listed = RowRules(rule_table(spark, [("id", "values_in_set", [*map(str, range(1500)), "1450", None])]), newer.schema)
+    members = [*map(str, range(1500)), "1450", None]
+    listed = RowRules(rule_table(spark, [("id", "values_in_set", members)]), newer.schema)
     assert listed.error_rates(newer).select("row_count", "violation_count").collect() == [(200, 99)]
 
 

@@ -26,7 +26,7 @@ def inferred(spark, columns):
 def test_the_first_test_that_all_values_pass_decides(spark):
     cases = [
         ([None], "boolean", None),
-        (["0", " 1", "\tTRUE "], "boolean", None),
+        (["0", " 1", "\tTRUE\u2003"], "boolean", None),
         (["1", ""], "bigint", None),
         (["t", ""], "string", None),
         (["yes", "no"], "string", None),

@@ -60,7 +60,7 @@ def test_medians_stay_exact_while_brackets_shrink(spark, monkeypatch):
 
 def test_a_profile_is_the_same_on_the_large_scale_paths(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(anchors, "MAX_BRACKET_VALUES", 2)
-    expected = per_column(lambda values, dtype: [brute_force.profile(values, dtype)])
+    expected = per_column(brute_force.profile)
     assert_same_rows(profile_table(odd_table(spark)), expected, "column_name")
 
 
