@@ -11,7 +11,8 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # The most frequent keys are salted; any other key holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 10_000
+SALTS_PER_PARTITION = 4
 
 _ROW_AS_TEXT = "string(struct(*))"
 _BYTES_PER_FIELD = 16
@@ -39,7 +40,8 @@ class Lookup:
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        sizes = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        most = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = rows.groupBy(*self.keys).agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {most}) AS _salts"))
         hot = materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 
         def salted(frame: DataFrame, salt: str) -> DataFrame:

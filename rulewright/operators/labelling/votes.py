@@ -48,7 +48,7 @@ def attach_clusters(profiles: DataFrame, members: DataFrame) -> DataFrame:
             for field, value in fields.items()
         )
     )
-    return profiles.join(assignments, list(COLUMN_KEY), "left")
+    return attach(profiles, assignments, COLUMN_KEY, "left")
 
 
 def _well_formed(members: DataFrame) -> DataFrame:

@@ -96,22 +96,20 @@ def raw_metrics(cells: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
         values = materialize(values)
     if Needs.MIDDLES in needs:
         values = with_anchors(values, keys)
-    return _evaluate(_as_stored(values), [*keys, "semantic_dtype"], metrics).drop("semantic_dtype")
-
-
-def _as_stored(cells: DataFrame) -> DataFrame:
-    return cells.selectExpr("*", f"{type_class('kind')} AS semantic_dtype", "false AS parsed")
+    stored = values.selectExpr("*", f"{type_class('kind')} AS semantic_dtype", "false AS parsed")
+    return _evaluate(stored, [*keys, "semantic_dtype"], metrics).drop("semantic_dtype")
 
 
 def numeric_moments(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sum, population spread, range and geometric mean of numeric columns, in one scan."""
     variance = moments.running_variance("number")
-    spread = {"std_dev": f"sqrt({variance})", "variance": variance}
-    names = ("property_count", "mean", "sum", "std_dev", "variance", "min", "max", "geometric_mean")
-    metrics = [replace(m, aggregate=spread.get(m.name, m.aggregate)) for m in metrics_named(*names)]
-    cells = to_cells(table, by=by, columns=columns)
-    groups = [*keys_of(cells), "semantic_dtype"]
-    return _aggregate(_metric_rows(_as_stored(cells), groups), groups, metrics).drop("semantic_dtype")
+    metrics = [
+        *metrics_named("property_count", "mean", "sum"),
+        Metric("std_dev", "numeric", f"sqrt({variance})", Needs.NOTHING),
+        Metric("variance", "numeric", variance, Needs.NOTHING),
+        *metrics_named("min", "max", "geometric_mean"),
+    ]
+    return raw_metrics(to_cells(table, by=by, columns=columns), metrics)
 
 
 def profile_long_text(cells: DataFrame) -> DataFrame:
@@ -175,7 +173,7 @@ def _metric_rows(values: DataFrame, groups: list[str]) -> DataFrame:
     """The columns that metrics read."""
     return values.selectExpr(
         *groups,
-        *({"center"} & set(values.columns)),
+        "center" if "center" in values.columns else "double(NULL) AS center",
         "n",
         "measure",
         f"{PRESENT} AS present",

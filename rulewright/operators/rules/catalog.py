@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewright.functions import parsing
-from rulewright.functions.sql import is_one_of, wholly_matches
+from rulewright.functions.sql import is_one_of, quote_name, wholly_matches
 from rulewright.functions.text import TIME_TEXT_PATTERN
 from rulewright.operators.common.ranking import random_order
 from rulewright.sources.scratch import materialize
@@ -93,8 +93,8 @@ def with_status(results: DataFrame, tolerance: float = 0.0) -> DataFrame:
 def merge_rules(catalog: DataFrame, fresh: DataFrame) -> DataFrame:
     """The catalog with fresh rules merged in by table, column and rule type.
 
-    `action` says whether a rule was 'updated', 'inserted' or 'kept'. Updated rules keep their id, and
-    inserted ones are numbered on from the highest id in use.
+    `action` says whether a rule was 'updated', 'inserted' or 'kept'. Updated rules keep their id and
+    whatever else the catalog records about them; inserted ones are numbered on from the highest id.
     """
     payload = [name for name in ("confidence", *PARAMETERS) if name in catalog.columns]
     updates = complete_rules(fresh).select(*RULE_KEY, F.struct(*payload).alias("fresh"))
@@ -104,6 +104,7 @@ def merge_rules(catalog: DataFrame, fresh: DataFrame) -> DataFrame:
             "rule_id",
             "CASE WHEN fresh IS NULL THEN 'kept' WHEN rule_id IS NULL THEN 'inserted' ELSE 'updated' END action",
             *(f"IF(fresh IS NULL, {name}, fresh.{name}) AS {name}" for name in payload),
+            *map(quote_name, catalog.drop(*RULE_KEY, "rule_id", *payload).columns),
         )
     )
     last_id = merged.selectExpr("coalesce(max(rule_id), 0)").first()[0]

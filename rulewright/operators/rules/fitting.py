@@ -31,7 +31,7 @@ ANCHORED_RULES = {"median_in_range", "std_dev_in_range"}
 _TOP_RULES = {"top_N_values_in_set": TOP_N, "most_frequent_value_in_set": 1}
 _TWO_PASS_RULES = {*ANCHORED_RULES, "values_in_set"}
 
-# These need a single scan of cells, which then need be neither counted nor materialized.
+# These take a single scan, so plain cells will do in place of materialized counts.
 ONE_PASS_RULES = set(RULE_TYPES) - {*_TOP_RULES, *_TWO_PASS_RULES, "matches_pattern"}
 
 

@@ -42,7 +42,10 @@ def bind_to_schema(rules: DataFrame, schema: StructType) -> DataFrame:
 
 
 def with_expressions(bound: DataFrame, relation: str = "", band: float = BAND) -> DataFrame:
-    """Add each bound rule's `condition_sql` (row rules), `actual_sql` (aggregate rules) and `rate_sql`."""
+    """Add each bound rule's `condition_sql` (row rules), `actual_sql` (aggregate rules) and `rate_sql`.
+
+    The rate is an aggregate over the table or, for uniqueness, over the `cnt` of each of its values.
+    """
     parameter = f"""
         CASE WHEN kind = 'timestamp' THEN concat('TIMESTAMP_NTZ ', {as_literal("rho_text")})
              WHEN abs(rho_num) < double('inf') THEN concat(string(rho_num), 'D')
@@ -122,6 +125,7 @@ def export_sql(rules: DataFrame, schema: StructType, relation: str, band: float
         ),
     )
     statements = (condition, f"IF(rho_domain IS NULL, {by_aggregate}, {by_filter})", sample)
+    rules = rules.drop(*SQL_COLUMNS)
     usable = with_expressions(bind_to_schema(rules, schema).where("problem IS NULL"), relation, band)
     return usable.select(*rules.columns, *(F.expr(sql).alias(name) for name, sql in zip(SQL_COLUMNS, statements)))
 

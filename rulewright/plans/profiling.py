@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewright.functions.moments import count_of
-from rulewright.operators.common.lookup import attach
+from rulewright.operators.common.lookup import Lookup, attach
 from rulewright.operators.labelling.corpus import profiles_of_type
-from rulewright.operators.profiling.cells import PRESENT, extremes, lake_cells, text_form, to_cells
+from rulewright.operators.profiling.cells import PRESENT, count_table, extremes, lake_cells, text_form, to_cells
 from rulewright.operators.profiling.estimates import merge_trailing_days, summarise
 from rulewright.operators.profiling.metrics import METRICS, Metric
-from rulewright.operators.profiling.profiler import profile_cells, profile_table
+from rulewright.operators.profiling.profiler import profile_cells, profile_counts, profile_table
 from rulewright.operators.profiling.sampling import SAMPLE_ROWS, choose_lake_rows
 from rulewright.operators.profiling.semantic_types import coerce_table, infer_types
 from rulewright.session import map_concurrently
@@ -50,8 +50,8 @@ def profile_warehouse(
     profiles = store.table("profiles", keys=["table_name"])
     pending = profiles.lacking("table_name", list(tables))
     for step in batched(pending, tables_per_step):
-        cells = reduce(DataFrame.unionByName, (to_cells(tables[name], name) for name in step))
-        profiles.upsert(profile_cells(cells))
+        counts = reduce(DataFrame.unionByName, (count_table(tables[name], name) for name in step))
+        profiles.upsert(profile_counts(materialize(counts)))
     return profiles.read()
 
 
@@ -76,20 +76,19 @@ def refresh_profiles(lake: DataFrame, store: Store) -> DataFrame:
     profiles, covered = store.table("profiles", keys=COLUMN_KEY), store.table("covered_loads")
     loads = materialize(lake.groupBy("table_name", "load_date").agg(F.count("*").alias("cell_count")))
     fresh = loads.join(covered.read(), loads.columns, "left_anti") if covered.exists() else loads
-    changed = fresh.selectExpr("table_name", "true AS changed").distinct()
+    changed = Lookup(fresh.selectExpr("table_name", "true AS changed").distinct(), ["table_name"])
     known = (profiles.read() if profiles.exists() else lake.limit(0)).selectExpr(*COLUMN_KEY, "true AS known")
 
     if not profiles.exists():
         profiles.replace(profile_cells(lake_cells(lake)))
-    elif not changed.isEmpty():
-        profiles.upsert(profile_cells(attach(lake_cells(lake), changed, ["table_name"], "left_semi")))
+    elif not changed.facts.isEmpty():
+        profiles.upsert(profile_cells(changed.attach_to(lake_cells(lake), "left_semi")))
     covered.replace(loads)
 
     action = "CASE WHEN known IS NULL THEN 'inserted' WHEN changed THEN 'updated' ELSE 'kept' END AS action"
     return (
-        profiles.read()
+        changed.attach_to(profiles.read(), "left")
         .join(known, list(COLUMN_KEY), "left")
-        .join(changed, "table_name", "left")
         .selectExpr(*COLUMN_KEY, action, f"* EXCEPT ({', '.join(COLUMN_KEY)}, known, changed)")
     )
 

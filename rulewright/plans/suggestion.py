@@ -13,7 +13,7 @@ from rulewright.operators.profiling.profiler import profile_counts
 from rulewright.operators.profiling.sampling import SAMPLE_ROWS, sample_rows
 from rulewright.operators.rules.catalog import MAX_LISTED_VALUES, PARAMETERS, RULE_KEY, complete_rules, merge_rules
 from rulewright.operators.rules.fitting import fit_selected, value_domains, with_set_size
-from rulewright.operators.rules.rule_sql import export_sql
+from rulewright.operators.rules.rule_sql import SQL_COLUMNS, export_sql
 from rulewright.sources.scratch import materialize
 from rulewright.sources.store import Store, StoredTable
 
@@ -104,11 +104,12 @@ def update_catalog(
 ) -> DataFrame:
     """Merge a table's fresh rules into the catalog and publish the result in one step as `target`.
 
-    `catalog` may be `target.read()`. Sets too large to list are left out. Returns the merged catalog
-    with this run's `action` on each rule and its `old_rule_id`.
+    `catalog` may be `target.read()`. Sets too large to list are left out, and so is exported SQL, which
+    would go stale. Returns the merged catalog with this run's `action` on each rule and its `old_rule_id`.
     """
     counts = materialize(count_table(table, table_name))
     fresh = recommend(counts, model, threshold).where(f"NOT {_IS_LARGE_SET}")
+    catalog = catalog.drop(*SQL_COLUMNS)
     merged = materialize(merge_rules(catalog, fresh))
     target.replace(merged.select(*catalog.columns))
     return merged.selectExpr(

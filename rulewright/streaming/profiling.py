@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rulewright.functions import moments
 from rulewright.functions.sql import finite
-from rulewright.functions.text import digest
 from rulewright.operators.labelling.corpus import union_profiles
 from rulewright.operators.learning.recommender import THRESHOLD, Recommender, select_rules
 from rulewright.operators.profiling.cells import PRESENT, SHAPE, lake_cells, to_cells
@@ -30,7 +29,7 @@ def watch_profile(rows: DataFrame, store: Store, *, interval: str | None = None)
 
 def _running_profile(rows: DataFrame) -> DataFrame:
     cells = to_cells(rows)
-    new_shapes = first_sightings(cells.where(PRESENT).selectExpr("column_name", f"{digest(SHAPE)} AS shape"))
+    new_shapes = first_sightings(cells.where(PRESENT).selectExpr("column_name", f"{SHAPE} AS shape"), "shape")
     measures = {
         "measure_min": "min(measure)",
         "measure_max": "max(measure)",

@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rulewright.functions.text import digest
 from rulewright.sources.scratch import materialize
 from rulewright.sources.store import Store
 from rulewright.sources.tables import local_table
@@ -53,15 +55,17 @@ def pin_rules(rules: DataFrame, store: Store) -> DataFrame:
     return store.table("rules").ensure(lambda: rules)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
+def first_sightings(stream: DataFrame, text: str) -> DataFrame:
     """Each distinct row of a stream once, however far apart its copies arrive.
 
     Spark shuffles every row to drop duplicates from a stream, which would send all copies of a common
-    value to one task. Dropping them within each Arrow batch first leaves a ten-thousandth of them.
+    value to one task. Dropping them within each Arrow batch first leaves a ten-thousandth of them. The
+    column `text` is remembered, and returned, as its digest.
     """
 
     def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct_per_batch, stream.schema.toNullable()).dropDuplicates()
+    thinned = stream.mapInArrow(distinct_per_batch, stream.schema.toNullable())
+    return thinned.withColumn(text, F.expr(digest(text))).dropDuplicates()

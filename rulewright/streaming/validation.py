@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 from rulewright.functions import moments, times
 from rulewright.functions.columns import source_columns
 from rulewright.functions.sql import is_one_of, switch
-from rulewright.functions.text import digest
 from rulewright.operators.profiling.cells import PRESENT, lake_cells, to_cells
 from rulewright.operators.rules.catalog import band_error, usable_text_rules
 from rulewright.operators.rules.table_checks import RowRules, ruled_columns
@@ -86,10 +85,10 @@ def watch_duplicates(rows: DataFrame, rules: DataFrame, store: Store, *, interva
 
     def summarise(arriving: DataFrame) -> DataFrame:
         cells = to_cells(arriving, columns=watched)
-        values = cells.where(PRESENT).selectExpr("column_name", f"{digest('text')} AS digest", "whole", "measure")
+        values = cells.where(PRESENT).select("column_name", "text", "whole", "measure")
         return (
             cells.selectExpr("column_name", f"{PRESENT} AS present", "false AS is_new")
-            .union(first_sightings(values).selectExpr("column_name", "false", "true"))
+            .union(first_sightings(values, "text").selectExpr("column_name", "false", "true"))
             .groupBy("column_name")
             .agg(
                 F.count_if("present").alias("present_count"),

@@ -121,11 +121,12 @@ def test_repeated_values_put_missing_first_and_numbers_in_order(spark):
 
 def test_merging_the_same_rules_again_changes_nothing(spark):
     catalog = rule_table(spark, [("a", "min_in_range", "stale"), ("b", "no_such_type", 1.0)])
+    catalog = catalog.selectExpr("*", "'billing' AS owner")
     fresh = rule_table(spark, [("a", "min_in_range", 2.0), ("a", "max_in_range", 3.0), ("c", "values_in_set", ["x"])])
     merged = merge_rules(catalog, fresh).orderBy("rule_id")
     assert [(row.rule_id, row.action) for row in merged.collect()] == list(
         enumerate(["updated", "kept", "inserted", "inserted"], 1)
     )
-    assert (merged.first().rho_num, merged.first().rho_text) == (2.0, None)
+    assert merged.select("rho_num", "rho_text", "owner").first() == (2.0, None, "billing")
     again = merge_rules(merged.drop("action"), fresh).orderBy("rule_id")
     assert again.drop("action").collect() == merged.drop("action").collect()
