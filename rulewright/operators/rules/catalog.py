@@ -23,6 +23,10 @@ PARAMETERS = {"rho_num": "double", "rho_text": "string", "rho_set": "array<strin
 
 # Larger sets live in a domain table and are checked by a join.
 MAX_LISTED_VALUES = 1000
+HAS_LARGE_SET = (
+    f"{is_one_of('rule_type', SET_RULES)}"
+    f" AND (rho_domain IS NOT NULL OR coalesce(array_size(rho_set), 0) > {MAX_LISTED_VALUES})"
+)
 
 # An aggregate may stray this far from its parameter, as a share of the parameter's size.
 BAND = 0.1

@@ -31,11 +31,11 @@ def _shared_keys(cells: DataFrame, rules: DataFrame) -> list[str]:
 
 
 def count_ruled_values(cells: DataFrame, rules: DataFrame) -> DataFrame:
-    """Materialized counts of just what the rules look at: their columns, and of some of those only the lengths."""
+    """The counts of just what the rules look at: their columns, and of some of those only the lengths."""
     keys = _shared_keys(cells, rules)
     ruled = rules.groupBy(*keys).agg(F.bool_or(F.col("rule_type").isin(*VALUE_RULES)).alias("reads_text"))
     needed = attach(cells, ruled, keys).withColumn("text", F.expr("IF(reads_text, text, NULL)"))
-    return materialize(count_values(needed.drop("reads_text")))
+    return count_values(needed.drop("reads_text"))
 
 
 def check_counts(counts: DataFrame, rules: DataFrame, band: float = BAND) -> DataFrame:
@@ -137,11 +137,10 @@ def duplicate_rates(counts: DataFrame) -> DataFrame:
     return totals.selectExpr("*", f"{_DUPLICATE_RATE} AS error_rate").drop("row_count")
 
 
-def duplicate_samples(cells: DataFrame, rules: DataFrame, size: int = EVIDENCE_ROWS) -> DataFrame:
+def repeated_values(counts: DataFrame, rules: DataFrame, size: int = EVIDENCE_ROWS) -> DataFrame:
     """The most repeated values behind each uniqueness rule. Here all missing values count as one value."""
-    keys = _shared_keys(cells, rules)
+    keys = _shared_keys(counts, rules)
     unique = rules.where("rule_type = 'values_are_unique'").select(*keys, "rule_id")
-    counts = count_values(attach(cells, unique.select(*keys).distinct(), keys, "left_semi"))
     repeated = top_values(counts.where("n > 1"), size)
     return join_on(unique, repeated, keys).selectExpr("rule_id", "place", "value_text", "n AS cnt")
 

@@ -1,36 +1,30 @@
-"""Checking one typed table, or stream, row by row.
+"""Checking one typed table against its rules.
 
-A table's rules become expressions over its columns, so all row rules and most aggregates cost one
-scan and no shuffle. Rules that need to compare values with each other go through `checking`.
+The rules become expressions over the table's columns, so all row rules and most aggregates cost one
+scan and no shuffle. Rules that compare values with each other are checked on value counts.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulewright.functions.columns import source_columns
-from rulewright.functions.sql import array_of, is_one_of, quote_name, struct_of
-from rulewright.operators.common.lookup import attach
-from rulewright.operators.common.ranking import top_per_group
+from rulewright.functions.sql import array_of, is_one_of, struct_of
 from rulewright.operators.profiling.cells import count_table, to_cells
-from rulewright.operators.rules.catalog import BAND, MAX_LISTED_VALUES, band_error
-from rulewright.operators.rules.checking import EVIDENCE_ROWS, check_counts, set_members
+from rulewright.operators.rules.catalog import BAND, HAS_LARGE_SET, band_error
+from rulewright.operators.rules.checking import check_counts
 from rulewright.operators.rules.rule_sql import bind_to_schema, with_expressions
 from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import spread
-from rulewright.vocabulary import ROW_RULES, SEED, SET_RULES, VALUE_RULES
+from rulewright.vocabulary import VALUE_RULES
 
 # Beyond this many rules, joining them to value counts beats one very wide aggregate.
 MAX_SCAN_RULES = 400
-MAX_ROW_RULES = 10_000
 
-_HAS_LARGE_SET = (
-    f"{is_one_of('rule_type', SET_RULES)}"
-    f" AND (rho_domain IS NOT NULL OR coalesce(array_size(rho_set), 0) > {MAX_LISTED_VALUES})"
-)
-_NEEDS_COUNTS = f"(rule_type IN ('values_are_unique', 'median_in_range') OR {_HAS_LARGE_SET})"
+_NEEDS_COUNTS = f"(rule_type IN ('values_are_unique', 'median_in_range') OR {HAS_LARGE_SET})"
 
 
 def check_table(table: DataFrame, rules: DataFrame, by: Sequence[str] = (), band: float = BAND) -> DataFrame:
@@ -39,40 +33,64 @@ def check_table(table: DataFrame, rules: DataFrame, by: Sequence[str] = (), band
     Returns the rules with `rule_id`, `problem`, the slice, `row_count`, `actual_value` and
     `error_rate`. An unusable rule has one row, without results.
     """
-    bound = with_expressions(bind_to_schema(rules, table.drop(*by).schema), band=band)
-    described = list(dict.fromkeys([*rules.columns, "rule_id"]))
-    compiled = materialize(
-        bound.selectExpr(*described, "problem", "actual_sql", "rate_sql", f"{_NEEDS_COUNTS} AS needs_counts")
-    )
-    usable = compiled.where("problem IS NULL")
-    scanned = usable.where("NOT needs_counts").select("rule_id", "actual_sql", "rate_sql").take(MAX_SCAN_RULES + 1)
-    if 0 < len(scanned) <= MAX_SCAN_RULES:
-        results, remaining = _check_by_scan(table, scanned, by), usable.where("needs_counts").select(*described)
-        if not remaining.isEmpty():
-            results = results.unionByName(_check_by_counts(table, remaining, by, band))
-    else:
-        results = _check_by_counts(table, usable.select(*described), by, band)
-    return compiled.select(*described, "problem").join(results, "rule_id", "left")
-
-
-def _check_by_scan(table: DataFrame, rules: Sequence[Row], by: Sequence[str]) -> DataFrame:
-    outcomes = array_of(
-        struct_of(rule_id=f"{rule_id}L", actual_value=actual_sql or "double(NULL)", error_rate=rate_sql)
-        for rule_id, actual_sql, rate_sql in rules
-    )
-    totals = spread(table).groupBy(*by).agg(F.count("*").alias("row_count"), F.expr(outcomes).alias("outcomes"))
-    return totals.selectExpr(*by, "row_count", "inline_outer(outcomes)")
+    return TableCheck(table, rules, by, band).results()
 
 
-def _check_by_counts(table: DataFrame, rules: DataFrame, by: Sequence[str], band: float) -> DataFrame:
-    schema, named = source_columns(table.schema), ruled_columns(rules, table.schema)
-    compared = ruled_columns(rules.where(is_one_of("rule_type", VALUE_RULES)), table.schema)
-    # Texts that no rule compares are counted by their length alone.
-    lengths = {
-        name: F.expr(schema[name].measure) for name in named if name not in compared and schema[name].kind == "string"
-    }
-    counts = materialize(count_table(table.withColumns(lengths), by=by, columns=named))
-    return check_counts(counts, rules, band).select(*by, "row_count", "rule_id", "actual_value", "error_rate")
+class TableCheck:
+    """The work behind `check_table`, for callers that also want the value counts it takes."""
+
+    def __init__(self, table: DataFrame, rules: DataFrame, by: Sequence[str] = (), band: float = BAND):
+        self._table, self._by, self._band = table, by, band
+        described = list(dict.fromkeys([*rules.columns, "rule_id"]))
+        bound = with_expressions(bind_to_schema(rules, table.drop(*by).schema), band=band)
+        compiled = materialize(
+            bound.selectExpr(*described, "problem", "actual_sql", "rate_sql", f"{_NEEDS_COUNTS} AS needs_counts")
+        )
+        usable = compiled.where("problem IS NULL")
+        scanned = usable.where("NOT needs_counts").select("rule_id", "actual_sql", "rate_sql").take(MAX_SCAN_RULES + 1)
+        self._rules = compiled.select(*described, "problem")
+        self._scanned = scanned if len(scanned) <= MAX_SCAN_RULES else []
+        self._counted = (usable.where("needs_counts") if self._scanned else usable).select(*described)
+
+    def results(self) -> DataFrame:
+        outcomes = self._by_scan() if self._scanned else self._by_counts()
+        if self._scanned and self._counted_columns:
+            outcomes = outcomes.unionByName(self._by_counts())
+        return self._rules.join(outcomes, "rule_id", "left")
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Materialized counts of the columns that need them. Texts that no rule compares count as their length."""
+        schema = source_columns(self._table.schema)
+        lengths = {
+            name: F.expr(schema[name].measure)
+            for name, is_compared in self._counted_columns.items()
+            if schema[name].kind == "string" and not is_compared
+        }
+        reduced = self._table.withColumns(lengths)
+        return materialize(count_table(reduced, by=self._by, columns=sorted(self._counted_columns)))
+
+    @cached_property
+    def _counted_columns(self) -> dict[str, bool]:
+        """The columns to count, and whether a rule compares their values."""
+        is_compared = F.bool_or(F.col("rule_type").isin(*VALUE_RULES))
+        return dict(self._counted.groupBy("column_name").agg(is_compared).collect())
+
+    def _by_scan(self) -> DataFrame:
+        outcomes = array_of(
+            struct_of(rule_id=f"{rule_id}L", actual_value=actual_sql or "double(NULL)", error_rate=rate_sql)
+            for rule_id, actual_sql, rate_sql in self._scanned
+        )
+        return (
+            spread(self._table)
+            .groupBy(*self._by)
+            .agg(F.count("*").alias("row_count"), F.expr(outcomes).alias("outcomes"))
+            .selectExpr(*self._by, "row_count", "inline_outer(outcomes)")
+        )
+
+    def _by_counts(self) -> DataFrame:
+        checked = check_counts(self.counts, self._counted, self._band)
+        return checked.select(*self._by, "row_count", "rule_id", "actual_value", "error_rate")
 
 
 def ruled_columns(rules: DataFrame, schema: StructType) -> list[str]:
@@ -82,80 +100,6 @@ def ruled_columns(rules: DataFrame, schema: StructType) -> list[str]:
     return [name for name in schema.names if name in named]
 
 
-class RowRules:
-    """The usable row rules of one table, ready to be applied to its rows at rest or in a stream."""
-
-    def __init__(self, rules: DataFrame, schema: StructType):
-        bound = bind_to_schema(rules, schema).where(f"problem IS NULL AND {is_one_of('rule_type', ROW_RULES)}")
-        compiled = with_expressions(bound).selectExpr(
-            "rule_id", "text_sql", f"IF({_HAS_LARGE_SET}, NULL, condition_sql) AS condition_sql"
-        )
-        self._rules = sorted(compiled.take(MAX_ROW_RULES + 1), key=lambda rule: rule.rule_id)
-        if len(self._rules) > MAX_ROW_RULES:
-            raise ValueError(f"more than {MAX_ROW_RULES} row rules for one table; pass that table's rules only")
-        self._large_sets = bound.where(_HAS_LARGE_SET)
-
-    def flag(self, table: DataFrame) -> DataFrame:
-        """The table with `rule_ids`: the rules that each row violates, ascending."""
-        rows, verdicts = spread(table), []
-        for position, rule in enumerate(self._rules):
-            condition = rule.condition_sql
-            if condition is None:
-                value, found = f"_value_{position}", f"_found_{position}"
-                members = set_members(self._large_sets.where(F.col("rule_id") == rule.rule_id), [])
-                members = members.selectExpr(f"allowed_value AS {value}", f"true AS {found}").distinct()
-                rows = attach(rows.selectExpr("*", f"{rule.text_sql} AS {value}"), members, [value], "left")
-                condition = f"{value} IS NOT NULL AND {found} IS NULL"
-            verdicts.append(f"IF({condition}, {rule.rule_id}L, NULL)")
-        rule_ids = f"array_compact(CAST({array_of(verdicts)} AS ARRAY<BIGINT>)) AS rule_ids"
-        return rows.selectExpr(*map(quote_name, table.columns), rule_ids)
-
-    def route(self, table: DataFrame) -> DataFrame:
-        """The flagged table with each row's `route`: 'quarantine' if it violates a rule, else 'clean'."""
-        return self.flag(table).selectExpr("*", "IF(size(rule_ids) = 0, 'clean', 'quarantine') AS route")
-
-    def error_rates(self, table: DataFrame, by: Sequence[Column | str] = (), *extra: Column) -> DataFrame:
-        """`row_count`, `violation_count` and `error_rate` per group and rule, with `extra` aggregates."""
-        return (
-            self._tally(table, by, *extra)
-            .selectExpr("* EXCEPT (tallies)", "inline(tallies)")
-            .selectExpr("*", "try_divide(violation_count, row_count) AS error_rate")
-        )
-
-    def offenders(self, table: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Per group: how many of its rows are bad, and the rule it breaks most (the lowest id on a tie)."""
-        tallied = self._tally(table, by, F.expr("count_if(size(rule_ids) > 0) AS bad_rows"))
-        most = "array_max(tallies.violation_count)"
-        return tallied.selectExpr(
-            *by,
-            "row_count",
-            "bad_rows",
-            "aggregate(tallies.violation_count, 0L, (total, count) -> total + count) AS violation_count",
-            "bad_rows / row_count AS error_rate",
-            f"array_min(filter(tallies, rule -> rule.violation_count = nullif({most}, 0)).rule_id) AS worst_rule_id",
-        )
-
-    def _tally(self, table: DataFrame, by: Sequence[Column | str], *extra: Column) -> DataFrame:
-        tallies = array_of(
-            f"struct({rule.rule_id}L, count_if(array_contains(rule_ids, {rule.rule_id}L)))" for rule in self._rules
-        )
-        typed = F.expr(f"CAST({tallies} AS ARRAY<STRUCT<rule_id BIGINT, violation_count BIGINT>>) AS tallies")
-        return self.flag(table).groupBy(*by).agg(F.count("*").alias("row_count"), *extra, typed)
-
-    def samples(self, table: DataFrame, order_by: Sequence[str] = (), size: int = EVIDENCE_ROWS) -> DataFrame:
-        """Up to `size` whole violating rows per rule: the first by `order_by`, or else a repeatable choice."""
-        row = F.struct(*map(quote_name, table.columns)).alias("row")
-        violations = self.flag(table).select(F.explode_outer("rule_ids").alias("rule_id"), row)
-        order = [F.col("row")[name] for name in order_by] or [F.xxhash64(F.col("row").cast("string"))]
-        first = top_per_group(violations.where("rule_id IS NOT NULL"), ["rule_id"], order, size)
-        return first.select("rule_id", "place", "row.*")
-
-    def estimate_error_rates(self, table: DataFrame, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
-        """Error rates on one random sample of `sample_rows` rows; `row_count` is the whole table's."""
-        rates = self.error_rates(table.sample(fraction, seed)).withColumnRenamed("row_count", "sample_rows")
-        return rates.withColumn("row_count", table.agg(F.count("*")).scalar())
-
-
 def check_medians_approximately(
     table: DataFrame, rules: DataFrame, accuracy: int = 10_000, band: float = BAND
 ) -> DataFrame:

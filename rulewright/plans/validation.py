@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulewright.functions.sql import array_of, struct_of
-from rulewright.operators.profiling.cells import lake_cells, to_cells
-from rulewright.operators.rules.catalog import RULE_KEY, with_status
-from rulewright.operators.rules.checking import check_counts, count_ruled_values, duplicate_samples
+from rulewright.operators.profiling.cells import lake_cells
+from rulewright.operators.rules.catalog import RULE_KEY, complete_rules, with_status
+from rulewright.operators.rules.checking import check_counts, count_ruled_values, repeated_values
+from rulewright.operators.rules.row_rules import RowRules
 from rulewright.operators.rules.rule_sql import SQL_COLUMNS, export_sql
-from rulewright.operators.rules.table_checks import RowRules, check_table, ruled_columns
+from rulewright.operators.rules.table_checks import TableCheck, check_table
 from rulewright.session import map_concurrently
 from rulewright.sources.scratch import materialize
 from rulewright.sources.store import Store
@@ -37,26 +38,23 @@ def validate_table(
     Failed row rules get `violating_rows` as evidence (the first by `order_by`), and failed uniqueness
     rules get `repeated_values`. Unusable rules are skipped, and their `problem` says why.
     """
-    results = with_status(check_table(table, rules), tolerance)
+    check = TableCheck(table, rules)
+    results = with_status(check.results(), tolerance)
     report = store.table("report").replace(results.select("rule_id", "column_name", "rule_type", *_FINDINGS))
     _log_unusable(report)
-    failed = rules.join(report.where("status = 'failed'"), "rule_id", "left_semi")
-
-    def violating_rows() -> DataFrame:
-        return RowRules(failed, table.schema).samples(table, order_by)
-
-    def repeated_values() -> DataFrame:
-        unique = failed.where("rule_type = 'values_are_unique'")
-        return duplicate_samples(to_cells(table, columns=ruled_columns(unique, table.schema)), unique)
-
-    evidence = {"violating_rows": violating_rows, "repeated_values": repeated_values}
+    failed = complete_rules(rules).join(report.where("status = 'failed'"), "rule_id", "left_semi")
+    evidence = {
+        "violating_rows": lambda: RowRules(failed, table.schema).samples(table, order_by),
+        "repeated_values": lambda: repeated_values(check.counts, failed),
+    }
     map_concurrently(store.spark, lambda name: store.table(name).replace(evidence[name]()), evidence)
     return report
 
 
 def validate_lake(lake: DataFrame, rules: DataFrame, store: Store, tolerance: float = 0.0) -> DataFrame:
     """Write the `report` of a whole catalog over a lake, and a `scorecard` of the statuses per table."""
-    results = with_status(check_counts(count_ruled_values(lake_cells(lake), rules), rules), tolerance)
+    counts = materialize(count_ruled_values(lake_cells(lake), rules))
+    results = with_status(check_counts(counts, rules), tolerance)
     report = store.table("report").replace(results.select("rule_id", *RULE_KEY, *_FINDINGS))
     _log_unusable(report)
     tallies = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)

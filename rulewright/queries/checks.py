@@ -8,9 +8,10 @@ from rulewright.operators.profiling.cells import count_table, lake_cells
 from rulewright.operators.rules import checking
 from rulewright.operators.rules.catalog import usable_text_rules, with_band, with_passed
 from rulewright.operators.rules.rolling import rolling_check
-from rulewright.operators.rules.table_checks import RowRules
+from rulewright.operators.rules.row_rules import RowRules
 from rulewright.plans import backtests, validation
 from rulewright.queries.dataset import SHIPMENT_TIMES, Dataset
+from rulewright.sources.scratch import materialize
 from rulewright.sources.store import Store
 from rulewright.vocabulary import AGGREGATE_RULES
 
@@ -82,7 +83,7 @@ def aggregate_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected against actual for every stored mean, sum, median and deviation rule."""
     data = Dataset(spark, data_dir)
     rules = data.table("rule_catalog").where(is_one_of("rule_type", AGGREGATE_RULES))
-    results = checking.check_counts(checking.count_ruled_values(data.all_cells(), rules), rules)
+    results = checking.check_counts(materialize(checking.count_ruled_values(data.all_cells(), rules)), rules)
     return with_band(results.where("problem IS NULL")).selectExpr(
         "rule_id",
         "rule_type AS check_type",
@@ -103,7 +104,8 @@ def duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most repeated values behind each uniqueness rule of the catalog."""
     data = Dataset(spark, data_dir)
-    return checking.duplicate_samples(data.all_cells(), data.table("rule_catalog"))
+    rules = data.table("rule_catalog").where("rule_type = 'values_are_unique'")
+    return checking.repeated_values(checking.count_ruled_values(data.all_cells(), rules), rules)
 
 
 def orders_fit_then_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulewright.operators.profiling.cells import to_cells
 from rulewright.operators.profiling.estimates import estimate_distinct_counts, estimate_entropy, estimate_top_values
-from rulewright.operators.rules.table_checks import RowRules, check_medians_approximately
+from rulewright.operators.rules.row_rules import RowRules
+from rulewright.operators.rules.table_checks import check_medians_approximately
 from rulewright.plans.profiling import trailing_profiles
 from rulewright.queries.dataset import SHIPMENT_TIMES, Dataset
 from rulewright.sources.store import Store

@@ -10,7 +10,8 @@ from rulewright.functions.columns import source_columns
 from rulewright.functions.sql import is_one_of, switch
 from rulewright.operators.profiling.cells import PRESENT, lake_cells, to_cells
 from rulewright.operators.rules.catalog import band_error, usable_text_rules
-from rulewright.operators.rules.table_checks import RowRules, ruled_columns
+from rulewright.operators.rules.row_rules import RowRules
+from rulewright.operators.rules.table_checks import ruled_columns
 from rulewright.plans.validation import split_routes
 from rulewright.sources.store import Store
 from rulewright.streaming.runner import first_sightings, on_changes, on_column_changes, pin_rules, resumable

@@ -1,11 +1,12 @@
 import pytest
 
-from rulewright.operators.profiling.cells import count_table, to_cells
+from rulewright.operators.profiling.cells import count_table
 from rulewright.operators.rules import table_checks
 from rulewright.operators.rules.catalog import merge_rules, with_status
-from rulewright.operators.rules.checking import duplicate_samples
+from rulewright.operators.rules.checking import repeated_values
 from rulewright.operators.rules.fitting import exact_bounds, fit_rules
-from rulewright.operators.rules.table_checks import RowRules, check_table
+from rulewright.operators.rules.row_rules import RowRules
+from rulewright.operators.rules.table_checks import check_table
 from rulewright.plans.backtests import fit_then_check
 from rulewright.plans.validation import export_and_run
 from rulewright.sources.scratch import materialize
@@ -115,7 +116,7 @@ def test_sets_too_large_to_list_are_checked_by_a_join(spark, store):
 
 def test_repeated_values_put_missing_first_and_numbers_in_order(spark):
     table = local_table(spark, zip([10.0, 10.0, 9.0, 9.0, None, NAN, 0.0, -0.0, 0.0, 5.0]), "x double")
-    found = duplicate_samples(to_cells(table), rule_table(spark, [("x", "values_are_unique", 1.0)])).orderBy("place")
+    found = repeated_values(count_table(table), rule_table(spark, [("x", "values_are_unique", 1.0)])).orderBy("place")
     assert found.select("value_text", "cnt").collect() == [("0.0", 3), (None, 2), ("9.0", 2), ("10.0", 2)]
 
 
