@@ -27,6 +27,9 @@ from rulewright.streaming import profiling as profile_streams
 from rulewright.streaming import validation as check_streams
 from rulewright.vocabulary import SEMANTIC_TYPES
 
+# The exit status for data that breaks a rule. A crash exits with 1, and wrong usage with 2.
+RULES_FAILED = 3
+
 ARGUMENTS = {
     "table": {"help": "the table to work on"},
     "tables": {"nargs": "+", "help": "the tables to work on"},
@@ -165,19 +168,19 @@ def update_catalog(call: Call) -> None:
 
 
 def _exit_status(report: DataFrame) -> int:
-    return 0 if report.where("status = 'failed'").isEmpty() else 1
+    return 0 if report.where("status = 'failed'").isEmpty() else RULES_FAILED
 
 
 @command("table", "--rules", "--name", "--tolerance", "--order-by")
 def validate(call: Call) -> int:
-    """Check a table against its rules. Exits with 1 if any fails."""
+    """Check a table against its rules. Exits with 3 if any fails."""
     table, options = call.read(call.args.table), {"tolerance": call.args.tolerance, "order_by": call.args.order_by}
     return _exit_status(validation.validate_table(table, call.own_rules(), call.store, **options))
 
 
 @command("lake", "--rules", "--tolerance")
 def validate_lake(call: Call) -> int:
-    """Check a lake against a whole catalog. Exits with 1 if any rule fails."""
+    """Check a lake against a whole catalog. Exits with 3 if any rule fails."""
     lake, rules = call.read(call.args.lake), call.read(call.args.rules)
     return _exit_status(validation.validate_lake(lake, rules, call.store, call.args.tolerance))
 

@@ -11,7 +11,7 @@ from rulewright.operators.common.lookup import attach
 from rulewright.operators.common.ranking import top_per_group
 from rulewright.operators.rules.catalog import HAS_LARGE_SET
 from rulewright.operators.rules.checking import EVIDENCE_ROWS, set_members
-from rulewright.operators.rules.rule_sql import bind_to_schema, with_expressions
+from rulewright.operators.rules.rule_sql import bind_to_schema
 from rulewright.sources.tables import spread
 from rulewright.vocabulary import ROW_RULES, SEED
 
@@ -24,7 +24,7 @@ class RowRules:
 
     def __init__(self, rules: DataFrame, schema: StructType):
         bound = bind_to_schema(rules, schema).where(f"problem IS NULL AND {is_one_of('rule_type', ROW_RULES)}")
-        compiled = with_expressions(bound).selectExpr(
+        compiled = bound.selectExpr(
             "rule_id", "text_sql", f"IF({HAS_LARGE_SET}, NULL, condition_sql) AS condition_sql"
         )
         self._rules = sorted(compiled.take(MAX_ROW_RULES + 1), key=lambda rule: rule.rule_id)

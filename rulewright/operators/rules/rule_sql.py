@@ -6,54 +6,53 @@ from pyspark.sql.types import StructType
 
 from rulewright.functions import moments
 from rulewright.functions.columns import source_columns
-from rulewright.functions.sql import as_literal, is_one_of, quote_text, switch, template
+from rulewright.functions.sql import as_literal, switch, template
 from rulewright.operators.rules.catalog import BAND, band_error, vet_rules
 from rulewright.operators.rules.checking import EVIDENCE_ROWS
 from rulewright.sources.tables import local_table
-from rulewright.vocabulary import AGGREGATE_RULES, COLUMN_KEY, ROW_RULES, SET_RULES
+from rulewright.vocabulary import COLUMN_KEY, ROW_RULES, SET_RULES
 
 SQL_COLUMNS = ("violation_condition_sql", "validation_sql", "sample_sql")
 
 _FRAGMENTS = ("name_sql", "value_sql", "measure_sql", "text_sql", "shape_sql")
 
-# Two cheap quantiles fence in the middle, so the exact median holds a sliver of the values in memory.
-_MEDIAN = (
-    "median(IF({measure_sql} IS NULL, NULL, least(greatest({measure_sql},"
-    " (SELECT percentile_approx({measure_sql}, 0.499) FROM {relation})),"
-    " (SELECT percentile_approx({measure_sql}, 0.501) FROM {relation}))))"
-)
-_AGGREGATES = {
-    "avg_in_range": f"try_divide({moments.denoised_sum('{measure_sql}')}, count({{measure_sql}}))",
-    "sum_in_range": moments.denoised_sum("{measure_sql}"),
-    "median_in_range": _MEDIAN,
-    "std_dev_in_range": f"sqrt({moments.running_variance('{measure_sql}', sample=True)})",
-}
+
+def one_pass_aggregates(measure: str) -> dict[str, str]:
+    """By rule type, the aggregates of an uncounted measure that a single scan, or a stream, can take."""
+    total = moments.denoised_sum(measure)
+    aggregates = {
+        "avg_in_range": f"try_divide({total}, count({measure}))",
+        "sum_in_range": total,
+        "std_dev_in_range": f"sqrt({moments.running_variance(measure, sample=True)})",
+    }
+    return {rule_type: f"nanvl({aggregate}, NULL)" for rule_type, aggregate in aggregates.items()}
+
+
+def violating_share(condition: str) -> str:
+    """The aggregate that is a row rule's error rate."""
+    return f"try_divide(count_if({condition}), count(*))"
 
 
 def bind_to_schema(rules: DataFrame, schema: StructType) -> DataFrame:
-    """Vet one table's rules against its schema, and add the SQL fragments that read each rule's column."""
+    """Vet one table's rules against its schema, and add the SQL fragments that read each rule's column.
+
+    Usable rules also get their parameter as the literal `rho_sql`, and row rules their `condition_sql`.
+    """
     columns = local_table(
         rules.sparkSession,
         [(c.name, c.kind, c.quoted, c.value, c.measure, c.text_form, c.shape) for c in source_columns(schema).values()],
         ", ".join(f"{name} string" for name in ("column_name", "kind", *_FRAGMENTS)),
     )
-    # One row per field of a schema that is already in memory.
-    return vet_rules(rules.join(F.broadcast(columns), "column_name", "left"))
-
-
-def with_expressions(bound: DataFrame, relation: str = "", band: float = BAND) -> DataFrame:
-    """Add each bound rule's `condition_sql` (row rules), `actual_sql` (aggregate rules) and `rate_sql`.
-
-    The rate is an aggregate over the table or, for uniqueness, over the `cnt` of each of its values.
-    """
     parameter = f"""
-        CASE WHEN kind = 'timestamp' THEN concat('TIMESTAMP_NTZ ', {as_literal("rho_text")})
+        CASE WHEN rule_type = 'matches_pattern' THEN {as_literal("rho_text")}
+             WHEN kind = 'timestamp' THEN concat('TIMESTAMP_NTZ ', {as_literal("rho_text")})
              WHEN abs(rho_num) < double('inf') THEN concat(string(rho_num), 'D')
              ELSE concat('double(', {as_literal("string(rho_num)")}, ')') END"""
-    this_column = ", ".join(f"concat('{key} = ', {as_literal(key)})" for key in COLUMN_KEY if key in bound.columns)
+    members = f"array_join(transform(rho_set, member -> {as_literal('member')}), ', ')"
+    own_column = ", ".join(f"concat('{key} = ', {as_literal(key)})" for key in COLUMN_KEY if key in rules.columns)
     outside_domain = template(
         "{value_sql} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM"
-        " (SELECT allowed_value AS _allowed FROM parquet.`{rho_domain}` WHERE {column_filter_sql})"
+        " (SELECT allowed_value AS _allowed FROM parquet.`{rho_domain}` WHERE {own_column_sql})"
         " WHERE _allowed = {text_sql})"
     )
     conditions = {
@@ -62,29 +61,18 @@ def with_expressions(bound: DataFrame, relation: str = "", band: float = BAND) -
         "values_are_not_empty": template("{value_sql} IS NULL"),
         "values_are_empty": template("{value_sql} IS NOT NULL"),
         **dict.fromkeys(SET_RULES, f"coalesce({outside_domain}, {template('{text_sql} NOT IN ({members_sql})')})"),
-        "matches_pattern": template("{shape_sql} != {pattern_sql}"),
+        "matches_pattern": template("{shape_sql} != {rho_sql}"),
     }
-    actuals = {rule: template(f"nanvl({aggregate}, NULL)") for rule, aggregate in _AGGREGATES.items()}
-    rate = _by_family(
-        row="try_divide(count_if({condition_sql}), count(*))",
-        aggregate=band_error("{actual_sql}", "{rho_sql}", band),
-        unique="try_divide(sum(cnt - 1), sum(cnt))",
-    )
+    # The broadcast has one row per field of a schema that is already in memory.
     return (
-        bound.selectExpr(
-            "*",
-            f"{quote_text(relation)} AS relation",
-            f"{parameter} AS rho_sql",
-            f"{as_literal('rho_text')} AS pattern_sql",
-            f"array_join(transform(rho_set, member -> {as_literal('member')}), ', ') AS members_sql",
-            f"concat_ws(' AND ', {this_column}) AS column_filter_sql",
-        )
+        vet_rules(rules.join(F.broadcast(columns), "column_name", "left"))
         .selectExpr(
             "*",
-            f"{switch('rule_type', conditions)} AS condition_sql",
-            f"{switch('rule_type', actuals)} AS actual_sql",
+            f"{parameter} AS rho_sql",
+            f"{members} AS members_sql",
+            f"concat_ws(' AND ', {own_column}) AS own_column_sql",
         )
-        .selectExpr("*", f"{rate} AS rate_sql")
+        .selectExpr("*", f"{switch('rule_type', conditions)} AS condition_sql")
     )
 
 
@@ -95,44 +83,54 @@ def export_sql(rules: DataFrame, schema: StructType, relation: str, band: float
     `validation_sql` returns the rule's `error_rate`. `sample_sql` returns evidence: violating rows,
     repeated values, or the expected and the actual aggregate.
     """
-    condition = _by_family(
-        row="{condition_sql}",
-        aggregate=f"/* the aggregate differs from {{rho_sql}} by more than {band:.0%} */",
-        unique="/* a present value occurs more than once */",
-    )
-    by_aggregate = _by_family(
-        row="SELECT {rate_sql} AS error_rate FROM {relation}",
-        aggregate="SELECT {rate_sql} AS error_rate FROM {relation}",
-        unique=(
-            "SELECT {rate_sql} AS error_rate FROM"
-            " (SELECT count(*) AS cnt FROM {relation} WHERE {value_sql} IS NOT NULL GROUP BY {value_sql})"
-        ),
-    )
-    # As a filter, the look-up in a domain table is planned as an ordinary anti-join.
-    by_filter = template(
-        "SELECT try_divide(count(*), (SELECT count(*) FROM {relation})) AS error_rate"
-        " FROM {relation} WHERE {condition_sql}"
+    texts = {**dict.fromkeys(ROW_RULES, _ROW_TEXTS), "values_are_unique": _UNIQUE_TEXTS, **_aggregate_texts(band)}
+    condition, validation, sample = (
+        switch("rule_type", dict(zip(texts, map(template, of_all_types)))) for of_all_types in zip(*texts.values())
     )
-    sample = _by_family(
-        row=f"SELECT * FROM {{relation}} WHERE {{condition_sql}} LIMIT {EVIDENCE_ROWS}",
-        aggregate=(
-            "SELECT '{rule_type}' AS check_type, {rho_sql} AS expected_value,"
-            " {actual_sql} AS actual_value FROM {relation}"
-        ),
-        unique=(
-            "SELECT {value_sql} AS {name_sql}, count(*) AS cnt FROM {relation}"
-            f" GROUP BY 1 HAVING count(*) > 1 ORDER BY 2 DESC, 1 LIMIT {EVIDENCE_ROWS}"
-        ),
-    )
-    statements = (condition, f"IF(rho_domain IS NULL, {by_aggregate}, {by_filter})", sample)
+    validation = f"IF(rho_domain IS NULL, {validation}, {template(_DOMAIN_VALIDATION)})"
     rules = rules.drop(*SQL_COLUMNS)
-    usable = with_expressions(bind_to_schema(rules, schema).where("problem IS NULL"), relation, band)
-    return usable.select(*rules.columns, *(F.expr(sql).alias(name) for name, sql in zip(SQL_COLUMNS, statements)))
+    rendered = (F.expr(sql).alias(name) for name, sql in zip(SQL_COLUMNS, (condition, validation, sample)))
+    usable = bind_to_schema(rules, schema).where("problem IS NULL")
+    return usable.withColumn("relation", F.lit(relation)).select(*rules.columns, *rendered)
 
 
-def _by_family(row: str, aggregate: str, unique: str) -> str:
-    """Fill in the template for a row rule, an aggregate rule or the uniqueness rule."""
-    return f"""
-        CASE WHEN {is_one_of("rule_type", ROW_RULES)} THEN {template(row)}
-             WHEN {is_one_of("rule_type", AGGREGATE_RULES)} THEN {template(aggregate)}
-             ELSE {template(unique)} END"""
+# Templates for the three `SQL_COLUMNS`.
+_ROW_TEXTS = (
+    "{condition_sql}",
+    f"SELECT {violating_share('{condition_sql}')} AS error_rate FROM {{relation}}",
+    f"SELECT * FROM {{relation}} WHERE {{condition_sql}} LIMIT {EVIDENCE_ROWS}",
+)
+_UNIQUE_TEXTS = (
+    "/* a present value occurs more than once */",
+    (
+        "SELECT try_divide(sum(cnt - 1), sum(cnt)) AS error_rate FROM"
+        " (SELECT count(*) AS cnt FROM {relation} WHERE {value_sql} IS NOT NULL GROUP BY {value_sql})"
+    ),
+    (
+        "SELECT {value_sql} AS {name_sql}, count(*) AS cnt FROM {relation}"
+        f" GROUP BY 1 HAVING count(*) > 1 ORDER BY 2 DESC, 1 LIMIT {EVIDENCE_ROWS}"
+    ),
+)
+
+# As a filter, the look-up in a domain table is planned as an ordinary anti-join.
+_DOMAIN_VALIDATION = (
+    "SELECT try_divide(count(*), (SELECT count(*) FROM {relation})) AS error_rate FROM {relation} WHERE {condition_sql}"
+)
+
+
+def _aggregate_texts(band: float) -> dict[str, tuple[str, str, str]]:
+    measures = "(SELECT {measure_sql} AS m FROM {relation})"
+    # Two cheap quantiles fence in the middle, so the exact median holds a sliver of the values in memory.
+    low, high = (f"(SELECT percentile_approx(m, {quantile}) FROM {measures})" for quantile in (0.499, 0.501))
+    median = f"nanvl(median(IF(m IS NULL, NULL, least(greatest(m, {low}), {high}))), NULL)"
+    return {
+        rule_type: (
+            f"/* the aggregate differs from {{rho_sql}} by more than {band:.0%} */",
+            f"SELECT {band_error(actual, '{rho_sql}', band)} AS error_rate FROM {measures}",
+            (
+                f"SELECT '{rule_type}' AS check_type, {{rho_sql}} AS expected_value,"
+                f" {actual} AS actual_value FROM {measures}"
+            ),
+        )
+        for rule_type, actual in {**one_pass_aggregates("m"), "median_in_range": median}.items()
+    }

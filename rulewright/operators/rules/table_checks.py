@@ -7,7 +7,7 @@ scan and no shuffle. Rules that compare values with each other are checked on va
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from rulewright.functions.sql import array_of, is_one_of, struct_of
 from rulewright.operators.profiling.cells import count_table, to_cells
 from rulewright.operators.rules.catalog import BAND, HAS_LARGE_SET, band_error
 from rulewright.operators.rules.checking import check_counts
-from rulewright.operators.rules.rule_sql import bind_to_schema, with_expressions
+from rulewright.operators.rules.rule_sql import bind_to_schema, one_pass_aggregates, violating_share
 from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import spread
 from rulewright.vocabulary import VALUE_RULES
@@ -24,6 +24,7 @@ from rulewright.vocabulary import VALUE_RULES
 # Beyond this many rules, joining them to value counts beats one very wide aggregate.
 MAX_SCAN_RULES = 400
 
+_COMPILED = ("condition_sql", "measure_sql", "rho_sql")
 _NEEDS_COUNTS = f"(rule_type IN ('values_are_unique', 'median_in_range') OR {HAS_LARGE_SET})"
 
 
@@ -42,12 +43,10 @@ class TableCheck:
     def __init__(self, table: DataFrame, rules: DataFrame, by: Sequence[str] = (), band: float = BAND):
         self._table, self._by, self._band = table, by, band
         described = list(dict.fromkeys([*rules.columns, "rule_id"]))
-        bound = with_expressions(bind_to_schema(rules, table.drop(*by).schema), band=band)
-        compiled = materialize(
-            bound.selectExpr(*described, "problem", "actual_sql", "rate_sql", f"{_NEEDS_COUNTS} AS needs_counts")
-        )
+        bound = bind_to_schema(rules, table.drop(*by).schema)
+        compiled = materialize(bound.selectExpr(*described, "problem", *_COMPILED, f"{_NEEDS_COUNTS} AS needs_counts"))
         usable = compiled.where("problem IS NULL")
-        scanned = usable.where("NOT needs_counts").select("rule_id", "actual_sql", "rate_sql").take(MAX_SCAN_RULES + 1)
+        scanned = usable.where("NOT needs_counts").select("rule_id", "rule_type", *_COMPILED).take(MAX_SCAN_RULES + 1)
         self._rules = compiled.select(*described, "problem")
         self._scanned = scanned if len(scanned) <= MAX_SCAN_RULES else []
         self._counted = (usable.where("needs_counts") if self._scanned else usable).select(*described)
@@ -77,10 +76,7 @@ class TableCheck:
         return dict(self._counted.groupBy("column_name").agg(is_compared).collect())
 
     def _by_scan(self) -> DataFrame:
-        outcomes = array_of(
-            struct_of(rule_id=f"{rule_id}L", actual_value=actual_sql or "double(NULL)", error_rate=rate_sql)
-            for rule_id, actual_sql, rate_sql in self._scanned
-        )
+        outcomes = array_of(map(self._outcome, self._scanned))
         return (
             spread(self._table)
             .groupBy(*self._by)
@@ -88,6 +84,14 @@ class TableCheck:
             .selectExpr(*self._by, "row_count", "inline_outer(outcomes)")
         )
 
+    def _outcome(self, rule: Row) -> str:
+        if rule.condition_sql:
+            actual, rate = "double(NULL)", violating_share(rule.condition_sql)
+        else:
+            actual = one_pass_aggregates(rule.measure_sql)[rule.rule_type]
+            rate = band_error(actual, rule.rho_sql, self._band)
+        return struct_of(rule_id=f"{rule.rule_id}L", actual_value=actual, error_rate=rate)
+
     def _by_counts(self) -> DataFrame:
         checked = check_counts(self.counts, self._counted, self._band)
         return checked.select(*self._by, "row_count", "rule_id", "actual_value", "error_rate")

@@ -14,7 +14,7 @@ from rulewright.operators.profiling.cells import PRESENT, SHAPE, lake_cells, to_
 from rulewright.operators.profiling.semantic_types import shared_tests, type_history
 from rulewright.operators.rules.catalog import RULE_KEY
 from rulewright.sources.store import Store
-from rulewright.streaming.runner import first_sightings, on_changes, on_column_changes
+from rulewright.streaming.runner import empty_like, first_sightings, on_changes
 from rulewright.vocabulary import COLUMN_KEY
 
 
@@ -24,7 +24,7 @@ def watch_profile(rows: DataFrame, store: Store, *, interval: str | None = None)
     The state is one row per column and one digest per distinct shape; old rows are never read again.
     """
     publish = store.table("running_profile", ["column_name"]).upsert
-    return on_column_changes(rows, _running_profile, store, interval, publish)
+    return on_changes(_running_profile(rows), store, interval, publish, lambda: _running_profile(empty_like(rows)))
 
 
 def _running_profile(rows: DataFrame) -> DataFrame:

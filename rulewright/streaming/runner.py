@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rulewright.functions.text import digest
-from rulewright.sources.scratch import materialize
 from rulewright.sources.store import Store
 from rulewright.sources.tables import local_table
 
@@ -20,34 +19,32 @@ def resumable(stream: DataFrame, store: Store, interval: str | None) -> DataStre
 
 
 def on_changes(
-    stream: DataFrame, store: Store, interval: str | None, publish: Callable[[DataFrame], None]
+    stream: DataFrame,
+    store: Store,
+    interval: str | None,
+    publish: Callable[[DataFrame], None],
+    without_rows: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to `publish`.
+    """Hand each batch's new or changed rows to `publish`, or `without_rows()` if the first has none.
 
     A batch may be replayed after a stop, so `publish` must upsert. The rows hold running totals, not
     increments, which is why a replay counts nothing twice.
     """
-    writer = resumable(stream, store, interval).outputMode("update")
-    # Materializing runs the batch once and in full, as its state needs, whatever `publish` reads of it.
-    return writer.foreachBatch(lambda changes, _: publish(materialize(changes))).start()
 
+    def publish_batch(changes: DataFrame, batch_id: int) -> None:
+        try:
+            # Counting runs the batch once and in full, as its state needs, whatever `publish` reads of it.
+            is_empty = changes.persist().count() == 0
+            publish(without_rows() if without_rows and is_empty and batch_id == 0 else changes)
+        finally:
+            changes.unpersist()
 
-def on_column_changes(
-    rows: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    store: Store,
-    interval: str | None,
-    publish: Callable[[DataFrame], None],
-) -> StreamingQuery:
-    """`on_changes` for a summary with one row per column, which the columns have even before any row comes."""
+    return resumable(stream, store, interval).outputMode("update").foreachBatch(publish_batch).start()
 
-    def publish_batch(changes: DataFrame, batch_id: int) -> None:
-        changes = materialize(changes)
-        if batch_id == 0 and changes.isEmpty():
-            changes = summarise(local_table(store.spark, [], rows.schema.toNullable().toDDL()))
-        publish(changes)
 
-    return resumable(summarise(rows), store, interval).outputMode("update").foreachBatch(publish_batch).start()
+def empty_like(stream: DataFrame) -> DataFrame:
+    """A table with the stream's columns and no rows."""
+    return local_table(stream.sparkSession, [], stream.schema.toNullable().toDDL())
 
 
 def pin_rules(rules: DataFrame, store: Store) -> DataFrame:

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rulewright.functions import moments, times
+from rulewright.functions import times
 from rulewright.functions.columns import source_columns
 from rulewright.functions.sql import is_one_of, switch
 from rulewright.operators.profiling.cells import PRESENT, lake_cells, to_cells
 from rulewright.operators.rules.catalog import band_error, usable_text_rules
 from rulewright.operators.rules.row_rules import RowRules
+from rulewright.operators.rules.rule_sql import one_pass_aggregates
 from rulewright.operators.rules.table_checks import ruled_columns
 from rulewright.plans.validation import split_routes
 from rulewright.sources.store import Store
-from rulewright.streaming.runner import first_sightings, on_changes, on_column_changes, pin_rules, resumable
+from rulewright.streaming.runner import empty_like, first_sightings, on_changes, pin_rules, resumable
 from rulewright.vocabulary import COLUMN_KEY
 
 
@@ -59,11 +60,7 @@ def watch_aggregate_bands(
     lake: DataFrame, rules: DataFrame, store: Store, *, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `aggregate_bands`: the running value and verdict of each mean, sum and deviation rule of a lake."""
-    aggregates = {
-        "avg_in_range": "avg(measure)",
-        "sum_in_range": "sum(measure)",
-        "std_dev_in_range": f"sqrt({moments.running_variance('measure', sample=True)})",
-    }
+    aggregates = one_pass_aggregates("measure")
     watched = usable_text_rules(pin_rules(rules.where(is_one_of("rule_type", aggregates)), store))
     running = lake_cells(lake).groupBy(*COLUMN_KEY).agg(
         F.count("measure").alias("value_count"), *(F.expr(sql).alias(name) for name, sql in aggregates.items())
@@ -102,4 +99,4 @@ def watch_duplicates(rows: DataFrame, rules: DataFrame, store: Store, *, interva
         rates = columns.join(unique, "column_name").select("rule_id", *columns.columns)
         store.table("duplicate_rates", ["rule_id"]).upsert(rates)
 
-    return on_column_changes(rows, summarise, store, interval, publish)
+    return on_changes(summarise(rows), store, interval, publish, lambda: summarise(empty_like(rows)))

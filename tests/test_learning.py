@@ -1,5 +1,9 @@
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from rulewright.operators.learning.evaluation import hamming_loss, predict, thre
 from rulewright.operators.learning.examples import build_examples
 from rulewright.operators.learning.recommender import TREE_SCHEMA, Recommender, recommendations, score_rules
 from rulewright.operators.learning.search import SEARCH_SPACE, cross_validate, draw_settings
+from rulewright.operators.learning.shard import Shard
 from rulewright.operators.learning.splits import assign_folds, split_by_table
 from rulewright.operators.learning.trees import Settings
 from rulewright.plans import training
@@ -123,6 +128,11 @@ def test_trees_keep_to_their_settings_and_survive_storage(spark, corpus, example
     assert scores == pytest.approx(brute_force.confidences(rows_of(profile)[0], rows_of(stored)))
 
 
+def test_task_code_loads_where_the_library_is_not_installed():
+    script = "import pickle, sys; sys.modules['rulewright'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(Shard), check=True, timeout=60)
+
+
 def test_weights_decide_between_conflicting_examples(examples):
     conflicting = examples.selectExpr(
         "table_name",
