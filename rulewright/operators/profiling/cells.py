@@ -9,8 +9,8 @@ Typed tables and all-text lakes both become *cells*: rows of key columns that na
     measure  a number or flag as a double, a text's length, a time in epoch seconds; null if missing
     n        how often the value occurs
 
-*Counts* are cells in which each value of a column appears once. In this form a plan has the same
-size for one column or a million, and work is partitioned by value, so a huge column is no hot key.
+*Counts* are cells in which each value of a column appears once. In this form one plan serves any
+number of columns, and work is partitioned by value, so a huge column is no hot key.
 """
 
 from collections.abc import Callable, Sequence
@@ -137,12 +137,13 @@ def lake_cells(lake: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def extremes(table: DataFrame) -> DataFrame:
     """Two cells per column, keyed by `extreme`: its 'min' and its 'max', compared in the column's own type."""
     columns = source_columns(table.schema).values()
-    rows = ", ".join(
-        f"'{extreme}', struct({', '.join(f'{extreme}({c.value}) AS {c.quoted}' for c in columns)})"
-        for extreme in ("min", "max")
+    least, greatest = (", ".join(f"{end}({c.value}) AS {c.quoted}" for c in columns) for end in ("min", "max"))
+    two_rows = (
+        table.selectExpr(f"map('min', struct({least}), 'max', struct({greatest})) AS rows")
+        .selectExpr("explode(rows) AS (_extreme, row)")
+        .select("_extreme", "row.*")
     )
-    both = table.selectExpr(f"map({rows}) AS rows").selectExpr("explode(rows) AS (_extreme, row)")
-    return to_cells(both.select("_extreme", "row.*"), by=["_extreme"]).withColumnRenamed("_extreme", "extreme")
+    return to_cells(two_rows, by=["_extreme"]).withColumnRenamed("_extreme", "extreme")
 
 
 def keys_of(cells: DataFrame) -> list[str]:

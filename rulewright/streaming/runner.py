@@ -11,6 +11,8 @@ from rulewright.functions.text import digest
 from rulewright.sources.store import Store
 from rulewright.sources.tables import local_table
 
+_ROWS_PER_FILE = 250_000
+
 
 def resumable(stream: DataFrame, store: Store, interval: str | None) -> DataStreamWriter:
     """A writer that runs every `interval`, such as '1 minute', or without one until it has caught up."""
@@ -34,8 +36,11 @@ def on_changes(
     def publish_batch(changes: DataFrame, batch_id: int) -> None:
         try:
             # Counting runs the batch once and in full, as its state needs, whatever `publish` reads of it.
-            is_empty = changes.persist().count() == 0
-            publish(without_rows() if without_rows and is_empty and batch_id == 0 else changes)
+            size = changes.persist().count()
+            if without_rows and size == 0 and batch_id == 0:
+                publish(without_rows())
+            else:
+                publish(changes.coalesce(size // _ROWS_PER_FILE + 1))
         finally:
             changes.unpersist()
 
