@@ -49,6 +49,7 @@ class Lookup:
             return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
 
         # The salt depends on the row alone, so a retried task sends each row where it went before.
+        # Exact copies therefore stay together, and adaptive execution splits their partition.
         scattered = salted(rows, f"IF(_salts IS NULL, 0, pmod(xxhash64({_ROW_AS_TEXT}), _salts))")
         copied = salted(self.facts, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
         return join_on(scattered, copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

@@ -38,7 +38,7 @@ def random_order(
 ) -> DataFrame:
     """Number each group's rows from 1 (`random_place`) in a seeded random order, and add `group_size`.
 
-    The order depends on the `identity` values alone, not on partitioning or on other groups. Draws
+    The order depends on the unique `identity` alone, not on partitioning or on other groups. Draws
     are cut into bands, band sizes give each band its offset, and only single bands are sorted. Bands
     shrink towards the front of the order: with a `limit`, little more than `limit` rows per group
     are shuffled, and a task sorts about a hundredth of them.

@@ -1,5 +1,6 @@
-"""Repeatable samples of an exact size, which do not depend on the order or layout of the input."""
+"""Repeatable random samples of an exact size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,18 +13,35 @@ from rulewright.vocabulary import SEED
 
 SAMPLE_ROWS = 100_000
 
+# In standard deviations of the sample size. A draw that still falls short is repeated.
+_SAFETY_MARGIN = 6
+
 
 def sample_rows(
     table: DataFrame, limit: int = SAMPLE_ROWS, key: Sequence[str] | None = None, seed: int = SEED
 ) -> DataFrame:
     """Draw min(`limit`, all) rows, each with the same chance.
 
-    A row's luck is a hash of its `key`, by default of all its values. A key is cheaper, because the
-    pass that sizes the sample then reads only those columns.
+    With a unique `key`, a row's luck is a hash of it, so the sample does not depend on how the table is
+    stored. Without one, rows are drawn by position, which gives every copy of a row a chance of its own.
     """
-    schema = source_columns(table.schema)
-    identity = [F.expr(schema[name].value) for name in key or schema]
-    return random_order(table, identity, limit=limit, seed=seed).drop("random_place", "group_size")
+    if key:
+        schema = source_columns(table.schema)
+        candidates, identity = table, [F.expr(schema[name].value) for name in key]
+    else:
+        candidates, identity = _oversample(table, limit, seed), ["_position"]
+    return random_order(candidates, identity, limit=limit, seed=seed).drop("_position", "random_place", "group_size")
+
+
+def _oversample(table: DataFrame, limit: int, seed: int) -> DataFrame:
+    """Slightly more than `limit` random rows, or all, each with a `_position` that tells copies apart."""
+    fraction = (limit + _SAFETY_MARGIN * (math.sqrt(limit) + 1)) / max(table.count(), 1)
+    while True:
+        drawn = table.sample(min(fraction, 1.0), seed).withColumn("_position", F.monotonically_increasing_id())
+        drawn = materialize(drawn)
+        if fraction >= 1 or drawn.count() >= limit:
+            return drawn
+        fraction *= 2
 
 
 def choose_lake_rows(lake: DataFrame, limit: int = SAMPLE_ROWS, seed: int = SEED) -> DataFrame:
