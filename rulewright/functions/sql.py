@@ -67,3 +67,11 @@ def wholly_matches(text: str, pattern: str) -> str:
 def finite(number: str) -> str:
     """The number as a double: null if it is NaN or infinite, and 0.0 for -0.0."""
     return f"CASE WHEN abs({number}) < double('inf') THEN ({number}) + 0D END"
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """A name for a helper column that differs from all `taken` ones, in any letter case."""
+    folded = {other.lower() for other in taken}
+    while name.lower() in folded:
+        name += "_"
+    return name

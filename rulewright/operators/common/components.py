@@ -1,55 +1,69 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewright.operators.common.lookup import Lookup
-from rulewright.sources.scratch import materialize, write_out
-from rulewright.sources.tables import local_table
+from rulewright.sources.scratch import write_out
+from rulewright.sources.shipping import ship_library
 
-# Contraction stops at this many edges; the remainder is cheaper to finish in memory.
-MAX_COLLECTED_EDGES = 200_000
+# Contraction stops at this many edges, which one task joins up faster than further steps would.
+MAX_TASK_EDGES = 500_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add a `component` id to `nodes` (a bigint `node`), given undirected `edges` (`a`, `b`).
+    """Add a `component` id to `nodes` (a bigint `node`), given undirected `edges` (`a`, `b`)."""
+    return _follow(nodes.withColumn("component", F.col("node")), "component", _lookup(linked_components(edges)))
+
+
+def linked_components(edges: DataFrame, step: int = 0) -> DataFrame:
+    """The `component` of every `node` that has an edge to another; the id is that of one of its nodes.
 
     Each step merges every node into its neighbour with the smallest hash, which removes a constant
-    share of the nodes whatever the graph's diameter.
+    share of the nodes whatever the graph's diameter. No edge ever leaves the executors.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
-    for step in count():
-        ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = write_out(ordered.distinct())
-        if edges.count() <= MAX_COLLECTED_EDGES:
-            break
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (merged, neighbour)")
-        target = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(step))).alias("target")
-        merges = Lookup(neighbours.groupBy("merged").agg(target), ["merged"])
-        labelled = materialize(_follow(labelled, "component", merges))
-        edges = _follow(_follow(edges, "a", merges), "b", merges)
-    return _follow(labelled, "component", Lookup(_merge_remainder(edges), ["merged"]))
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    edges = write_out(ordered.distinct())
+    if edges.count() <= MAX_TASK_EDGES:
+        ship_library(edges.sparkSession)
+        return write_out(edges.coalesce(1).mapInArrow(_join_up, "node bigint, component bigint"))
+    neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    target = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(step))).alias("component")
+    merged = write_out(neighbours.groupBy("node").agg(target))
+    merges = _lookup(merged)
+    contracted = _follow(_follow(edges, "a", merges), "b", merges)
+    return write_out(_follow(merged, "component", _lookup(linked_components(contracted, step + 1))))
 
 
-def _follow(rows: DataFrame, node: str, merges: Lookup) -> DataFrame:
-    """Replace the ids in column `node` by those they were merged into."""
-    joined = merges.attach_to(rows.withColumnRenamed(node, "merged"), "left")
-    return joined.withColumn(node, F.coalesce("target", "merged")).drop("merged", "target")
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ends of edges that fit in memory, and for each the smallest node connected to it."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        ends = root[ends]
+    return nodes, nodes[root]
 
 
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph that is known to be small."""
-    parent: dict[int, int] = {}
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if received := list(batches):
+        edges = pa.Table.from_batches(received)
+        nodes, components = smallest_reachable(edges["a"].to_numpy(), edges["b"].to_numpy())
+        yield pa.record_batch({"node": nodes, "component": components})
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    for a, b in edges.collect():
-        parent[root(a)] = root(b)
-    merges = [(node, root(node)) for node in parent]
-    return local_table(edges.sparkSession, merges, "merged bigint, target bigint")
+def _lookup(merged: DataFrame) -> Lookup:
+    return Lookup(merged.toDF("merged", "target"), ["merged"], materialized=True)
+
+
+def _follow(rows: DataFrame, node: str, merges: Lookup) -> DataFrame:
+    """Replace the ids in column `node` by those they were merged into."""
+    joined = merges.attach_to(rows.withColumnRenamed(node, "merged"), "left")
+    return joined.withColumn(node, F.coalesce("target", "merged")).drop("merged", "target")

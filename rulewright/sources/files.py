@@ -48,11 +48,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if not system.rename(draft, location):
         raise OSError(f"could not publish {path}")

@@ -96,7 +96,7 @@ class StoredTable:
         folder = f"{self.path}/{max(taken, default=0) + 1:09d}-{extent}"
         rows.write.partitionBy(list(partition_by)).parquet(folder)
         marker = {"schema": rows.schema.jsonValue(), "keys": list(self.keys)}
-        files.publish_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
+        files.publish(self.spark, f"{folder}/{_MARKER}", json.dumps(marker).encode())
         return self._scan(folder, rows.schema)
 
     def _scan(self, folder: str, schema: StructType) -> DataFrame:

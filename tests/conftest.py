@@ -36,5 +36,12 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def samples(spark):
-    return Samples(spark, Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SCALE", "sf0.001"))
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def samples(spark, data_folder):
+    return Samples(spark, data_folder / os.environ.get("TEST_DATA_SCALE", "sf0.001"))

@@ -74,9 +74,9 @@ def test_random_order_numbers_each_group_without_gaps(spark):
     assert_same_rows(random_order(rows.where("shop = 0").repartition(5), ["id"], ["shop"], limit=50), first, "id")
 
 
-@pytest.mark.parametrize("collected_edges", [0, 1000])
-def test_components_of_a_chain_a_star_and_a_lone_node(spark, monkeypatch, collected_edges):
-    monkeypatch.setattr(components, "MAX_COLLECTED_EDGES", collected_edges)
+@pytest.mark.parametrize("task_edges", [0, 1000])
+def test_components_of_a_chain_a_star_and_a_lone_node(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "MAX_TASK_EDGES", task_edges)
     pairs = [*zip(range(39), range(1, 40)), *((leaf, 40) for leaf in range(41, 60)), (60, 60), (1, 0)]
     nodes, edges = spark.range(61).toDF("node"), local_table(spark, pairs, "a bigint, b bigint")
     found = group(rows_of(components.connected_components(nodes, edges)), "component").values()
