@@ -20,8 +20,15 @@ SHAPE_SEPARATORS = "@.:/-_"
 
 TIME_TEXT_PATTERN = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}"
 
-# The double x in exponent notation with 15, 16 or 17 digits. Java 17 by itself sometimes prints too many.
-_FEWEST_DIGITS = "filter(transform(array('%.14e', '%.15e', '%.16e'), f -> format_string(f, x)), s -> double(s) = x)[0]"
+# The double x in exponent notation with the fewest digits that read back. Java 17 by itself sometimes prints
+# too many. Only a subnormal number can need fewer than 15 other than by ending in zeros. Just above a power
+# of two, the 16 digits that read back can be those one above the nearest.
+_SPELLINGS = "transform(sequence(IF(abs(x) < 2.3e-308, 0, 14), 15), digits -> format_string('%.' || digits || 'e', x))"
+_ONE_ABOVE = (
+    "concat(CAST(substring_index(format_string('%.15e', x), 'e', 1) AS DECIMAL(17, 15)) + int(sign(x)) * 1e-15BD,"
+    " 'e', substring_index(format_string('%.15e', x), 'e', -1))"
+)
+_FEWEST_DIGITS = f"filter({_SPELLINGS} || array({_ONE_ABOVE}, format_string('%.16e', x)), s -> double(s) = x)[0]"
 
 # The same from the exact digits of a long integer, where double rounding makes Java 17 miss the last one.
 _ROUNDINGS = "transform(array(10000, 1000, 100, 10, 1), u -> round(CAST(bigint(x) AS DECIMAL(20)) / u) * u)"
@@ -50,6 +57,14 @@ def digest(text: str) -> str:
     return f"unhex(sha2({text}, 256))"
 
 
+def stand_in(text: str, keep_shape: bool) -> str:
+    """A short text that two texts share only if they are equal. With `keep_shape` that goes for its shape too."""
+    letters = f"translate(sha2({text}, 256), '0123456789', 'ghijklmnop')"
+    # These signs spell the digest of the shape in ten different symbols of the shape alphabet.
+    signs = f"translate(sha2({shape(text)}, 256), '0123456789abcdef', 'aA9;@.:/-_aA9;@.')"
+    return f"concat({letters}, {signs})" if keep_shape else letters
+
+
 def boolean_text(flag: str) -> str:
     return f"CASE {flag} WHEN true THEN 'True' WHEN false THEN 'False' END"
 

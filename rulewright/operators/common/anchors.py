@@ -13,31 +13,30 @@ from pyspark.sql import functions as F
 
 from rulewright.functions import moments
 from rulewright.operators.common.lookup import Lookup, join_on
-from rulewright.sources.scratch import materialize
 
 MAX_BRACKET_VALUES = 50_000
 HISTOGRAM_BUCKETS = 4096
 
 
-def find_anchors(counts: DataFrame, keys: Sequence[str], number: str, *extra: Column) -> DataFrame:
-    """Per group: the mean as `center`, the median's bracket, and any `extra` aggregates. Materialized.
+def find_anchors(counts: DataFrame, keys: Sequence[str], number: str, *extra: Column) -> Lookup:
+    """Per group: the mean as `center`, the median's bracket, and any `extra` aggregates.
 
     `counts` is read once, and again for each histogram that a group with many distinct values needs.
     """
-    anchors = materialize(
-        counts.groupBy(*keys).agg(F.expr(moments.mean(number)).alias("center"), *_extent(number), *extra)
-    )
-    too_wide = F.col("bracket_values") > MAX_BRACKET_VALUES
-    while not (wide := anchors.where(too_wide)).isEmpty():
-        brackets = _narrow(counts, wide.select(*keys, "low", "high"), keys, number)
-        narrowed = join_on(wide.drop("low", "high", "bracket_values"), brackets, keys)
-        anchors = materialize(anchors.where(~too_wide).unionByName(narrowed))
-    return anchors.drop("bracket_values")
+    too_wide = f"bracket_values > {MAX_BRACKET_VALUES}"
+    first = counts.groupBy(*keys).agg(F.expr(moments.mean(number)).alias("center"), *_extent(number), *extra)
+    anchors = Lookup(first, keys, counting=too_wide)
+    while anchors.counted:
+        wide = anchors.derive(lambda facts: facts.where(too_wide).select(*keys, "low", "high"))
+        others = anchors.facts.where(too_wide).drop("low", "high", "bracket_values")
+        narrowed = join_on(others, _narrow(counts, wide, number), keys)
+        anchors = Lookup(anchors.facts.where(f"NOT {too_wide}").unionByName(narrowed), keys, counting=too_wide)
+    return anchors.derive(lambda facts: facts.drop("bracket_values"))
 
 
 def with_anchors(counts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """The counts, each row with the anchors of its group's `measure` and any `extra` aggregates."""
-    return Lookup(find_anchors(counts, keys, "measure", *extra), keys, materialized=True).attach_to(counts)
+    return find_anchors(counts, keys, "measure", *extra).attach_to(counts)
 
 
 def _extent(number: str) -> list[Column]:
@@ -55,19 +54,19 @@ def _halved(number: str) -> str:
     return f"least(greatest({number}, {-sys.float_info.max!r}), {sys.float_info.max!r}) / 2"
 
 
-def _narrow(counts: DataFrame, brackets: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+def _narrow(counts: DataFrame, brackets: Lookup, number: str) -> DataFrame:
     """Shrink each bracket to the histogram bucket that holds the group's middle ranks.
 
     Buckets are cut both evenly and by order of magnitude, so far-out values cost one pass, not one each.
     """
+    keys = brackets.keys
     position = f"try_divide({_halved('x')} - {_halved('low')}, {_halved('high')} - {_halved('low')})"
     # Each end is a bucket of its own, so the next bracket is always strictly smaller.
     step = f"""
         CASE x WHEN low THEN -1 WHEN high THEN {HISTOGRAM_BUCKETS + 1}
                ELSE floor({position} * {HISTOGRAM_BUCKETS}) END"""
     buckets = (
-        Lookup(brackets, keys, materialized=True)
-        .attach_to(counts.select(*keys, number, "n"))
+        brackets.attach_to(counts.select(*keys, number, "n"))
         .selectExpr("*", f"{moments.clamped(number)} AS x")
         .groupBy(
             *keys, F.expr(step).alias("step"), F.sign("x").alias("side"), F.rint(F.log2(F.abs("x"))).alias("magnitude")

@@ -60,7 +60,7 @@ def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lookup(merged: DataFrame) -> Lookup:
-    return Lookup(merged.toDF("merged", "target"), ["merged"], materialized=True)
+    return Lookup(merged.toDF("merged", "target"), ["merged"])
 
 
 def _follow(rows: DataFrame, node: str, merges: Lookup) -> DataFrame:

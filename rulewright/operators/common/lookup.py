@@ -1,11 +1,12 @@
 """Joining per-key facts onto a large, possibly skewed table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulewright.sources.scratch import materialize
+from rulewright.sources.scratch import materialize, materialize_counting
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -14,6 +15,9 @@ MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 10_000
 SALTS_PER_PARTITION = 4
 
+# A stream's hot keys are not known beforehand, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 16
+
 _ROW_AS_TEXT = "string(struct(*))"
 _BYTES_PER_FIELD = 16
 
@@ -25,19 +29,32 @@ class Lookup:
     of each hot key spread over as many tasks as their number calls for. Null keys match each other.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], *, materialized: bool = False):
-        self.facts = facts if materialized else materialize(facts)
-        self.keys = list(keys)
+    def __init__(self, facts: DataFrame, keys: Sequence[str], *, counting: str = "false"):
+        """`counted` will be the number of facts that meet the condition `counting`."""
         row_bytes = f"octet_length({_ROW_AS_TEXT}) + {_BYTES_PER_FIELD * len(facts.columns)}"
-        self.size_bytes = self.facts.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+        self.facts, (self.size_bytes, self.counted) = materialize_counting(facts, row_bytes, f"int({counting})")
+        self.keys = list(keys)
+
+    @property
+    def is_broadcast(self) -> bool:
+        return self.size_bytes <= MAX_BROADCAST_BYTES
+
+    def derive(self, change: Callable[[DataFrame], DataFrame], keys: Sequence[str] | None = None) -> "Lookup":
+        """A lookup of the same facts after a filter or a projection that leaves them about as large at most."""
+        derived = copy(self)
+        derived.facts, derived.keys = change(self.facts), list(keys or self.keys)
+        return derived
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the facts to `rows`; `how` is inner, left, left_semi or left_anti."""
-        if self.size_bytes <= MAX_BROADCAST_BYTES:
+        if self.is_broadcast:
             return join_on(rows, F.broadcast(self.facts), self.keys, how)
-        if rows.isStreaming:
-            return join_on(rows, self.facts, self.keys, how)
-        return self._salted_join(rows, how)
+        return self._salted_stream_join(rows, how) if rows.isStreaming else self._salted_join(rows, how)
+
+    def _salted_stream_join(self, rows: DataFrame, how: str) -> DataFrame:
+        scattered = rows.withColumn("_salt", F.expr(f"pmod(hash({_ROW_AS_TEXT}), {STREAM_SALTS})"))
+        copied = self.facts.withColumn("_salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
+        return join_on(scattered, copied, [*self.keys, "_salt"], how).drop("_salt")
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         most = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

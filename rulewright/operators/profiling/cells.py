@@ -14,6 +14,7 @@ number of columns, and work is partitioned by value, so a huge column is no hot
 """
 
 from collections.abc import Callable, Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from rulewright.functions import text, times
 from rulewright.functions.columns import SourceColumn, source_columns
 from rulewright.functions.sql import array_of, quote_text, struct_of, switch
-from rulewright.operators.common.lookup import attach
-from rulewright.sources.scratch import materialize
+from rulewright.operators.common.lookup import Lookup, attach
+from rulewright.sources.scratch import materialize, write_out
 from rulewright.sources.tables import spread
 from rulewright.vocabulary import COLUMN_KEY
 
@@ -34,6 +35,7 @@ LAKE_SCHEMA = "row_id bigint, table_name string, column_name string, load_date d
 
 _DIGITS_OF_A_DOUBLE = 15
 _RESERVED = (*VALUE, "n", "column_name", "position", "fraction", "texts", "wholes", "fractions")
+_text_form = attrgetter("text_form")
 
 
 def to_cells(
@@ -47,7 +49,7 @@ def to_cells(
 
     Each slice by `by` is then treated as a table of its own. `columns` defaults to all the others.
     """
-    return _unpivot(table, table_name, by, columns, counted=False)
+    return _unpivot(table, table_name, by, columns, _text_form, counted=False)
 
 
 def count_table(
@@ -56,13 +58,22 @@ def count_table(
     *,
     by: Sequence[str] = (),
     columns: Sequence[str] | None = None,
+    text_of: Callable[[SourceColumn], str] = _text_form,
 ) -> DataFrame:
-    """`count_values` of `to_cells`, at half the cost: columns go through the shuffle as numbers, not names."""
-    return _unpivot(table, table_name, by, columns, counted=True)
+    """`count_values` of `to_cells`, at half the cost: columns go through the shuffle as numbers, not names.
+
+    `text_of` gives the SQL for the `text` of a column's cells.
+    """
+    return _unpivot(table, table_name, by, columns, text_of, counted=True)
 
 
 def _unpivot(
-    table: DataFrame, table_name: str | None, by: Sequence[str], columns: Sequence[str] | None, counted: bool
+    table: DataFrame,
+    table_name: str | None,
+    by: Sequence[str],
+    columns: Sequence[str] | None,
+    text_of: Callable[[SourceColumn], str],
+    counted: bool,
 ) -> DataFrame:
     if unfit := [name for name in by if not name.isidentifier() or name in _RESERVED]:
         raise ValueError(f"rename {unfit} to slice by them: the names are reserved or need quoting")
@@ -72,12 +83,15 @@ def _unpivot(
     def per_column(expression: Callable[[SourceColumn], str], sql_type: str) -> str:
         return f"CAST({array_of(map(expression, chosen))} AS ARRAY<{sql_type}>)"
 
+    def text_slot(column: SourceColumn) -> str:
+        return text_of(column) if column.kind in ("string", "decimal", "other") else "NULL"
+
     # Three flat arrays per row keep the generated code small, also for hundreds of columns.
     slots = (
         spread(table)
         .selectExpr(
             *by,
-            f"{per_column(_text_slot, 'STRING')} AS texts",
+            f"{per_column(text_slot, 'STRING')} AS texts",
             f"{per_column(_whole_slot, 'BIGINT')} AS wholes",
             f"{per_column(_fraction_slot, 'DOUBLE')} AS fractions",
         )
@@ -104,10 +118,6 @@ def _unpivot(
     )
 
 
-def _text_slot(column: SourceColumn) -> str:
-    return column.text_form if column.kind in ("string", "decimal", "other") else "NULL"
-
-
 def _whole_slot(column: SourceColumn) -> str:
     if column.kind in ("bigint", "boolean"):
         return f"bigint({column.quoted})"
@@ -156,6 +166,14 @@ def count_values(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*keys_of(cells), *VALUE).agg(F.sum("n").alias("n"))
 
 
+def attach_to_cells(cells: DataFrame, facts: Lookup) -> DataFrame:
+    """Join facts about columns to uncounted cells.
+
+    If that takes a shuffle, the cells are counted first: no salt could part the copies of a common value.
+    """
+    return facts.attach_to(cells if facts.is_broadcast else write_out(count_values(cells)))
+
+
 def count_shapes(cells: DataFrame) -> DataFrame:
     """One row per column and `shape` of its present values, with their number `n`."""
     shape = F.expr(SHAPE).alias("shape")

@@ -11,20 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewright.functions import moments, parsing, times
+from rulewright.functions.columns import SourceColumn
 from rulewright.functions.sql import finite, quote_name, quote_text
-from rulewright.functions.text import digest
+from rulewright.functions.text import digest, stand_in
 from rulewright.operators.common.anchors import find_anchors, with_anchors
-from rulewright.operators.common.lookup import Lookup, join_on
+from rulewright.operators.common.lookup import join_on
 from rulewright.operators.profiling.cells import PRESENT, SHAPE, count_table, count_values, keys_of, to_cells
 from rulewright.operators.profiling.metrics import BASE, METRICS, Metric, Needs, metrics_for, metrics_named
 from rulewright.operators.profiling.semantic_types import (
     CELL_TESTS,
     convert_cells,
     decide_types,
+    retype_cells,
     shared_tests,
     type_class,
 )
-from rulewright.sources.scratch import materialize
+from rulewright.sources.scratch import materialize, write_out
 
 log = logging.getLogger(__name__)
 
@@ -54,17 +56,23 @@ def profile_table(
 ) -> DataFrame:
     """One row per column (and slice) of a typed table, with its types and metrics. Scans it once.
 
-    With `drop_nulls_first`, only values lost in conversion count as absent.
+    With `drop_nulls_first`, only values lost in conversion count as absent. Nested and binary values,
+    which no metric reads, are counted by their SHA-256 digests.
     """
-    counts = count_table(table, table_name, by=by)
+
+    def text_of(column: SourceColumn) -> str:
+        is_opaque = column.kind == "other"
+        return stand_in(column.text_form, Needs.SHAPES in _needs_of(metrics)) if is_opaque else column.text_form
+
+    counts = count_table(table, table_name, by=by, text_of=text_of)
     if drop_nulls_first:
         counts = counts.withColumn("n", F.expr(f"IF({PRESENT}, n, 0)"))
-    return profile_counts(materialize(counts), metrics)
+    return profile_counts(write_out(counts), metrics)
 
 
 def profile_cells(cells: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """The same for cells, which may come from any number of tables."""
-    return profile_counts(materialize(count_values(cells)), metrics)
+    return profile_counts(write_out(count_values(cells)), metrics)
 
 
 def profile_counts(counts: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
@@ -79,10 +87,13 @@ def profile_counts(counts: DataFrame, metrics: Sequence[Metric] = METRICS) -> Da
         CASE WHEN kind IN ('bigint', 'double', 'decimal') THEN measure
              WHEN {parsing.passes("tests", parsing.NUMBER)} THEN {parsing.parse_double("text")} END"""
     tested = counts.selectExpr("*", f"{CELL_TESTS} AS tests").selectExpr("*", f"{number} AS number")
-    columns = decide_types(find_anchors(tested, [*keys, "kind"], "number", shared_tests("tests")))
-    typed = Lookup(columns.drop("kind"), keys, materialized=True).attach_to(counts)
+    anchors = find_anchors(tested, [*keys, "kind"], "number", shared_tests("tests"))
+    typed = anchors.derive(lambda columns: decide_types(columns).drop("kind"), keys).attach_to(counts)
     marked = typed.selectExpr("*", "kind = 'string' AND target_type != 'string' AS parsed")
-    return _evaluate(materialize(convert_cells(marked).drop("layout")), [*keys, *TYPES], metrics)
+    # Only text that is parsed is stored and counted again: '007' and '7' have become one value.
+    parsed = materialize(count_values(convert_cells(marked.where("parsed")).drop("layout")))
+    values = retype_cells(marked.where("NOT parsed")).drop("layout").unionByName(parsed)
+    return _evaluate(values, [*keys, *TYPES], metrics)
 
 
 def raw_metrics(cells: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
@@ -93,10 +104,10 @@ def raw_metrics(cells: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     keys, needs = keys_of(cells), _needs_of(metrics)
     values = count_values(cells) if Needs.DISTINCT_VALUES in needs else cells
     if Needs.DISTINCT_VALUES in needs and needs != Needs.DISTINCT_VALUES:
-        values = materialize(values)
+        values = write_out(values)
     if Needs.MIDDLES in needs:
         values = with_anchors(values, keys)
-    stored = values.selectExpr("*", f"{type_class('kind')} AS semantic_dtype", "false AS parsed")
+    stored = values.selectExpr("*", f"{type_class('kind')} AS semantic_dtype")
     return _evaluate(stored, [*keys, "semantic_dtype"], metrics).drop("semantic_dtype")
 
 
@@ -143,8 +154,7 @@ def _needs_of(metrics: Sequence[Metric]) -> Needs:
 def _evaluate(values: DataFrame, groups: list[str], metrics: Sequence[Metric]) -> DataFrame:
     """Aggregate the values together with the added rows that the metrics need, which saves joining results."""
     needs = _needs_of(metrics)
-    # Parsing has made '007' and '7' one value.
-    rows = _metric_rows(_count_again(values, "parsed") if Needs.DISTINCT_VALUES in needs else values, groups)
+    rows = _metric_rows(values, groups)
     if Needs.SHAPES in needs:
         shapes = values.where(PRESENT).groupBy(*groups, F.expr(SHAPE).alias("shape")).agg(F.sum("n").alias("shape_n"))
         rows = rows.unionByName(shapes.drop("shape"), allowMissingColumns=True)
@@ -194,7 +204,7 @@ def _count_again(values: DataFrame, may_repeat: str) -> DataFrame:
 def _middles(values: DataFrame, groups: list[str]) -> DataFrame:
     """The median and the smallest mode of each numeric column, on its values as doubles."""
     numbers = values.where(f"semantic_dtype = 'numeric' AND {PRESENT}").selectExpr(
-        *groups, "low", "high", "measure", "n", f"parsed OR {_IS_ROUNDED} AS may_repeat"
+        *groups, "low", "high", "measure", "n", f"{_IS_ROUNDED} AS may_repeat"
     )
     return (
         _count_again(numbers, "may_repeat")

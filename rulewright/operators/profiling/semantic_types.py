@@ -13,9 +13,9 @@ from rulewright.functions.columns import SourceColumn, source_columns
 from rulewright.functions.moments import count_of
 from rulewright.functions.parsing import BLANK, FLAG, INTEGER, LAYOUT_BITS, NUMBER, passes
 from rulewright.functions.sql import array_of, quote_text, struct_of, switch
-from rulewright.operators.common.lookup import Lookup, attach, join_on
+from rulewright.operators.common.lookup import Lookup, join_on
 from rulewright.operators.common.ranking import top_per_group
-from rulewright.operators.profiling.cells import PRESENT, VALUE, keys_of
+from rulewright.operators.profiling.cells import PRESENT, VALUE, attach_to_cells, keys_of
 from rulewright.vocabulary import CLASS_OF_KIND
 
 # The tests that one cell passes; null for a missing one, which constrains nothing.
@@ -83,24 +83,25 @@ def convert_cells(cells: DataFrame) -> DataFrame:
         "double": parsing.parse_double("text"),
         "timestamp": times.whole_units("whole", times.MICROS_PER_SECOND),
     }
-    return (
-        cells.withColumn("whole", F.expr(f"IF({parsed}, {switch('target_type', whole)}, whole)"))
-        .withColumns(
-            {
-                "measure": F.expr(f"IF({parsed}, {switch('target_type', measure, 'whole')}, measure)"),
-                "text": F.expr("IF(kind = target_type, text, NULL)"),
-                "whole": F.expr("IF(kind = 'decimal' AND target_type = 'boolean', bigint(measure), whole)"),
-                "kind": F.col("target_type"),
-            }
-        )
-        .drop("target_type")
-    )
+    cells = cells.withColumn("whole", F.expr(f"IF({parsed}, {switch('target_type', whole)}, whole)"))
+    cells = cells.withColumn("measure", F.expr(f"IF({parsed}, {switch('target_type', measure, 'whole')}, measure)"))
+    return retype_cells(cells)
+
+
+def retype_cells(cells: DataFrame) -> DataFrame:
+    """`convert_cells` for cells that need no parsing: they stay as they are, or are numbers that become flags."""
+    changed = {
+        "text": F.expr("IF(kind = target_type, text, NULL)"),
+        "whole": F.expr("IF(kind = 'decimal' AND target_type = 'boolean', bigint(measure), whole)"),
+        "kind": F.col("target_type"),
+    }
+    return cells.withColumns(changed).drop("target_type")
 
 
 def coerce_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
     """The converted cells, with their `layout`, of the columns listed in `types` (from `infer_types`)."""
     keys = [key for key in keys_of(cells) if key in types.columns]
-    typed = attach(cells, types.select(*keys, "target_type", "layout"), keys)
+    typed = attach_to_cells(cells, Lookup(types.select(*keys, "target_type", "layout"), keys))
     return convert_cells(typed).select(*keys_of(cells), *VALUE, "n", "layout")
 
 
@@ -157,7 +158,7 @@ def type_blockers(cells: DataFrame, min_share: float = 0.8) -> DataFrame:
         .where((F.col("pass_share") >= min_share) & (F.col("blocker_count") > 0)),
         keys,
     )
-    failing = nearly_typed.attach_to(texts).where(f"({CELL_TESTS}) & bit = 0")
+    failing = attach_to_cells(texts, nearly_typed).where(f"({CELL_TESTS}) & bit = 0")
     blockers = failing.groupBy(*keys, F.col("text").alias("top_blocker")).agg(F.sum("n").alias("n"))
     worst = top_per_group(blockers, keys, [F.desc("n"), "top_blocker"], 1).select(*keys, "top_blocker")
     return join_on(nearly_typed.facts.drop("bit"), worst, keys)

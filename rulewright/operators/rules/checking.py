@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rulewright.functions import moments
 from rulewright.functions.sql import is_one_of, switch
 from rulewright.operators.common.anchors import with_anchors
-from rulewright.operators.common.lookup import attach, join_on
-from rulewright.operators.profiling.cells import PRESENT, SHAPE, VALUE, count_values, keys_of, text_form
+from rulewright.operators.common.lookup import Lookup, attach, join_on
+from rulewright.operators.profiling.cells import PRESENT, SHAPE, VALUE, attach_to_cells, count_values, keys_of, text_form
 from rulewright.operators.rules.catalog import BAND, band_error, vet_rules
 from rulewright.operators.rules.fitting import ANCHORED_RULES, RULE_AGGREGATES, top_values
 from rulewright.sources.scratch import materialize
@@ -34,14 +34,15 @@ def count_ruled_values(cells: DataFrame, rules: DataFrame) -> DataFrame:
     """The counts of just what the rules look at: their columns, and of some of those only the lengths."""
     keys = _shared_keys(cells, rules)
     ruled = rules.groupBy(*keys).agg(F.bool_or(F.col("rule_type").isin(*VALUE_RULES)).alias("reads_text"))
-    needed = attach(cells, ruled, keys).withColumn("text", F.expr("IF(reads_text, text, NULL)"))
+    needed = attach_to_cells(cells, Lookup(ruled, keys)).withColumn("text", F.expr("IF(reads_text, text, NULL)"))
     return count_values(needed.drop("reads_text"))
 
 
 def check_counts(counts: DataFrame, rules: DataFrame, band: float = BAND) -> DataFrame:
     """Check rules on materialized counts, separately for each slice that the counts are keyed by.
 
-    Adds `problem` (see `vet_rules`), `row_count`, the `actual_value` of an aggregate and `error_rate`.
+    Adds `problem` (see `vet_rules`), `row_count`, a row rule's `violation_count`, an aggregate's
+    `actual_value`, and `error_rate`.
     """
     keys = keys_of(counts)
     known = rules.where(is_one_of("rule_type", RULE_TYPES)).select("rule_type").distinct()
@@ -62,7 +63,7 @@ def check_counts(counts: DataFrame, rules: DataFrame, band: float = BAND) -> Dat
     return (
         results.selectExpr("*", f"IF(problem IS NULL, nanvl({actual}, NULL) + 0D, NULL) AS actual_value")
         .selectExpr("*", f"{error_rate} AS error_rate")
-        .drop(*AGGREGATE_RULES, "kind", "rho_micros", "present_count", "distinct_count", "violation_count")
+        .drop(*AGGREGATE_RULES, "kind", "rho_micros", "present_count", "distinct_count")
     )
 
 
@@ -75,29 +76,28 @@ def _statistics(counts: DataFrame, rule_types: set[str]) -> DataFrame:
     return counts.groupBy(*keys, "kind").agg(*(F.expr(sql).alias(name) for name, sql in (_COUNTS | aggregates).items()))
 
 
-def count_violations(cells: DataFrame, rules: DataFrame) -> DataFrame:
-    """`row_count`, `violation_count` and `error_rate` per slice and row rule among vetted, usable rules."""
+def count_violations(counts: DataFrame, rules: DataFrame) -> DataFrame:
+    """`row_count`, `violation_count` and `error_rate` per slice of materialized counts and vetted, usable row rule."""
     return (
-        _test_cells(cells, rules)
-        .groupBy(*keys_of(cells), "rule_id")
+        _test_values(counts, rules)
+        .groupBy(*keys_of(counts), "rule_id")
         .agg(F.sum("n").alias("row_count"), F.sum("violations").alias("violation_count"))
         .selectExpr("*", "try_divide(violation_count, row_count) AS error_rate")
     )
 
 
-def violating_values(cells: DataFrame, rules: DataFrame, size: int = EVIDENCE_ROWS) -> DataFrame:
-    """The values that most often violate each row rule among vetted, usable rules, with their `cnt`."""
-    tested = _test_cells(cells, rules).where("violations > 0")
-    offending = count_values(tested.selectExpr(*keys_of(cells), "rule_id", *VALUE, "violations AS n"))
+def violating_values(counts: DataFrame, rules: DataFrame, size: int = EVIDENCE_ROWS) -> DataFrame:
+    """The values of materialized counts that most often violate each vetted, usable row rule, with their `cnt`."""
+    offending = _test_values(counts, rules).where("violations > 0").drop("n").withColumnRenamed("violations", "n")
     return top_values(offending, size).selectExpr("rule_id", "place", "value_text", "n AS cnt")
 
 
-def _test_cells(cells: DataFrame, rules: DataFrame) -> DataFrame:
-    """Cells by `rule_id`, whose `n` add up to the rule's rows and whose `violations` to its violations."""
-    on = [key for key in keys_of(cells) if key in rules.columns]
-    identity = [*keys_of(cells), "rule_id", *VALUE]
+def _test_values(counts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Values by `rule_id`, whose `n` add up to the rule's rows and whose `violations` to its violations."""
+    on = [key for key in keys_of(counts) if key in rules.columns]
+    identity = [*keys_of(counts), "rule_id", *VALUE]
     rules = rules.where(is_one_of("rule_type", ROW_RULES))
-    paired = attach(cells, rules.select(*on, "rule_id", "rule_type", "rho_num", "rho_micros", "rho_text"), on)
+    paired = attach(counts, rules.select(*on, "rule_id", "rule_type", "rho_num", "rho_micros", "rho_text"), on)
     violates = {
         "min_in_range": "IF(kind = 'timestamp', whole < rho_micros, measure < rho_num)",
         "max_in_range": "IF(kind = 'timestamp', whole > rho_micros, measure > rho_num)",
@@ -106,12 +106,9 @@ def _test_cells(cells: DataFrame, rules: DataFrame) -> DataFrame:
         "matches_pattern": f"{PRESENT} AND {SHAPE} != rho_text",
     }
     by_predicate = paired.selectExpr(*identity, "n", f"IF({switch('rule_type', violates)}, n, 0) AS violations")
-    # Sets are met in a join on the value. Counting first keeps a common value from being a hot key.
-    candidates = (
-        paired.where(f"{_IS_SET_RULE} AND {PRESENT}")
-        .groupBy(*identity)
-        .agg(F.sum("n").alias("violations"))
-        .selectExpr("*", f"{text_form()} AS allowed_value")
+    # Sets are met in a join on the value.
+    candidates = paired.where(f"{_IS_SET_RULE} AND {PRESENT}").selectExpr(
+        *identity, "n AS violations", f"{text_form()} AS allowed_value"
     )
     outside = join_on(candidates, set_members(rules, on), [*on, "rule_id", "allowed_value"], "left_anti")
     return by_predicate.unionByName(outside.selectExpr(*identity, "0L AS n", "violations"))
@@ -145,6 +142,17 @@ def repeated_values(counts: DataFrame, rules: DataFrame, size: int = EVIDENCE_RO
     return join_on(unique, repeated, keys).selectExpr("rule_id", "place", "value_text", "n AS cnt")
 
 
+def with_evidence_size(results: DataFrame, counts: DataFrame, size: int = EVIDENCE_ROWS) -> DataFrame:
+    """Add to the results of `check_counts` the number of rows, `sample_rows`, that each rule's evidence has."""
+    keys = keys_of(counts)
+    repeats = counts.groupBy(*keys).agg(F.count_if(F.col("n") > 1).alias("repeats"))
+    rows = f"""
+        CASE WHEN rule_type = 'values_are_unique' THEN repeats
+             WHEN {is_one_of("rule_type", AGGREGATE_RULES)} THEN 1
+             ELSE violation_count END"""
+    return join_on(results, repeats, keys).withColumn("sample_rows", F.expr(f"int(least({rows}, {size}))")).drop("repeats")
+
+
 def unseen_values(counts: DataFrame, domains: DataFrame) -> DataFrame:
     """The present values that lie outside their column's domain; a column without a domain has no rule.
 

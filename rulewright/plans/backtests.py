@@ -13,7 +13,7 @@ from rulewright.operators.rules.fitting import ONE_PASS_RULES, fit_rules, value_
 from rulewright.operators.rules.rule_sql import SQL_COLUMNS
 from rulewright.operators.rules.table_checks import check_table
 from rulewright.plans.suggestion import store_large_sets, suggest_for_table
-from rulewright.sources.scratch import materialize
+from rulewright.sources.scratch import materialize, write_out
 from rulewright.sources.store import Store
 from rulewright.vocabulary import RULE_TYPES
 
@@ -22,7 +22,7 @@ def fit_then_check(
     older: DataFrame, newer: DataFrame, store: Store, rule_types: Sequence[str] = RULE_TYPES
 ) -> DataFrame:
     """Fit rule types to every column of `older`, and check `newer` against them."""
-    counts = to_cells(older) if set(rule_types) <= ONE_PASS_RULES else materialize(count_table(older))
+    counts = to_cells(older) if set(rule_types) <= ONE_PASS_RULES else write_out(count_table(older))
     rules = store_large_sets(materialize(fit_rules(counts, rule_types)), counts, store)
     return with_status(check_table(newer, rules))
 
@@ -45,7 +45,7 @@ def backtest(cells: DataFrame, is_later: str, store: Store) -> DataFrame:
 
     `is_later` is a boolean key of the cells. Columns that lack one of the periods are left out.
     """
-    counts = materialize(count_values(cells))
+    counts = write_out(count_values(cells))
     early = counts.where(~F.col(is_later)).drop(is_later)
     rules = store_large_sets(materialize(fit_rules(early)), early, store)
     return (
@@ -65,4 +65,4 @@ def backtest(cells: DataFrame, is_later: str, store: Store) -> DataFrame:
 def find_unseen_values(earlier: DataFrame, later: DataFrame, columns: Sequence[str], store: Store) -> DataFrame:
     """Store the earlier values of some columns as `domains`, and list the later values outside them."""
     domains = store.table("domains").replace(value_domains(count_table(earlier, columns=columns)))
-    return unseen_values(materialize(count_table(later, columns=columns)), domains)
+    return unseen_values(write_out(count_table(later, columns=columns)), domains)

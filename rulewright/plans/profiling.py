@@ -19,7 +19,7 @@ from rulewright.operators.profiling.sampling import SAMPLE_ROWS, choose_lake_row
 from rulewright.operators.profiling.semantic_types import coerce_table, infer_types
 from rulewright.session import map_concurrently
 from rulewright.sources.csv_files import read_csv
-from rulewright.sources.scratch import materialize
+from rulewright.sources.scratch import materialize, write_out
 from rulewright.sources.store import Store
 from rulewright.sources.tables import spread
 from rulewright.vocabulary import COLUMN_KEY, SEMANTIC_TYPES
@@ -51,7 +51,7 @@ def profile_warehouse(
     pending = profiles.lacking("table_name", list(tables))
     for step in batched(pending, tables_per_step):
         counts = reduce(DataFrame.unionByName, (count_table(tables[name], name) for name in step))
-        profiles.upsert(profile_counts(materialize(counts)))
+        profiles.upsert(profile_counts(write_out(counts)))
     return profiles.read()
 
 

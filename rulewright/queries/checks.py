@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewright.functions.sql import is_one_of
-from rulewright.operators.profiling.cells import count_table, lake_cells
+from rulewright.operators.profiling.cells import count_table, count_values, lake_cells
 from rulewright.operators.rules import checking
 from rulewright.operators.rules.catalog import usable_text_rules, with_band, with_passed
 from rulewright.operators.rules.rolling import rolling_check
 from rulewright.operators.rules.row_rules import RowRules
 from rulewright.plans import backtests, validation
 from rulewright.queries.dataset import SHIPMENT_TIMES, Dataset
-from rulewright.sources.scratch import materialize
+from rulewright.sources.scratch import write_out
 from rulewright.sources.store import Store
-from rulewright.vocabulary import AGGREGATE_RULES
+from rulewright.vocabulary import AGGREGATE_RULES, ROW_RULES
 
 ORDER_RULES = ("min_in_range", "max_in_range", "avg_in_range", "values_are_not_empty", "values_are_unique")
 
@@ -69,21 +69,22 @@ def violation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of violating cells for every row rule of the lake, load by load."""
     data = Dataset(spark, data_dir)
     cells = lake_cells(data.table("lake_cells"), by=["load_date"])
-    rates = checking.count_violations(cells, usable_text_rules(data.lake_rules()))
+    rules = usable_text_rules(data.lake_rules().where(is_one_of("rule_type", ROW_RULES)))
+    rates = checking.count_violations(write_out(checking.count_ruled_values(cells, rules)), rules)
     return rates.select("rule_id", "load_date", "row_count", "violation_count", "error_rate")
 
 
 def violation_samples_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row rule of the lake, the ten values that violate it most often."""
     data = Dataset(spark, data_dir)
-    return checking.violating_values(data.lake_cells(), usable_text_rules(data.lake_rules()))
+    return checking.violating_values(write_out(count_values(data.lake_cells())), usable_text_rules(data.lake_rules()))
 
 
 def aggregate_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected against actual for every stored mean, sum, median and deviation rule."""
     data = Dataset(spark, data_dir)
     rules = data.table("rule_catalog").where(is_one_of("rule_type", AGGREGATE_RULES))
-    results = checking.check_counts(materialize(checking.count_ruled_values(data.all_cells(), rules)), rules)
+    results = checking.check_counts(write_out(checking.count_ruled_values(data.all_cells(), rules)), rules)
     return with_band(results.where("problem IS NULL")).selectExpr(
         "rule_id",
         "rule_type AS check_type",

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,11 +31,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_counting(frame: DataFrame, *totals: str) -> tuple[DataFrame, list[int]]:
+    """`materialize`, and the sums of some integer SQL expressions, which are taken on the way without a job."""
+    sums = (F.expr(f"coalesce(sum({total}), 0) AS total_{place}") for place, total in enumerate(totals))
+    observed = frame.observe("totals", *sums)
+    stored = materialize(observed)
+    # An `Observation` would wait for a listener event, and a busy application drops those.
+    row = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, [row.getLong(place) for place in range(len(totals))]
+
+
 def write_out(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, for loops that join a frame with itself.
+    """Like `materialize`, as a Parquet table: compressed, and read only in the columns that a step needs.
 
-    A checkpoint inherits its plan's size estimate, which such a loop squares at every step until the
-    number itself exhausts the memory. A written table is measured afresh.
+    Loops that join a frame with itself need this too. A checkpoint inherits its plan's size estimate,
+    which such a loop squares at every step until the number itself exhausts the memory.
     """
     folder = scratch_folder(frame.sparkSession, "step")
     frame.write.parquet(folder)

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from rulewright.operators.common import lookup
+from rulewright.operators.profiling.cells import count_values
 from rulewright.operators.rules.table_checks import check_table
 from rulewright.queries import checks, column_types, estimates, labelling, metrics, profiles, suggestions
 from rulewright.queries.dataset import Dataset
-from tests.support import plan_of, rule_table
+from tests.support import assert_same_rows, plan_of, rule_table
 
 
 @pytest.fixture
@@ -65,3 +67,34 @@ def test_voting_reads_only_the_keys_of_the_profiles(explain):
 def test_profiles_are_scored_once_and_in_batches(explain):
     plan = explain(suggestions.select_rules)
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1 and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        checks.validate_lake,
+        checks.violation_rate,
+        checks.violation_samples_lake,
+        checks.aggregate_band_check,
+        checks.duplicate_samples,
+        metrics.datetime_range,
+        column_types.type_blockers,
+    ],
+)
+def test_lake_cells_are_counted_before_any_join_shuffles_them(samples, monkeypatch, query):
+    expected, joined, salted_join = samples.run(query), [], lookup.Lookup._salted_join
+
+    def recording(facts, rows, how):
+        joined.append(plan_of(rows))
+        return salted_join(facts, rows, how)
+
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup.Lookup, "_salted_join", recording)
+    exact = [name for name in expected[0] if not any(isinstance(row[name], float) for row in expected)]
+    assert_same_rows(samples.run(query), expected, *exact)
+    assert joined and not any("cell_text" in columns for plan in joined for columns in columns_read(plan))
+
+
+def test_counting_cells_combines_copies_before_the_shuffle(spark, samples):
+    plan = plan_of(count_values(Dataset(spark, str(samples.folder)).lake_cells()))
+    assert plan.index("partial_sum") < plan.index("Arguments: hashpartitioning")

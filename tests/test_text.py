@@ -43,6 +43,7 @@ def test_doubles_get_the_shortest_digits_that_read_back(spark):
     random = np.random.default_rng(1)
     edges = [0.0, 2.0, 1e-4, 9.9e-5, 1e-3, 1e7, 1e15, 1e16, 1e17, 1e18, 1e23, 2e23, 2.0**63, 2.0**64, 1.7e308, INF]
     short = [float(f"{digits}e{power}") for digits in (1, 25, 98448) for power in range(-30, 30)]
+    edges += [5e-324, 1e-323, 2.5e-320, 2.0**89, 2.0**-44]
     numbers = [*edges, *short, *(10 ** random.uniform(-8, 22, 5000)).tolist()]
     numbers += [-number for number in numbers if number]
     assert evaluate(spark, text.double_text, [*numbers, None], "double") == [*map(repr, numbers), None]
