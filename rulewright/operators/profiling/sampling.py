@@ -25,12 +25,14 @@ def sample_rows(
     With a unique `key`, a row's luck is a hash of it, so the sample does not depend on how the table is
     stored. Without one, rows are drawn by position, which gives every copy of a row a chance of its own.
     """
+    # In a struct, the table's columns cannot clash with the working ones.
+    row = F.struct("*").alias("row")
     if key:
         schema = source_columns(table.schema)
-        candidates, identity = table, [F.expr(schema[name].value) for name in key]
+        candidates = table.select(row, *(F.expr(f"{schema[name].value} AS key_{place}") for place, name in enumerate(key)))
     else:
-        candidates, identity = _oversample(table, limit, seed), ["_position"]
-    return random_order(candidates, identity, limit=limit, seed=seed).drop("_position", "random_place", "group_size")
+        candidates = _oversample(table.select(row), limit, seed)
+    return random_order(candidates, candidates.columns[1:], limit=limit, seed=seed).select("row.*")
 
 
 def _oversample(table: DataFrame, limit: int, seed: int) -> DataFrame:

@@ -1,56 +1,75 @@
 """Which rows of a typed table or stream break which rules."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rulewright.functions.sql import array_of, is_one_of, quote_name
+from rulewright.functions.sql import array_of, is_one_of, quote_name, unused_name
 from rulewright.operators.common.lookup import attach
 from rulewright.operators.common.ranking import top_per_group
 from rulewright.operators.rules.catalog import HAS_LARGE_SET
 from rulewright.operators.rules.checking import EVIDENCE_ROWS, set_members
 from rulewright.operators.rules.rule_sql import bind_to_schema
+from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import spread
 from rulewright.vocabulary import ROW_RULES, SEED
 
-# Each row rule becomes an expression in one plan, which bounds their number.
-MAX_ROW_RULES = 10_000
+# Each row rule becomes an expression. More than this many are applied in successive passes.
+RULES_PER_PASS = 500
+
+
+def routing_columns(schema: StructType) -> tuple[str, str]:
+    """The names of the `rule_ids` and `route` that rows of this schema are given."""
+    return unused_name("rule_ids", schema.names), unused_name("route", schema.names)
 
 
 class RowRules:
-    """The usable row rules of one table, ready to be applied to its rows at rest or in a stream."""
+    """The usable row rules of one table, ready to be applied to its rows at rest or in a stream.
+
+    A table keeps all its columns. Where it has the name of an added column, that one ends in an underscore.
+    """
 
     def __init__(self, rules: DataFrame, schema: StructType):
         bound = bind_to_schema(rules, schema).where(f"problem IS NULL AND {is_one_of('rule_type', ROW_RULES)}")
-        compiled = bound.selectExpr(
-            "rule_id", "text_sql", f"IF({HAS_LARGE_SET}, NULL, condition_sql) AS condition_sql"
-        )
-        self._rules = sorted(compiled.take(MAX_ROW_RULES + 1), key=lambda rule: rule.rule_id)
-        if len(self._rules) > MAX_ROW_RULES:
-            raise ValueError(f"more than {MAX_ROW_RULES} row rules for one table; pass that table's rules only")
+        compiled = bound.selectExpr("rule_id", "text_sql", f"IF({HAS_LARGE_SET}, NULL, condition_sql) AS condition_sql")
+        self._compiled = compiled.orderBy(*compiled.columns)
+        self._first_rules = self._compiled.take(RULES_PER_PASS + 1)
         self._large_sets = bound.where(HAS_LARGE_SET)
 
     def flag(self, table: DataFrame) -> DataFrame:
         """The table with `rule_ids`: the rules that each row violates, ascending."""
-        rows, verdicts = spread(table), []
-        for position, rule in enumerate(self._rules):
+        rule_ids, _ = routing_columns(table.schema)
+        rows = spread(table).withColumn(rule_ids, F.expr("CAST(array() AS ARRAY<BIGINT>)"))
+        for number, rules in enumerate(batched(self._rules(), RULES_PER_PASS)):
+            rows = self._apply(materialize(rows) if number and not rows.isStreaming else rows, rules, rule_ids)
+        return rows
+
+    def _rules(self) -> Iterable[Row]:
+        """The rules in order. Those of several passes are fetched as they are needed."""
+        return self._first_rules if len(self._first_rules) <= RULES_PER_PASS else self._compiled.toLocalIterator()
+
+    def _apply(self, rows: DataFrame, rules: Sequence[Row], rule_ids: str) -> DataFrame:
+        columns, verdicts = rows.columns, []
+        for position, rule in enumerate(rules):
             condition = rule.condition_sql
             if condition is None:
                 # A set too large to list is joined on instead.
-                value, found = f"_value_{position}", f"_found_{position}"
+                value, found = (unused_name(f"{name}_{position}", columns) for name in ("value", "found"))
                 members = set_members(self._large_sets.where(F.col("rule_id") == rule.rule_id), [])
                 members = members.selectExpr(f"allowed_value AS {value}", f"true AS {found}").distinct()
                 rows = attach(rows.selectExpr("*", f"{rule.text_sql} AS {value}"), members, [value], "left")
                 condition = f"{value} IS NOT NULL AND {found} IS NULL"
             verdicts.append(f"IF({condition}, {rule.rule_id}L, NULL)")
-        rule_ids = f"array_compact(CAST({array_of(verdicts)} AS ARRAY<BIGINT>)) AS rule_ids"
-        return rows.selectExpr(*map(quote_name, table.columns), rule_ids)
+        flagged = rows.withColumn(rule_ids, F.expr(f"concat({rule_ids}, array_compact({array_of(verdicts)}))"))
+        return flagged.select(*map(quote_name, columns))
 
     def route(self, table: DataFrame) -> DataFrame:
         """The flagged table with each row's `route`: 'quarantine' if it violates a rule, else 'clean'."""
-        return self.flag(table).selectExpr("*", "IF(size(rule_ids) = 0, 'clean', 'quarantine') AS route")
+        rule_ids, route = routing_columns(table.schema)
+        return self.flag(table).selectExpr("*", f"IF(size({rule_ids}) = 0, 'clean', 'quarantine') AS {route}")
 
     def error_rates(self, table: DataFrame, by: Sequence[Column | str] = (), *extra: Column) -> DataFrame:
         """`row_count`, `violation_count` and `error_rate` per group and rule, with `extra` aggregates."""
@@ -62,7 +81,8 @@ class RowRules:
 
     def offenders(self, table: DataFrame, by: Sequence[str]) -> DataFrame:
         """Per group: how many of its rows are bad, and the rule it breaks most (the lowest id on a tie)."""
-        tallied = self._tally(table, by, F.expr("count_if(size(rule_ids) > 0) AS bad_rows"))
+        rule_ids, _ = routing_columns(table.schema)
+        tallied = self._tally(table, by, F.expr(f"count_if(size({rule_ids}) > 0) AS bad_rows"))
         most = "array_max(tallies.violation_count)"
         return tallied.selectExpr(
             *by,
@@ -74,19 +94,20 @@ class RowRules:
         )
 
     def _tally(self, table: DataFrame, by: Sequence[Column | str], *extra: Column) -> DataFrame:
+        rule_ids, _ = routing_columns(table.schema)
         tallies = array_of(
-            f"struct({rule.rule_id}L, count_if(array_contains(rule_ids, {rule.rule_id}L)))" for rule in self._rules
+            f"struct({rule.rule_id}L, count_if(array_contains({rule_ids}, {rule.rule_id}L)))" for rule in self._rules()
         )
         typed = F.expr(f"CAST({tallies} AS ARRAY<STRUCT<rule_id BIGINT, violation_count BIGINT>>) AS tallies")
         return self.flag(table).groupBy(*by).agg(F.count("*").alias("row_count"), *extra, typed)
 
     def samples(self, table: DataFrame, order_by: Sequence[str] = (), size: int = EVIDENCE_ROWS) -> DataFrame:
-        """Up to `size` whole violating rows per rule: the first by `order_by`, or else a repeatable choice."""
+        """Up to `size` whole violating rows per `rule_id`, with their `place` by `order_by` or else by a hash."""
         row = F.struct(*map(quote_name, table.columns)).alias("row")
-        violations = self.flag(table).select(F.explode_outer("rule_ids").alias("rule_id"), row)
+        violations = self.flag(table).select(F.explode_outer(routing_columns(table.schema)[0]).alias("rule_id"), row)
         order = [F.col("row")[name] for name in order_by] or [F.xxhash64(F.col("row").cast("string"))]
         first = top_per_group(violations.where("rule_id IS NOT NULL"), ["rule_id"], order, size)
-        return first.select("rule_id", "place", "row.*")
+        return first.select(*(F.col(name).alias(unused_name(name, table.columns)) for name in ("rule_id", "place")), "row.*")
 
     def estimate_error_rates(self, table: DataFrame, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
         """Error rates on one random sample of `sample_rows` rows; `row_count` is the whole table's."""

@@ -17,8 +17,8 @@ from rulewright.operators.rules.checking import check_counts, count_ruled_values
 from rulewright.operators.rules.row_rules import RowRules
 from rulewright.operators.rules.rule_sql import SQL_COLUMNS, export_sql
 from rulewright.operators.rules.table_checks import TableCheck, check_table
-from rulewright.session import map_concurrently
-from rulewright.sources.scratch import materialize
+from rulewright.session import MAX_CONCURRENT_JOBS, map_concurrently
+from rulewright.sources.scratch import materialize, write_out
 from rulewright.sources.store import Store
 from rulewright.sources.tables import local_table
 
@@ -53,7 +53,7 @@ def validate_table(
 
 def validate_lake(lake: DataFrame, rules: DataFrame, store: Store, tolerance: float = 0.0) -> DataFrame:
     """Write the `report` of a whole catalog over a lake, and a `scorecard` of the statuses per table."""
-    counts = materialize(count_ruled_values(lake_cells(lake), rules))
+    counts = write_out(count_ruled_values(lake_cells(lake), rules))
     results = with_status(check_counts(counts, rules), tolerance)
     report = store.table("report").replace(results.select("rule_id", *RULE_KEY, *_FINDINGS))
     _log_unusable(report)
@@ -74,15 +74,13 @@ def quarantine(table: DataFrame, rules: DataFrame, store: Store) -> tuple[DataFr
     writes both and they are published together, so between them they always hold exactly the load.
     """
     routed = RowRules(rules, table.schema).route(table)
-    return split_routes(store.table("routed_rows").replace(routed, partition_by=["route"]))
+    return split_routes(store.table("routed_rows").replace(routed, partition_by=routed.columns[-1:]))
 
 
 def split_routes(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clean table and the quarantine table of routed rows."""
-    return (
-        routed.where("route = 'clean'").drop("route", "rule_ids"),
-        routed.where("route = 'quarantine'").drop("route"),
-    )
+    """The clean table and the quarantine table of the rows that `RowRules.route` gave."""
+    rule_ids, route = routed.columns[-2:]
+    return routed.where(f"{route} = 'clean'").drop(route, rule_ids), routed.where(f"{route} = 'quarantine'").drop(route)
 
 
 def backfill_validation(
@@ -142,6 +140,7 @@ def export_and_run(table: DataFrame, view: str, rules: DataFrame, store: Store)
         return materialize(spark.sql(f"SELECT {outcomes} AS outcomes").selectExpr("inline_outer(outcomes)"))
 
     nothing = local_table(spark, [], "rule_id bigint, error_rate double, sample_rows int")
-    by_column = sorted(exported.collect(), key=lambda rule: rule.column_name)
-    outcomes = map_concurrently(spark, run, batched(by_column, _RULES_PER_QUERY))
+    queries = batched(exported.sortWithinPartitions("column_name").toLocalIterator(), _RULES_PER_QUERY)
+    # Only the statements of one wave of queries are held at a time.
+    outcomes = [outcome for wave in batched(queries, MAX_CONCURRENT_JOBS) for outcome in map_concurrently(spark, run, wave)]
     return exported.join(reduce(DataFrame.unionByName, outcomes, nothing), "rule_id")

@@ -1,9 +1,10 @@
 """What the streaming jobs share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,6 +13,8 @@ from rulewright.sources.store import Store
 from rulewright.sources.tables import local_table
 
 _ROWS_PER_FILE = 250_000
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def resumable(stream: DataFrame, store: Store, interval: str | None) -> DataStreamWriter:
@@ -47,6 +50,19 @@ def on_changes(
     return resumable(stream, store, interval).outputMode("update").foreachBatch(publish_batch).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, off the heap, unless the session names a state store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def empty_like(stream: DataFrame) -> DataFrame:
     """A table with the stream's columns and no rows."""
     return local_table(stream.sparkSession, [], stream.schema.toNullable().toDDL())
@@ -69,5 +85,5 @@ def first_sightings(stream: DataFrame, text: str) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    thinned = stream.mapInArrow(distinct_per_batch, stream.schema.toNullable())
-    return thinned.withColumn(text, F.expr(digest(text))).dropDuplicates()
+    digested = stream.withColumn(text, F.expr(digest(text)))
+    return digested.mapInArrow(distinct_per_batch, digested.schema.toNullable()).dropDuplicates()

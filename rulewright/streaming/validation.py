@@ -10,12 +10,12 @@ from rulewright.functions.columns import source_columns
 from rulewright.functions.sql import is_one_of, switch
 from rulewright.operators.profiling.cells import PRESENT, lake_cells, to_cells
 from rulewright.operators.rules.catalog import band_error, usable_text_rules
-from rulewright.operators.rules.row_rules import RowRules
+from rulewright.operators.rules.row_rules import RowRules, routing_columns
 from rulewright.operators.rules.rule_sql import one_pass_aggregates
 from rulewright.operators.rules.table_checks import ruled_columns
 from rulewright.plans.validation import split_routes
 from rulewright.sources.store import Store
-from rulewright.streaming.runner import empty_like, first_sightings, on_changes, pin_rules, resumable
+from rulewright.streaming.runner import empty_like, first_sightings, on_changes, pin_rules, resumable, state_on_disk
 from rulewright.vocabulary import COLUMN_KEY
 
 
@@ -27,7 +27,8 @@ def route_rows(rows: DataFrame, rules: DataFrame, store: Store, *, interval: str
 
 def read_routes(store: Store, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The clean and the quarantined rows that `route_rows` has committed from a stream with this schema."""
-    routed = StructType([*schema, *StructType.fromDDL("rule_ids array<bigint>, route string")])
+    rule_ids, route = routing_columns(schema)
+    routed = StructType([*schema, *StructType.fromDDL(f"{rule_ids} array<bigint>, {route} string")])
     return split_routes(store.spark.read.schema(routed).parquet(store.path("routed_rows")))
 
 
@@ -77,7 +78,7 @@ def watch_aggregate_bands(
 
 
 def watch_duplicates(rows: DataFrame, rules: DataFrame, store: Store, *, interval: str | None = None) -> StreamingQuery:
-    """Keep the exact `duplicate_rates` of the uniqueness rules. The state is one short key per distinct value."""
+    """Keep the exact `duplicate_rates` of the uniqueness rules. The state, on disk, is a key per distinct value."""
     unique = pin_rules(rules.where("rule_type = 'values_are_unique'").select("rule_id", "column_name"), store)
     watched = ruled_columns(unique, rows.schema)
 
@@ -99,4 +100,5 @@ def watch_duplicates(rows: DataFrame, rules: DataFrame, store: Store, *, interva
         rates = columns.join(unique, "column_name").select("rule_id", *columns.columns)
         store.table("duplicate_rates", ["rule_id"]).upsert(rates)
 
-    return on_changes(summarise(rows), store, interval, publish, lambda: summarise(empty_like(rows)))
+    with state_on_disk(rows.sparkSession):
+        return on_changes(summarise(rows), store, interval, publish, lambda: summarise(empty_like(rows)))
