@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rulewright.functions.columns import source_columns
-from rulewright.sources.scratch import materialize
+from rulewright.functions.sql import quote_name
 from rulewright.sources.tables import spread
 
 # RFC 4180 quoting. An empty field is null and a quoted empty field is the empty string.
@@ -39,11 +39,12 @@ def read_csv(
     schema = StructType([StructField(name, StringType()) for name in (*columns, _BROKEN)])
     # Spark nulls every field that equals the null marker, so the marker must be one that no file holds.
     settings = {**DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, **options}
-    reader = spark.read.schema(schema).options(**settings, columnNameOfCorruptRecord=_BROKEN)
-    # Field counts are only checked while all columns are read, so parse once before anything is pruned.
-    records = materialize(reader.csv(folder))
+    # Field counts are only checked while the parser sees all fields.
+    records = spark.read.schema(schema).options(**settings, columnNameOfCorruptRecord=_BROKEN, columnPruning=False).csv(folder)
     broken = F.col(_BROKEN)
+    # Spark refuses a scan of nothing but the broken text, so this true condition reads a field as well.
+    reads_a_field = F.expr(f"coalesce(length({quote_name(columns[0])}), 0) >= 0")
     return (
         records.where(broken.isNull()).drop(_BROKEN),
-        records.where(broken.isNotNull()).select(broken.alias("record_text")),
+        records.where(broken.isNotNull() & reads_a_field).select(broken.alias("record_text")),
     )

@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -51,7 +52,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(content)
     if not system.rename(draft, location):

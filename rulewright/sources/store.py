@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rulewright.functions.sql import quote_name
 from rulewright.sources import files
 from rulewright.sources.scratch import scratch_folder
 
@@ -41,15 +42,21 @@ class StoredTable:
         return files.absolute(self.spark, self._live_versions()[-1])
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
-        if not versions:
-            raise FileNotFoundError(f"no finished table in {self.path}")
-        markers = [json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}")) for folder in versions]
-        frames = [
-            self._scan(folder, StructType.fromJson(marker["schema"]))
-            for folder, marker in zip(versions, markers)
-        ]
-        return _latest(frames, markers[-1]["keys"])
+        versions, keys = self._described_versions()
+        return _latest([self._scan(folder, schema) for folder, schema in versions.items()], keys)
+
+    def relation(self) -> str:
+        """What a SQL statement can select from to get the rows that `read` gives now."""
+        versions, keys = self._described_versions()
+        scans = [f"parquet.{quote_name(files.absolute(self.spark, folder))}" for folder in versions]
+        if len(scans) == 1:
+            return scans[0]
+        columns = ", ".join(map(quote_name, [*versions.values()][-1].names))
+        # A partitioned write of no rows leaves no file that SQL could take a schema from.
+        filled = [scan for scan, version in zip(scans, versions.items()) if self._scan(*version).inputFiles()]
+        numbered = (f"SELECT {columns}, {number} AS _version FROM {scan}" for number, scan in enumerate(filled or scans))
+        age = f"rank() OVER (PARTITION BY {', '.join(map(quote_name, keys))} ORDER BY _version DESC)"
+        return f"(SELECT {columns} FROM (SELECT *, {age} AS _age FROM ({' UNION ALL '.join(numbered)})) WHERE _age = 1)"
 
     def lacking(self, column: str, values: Sequence) -> list:
         """Those of `values` that no stored row has in `column`: the work a restarted job has left."""
@@ -77,6 +84,14 @@ class StoredTable:
         else:
             self._write(changes, "changes" if versions else "full", partition_by)
 
+    def _described_versions(self) -> tuple[dict[str, StructType], list[str]]:
+        """The schema of each live version by its folder, and the keys by which later ones replace rows."""
+        markers = {folder: json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}")) for folder in self._live_versions()}
+        if not markers:
+            raise FileNotFoundError(f"no finished table in {self.path}")
+        schemas = {folder: StructType.fromJson(marker["schema"]) for folder, marker in markers.items()}
+        return schemas, [*markers.values()][-1]["keys"]
+
     def _version_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if _VERSION.fullmatch(name)]
 
@@ -130,3 +145,23 @@ class Store:
 
     def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, self.path(name), keys)
+
+    def claim(self, job: str, **inputs: object) -> None:
+        """Record the inputs of a job that reuses its finished steps, and refuse to go on with other inputs.
+
+        A table counts as the same if it has the same rows, in any order and layout.
+        """
+        current = {name: _fingerprint(value) for name, value in inputs.items()}
+        record = self.path(f"_{job}_inputs.json")
+        if not files.exists(self.spark, record):
+            files.publish(self.spark, record, json.dumps(current).encode())
+        recorded = json.loads(files.read_text(self.spark, record))
+        if changed := [name for name in current if current[name] != recorded.get(name)]:
+            raise ValueError(f"{self.folder} holds results for other inputs ({', '.join(changed)}); use a new folder")
+
+
+def _fingerprint(value: object) -> str:
+    if not isinstance(value, DataFrame):
+        return repr(value)
+    rows, checksum = value.selectExpr("count(*)", "sum(CAST(xxhash64(string(struct(*))) AS DECIMAL(38)))").first()
+    return f"{rows} rows, checksum {checksum}"

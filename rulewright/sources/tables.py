@@ -1,5 +1,6 @@
 """Reading input tables, at rest or as their files arrive."""
 
+import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -40,12 +41,11 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def relation_of(spark: SparkSession, source: str) -> str:
-    """How a SQL statement names a source of `read_table`. For a stored table that is its latest write."""
+    """How a SQL statement names a source of `read_table`. A stored table is named as it is now."""
     if _is_catalog_name(spark, source):
         return source
     stored = StoredTable(spark, source)
-    path = stored.location() if stored.exists() else files.absolute(spark, source)
-    return f"{_format_of(path)}.{quote_name(path)}"
+    return stored.relation() if stored.exists() else f"{_format_of(source)}.{quote_name(files.absolute(spark, source))}"
 
 
 def table_name_of(source: str) -> str:
@@ -55,6 +55,18 @@ def table_name_of(source: str) -> str:
     return stem if stem and suffix in FILE_FORMATS else name
 
 
+def read_named_tables(spark: SparkSession, sources: Iterable[str]) -> dict[str, DataFrame]:
+    """Tables by the names to file them under. A source written as `NAME=source` is filed under NAME."""
+    tables = {}
+    for source in sources:
+        given = re.fullmatch(r"([\w.]+)=(.+)", source)
+        name, source = given.groups() if given else (table_name_of(source), source)
+        if name in tables:
+            raise ValueError(f"two tables would be filed as {name}; name one of them, as in other_{name}={source}")
+        tables[name] = read_table(spark, source)
+    return tables
+
+
 def read_arriving(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
