@@ -1,12 +1,12 @@
 """Writing the rules of a typed table as Spark SQL."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulewright.functions import moments
 from rulewright.functions.columns import source_columns
-from rulewright.functions.sql import as_literal, switch, template
+from rulewright.functions.sql import as_literal, is_one_of, switch, template
 from rulewright.operators.rules.catalog import BAND, band_error, vet_rules
 from rulewright.operators.rules.checking import EVIDENCE_ROWS
 from rulewright.sources.tables import local_table
@@ -33,15 +33,16 @@ def violating_share(condition: str) -> str:
     return f"try_divide(count_if({condition}), count(*))"
 
 
-def bind_to_schema(rules: DataFrame, schema: StructType) -> DataFrame:
+def bind_to_schema(rules: DataFrame, schema: StructType, field: str = "column_name") -> DataFrame:
     """Vet one table's rules against its schema, and add the SQL fragments that read each rule's column.
 
     Usable rules also get their parameter as the literal `rho_sql`, and row rules their `condition_sql`.
+    The rules' column `field` names the field that holds each rule's values.
     """
     columns = local_table(
         rules.sparkSession,
         [(c.name, c.kind, c.quoted, c.value, c.measure, c.text_form, c.shape) for c in source_columns(schema).values()],
-        ", ".join(f"{name} string" for name in ("column_name", "kind", *_FRAGMENTS)),
+        ", ".join(f"{name} string" for name in ("field_name", "kind", *_FRAGMENTS)),
     )
     parameter = f"""
         CASE WHEN rule_type = 'matches_pattern' THEN {as_literal("rho_text")}
@@ -49,7 +50,6 @@ def bind_to_schema(rules: DataFrame, schema: StructType) -> DataFrame:
              WHEN abs(rho_num) < double('inf') THEN concat(string(rho_num), 'D')
              ELSE concat('double(', {as_literal("string(rho_num)")}, ')') END"""
     members = f"array_join(transform(rho_set, member -> {as_literal('member')}), ', ')"
-    own_column = ", ".join(f"concat('{key} = ', {as_literal(key)})" for key in COLUMN_KEY if key in rules.columns)
     outside_domain = template(
         "{value_sql} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM"
         " (SELECT allowed_value AS _allowed FROM parquet.`{rho_domain}` WHERE {own_column_sql})"
@@ -65,18 +65,26 @@ def bind_to_schema(rules: DataFrame, schema: StructType) -> DataFrame:
     }
     # The broadcast has one row per field of a schema that is already in memory.
     return (
-        vet_rules(rules.join(F.broadcast(columns), "column_name", "left"))
+        vet_rules(rules.join(F.broadcast(columns), F.expr(f"field_name = {field}"), "left").drop("field_name"))
         .selectExpr(
             "*",
             f"{parameter} AS rho_sql",
             f"{members} AS members_sql",
-            f"concat_ws(' AND ', {own_column}) AS own_column_sql",
+            f"{_own_column(rules)} AS own_column_sql",
         )
         .selectExpr("*", f"{switch('rule_type', conditions)} AS condition_sql")
     )
 
 
-def export_sql(rules: DataFrame, schema: StructType, relation: str, band: float = BAND) -> DataFrame:
+def _own_column(rules: DataFrame) -> str:
+    """Gives the condition that picks each rule's column in a table of many."""
+    tests = ", ".join(f"concat('{key} = ', {as_literal(key)})" for key in COLUMN_KEY if key in rules.columns)
+    return f"concat_ws(' AND ', {tests})"
+
+
+def export_sql(
+    rules: DataFrame, schema: StructType, relation: str | Column, band: float = BAND, field: str = "column_name"
+) -> DataFrame:
     """The usable rules, each with three texts that run on `relation` (a table, view or parquet.`path`).
 
     `violation_condition_sql` is true on a row rule's violating rows, and a remark for other rules.
@@ -90,10 +98,20 @@ def export_sql(rules: DataFrame, schema: StructType, relation: str, band: float
     validation = f"IF(rho_domain IS NULL, {validation}, {template(_DOMAIN_VALIDATION)})"
     rules = rules.drop(*SQL_COLUMNS)
     rendered = (F.expr(sql).alias(name) for name, sql in zip(SQL_COLUMNS, (condition, validation, sample)))
-    usable = bind_to_schema(rules, schema).where("problem IS NULL")
+    usable = bind_to_schema(rules, schema, field).where("problem IS NULL")
     return usable.withColumn("relation", F.lit(relation)).select(*rules.columns, *rendered)
 
 
+def export_lake_sql(rules: DataFrame, relation: str, band: float = BAND) -> DataFrame:
+    """`export_sql` for the rules of a lake. Every text concerns only the cells of its rule's own column."""
+    own_cells = F.concat(F.lit(f"(SELECT * FROM {relation} WHERE "), F.expr(_own_column(rules)), F.lit(")"))
+    in_cells = rules.withColumn("field", F.lit("cell_text"))
+    exported = export_sql(in_cells, StructType.fromDDL("cell_text string"), own_cells, band, "field").drop("field")
+    condition = SQL_COLUMNS[0]
+    narrowed = f"concat({_own_column(rules)}, ' AND (', {condition}, ')')"
+    return exported.withColumn(condition, F.expr(f"IF({is_one_of('rule_type', ROW_RULES)}, {narrowed}, {condition})"))
+
+
 # Templates for the three `SQL_COLUMNS`.
 _ROW_TEXTS = (
     "{condition_sql}",
@@ -118,19 +136,38 @@ _DOMAIN_VALIDATION = (
 )
 
 
+def _middle_values(measures: str) -> str:
+    """A relation of the one or two middle values `m` of another.
+
+    Values are counted and then narrowed down by their leading bits. Each step keeps the two buckets at
+    most that hold the middle ranks, and the 64 bits of a double bound the buckets that it has to order.
+    """
+    counts = (
+        "SELECT m, count(*) AS n, coalesce(least(floor(log2(abs(m))), 1023), 0) AS e"
+        f" FROM {measures} WHERE m IS NOT NULL GROUP BY m"
+    )
+    buckets = [f"struct(sign(m) * (e + 1100), floor(m / pow(2, e) * pow(2, {bits})))" for bits in (10, 31)]
+    steps, source, before, total = [f"counts AS ({counts})"], "counts", "0", "sum(sum(n)) OVER ()"
+    for number, bucket in enumerate([*buckets, "m"]):
+        ranked = (
+            f"SELECT bucket AS chosen, sum(n) AS size, {before} + sum(sum(n)) OVER (ORDER BY bucket) - sum(n) AS below,"
+            f" {total} AS total FROM (SELECT *, {bucket} AS bucket FROM {source}) GROUP BY bucket"
+        )
+        steps.append(f"step_{number} AS (SELECT * FROM ({ranked}) WHERE total BETWEEN 2 * below AND 2 * (below + size))")
+        source = f"(SELECT /*+ BROADCAST(step_{number}) */ * FROM counts JOIN step_{number} ON {bucket} = chosen)"
+        before, total = "min(min(below)) OVER ()", "max(total)"
+    return f"(WITH {', '.join(steps)} SELECT chosen AS m FROM step_{len(buckets)})"
+
+
 def _aggregate_texts(band: float) -> dict[str, tuple[str, str, str]]:
     measures = "(SELECT {measure_sql} AS m FROM {relation})"
-    # Two cheap quantiles fence in the middle, so the exact median holds a sliver of the values in memory.
-    low, high = (f"(SELECT percentile_approx(m, {quantile}) FROM {measures})" for quantile in (0.499, 0.501))
-    median = f"nanvl(median(IF(m IS NULL, NULL, least(greatest(m, {low}), {high}))), NULL)"
+    aggregates = {rule_type: (actual, measures) for rule_type, actual in one_pass_aggregates("m").items()}
+    aggregates["median_in_range"] = "nanvl(min(m) / 2 + max(m) / 2, NULL)", _middle_values(measures)
     return {
         rule_type: (
             f"/* the aggregate differs from {{rho_sql}} by more than {band:.0%} */",
-            f"SELECT {band_error(actual, '{rho_sql}', band)} AS error_rate FROM {measures}",
-            (
-                f"SELECT '{rule_type}' AS check_type, {{rho_sql}} AS expected_value,"
-                f" {actual} AS actual_value FROM {measures}"
-            ),
+            f"SELECT {band_error(actual, '{rho_sql}', band)} AS error_rate FROM {source}",
+            f"SELECT '{rule_type}' AS check_type, {{rho_sql}} AS expected_value, {actual} AS actual_value FROM {source}",
         )
-        for rule_type, actual in {**one_pass_aggregates("m"), "median_in_range": median}.items()
+        for rule_type, (actual, source) in aggregates.items()
     }

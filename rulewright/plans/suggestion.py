@@ -1,6 +1,7 @@
 """Jobs that recommend rules: profile, score with a model, fit what it selects, store the result."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from rulewright.functions.sql import quote_name
 from rulewright.operators.common.lookup import attach
 from rulewright.operators.learning.recommender import THRESHOLD, Recommender, select_rules
 from rulewright.operators.profiling.cells import count_table, count_values, keys_of, lake_cells
+from rulewright.operators.profiling.metrics import METRICS, Metric
 from rulewright.operators.profiling.profiler import profile_counts
 from rulewright.operators.profiling.sampling import SAMPLE_ROWS, sample_rows
 from rulewright.operators.rules.catalog import MAX_LISTED_VALUES, PARAMETERS, RULE_KEY, complete_rules, merge_rules
+from rulewright.operators.rules.checking import check_counts, with_evidence_size
 from rulewright.operators.rules.fitting import fit_selected, value_domains, with_set_size
-from rulewright.operators.rules.rule_sql import SQL_COLUMNS, export_sql
-from rulewright.sources.scratch import materialize
+from rulewright.operators.rules.rule_sql import SQL_COLUMNS, export_lake_sql, export_sql
+from rulewright.sources.scratch import materialize, materialize_counting, write_out
 from rulewright.sources.store import Store, StoredTable
 
 log = logging.getLogger(__name__)
@@ -22,17 +25,20 @@ log = logging.getLogger(__name__)
 _IS_LARGE_SET = f"coalesce(set_size, 0) > {MAX_LISTED_VALUES}"
 
 
-def recommend(counts: DataFrame, model: Recommender, threshold: float = THRESHOLD) -> DataFrame:
+def recommend(
+    counts: DataFrame, model: Recommender, threshold: float = THRESHOLD, metrics: Sequence[Metric] = METRICS
+) -> DataFrame:
     """The fitted rules whose confidence is above the threshold, from materialized counts.
 
-    The model sees converted values, but rules are fitted on raw ones, because that is what they will
-    check. Rules that cannot be fitted are logged and left out. An empty table gets no rules.
+    `metrics` must hold the model's features. The model sees converted values, but rules are fitted on
+    raw ones, because that is what they will check. Rules that cannot be fitted are logged and left out.
+    An empty table gets no rules.
     """
-    selected = materialize(select_rules(profile_counts(counts).where("row_count > 0"), model, threshold))
-    rules = materialize(fit_selected(counts, selected))
-    unfitted = rules.where("NOT fitted").groupBy("rule_type").agg(F.count("*"), F.min("column_name"))
-    for rule_type in unfitted.collect():
-        log.warning("%s cannot be fitted to %d of its recommended columns, such as %s", *rule_type)
+    selected = materialize(select_rules(profile_counts(counts, metrics).where("row_count > 0"), model, threshold))
+    rules, (failures,) = materialize_counting(fit_selected(counts, selected), "int(NOT fitted)")
+    if failures:
+        for rule_type in rules.where("NOT fitted").groupBy("rule_type").agg(F.count("*"), F.min("column_name")).collect():
+            log.warning("%s cannot be fitted to %d of its recommended columns, such as %s", *rule_type)
     return rules.where("fitted").drop("fitted")
 
 
@@ -60,10 +66,11 @@ def suggest_for_table(
     *,
     threshold: float = THRESHOLD,
     relation: str | None = None,
+    metrics: Sequence[Metric] = METRICS,
 ) -> DataFrame:
     """Write a table's `suggestions`, with SQL that checks them on `relation` (by default its name)."""
-    counts = materialize(count_table(table, table_name))
-    rules = as_rule_table(recommend(counts, model, threshold), counts, store)
+    counts = write_out(count_table(table, table_name))
+    rules = as_rule_table(recommend(counts, model, threshold, metrics), counts, store)
     return store.table("suggestions").replace(export_sql(rules, table.schema, relation or quote_name(table_name)))
 
 
@@ -76,17 +83,37 @@ def suggest_from_sample(
     limit: int = SAMPLE_ROWS,
     threshold: float = THRESHOLD,
     relation: str | None = None,
+    metrics: Sequence[Metric] = METRICS,
 ) -> DataFrame:
     """The same from a stored `sample` of at most `limit` rows. Adds their number as `sample_rows`."""
     sample = store.table("sample").replace(sample_rows(table, limit))
-    suggestions = suggest_for_table(sample, table_name, model, store, threshold=threshold, relation=relation)
+    options = {"threshold": threshold, "relation": relation, "metrics": metrics}
+    suggestions = suggest_for_table(sample, table_name, model, store, **options)
     return suggestions.withColumn("sample_rows", F.lit(sample.count()).cast("bigint"))
 
 
-def suggest_for_lake(lake: DataFrame, model: Recommender, store: Store, threshold: float = THRESHOLD) -> DataFrame:
-    """Write the `suggestions` for every column of every lake table."""
-    counts = materialize(count_values(lake_cells(lake)))
-    return store.table("suggestions").replace(as_rule_table(recommend(counts, model, threshold), counts, store))
+def suggest_for_lake(
+    lake: DataFrame,
+    model: Recommender,
+    store: Store,
+    threshold: float = THRESHOLD,
+    *,
+    relation: str = "lake_cells",
+    metrics: Sequence[Metric] = METRICS,
+    rehearse: bool = False,
+) -> DataFrame:
+    """Write the `suggestions` for every column of every lake table, with SQL that checks them on `relation`.
+
+    With `rehearse`, the result also has the `error_rate` and the number of `sample_rows` that each rule's
+    SQL gives today. They are taken from the counts at hand, as no lake could afford a scan per rule.
+    """
+    counts = write_out(count_values(lake_cells(lake)))
+    rules = as_rule_table(recommend(counts, model, threshold, metrics), counts, store)
+    suggestions = store.table("suggestions").replace(export_lake_sql(rules, relation))
+    if not rehearse:
+        return suggestions
+    outcomes = with_evidence_size(check_counts(counts, rules), counts)
+    return suggestions.join(outcomes.select(*RULE_KEY, "error_rate", "sample_rows"), list(RULE_KEY))
 
 
 def store_domains(cells: DataFrame, store: Store) -> DataFrame:
@@ -107,7 +134,7 @@ def update_catalog(
     `catalog` may be `target.read()`. Sets too large to list are left out, and so is exported SQL, which
     would go stale. Returns the merged catalog with this run's `action` on each rule and its `old_rule_id`.
     """
-    counts = materialize(count_table(table, table_name))
+    counts = write_out(count_table(table, table_name))
     fresh = recommend(counts, model, threshold).where(f"NOT {_IS_LARGE_SET}")
     catalog = catalog.drop(*SQL_COLUMNS)
     merged = materialize(merge_rules(catalog, fresh))

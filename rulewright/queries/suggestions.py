@@ -52,6 +52,15 @@ def suggest_rules_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.select(*RULE_KEY, "confidence", *RHO)
 
 
+def lake_suggestion_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's recommended rules as SQL over the view `lake_cells`, with what that SQL gives."""
+    data, store = Dataset(spark, data_dir), Store.scratch(spark, "lake-sql")
+    lake = data.table("lake_cells")
+    lake.createOrReplaceTempView("lake_cells")
+    rules = suggestion.suggest_for_lake(lake, data.model(), store, rehearse=True)
+    return rules.select(*RULE_KEY, "confidence", *SQL_COLUMNS, "error_rate", "sample_rows")
+
+
 def upsert_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the rule catalog with fresh suggestions for the shipments merged in."""
     data, target = Dataset(spark, data_dir), Store.scratch(spark, "catalog").table("rule_catalog")

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from rulewright.operators.profiling.cells import count_table
@@ -6,15 +8,17 @@ from rulewright.operators.rules.catalog import merge_rules, with_status
 from rulewright.operators.rules.checking import repeated_values
 from rulewright.operators.rules.fitting import exact_bounds, fit_rules
 from rulewright.operators.rules.row_rules import RowRules
+from rulewright.operators.rules.rule_sql import export_sql
 from rulewright.operators.rules.table_checks import check_table
 from rulewright.plans.backtests import fit_then_check
+from rulewright.plans.suggestion import suggest_for_lake
 from rulewright.plans.validation import export_and_run
 from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import local_table
 from rulewright.vocabulary import ROW_RULES, RULE_TYPES
 from tests import brute_force
 from tests.odd_table import COLUMNS, INF, NAN, odd_table, per_column
-from tests.support import RULE_SCHEMA, assert_same_rows, index, rows_of, rule_table
+from tests.support import RULE_SCHEMA, assert_same_rows, index, lake_table, model_for, rows_of, rule_table
 
 # Rules fitted on the first rows of the odd table, so that its other rows break many of them.
 EARLY_RULES = [
@@ -68,6 +72,41 @@ def test_exported_sql_survives_odd_names_and_values(spark, store):
     assert_same_rows(results.select("rule_id", "error_rate"), outcomes(rules), "rule_id")
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [
+        [2.0**60 + 256 * step for step in range(10)],
+        [-INF, -3.0, -1e-320, 0.0, 0.0, 1e-300, 5.0, 5.0, 7.9999999, 8.0, 1e300, INF, None, NAN],
+        [-1 - 2.0**-bits for bits in range(5, 50, 2)],
+        [-2.0, -2.0, 6.0, 9.0],
+        [None],
+    ],
+)
+def test_the_exported_median_is_exact(spark, numbers):
+    table = local_table(spark, zip(numbers), "n double")
+    table.createOrReplaceTempView("counts")
+    statement = export_sql(rule_table(spark, [("n", "median_in_range", 1.0)]), table.schema, "counts").first().sample_sql
+    assert "median(" not in statement and "percentile" not in statement
+    assert spark.sql(statement).first().actual_value == brute_force.aggregate("median_in_range", numbers)
+
+
+def test_lake_sql_survives_odd_names_and_large_sets(spark, store):
+    names, day = ("it's", "a\\b\n"), date(2025, 3, 1)
+    lake = lake_table(spark, [(*names, day, [f"'{number}" for number in range(1100)]), ("other", names[1], day, ["x"])])
+    rule = suggest_for_lake(lake, model_for("values_in_set"), store, relation="grown").where("rho_set IS NULL").first()
+    lake.union(lake_table(spark, [(*names, day, ["x", None])])).createOrReplaceTempView("grown")
+    assert spark.sql(rule.validation_sql).collect() == [(1 / 1102,)]
+    assert [(row.table_name, row.cell_text) for row in spark.sql(rule.sample_sql).collect()] == [(names[0], "x")]
+    assert spark.table("grown").where(rule.violation_condition_sql).count() == 1
+
+
+def test_any_number_of_row_rules_is_applied(spark):
+    rules = rule_table(spark, [("id", "max_in_range", float(bound)) for bound in range(10_050)])
+    table = local_table(spark, [(0,), (700,), (20_000,)], "id bigint")
+    flagged = dict(RowRules(rules, table.schema).flag(table.coalesce(1)).collect())
+    assert flagged == {0: [], 700: list(range(1, 701)), 20_000: list(range(1, 10_051))}
+
+
 def test_rows_are_flagged_with_the_rules_they_violate(spark):
     table = odd_table(spark)
     rules = [rule for rule in EARLY_RULES if rule["rule_type"] in ROW_RULES]
