@@ -1,12 +1,12 @@
 """The corpus: the profiles of many tables, filed by semantic type."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulewright.functions.sql import array_of, finite
+from rulewright.functions.sql import array_of, finite, quote_name
 from rulewright.operators.profiling.metrics import METRIC_NAMES, metrics_for
 from rulewright.vocabulary import COLUMN_KEY
 
@@ -25,20 +25,20 @@ def profiles_of_type(profiles: DataFrame, semantic_type: str) -> DataFrame:
     return profiles.where(F.col("semantic_dtype") == semantic_type).select(*IDENTITY, *metrics)
 
 
-def union_profiles(tables: Iterable[DataFrame]) -> DataFrame:
-    """Unite profile tables or streams by column name. Lacking and NaN metrics become null; copies stay."""
+def union_profiles(tables: Iterable[DataFrame], metrics: Sequence[str] = METRIC_NAMES) -> DataFrame:
+    """Unite profile tables or streams by column name. Lacking and NaN `metrics` become null; copies stay."""
 
     def widened(table: DataFrame) -> DataFrame:
-        held = set(table.columns)
-        metrics = [f"nanvl({name if name in held else 'double(NULL)'}, NULL) AS {name}" for name in METRIC_NAMES]
-        return table.selectExpr(*IDENTITY, *metrics)
+        held = set(map(quote_name, table.columns))
+        values = {name: name if name in held else "double(NULL)" for name in map(quote_name, metrics)}
+        return table.selectExpr(*IDENTITY, *(f"nanvl({value}, NULL) AS {name}" for name, value in values.items()))
 
     return reduce(DataFrame.union, map(widened, tables))
 
 
-def build_corpus(tables: Iterable[DataFrame]) -> DataFrame:
+def build_corpus(tables: Iterable[DataFrame], metrics: Sequence[str] = METRIC_NAMES) -> DataFrame:
     """The union of the profile tables with one row per column. Rows with the same key must be copies."""
-    return union_profiles(tables).dropDuplicates(list(COLUMN_KEY))
+    return union_profiles(tables, metrics).dropDuplicates(list(COLUMN_KEY))
 
 
 def feature_matrix(profiles: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ CLUSTERS = 8
 
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-3
-_ATTEMPTS = 5
 _POINTS_PER_TASK = 100_000
 
 
@@ -69,22 +68,34 @@ def _find_centres(points: DataFrame, k: int, seed: int, tasks: int) -> list[list
     if len(few := distinct.take(k + 1)) <= k:
         return [row.point for row in sorted(few, key=lambda row: -row["count"])]
     weighted = distinct.select(array_to_vector("point").alias("features"), "count")
-    # A cluster can run empty on the way; another start all but always avoids that.
-    for attempt in range(_ATTEMPTS):
-        learner = KMeans(k=k, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-        model = learner.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(weighted)
-        sizes = dict(model.transform(weighted).groupBy("prediction").sum("count").collect())
-        if len(sizes) == k:
-            break
-    centres = model.clusterCenters()
-    return [centres[number].tolist() for number in sorted(sizes, key=lambda number: (-sizes[number], number))]
+    model = KMeans(k=k, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed).fit(weighted)
+    return fill_clusters(distinct, [centre.tolist() for centre in model.clusterCenters()], k)
 
 
-def _assign(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+def fill_clusters(distinct: DataFrame, centres: list[list[float]], k: int) -> list[list[float]]:
+    """Exactly `k` centres that each have points, largest cluster first, for `k` or more counted, distinct points.
+
+    A centre without points moves onto the point that is farthest from all others, and so never runs empty again.
+    """
+    while True:
+        sizes = dict(_with_nearest(distinct, centres).groupBy(F.expr("nearest[0].number")).sum("count").collect())
+        centres = [centres[number] for number in sorted(sizes, key=lambda number: (-sizes[number], number))]
+        if len(centres) == k:
+            return centres
+        farthest = _with_nearest(distinct, centres).selectExpr("max(struct(nearest[0].distance, point)).point")
+        centres.append(farthest.first()[0])
+
+
+def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add `nearest`: the `distance` and `number` of all centres, nearest first."""
     literal = array_of(array_of(f"{x!r}D" for x in centre) for centre in centres)
     distance = "sqrt(aggregate(zip_with(point, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x))"
     nearest = f"sort_array(transform({literal}, (centre, number) -> struct({distance} AS distance, number AS number)))"
-    return points.selectExpr("*", f"{nearest} AS nearest").selectExpr(
+    return points.selectExpr("*", f"{nearest} AS nearest")
+
+
+def _assign(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    return _with_nearest(points, centres).selectExpr(
         *COLUMN_KEY,
         "'kmeans' AS clusterer",
         "concat(semantic_dtype, '_', nearest[0].number) AS cluster_name",

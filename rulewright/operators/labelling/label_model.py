@@ -1,16 +1,23 @@
-"""Learning how reliable each voter is from the votes alone (after Dawid and Skene, 1979).
+"""Learning how reliable each voter is from the votes alone, by how far the other clusterers bear it out.
 
-Whether a rule type suits a column is hidden, and either answer is equally likely beforehand. Given
-the answer, the clusterers are independent: each fires one of its voters or none. Voters that agree
-more often than chance explains must be tracking the hidden answer. Spark reduces the votes to counts
-of their patterns, nine per rule type at most, and the model is fitted to those counts.
+Whether a rule type suits a column is hidden, and either answer is equally likely beforehand. All
+clusterers look at the same metrics and so also err together; a likelihood that takes them for
+independent reads every agreement as proof and finds all voters perfect. Here no voter is evidence for
+itself. Its precision is 1/2 if the others believe in its columns no more than in those on which its
+clusterer abstains, and nears 1 if they give all its columns their strongest vote (Cohen's kappa, 1960).
+Their belief depends on their own precisions, so the estimate is repeated until it settles.
+
+Spark reduces the votes to counts of their patterns, of which the bands allow only a few per rule type,
+and the model is fitted to those counts.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulewright.operators.labelling.votes import ABSTAINS, BANDS, CLUSTERERS, FIRES, VOTERS
+from rulewright.operators.labelling.votes import ABSTAINS, FIRES, VOTERS, Voter, names_of
 from rulewright.sources.tables import local_table
 from rulewright.vocabulary import COLUMN_KEY, RULE_TYPES, SEED
 
@@ -20,59 +27,71 @@ ITERATIONS = 500
 PRIOR_PRECISION = 0.7
 _PRIOR_VOTES = 10
 
-# Voters are assumed to beat chance. Without that, swapping the two answers would fit equally well.
-_PRECISION_RANGE = (0.55, 0.99)
 
-
-def fit_label_model(votes: DataFrame, iterations: int = ITERATIONS, seed: int = SEED) -> DataFrame:
+def fit_label_model(
+    votes: DataFrame, iterations: int = ITERATIONS, seed: int = SEED, voters: Sequence[Voter] = VOTERS
+) -> DataFrame:
     """Per rule type and `voter`: its `fire_count`, its `precision` and the log-odds `weight` of its vote."""
-    patterns = sorted(votes.groupBy("rule_type", *VOTERS).count().collect())
+    names = names_of(voters)
+    patterns = sorted(votes.groupBy("rule_type", *names).count().collect())
+    same_clusterer = np.array([[one.clusterer == other.clusterer for other in voters] for one in voters])
     random = np.random.default_rng(seed)
     weights = []
     for rule_type in RULE_TYPES:
         seen = [pattern for pattern in patterns if pattern.rule_type == rule_type]
-        fired = np.array([[row[voter] == FIRES for voter in VOTERS] for row in seen], float).reshape(-1, len(VOTERS))
+        fired = np.array([[row[name] == FIRES for name in names] for row in seen], float).reshape(-1, len(names))
         counts = np.array([row["count"] for row in seen], float)
-        start = PRIOR_PRECISION + random.uniform(-0.05, 0.05, len(VOTERS))
-        precisions = _estimate_precisions(fired, counts, start, iterations)
+        start = PRIOR_PRECISION + random.uniform(-0.05, 0.05, len(names))
+        precisions = _estimate_precisions(fired, counts, same_clusterer, start, iterations)
         weights += [
-            (rule_type, voter, int(fire_count), precision, _log_odds(precision))
-            for voter, fire_count, precision in zip(VOTERS, counts @ fired, precisions)
+            (rule_type, name, int(fire_count), precision, _log_odds(precision))
+            for name, fire_count, precision in zip(names, counts @ fired, precisions)
         ]
     schema = "rule_type string, voter string, fire_count bigint, precision double, weight double"
     return local_table(votes.sparkSession, weights, schema)
 
 
+def _by_clusterer(voters: Sequence[Voter]) -> list[list[str]]:
+    clusterers = dict.fromkeys(voter.clusterer for voter in voters)
+    return [[voter.name for voter in voters if voter.clusterer == clusterer] for clusterer in clusterers]
+
+
 def _log_odds(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def _estimate_precisions(fired: np.ndarray, counts: np.ndarray, start: np.ndarray, iterations: int) -> np.ndarray:
-    """Expectation-maximisation of P(suits | outcome) for each voter firing and each clusterer abstaining."""
-    abstained = 1 - fired.reshape(-1, len(CLUSTERERS), len(BANDS)).max(axis=2)
-    outcomes = np.hstack([fired, abstained])
-    voters = slice(len(VOTERS))
-    prior = np.concatenate([np.full(len(VOTERS), PRIOR_PRECISION), np.full(len(CLUSTERERS), 0.5)])
-    precision = np.concatenate([start, prior[len(VOTERS) :]])
-    for _ in range(iterations if counts.size else 0):
-        suits = 1 / (1 + np.exp(-outcomes @ _log_odds(precision)))
-        # Each class is rescaled to half of the profiles, which holds the class priors equal.
-        positive, negative = (counts * share / (counts @ share) * counts.sum() / 2 for share in (suits, 1 - suits))
-        precision = (positive @ outcomes + _PRIOR_VOTES * prior) / ((positive + negative) @ outcomes + _PRIOR_VOTES)
-        precision[voters] = precision[voters].clip(*_PRECISION_RANGE)
-    return precision[voters]
+def _estimate_precisions(
+    fired: np.ndarray, counts: np.ndarray, same_clusterer: np.ndarray, precision: np.ndarray, iterations: int
+) -> np.ndarray:
+    """Refine the voters' `precision`, given which of them `fired` in each pattern and the patterns' `counts`."""
+    firing = fired * counts[:, None]
+    abstaining = (fired @ same_clusterer == 0) * counts[:, None]
+    votes = firing.sum(axis=0)
+    for _ in range(iterations):
+        # Per pattern and voter, how far the other clusterers' votes lift the probability above a half.
+        belief = 1 / (1 + np.exp(-(fired * _log_odds(precision)) @ ~same_clusterer)) - 0.5
+        found, by_chance = ((own * belief).sum(axis=0) / np.maximum(own.sum(axis=0), 1) for own in (firing, abstaining))
+        kappa = np.maximum(found - by_chance, 0) / np.maximum(belief.max(axis=0, initial=0) - by_chance, 1e-9)
+        precision = (votes * (1 + kappa) / 2 + _PRIOR_VOTES * PRIOR_PRECISION) / (votes + _PRIOR_VOTES)
+    return precision
 
 
-def weak_labels(votes: DataFrame, weights: DataFrame) -> DataFrame:
+def weak_labels(votes: DataFrame, weights: DataFrame, voters: Sequence[Voter] = VOTERS) -> DataFrame:
     """Combine the votes into `prob` and `label` (1, 0, or -1 if undecided). Abstaining is no evidence."""
+    names = names_of(voters)
     by_rule = weights.groupBy("rule_type").agg(
-        *(F.expr(f"max(IF(voter = '{voter}', weight, NULL)) AS {voter}_weight") for voter in VOTERS)
+        *(F.expr(f"max(IF(voter = '{name}', weight, NULL)) AS {name}_weight") for name in names)
     )
-    evidence = " + ".join(f"IF({voter} = {FIRES}, {voter}_weight, 0D)" for voter in VOTERS)
+
+    def mean_weight(own: list[str]) -> str:
+        total = " + ".join(f"IF({name} = {FIRES}, {name}_weight, 0D)" for name in own)
+        return f"({total}) / greatest({' + '.join(f'int({name} = {FIRES})' for name in own)}, 1)"
+
+    evidence = " + ".join(map(mean_weight, _by_clusterer(voters)))
     # One row per rule type.
     return (
         votes.join(F.broadcast(by_rule), "rule_type")
-        .selectExpr(*COLUMN_KEY, "rule_type", f"array({', '.join(VOTERS)}) AS votes", f"{evidence} AS evidence")
+        .selectExpr(*COLUMN_KEY, "rule_type", f"array({', '.join(names)}) AS votes", f"{evidence} AS evidence")
         .selectExpr("* EXCEPT (evidence)", "1 / (1 + exp(-evidence)) AS prob")
         .selectExpr("*", f"CASE WHEN prob > 0.5 THEN 1 WHEN prob < 0.5 THEN 0 ELSE {ABSTAINS} END AS label")
     )

@@ -5,7 +5,9 @@
 to a `rule_type`. Voters only ever vote for a rule type or abstain.
 """
 
+from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,31 @@ CLUSTER_RULE_SCHEMA = "clusterer string, cluster_type string, cluster_no int, ru
 
 CLUSTERERS = ("kmeans", "dbscan")
 
-# The least confidence of an assignment in each band, highest first.
-BANDS = {"high": 0.8, "mid": 0.5}
-
-VOTERS = tuple(f"{clusterer}_{band}" for clusterer in CLUSTERERS for band in BANDS)
 FIRES, ABSTAINS = 1, -1
+CLUSTER_KEY = ("clusterer", "cluster_type", "cluster_no")
+
+
+class Voter(NamedTuple):
+    """A clusterer's assignments with a confidence from `least` up to, but not including, `below`."""
+
+    clusterer: str
+    band: str
+    least: float
+    below: float | None = None
+
+    @property
+    def name(self) -> str:
+        return f"{self.clusterer}_{self.band}"
+
+    @property
+    def takes(self) -> str:
+        """SQL for whether an assignment is this voter's. One without a confidence is nobody's."""
+        limit = "NOT isnan(confidence)" if self.below is None else f"confidence < {self.below!r}D"
+        return f"(clusterer = {quote_text(self.clusterer)} AND confidence >= {self.least!r}D AND {limit})"
+
+
+VOTERS = tuple(Voter(clusterer, *band) for clusterer in CLUSTERERS for band in (("high", 0.8), ("mid", 0.5, 0.8)))
 
-_CLUSTER_KEY = ("clusterer", "cluster_type", "cluster_no")
 _TYPICAL = {
     "value_absent": "median_value_absent",
     "unique_values": "median_unique_values",
@@ -51,38 +71,58 @@ def attach_clusters(profiles: DataFrame, members: DataFrame) -> DataFrame:
     return attach(profiles, assignments, COLUMN_KEY, "left")
 
 
-def _well_formed(members: DataFrame) -> DataFrame:
-    """The assignments whose name is a type and a number, with their confidence `band`, null if too low."""
-    bands = " ".join(f"WHEN nanvl(confidence, NULL) >= {least}D THEN '{band}'" for band, least in BANDS.items())
+def names_of(voters: Sequence[Voter]) -> list[str]:
+    """The voters' columns in a vote matrix."""
+    names = [voter.name for voter in voters]
+    if not names or len(set(names)) < len(names) or not all(name.isidentifier() for name in names):
+        raise ValueError(f"voters need distinct names of letters, digits and underscores, not {names}")
+    return names
+
+
+def well_formed(members: DataFrame) -> DataFrame:
+    """The assignments whose name is a type and a number, keyed by `CLUSTER_KEY`."""
     return members.where(wholly_matches("cluster_name", "[a-z]+_-?[0-9]{1,9}")).selectExpr(
         *COLUMN_KEY,
         "clusterer",
         "substring_index(cluster_name, '_', 1) AS cluster_type",
         "try_cast(substring_index(cluster_name, '_', -1) AS INT) AS cluster_no",
-        f"CASE {bands} END AS band",
+        "confidence",
     )
 
 
-def _mapped_rules(cluster_rules: DataFrame) -> DataFrame:
+def mapped_rules(cluster_rules: DataFrame) -> DataFrame:
     """Per cluster, the known `rule_types` it is mapped to, each once and in rule order."""
     in_order = F.expr(f"array_intersect({text_array(RULE_TYPES)}, collect_set(rule_type)) AS rule_types")
-    return cluster_rules.where(is_one_of("rule_type", RULE_TYPES)).groupBy(*_CLUSTER_KEY).agg(in_order)
+    return cluster_rules.where(is_one_of("rule_type", RULE_TYPES)).groupBy(*CLUSTER_KEY).agg(in_order)
+
+
+def _is_voting(voters: Sequence[Voter]) -> str:
+    return " OR ".join(voter.takes for voter in voters)
+
 
+def _supported(members: DataFrame, cluster_rules: DataFrame, voters: Sequence[Voter]) -> DataFrame:
+    """One row per assignment that any voter takes and `rule_type` that its cluster is mapped to."""
+    voting = attach(well_formed(members).where(_is_voting(voters)), mapped_rules(cluster_rules), CLUSTER_KEY)
+    return voting.selectExpr(*COLUMN_KEY, "clusterer", "confidence", "explode(rule_types) AS rule_type")
 
-def cluster_votes(members: DataFrame, cluster_rules: DataFrame) -> DataFrame:
-    """One row per confident assignment and rule type that its cluster is mapped to, with its `band`."""
-    voting = attach(_well_formed(members).where("band IS NOT NULL"), _mapped_rules(cluster_rules), _CLUSTER_KEY)
-    return voting.selectExpr(*COLUMN_KEY, "clusterer", "explode(rule_types) AS rule_type", "band")
 
+def cluster_votes(members: DataFrame, cluster_rules: DataFrame, voters: Sequence[Voter] = VOTERS) -> DataFrame:
+    """One row per vote: a column, a rule type, and the `clusterer` and `band` of the voter that fires."""
+    bands = array_of(f"IF({voter.takes}, {quote_text(voter.band)}, NULL)" for voter in voters)
+    supported = _supported(members, cluster_rules, voters)
+    return supported.selectExpr(*COLUMN_KEY, "clusterer", "rule_type", f"explode({bands}) AS band").where("band IS NOT NULL")
 
-def vote_matrix(profiles: DataFrame, members: DataFrame, cluster_rules: DataFrame) -> DataFrame:
+
+def vote_matrix(
+    profiles: DataFrame, members: DataFrame, cluster_rules: DataFrame, voters: Sequence[Voter] = VOTERS
+) -> DataFrame:
     """One row per profiled column and rule type, with a column per voter: 1 if it fires, else -1."""
     # A voter's votes for one column travel as a bit per rule type, so one narrow row per column is shuffled.
     bit = f"shiftleft(1, int(array_position({text_array(RULE_TYPES)}, rule_type)) - 1)"
-    ballots = cluster_votes(members, cluster_rules).groupBy(*COLUMN_KEY).agg(
-        *(F.expr(f"bit_or(IF(concat(clusterer, '_', band) = '{voter}', {bit}, 0)) AS {voter}") for voter in VOTERS)
+    votes = [f"IF(getbit({name}, position) = 1, {FIRES}, {ABSTAINS}) AS {name}" for name in names_of(voters)]
+    ballots = _supported(members, cluster_rules, voters).groupBy(*COLUMN_KEY).agg(
+        *(F.expr(f"bit_or(IF({voter.takes}, {bit}, 0)) AS {voter.name}") for voter in voters)
     )
-    votes = [f"IF(getbit({voter}, position) = 1, {FIRES}, {ABSTAINS}) AS {voter}" for voter in VOTERS]
     return (
         profiles.select(*COLUMN_KEY)
         .distinct()
@@ -92,23 +132,59 @@ def vote_matrix(profiles: DataFrame, members: DataFrame, cluster_rules: DataFram
     )
 
 
-def voter_statistics(votes: DataFrame) -> DataFrame:
+def any_vote_labels(votes: DataFrame, voters: Sequence[Voter] = VOTERS) -> DataFrame:
+    """Labels without a label model: 1 where any voter fires, else 0."""
+    label = f"int({FIRES} IN ({', '.join(names_of(voters))})) AS label"
+    return votes.selectExpr(*COLUMN_KEY, "rule_type", label, "double(NULL) AS prob")
+
+
+def voter_quality(votes: DataFrame, targets: DataFrame, voters: Sequence[Voter] = VOTERS) -> DataFrame:
+    """Per rule type and `voter`: its `fire_count` and `coverage` of all profiles, and its `precision` and `recall`.
+
+    The last two are taken on the columns that have reviewed `targets` (see `label_vectors`).
+    """
+    names = names_of(voters)
+    target = F.expr(f"targets[array_position({text_array(RULE_TYPES)}, rule_type) - 1] AS target")
+    patterns = votes.join(targets, list(COLUMN_KEY), "left").groupBy("rule_type", target, *names).count()
+
+    def share(part: str, whole: str) -> str:
+        return f"try_divide(sum(IF({part} AND {whole}, count, 0)), sum(IF({whole}, count, 0)))"
+
+    measures = array_of(
+        struct_of(
+            voter=quote_text(name),
+            fire_count=f"sum(IF({name} = {FIRES}, count, 0))",
+            coverage=share(f"{name} = {FIRES}", "true"),
+            precision=share("target = 1", f"{name} = {FIRES} AND target IS NOT NULL"),
+            recall=share(f"{name} = {FIRES}", "target = 1"),
+        )
+        for name in names
+    )
+    by_rule = _with_all_rule_types(patterns).groupBy("rule_type").agg(F.expr(measures).alias("measures"))
+    return by_rule.selectExpr("rule_type", "inline(measures)")
+
+
+def _with_all_rule_types(patterns: DataFrame) -> DataFrame:
+    return local_table(patterns.sparkSession, zip(RULE_TYPES), "rule_type string").join(patterns, "rule_type", "left")
+
+
+def voter_statistics(votes: DataFrame, voters: Sequence[Voter] = VOTERS) -> DataFrame:
     """Per rule type and ordered pair of voters: how often both fire, and on what share any voter does."""
+    names = names_of(voters)
     pairs = array_of(
         struct_of(
             voter_a=quote_text(a),
             voter_b=quote_text(b),
             both_count=f"sum(IF({a} = {FIRES} AND {b} = {FIRES}, count, 0))",
         )
-        for a, b in product(VOTERS, repeat=2)
+        for a, b in product(names, repeat=2)
     )
-    rule_types = local_table(votes.sparkSession, zip(RULE_TYPES), "rule_type string")
     return (
-        rule_types.join(votes.groupBy("rule_type", *VOTERS).count(), "rule_type", "left")
+        _with_all_rule_types(votes.groupBy("rule_type", *names).count())
         .groupBy("rule_type")
         .agg(
             F.sum("count").alias("profiles"),
-            F.expr(f"sum(IF({FIRES} IN ({', '.join(VOTERS)}), count, 0))").alias("covered"),
+            F.expr(f"sum(IF({FIRES} IN ({', '.join(names)}), count, 0))").alias("covered"),
             F.expr(pairs).alias("pairs"),
         )
         .selectExpr("*", "inline(pairs)")
@@ -125,8 +201,8 @@ def voter_statistics(votes: DataFrame) -> DataFrame:
 
 def cluster_summary(corpus: DataFrame, members: DataFrame, cluster_rules: DataFrame) -> DataFrame:
     """Each cluster's size, median metrics and mapped `rule_types`, for whoever keeps the map."""
-    key = list(_CLUSTER_KEY)
-    assigned = materialize(_well_formed(members).join(corpus.select(*COLUMN_KEY, *_TYPICAL), list(COLUMN_KEY)))
+    key = list(CLUSTER_KEY)
+    assigned = materialize(well_formed(members).join(corpus.select(*COLUMN_KEY, *_TYPICAL), list(COLUMN_KEY)))
     medians = (
         raw_metrics(to_cells(assigned, by=key, columns=list(_TYPICAL)), metrics_named("median"))
         .groupBy(*key)
@@ -136,8 +212,8 @@ def cluster_summary(corpus: DataFrame, members: DataFrame, cluster_rules: DataFr
     )
     return (
         assigned.groupBy(*key)
-        .agg(F.count("*").alias("member_count"), F.count("band").alias("voting_count"))
+        .agg(F.count("*").alias("member_count"), F.count_if(F.expr(_is_voting(VOTERS))).alias("voting_count"))
         .join(medians, key)
-        .join(_mapped_rules(cluster_rules), key, "left")
+        .join(mapped_rules(cluster_rules), key, "left")
         .withColumn("rule_types", F.coalesce("rule_types", F.array()))
     )

@@ -1,27 +1,70 @@
 """Jobs that cluster a profile corpus and label it."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rulewright.operators.labelling import cluster_maps
 from rulewright.operators.labelling.label_model import ITERATIONS, fit_label_model, weak_labels
-from rulewright.operators.labelling.votes import MEMBER_SCHEMA, vote_matrix
+from rulewright.operators.labelling.votes import CLUSTER_KEY, MEMBER_SCHEMA, VOTERS, Voter, vote_matrix
+from rulewright.plans.backtests import backtest
+from rulewright.sources.scratch import materialize
 from rulewright.sources.store import Store
 from rulewright.vocabulary import SEED
 
+log = logging.getLogger(__name__)
+
 
 def store_assignments(assignments: DataFrame, clusterer: str, store: Store) -> DataFrame:
     """Write one clusterer's result as `<clusterer>_members`, in the schema that voting reads."""
     return store.table(f"{clusterer}_members").replace(assignments.select(*StructType.fromDDL(MEMBER_SCHEMA).names))
 
 
-def store_label_model(votes: DataFrame, store: Store, iterations: int = ITERATIONS, seed: int = SEED) -> DataFrame:
+def carry_over_map(old_members: DataFrame, cluster_rules: DataFrame, new_members: DataFrame, store: Store) -> DataFrame:
+    """Translate a map to a new clustering and write it as `cluster_rules`. Returns the evidence (see `carry_over`).
+
+    `unmapped_clusters` lists the new clusters that get no rule type; a `shared_count` of 0 there means
+    that nothing is known of their members.
+    """
+    evidence = materialize(cluster_maps.carry_over(old_members, cluster_rules, new_members))
+    clusters = evidence.groupBy(*CLUSTER_KEY, "member_count", "shared_count").agg(F.bool_or("carried").alias("mapped"))
+    unmapped = store.table("unmapped_clusters").replace(clusters.where("NOT mapped").drop("mapped"))
+    without_rules, unknown = unmapped.selectExpr("count(*)", "count_if(shared_count = 0)").first()
+    if without_rules:
+        log.warning("%d new clusters get no rule type; %d of them share no member with an old one", without_rules, unknown)
+    store.table("cluster_rules").replace(evidence.where("carried").select(*CLUSTER_KEY, "rule_type"))
+    return evidence
+
+
+def draft_map(cells: DataFrame, is_later: str, members: DataFrame, cluster_rules: DataFrame, store: Store) -> DataFrame:
+    """Write as `cluster_rules` the rule types that hold over time for most of each cluster's columns.
+
+    See `backtest` for the cells. Returns the evidence (see `draft`), next to what the existing map says.
+    """
+    evidence = materialize(cluster_maps.draft(members, backtest(cells, is_later, store), cluster_rules))
+    store.table("cluster_rules").replace(evidence.where("proposed").select(*CLUSTER_KEY, "rule_type"))
+    return evidence
+
+
+def store_label_model(
+    votes: DataFrame, store: Store, iterations: int = ITERATIONS, seed: int = SEED, voters: Sequence[Voter] = VOTERS
+) -> DataFrame:
     """Fit one label model per rule type and write the `voter_weights`."""
-    return store.table("voter_weights").replace(fit_label_model(votes, iterations, seed).coalesce(1))
+    return store.table("voter_weights").replace(fit_label_model(votes, iterations, seed, voters=voters).coalesce(1))
 
 
 def label_corpus(
-    profiles: DataFrame, members: DataFrame, cluster_rules: DataFrame, store: Store, seed: int = SEED
+    profiles: DataFrame,
+    members: DataFrame,
+    cluster_rules: DataFrame,
+    store: Store,
+    seed: int = SEED,
+    voters: Sequence[Voter] = VOTERS,
 ) -> DataFrame:
     """Write the `vote_matrix`, the `voter_weights` learned from it, and the `labels` that training reads."""
-    votes = store.table("vote_matrix").replace(vote_matrix(profiles, members, cluster_rules))
-    return store.table("labels").replace(weak_labels(votes, store_label_model(votes, store, seed=seed)))
+    votes = store.table("vote_matrix").replace(vote_matrix(profiles, members, cluster_rules, voters))
+    weights = store_label_model(votes, store, seed=seed, voters=voters)
+    return store.table("labels").replace(weak_labels(votes, weights, voters))

@@ -23,7 +23,7 @@ SHIPMENT_TIMES = ("booked_at", "loaded_at", "due_date")
 _FIXED_SCHEMAS = {
     "lake_cells": LAKE_SCHEMA,
     "model_trees": TREE_SCHEMA,
-    "cluster_members": MEMBER_SCHEMA,
+    **dict.fromkeys(("cluster_members", "new_cluster_members", "lake_cluster_members"), MEMBER_SCHEMA),
     "cluster_rules": CLUSTER_RULE_SCHEMA,
     **{f"{semantic_type}_profiles": profile_schema(semantic_type) for semantic_type in SEMANTIC_TYPES},
 }
@@ -81,5 +81,9 @@ class Dataset:
         """The cluster assignments, and the map from clusters to rule types."""
         return self.table("cluster_members"), self.table("cluster_rules")
 
+    def lake_clusters(self) -> tuple[DataFrame, DataFrame]:
+        """The lake columns' assignments to the same clusters, and the same map."""
+        return self.table("lake_cluster_members"), self.table("cluster_rules")
+
     def model(self) -> Recommender:
         return Recommender.load(self.table("model_trees"))

@@ -3,12 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rulewright.operators.labelling import corpus, dbscan, kmeans, votes
-from rulewright.plans.labelling import label_corpus, store_assignments, store_label_model
+from rulewright.operators.learning.examples import label_vectors
+from rulewright.plans.labelling import carry_over_map, draft_map, label_corpus, store_assignments, store_label_model
 from rulewright.queries.dataset import Dataset
 from rulewright.sources.scratch import materialize
 from rulewright.sources.store import Store
+from rulewright.sources.tables import local_table
 from rulewright.vocabulary import COLUMN_KEY
 
+# Confidence bands to try out: a clusterer, and percentages from and below.
+TRIAL_BANDS = (
+    ("kmeans", 90, None),
+    ("kmeans", 70, 90),
+    ("kmeans", 50, 70),
+    ("kmeans", 30, 50),
+    ("dbscan", 80, None),
+    ("dbscan", 50, None),
+    ("dbscan", 0, 50),
+)
+
 
 def union_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four per-type profile tables as one, with all 32 metrics."""
@@ -58,6 +71,29 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return votes.cluster_summary(data.corpus(), *data.clusters())
 
 
+def evaluate_voter_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each of the `TRIAL_BANDS` would do as a voter, measured against the reviewed labels."""
+    data = Dataset(spark, data_dir)
+    voters = [votes.Voter(name, f"from_{low}", low / 100, high and high / 100) for name, low, high in TRIAL_BANDS]
+    matrix = votes.vote_matrix(union_profiles(spark, data_dir), *data.clusters(), voters)
+    quality = votes.voter_quality(matrix, label_vectors(data.table("rule_labels")), voters)
+    described = [(voter.name, *band) for voter, band in zip(voters, TRIAL_BANDS)]
+    bands = local_table(spark, described, "voter string, clusterer string, min_percent int, max_percent int")
+    return bands.join(quality, "voter").selectExpr("rule_type", "* EXCEPT (voter, rule_type)")
+
+
+def carry_over_cluster_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rule types of the hand-kept map pass to each cluster of the later clustering, by their shared members."""
+    data = Dataset(spark, data_dir)
+    return carry_over_map(*data.clusters(), data.table("new_cluster_members"), Store.scratch(spark, "carry-over"))
+
+
+def draft_cluster_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rule types hold over time for each cluster's lake columns, next to what the hand-kept map says."""
+    data = Dataset(spark, data_dir)
+    return draft_map(data.lake_cells_by_period(), "is_later", *data.lake_clusters(), Store.scratch(spark, "draft-map"))
+
+
 def kmeans_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight k-means clusters per semantic type, stored as assignments."""
     assignments = kmeans.kmeans_profiles(Dataset(spark, data_dir).corpus())

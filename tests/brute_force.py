@@ -364,3 +364,30 @@ def dbscan(points: dict, radius_squared: float, min_neighbours: int) -> dict:
         confidence = min(1.0, len(others) / min_neighbours)
         verdicts[name] = (int(touched.min()), confidence, bool(is_core)) if len(touched) else (-1, 0.0, False)
     return verdicts
+
+
+def assignments(members):
+    return {
+        (row["table_name"], row["column_name"], row["clusterer"]): {**row, "cluster": (row["clusterer"], name[1], int(name[2]))}
+        for row in members
+        if (name := re.fullmatch(r"([a-z]+)_(-?[0-9]{1,9})", row["cluster_name"] or ""))
+    }
+
+
+def fires(assignment, cluster_map, rule_type, least, below=math.inf):
+    if assignment is None or assignment["confidence"] is None:
+        return False
+    return (*assignment["cluster"], rule_type) in cluster_map and least <= assignment["confidence"] < below
+
+
+def carried_over(old, cluster_map, new):
+    """By new cluster and rule type: its members, those with an old cluster, and those whose old cluster has the type."""
+    clusters = {}
+    for member, assignment in new.items():
+        clusters.setdefault(assignment["cluster"], []).append(old.get(member))
+    return {
+        (*cluster, rule_type): (len(members), len(shared), sum((*one["cluster"], rule_type) in cluster_map for one in shared))
+        for cluster, members in clusters.items()
+        for shared in [list(filter(None, members))]
+        for rule_type in RULE_TYPES
+    }

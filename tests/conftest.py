@@ -45,3 +45,9 @@ def data_folder():
 @pytest.fixture(scope="session")
 def samples(spark, data_folder):
     return Samples(spark, data_folder / os.environ.get("TEST_DATA_SCALE", "sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def many_samples(spark, data_folder):
+    """Tables with thousands of examples, for tests of how well models learn."""
+    return Samples(spark, data_folder / "sf0.1")

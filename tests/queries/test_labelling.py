@@ -1,9 +1,11 @@
+import math
+
 import numpy as np
 
-from rulewright.operators.labelling.votes import VOTERS
+from rulewright.operators.labelling.votes import VOTERS, names_of
 from rulewright.operators.profiling.metrics import METRIC_NAMES, metrics_for
 from rulewright.operators.rules.catalog import RULE_KEY
-from rulewright.queries import labelling
+from rulewright.queries import checks, labelling
 from rulewright.vocabulary import COLUMN_KEY, RULE_TYPES
 from tests import brute_force
 from tests.samples import column, named
@@ -20,16 +22,57 @@ def test_feature_matrix(samples):
 
 def test_every_voter_gets_a_weight_for_every_rule_type(samples):
     weights = index(samples.run(labelling.fit_label_model), "rule_type", "voter")
-    assert weights.keys() == {(rule_type, voter) for rule_type in RULE_TYPES for voter in VOTERS}
+    assert weights.keys() == {(rule_type, voter) for rule_type in RULE_TYPES for voter in names_of(VOTERS)}
     assert all(0.5 < row["precision"] < 1 and row["weight"] > 0 for row in weights.values())
 
 
+def test_voters_are_told_apart_and_none_is_taken_for_perfect(many_samples):
+    precisions = [row["precision"] for row in many_samples.run(labelling.fit_label_model) if row["fire_count"] >= 20]
+    assert len(precisions) > 40 and max(precisions) < 0.98 and np.std(precisions) > 0.05
+    assert len(set(np.round(precisions, 3))) > 0.8 * len(precisions)
+
+
+def test_voter_bands_against_the_reviewed_labels(samples):
+    assigned, expected = samples.assignments("cluster_members"), []
+    for position, rule_type in enumerate(RULE_TYPES):
+        suited = {key for key, targets in samples.examples.items() if targets[position]}
+        for clusterer, low, high in labelling.TRIAL_BANDS:
+            band = samples.cluster_map, rule_type, low / 100, (high or math.inf) / 100
+            fired = {key for key in samples.corpus if brute_force.fires(assigned.get((*key, clusterer)), *band)}
+            expected.append(
+                {"rule_type": rule_type, "clusterer": clusterer, "min_percent": low, "max_percent": high}
+                | {"fire_count": len(fired), "coverage": len(fired) / len(samples.corpus)}
+                | {"precision": brute_force.ratio(len(fired & suited), len(fired & samples.examples.keys()))}
+                | {"recall": brute_force.ratio(len(fired & suited), len(suited))}
+            )
+    assert_same_rows(samples.run(labelling.evaluate_voter_bands), expected, "rule_type", "clusterer", "min_percent")
+
+
+def test_the_map_is_carried_over_by_shared_members(samples):
+    old, new = samples.assignments("cluster_members"), samples.assignments("new_cluster_members")
+    expected = brute_force.carried_over(old, samples.cluster_map, new)
+    assert sorted(tuple(row.values()) for row in samples.run(labelling.carry_over_cluster_rules)) == sorted(
+        (*key, members, shared, support, 2 * support > shared) for key, (members, shared, support) in expected.items()
+    )
+
+
+def test_a_map_is_drafted_from_the_backtest(samples):
+    holds = {key: row["holds"] for key, row in index(samples.run(checks.backtest_all_rules), *RULE_KEY).items()}
+    expected = []
+    for cluster, members in group(samples.assignments("lake_cluster_members").values(), "cluster").items():
+        for rule_type in RULE_TYPES:
+            tested = [holds[*key, rule_type] for key in index(members, *COLUMN_KEY) if (*key, rule_type) in holds]
+            verdicts = 2 * sum(tested) > len(tested), (*cluster, rule_type) in samples.cluster_map
+            expected.append((*cluster, rule_type, len(tested), sum(tested), *verdicts))
+    assert sorted(tuple(row.values()) for row in samples.run(labelling.draft_cluster_rules)) == sorted(expected)
+
+
 def test_weak_labels_follow_the_votes(samples):
     labels = index(samples.run(labelling.weak_label_corpus), *RULE_KEY)
     votes = index(samples.run(labelling.vote_matrix), *RULE_KEY)
     assert labels.keys() == votes.keys()
     for key, row in labels.items():
-        assert row["votes"] == [votes[key][voter] for voter in VOTERS]
+        assert row["votes"] == [votes[key][voter] for voter in names_of(VOTERS)]
         if 1 in row["votes"]:
             assert row["label"] == 1 and 0.5 < row["prob"] <= 1
         else:

@@ -1,5 +1,6 @@
 """The sample tables as plain Python values, next to a way to run a query on them."""
 
+from configparser import ConfigParser
 from datetime import date
 from functools import cache, cached_property
 from pathlib import Path
@@ -13,6 +14,9 @@ from tests.support import group, rows_of
 
 FIRST_LATER_DAY = date(2025, 3, 22)
 
+RESULT_COLUMNS = ConfigParser()
+RESULT_COLUMNS.read(Path(__file__).parent / "queries" / "result_columns.ini")
+
 
 def dtype_of(arrow_type: pa.DataType) -> str:
     classes = {
@@ -39,7 +43,11 @@ class Samples:
         self.rows = cache(lambda name: self.table(name).to_pylist())
 
     def run(self, query) -> list[dict]:
-        return rows_of(query(self.spark, str(self.folder)))
+        """The query's rows, once it has shown the columns that `result_columns.ini` lists for it."""
+        result = query(self.spark, str(self.folder))
+        columns = ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
+        assert columns == " ".join(RESULT_COLUMNS["columns"][query.__name__].split())
+        return rows_of(result)
 
     def dtypes(self, table: str) -> dict[str, str]:
         return {field.name: dtype_of(field.type) for field in self.table(table).schema}
@@ -108,6 +116,14 @@ class Samples:
             for key, rows in group(self.rows("rule_labels"), *COLUMN_KEY).items()
         }
 
+    def assignments(self, table: str) -> dict[tuple[str, str, str], dict]:
+        """The well-formed assignments by table, column and clusterer, each with its `cluster` key."""
+        return brute_force.assignments(self.rows(table))
+
+    @cached_property
+    def cluster_map(self) -> set[tuple]:
+        return {tuple(row.values()) for row in self.rows("cluster_rules")}
+
     @cached_property
     def examples(self) -> dict[tuple[str, str], list[int]]:
         return {key: targets for key, targets in self.targets.items() if key in self.corpus}

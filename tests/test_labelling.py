@@ -3,21 +3,27 @@ import pytest
 
 from rulewright.operators.labelling import dbscan
 from rulewright.operators.labelling.corpus import union_profiles
-from rulewright.operators.labelling.kmeans import kmeans_profiles
+from rulewright.operators.labelling.kmeans import fill_clusters, kmeans_profiles
 from rulewright.operators.labelling.label_model import fit_label_model, weak_labels
 from rulewright.operators.labelling.votes import (
     CLUSTER_RULE_SCHEMA,
+    CLUSTERERS,
     MEMBER_SCHEMA,
     VOTERS,
+    Voter,
+    names_of,
     vote_matrix,
     voter_statistics,
 )
+from rulewright.plans.labelling import carry_over_map, label_corpus
+from rulewright.sources.store import Store
 from rulewright.sources.tables import local_table
 from tests import brute_force
 from tests.odd_table import INF, NAN
 from tests.support import group, rows_of
 
-VOTE_SCHEMA = "table_name string, column_name string, rule_type string, " + ", ".join(f"{v} int" for v in VOTERS)
+NAMES = names_of(VOTERS)
+VOTE_SCHEMA = "table_name string, column_name string, rule_type string, " + ", ".join(f"{v} int" for v in NAMES)
 
 
 def corpus_of(spark, points, metrics, semantic_type="numeric"):
@@ -43,7 +49,7 @@ def test_votes_at_the_edges_of_the_bands(spark):
         local_table(spark, [*members, ("t", "unprofiled", "kmeans", "numeric_0", 1.0)], MEMBER_SCHEMA),
         local_table(spark, mapped, CLUSTER_RULE_SCHEMA),
     )
-    found = votes.where("rule_type = 'min_in_range'").orderBy("column_name").select(*VOTERS).collect()
+    found = votes.where("rule_type = 'min_in_range'").orderBy("column_name").select(*NAMES).collect()
     assert found == [expected for _, expected in cases.values()]
 
 
@@ -60,12 +66,66 @@ def test_the_label_model_finds_the_more_reliable_voters(spark):
     votes = local_table(spark, rows, VOTE_SCHEMA)
     weights = fit_label_model(votes)
     precisions = dict(weights.where("rule_type = 'min_in_range'").select("voter", "precision").collect())
-    assert [precisions[voter] for voter in VOTERS] == pytest.approx([0.96, 0.625] * 2, abs=0.05)
+    # A voter's kappa is in proportion to how far its true precision exceeds that of abstaining.
+    high, mid, abstaining = chances[1] / chances.sum(axis=0)
+    for clusterer in CLUSTERERS:
+        ratio = (precisions[f"{clusterer}_mid"] - 0.5) / (precisions[f"{clusterer}_high"] - 0.5)
+        assert ratio == pytest.approx((mid - abstaining) / (high - abstaining), abs=0.05)
     assert weights.collect() == fit_label_model(votes.repartition(3)).collect()
     prob = {tuple(row.votes): row.prob for row in weak_labels(votes, weights).collect()}
     assert prob[1, -1, 1, -1] > prob[1, -1, -1, -1] > prob[-1, 1, -1, -1] > prob[-1, -1, -1, -1] == 0.5
 
 
+def test_voters_that_err_together_are_still_ranked_by_their_precision(spark):
+    random = np.random.default_rng(6)
+    # The chances of the high voter, the mid voter and neither, for each clusterer and kind of column.
+    chances = {
+        "suits": ([0.6, 0.2, 0.2], [0.7, 0.1, 0.2]),
+        "misleads both": ([0.1, 0.5, 0.4], [0.4, 0.3, 0.3]),
+        "does not suit": ([0.005, 0.06, 0.935], [0.05, 0.1, 0.85]),
+    }
+    kinds = random.choice(list(chances), 12_000, p=[0.25, 0.04, 0.71])
+    ballots = np.array([(1, -1), (-1, 1), (-1, -1)])
+    cast = np.array([np.concatenate([ballots[random.choice(3, p=own)] for own in chances[kind]]) for kind in kinds])
+    votes = local_table(spark, [("t", str(n), "min_in_range", *row) for n, row in enumerate(cast.tolist())], VOTE_SCHEMA)
+    found = dict(fit_label_model(votes).where("rule_type = 'min_in_range'").select("voter", "precision").collect())
+    planted = {name: np.mean(kinds[fired == 1] == "suits") for name, fired in zip(NAMES, cast.T)}
+    assert sorted(found, key=found.get) == sorted(planted, key=planted.get)
+    assert 0.55 < min(found.values()) < max(found.values()) - 0.05 < 0.93
+
+
+def test_overlapping_bands_both_fire_but_count_as_one_vote(spark, store):
+    voters = [Voter("kmeans", "sure", 0.9), Voter("kmeans", "any", 0.0), Voter("dbscan", "low", 0.0, 0.5)]
+    members = [("t", "a", "kmeans", "x_0", 0.95), ("t", "b", "kmeans", "x_0", 0.1), ("t", "b", "dbscan", "x_0", 0.5)]
+    mapped = local_table(spark, [(name, "x", 0, "min_in_range") for name in ("kmeans", "dbscan")], CLUSTER_RULE_SCHEMA)
+    profiles = corpus_of(spark, {"a": (), "b": ()}, ())
+    labels = label_corpus(profiles, local_table(spark, members, MEMBER_SCHEMA), mapped, store, voters=voters)
+    both, one = labels.where("rule_type = 'min_in_range'").orderBy("column_name").collect()
+    assert (both.votes, one.votes) == ([1, 1, -1], [-1, 1, -1]) and both.prob == pytest.approx(one.prob, abs=0.02)
+
+
+def test_renumbering_the_new_clusters_changes_no_label(spark, tmp_path):
+    def members(numbers):
+        rows = [("t", name, "kmeans", f"numeric_{number}", 0.9) for name, number in zip("abcdefg", numbers)]
+        return local_table(spark, rows, MEMBER_SCHEMA)
+
+    old = members([0, 0, 1, 1, 0])
+    mapped = local_table(spark, [("kmeans", "numeric", 0, "min_in_range")] * 2, CLUSTER_RULE_SCHEMA)
+    # The first new cluster has a majority from the mapped one, the second a tie, and the third no old member.
+    for majority, tie, unknown in ([0, 1, 2], [2, 0, 1]):
+        new, store = members([majority, majority, majority, tie, tie, majority, unknown]), Store(spark, f"{tmp_path}/{tie}")
+        carry_over_map(old, mapped, new, store)
+        labels = label_corpus(new, new, store.table("cluster_rules").read(), store).where("label = 1")
+        assert sorted(labels.select("column_name", "rule_type").collect()) == [(name, "min_in_range") for name in "abcf"]
+        unmapped = store.table("unmapped_clusters").read().select("cluster_no", "shared_count")
+        assert dict(unmapped.collect()) == {tie: 2, unknown: 0}
+
+
+def test_a_centre_without_points_is_moved_to_the_farthest_point(spark):
+    points = local_table(spark, [([0.0], 5), ([1.0], 1), ([10.0], 2), ([30.0], 3)], "point array<double>, count bigint")
+    assert fill_clusters(points, [[0.5], [900.0], [0.5]], 3) == [[0.5], [30.0], [10.0]]
+
+
 def test_an_empty_corpus_has_zero_counts_and_no_clusters(spark):
     statistics = rows_of(voter_statistics(local_table(spark, [], VOTE_SCHEMA)))
     assert len(statistics) == 208 and group(statistics, "both_count", "coverage").keys() == {(0, None)}
