@@ -18,11 +18,11 @@ from rulewright.operators.labelling.corpus import build_corpus, profile_schema
 from rulewright.operators.labelling.dbscan import FEATURES, MIN_NEIGHBOURS, RADIUS_SQUARED, dbscan_profiles
 from rulewright.operators.labelling.kmeans import CLUSTERS, kmeans_profiles
 from rulewright.operators.learning.recommender import THRESHOLD, Recommender
-from rulewright.operators.profiling.cells import LAKE_SCHEMA
+from rulewright.operators.profiling.cells import LAKE_SCHEMA, lake_cells
 from rulewright.plans import labelling, profiling, suggestion, training, validation
 from rulewright.session import build_session
 from rulewright.sources.store import Store
-from rulewright.sources.tables import read_arriving, read_table, relation_of, table_name_of
+from rulewright.sources.tables import read_arriving, read_named_tables, read_table, relation_of, table_name_of
 from rulewright.streaming import profiling as profile_streams
 from rulewright.streaming import validation as check_streams
 from rulewright.vocabulary import SEMANTIC_TYPES
@@ -32,7 +32,7 @@ RULES_FAILED = 3
 
 ARGUMENTS = {
     "table": {"help": "the table to work on"},
-    "tables": {"nargs": "+", "help": "the tables to work on"},
+    "tables": {"nargs": "+", "help": "the tables to work on; NAME=table files one under another name"},
     "lake": {"help": "an all-text lake, one row per cell"},
     "folder": {"help": "the folder that holds or receives the files"},
     "profiles": {"nargs": "+", "help": "profile tables"},
@@ -43,7 +43,9 @@ ARGUMENTS = {
     "--model": {"required": True, "help": "the stored recommender"},
     "--rules": {"required": True, "help": "a rule catalog, or stored suggestions"},
     "--labels": {"required": True, "help": "training labels"},
-    "--members": {"nargs": "+", "required": True, "help": "cluster assignments"},
+    "--members": {"nargs": "+", "required": True, "help": "the cluster assignments that the map is written for"},
+    "--new-members": {"nargs": "+", "required": True, "help": "the assignments of a new clustering"},
+    "--later-from": {"type": date.fromisoformat, "required": True, "help": "rules are fitted on loads before this day"},
     "--cluster-rules": {"required": True, "help": "the map from clusters to rule types"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "the confidence that a rule must exceed"},
     "--tolerance": {"type": float, "default": 0.0, "help": "the highest error rate that passes"},
@@ -86,6 +88,12 @@ class Call:
     def model(self) -> Recommender:
         return Recommender.load(self.read(self.args.model))
 
+    def union(self, sources: Sequence[str]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(self.read, sources))
+
+    def clusters(self) -> tuple[DataFrame, DataFrame]:
+        return self.union(self.args.members), self.read(self.args.cluster_rules)
+
     def corpus(self) -> DataFrame:
         return build_corpus(map(self.read, self.args.profiles))
 
@@ -112,7 +120,7 @@ def profile(call: Call) -> None:
 @command("tables")
 def profile_warehouse(call: Call) -> None:
     """Profile many tables into one catalog, skipping those that are done."""
-    profiling.profile_warehouse({table_name_of(source): call.read(source) for source in call.args.tables}, call.store)
+    profiling.profile_warehouse(read_named_tables(call.store.spark, call.args.tables), call.store)
 
 
 @command("folder", "--columns")
@@ -152,12 +160,12 @@ def suggest(call: Call) -> None:
 
 @command("lake", "--model", "--threshold", "--limit")
 def suggest_lake(call: Call) -> None:
-    """Recommend and fit rules for every lake column."""
-    lake = call.read(call.args.lake)
+    """Recommend and fit rules for every lake column, with the SQL that checks them."""
+    lake, relation = call.read(call.args.lake), relation_of(call.store.spark, call.args.lake)
     if call.args.limit is not None:
         profiling.sample_lake(lake, call.store, call.args.limit)
         lake = call.store.table("sampled_cells").read()
-    suggestion.suggest_for_lake(lake, call.model(), call.store, call.args.threshold)
+    suggestion.suggest_for_lake(lake, call.model(), call.store, call.args.threshold, relation=relation)
 
 
 @command("table", "--model", "--rules", "--name", "--threshold")
@@ -219,8 +227,20 @@ def cluster(call: Call) -> None:
 @command("profiles", "--members", "--cluster-rules")
 def label(call: Call) -> None:
     """Turn cluster assignments into weak training labels."""
-    members = reduce(DataFrame.unionByName, map(call.read, call.args.members))
-    labelling.label_corpus(call.corpus(), members, call.read(call.args.cluster_rules), call.store)
+    labelling.label_corpus(call.corpus(), *call.clusters(), call.store)
+
+
+@command("--members", "--cluster-rules", "--new-members")
+def carry_over_map(call: Call) -> None:
+    """Translate a cluster map to a new clustering by the members that old and new clusters share."""
+    labelling.carry_over_map(*call.clusters(), call.union(call.args.new_members), call.store)
+
+
+@command("lake", "--members", "--cluster-rules", "--later-from")
+def draft_map(call: Call) -> None:
+    """Propose a cluster map from the rule types that hold over time for each cluster's lake columns."""
+    lake = call.read(call.args.lake).withColumn("is_later", F.col("load_date") >= call.args.later_from)
+    labelling.draft_map(lake_cells(lake, by=["is_later"]), "is_later", *call.clusters(), call.store)
 
 
 @command("profiles", "--labels", "--trials", "--trials-per-step")
@@ -229,10 +249,10 @@ def train(call: Call) -> None:
     training.train(call.corpus(), call.read(call.args.labels), call.store, call.args.trials, call.args.trials_per_step)
 
 
-@command("lake", "--cluster-rules")
+@command("lake", "--members", "--cluster-rules")
 def bootstrap(call: Call) -> None:
-    """Build a recommender from a lake and a cluster map alone."""
-    training.bootstrap(call.read(call.args.lake), call.read(call.args.cluster_rules), call.store)
+    """Build a recommender from a lake, by clustering it afresh and carrying a cluster map over."""
+    training.bootstrap(call.read(call.args.lake), *call.clusters(), call.store)
 
 
 def _watch(call: Call, job: Callable, *inputs: object, **options: str) -> None:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulewright.functions.sql import array_of, text_array
+from rulewright.functions.sql import array_of, quote_name, text_array
 from rulewright.operators.learning.trees import Tree, margin_of, sigmoid, to_matrix
 from rulewright.operators.profiling.metrics import METRIC_NAMES
 from rulewright.sources.tables import local_table
@@ -26,40 +26,44 @@ TREE_SCHEMA = (
 # A rule type is recommended if its confidence is strictly above this.
 THRESHOLD = 0.5
 
-# A model travels with every scoring task. The search space gives at most 390,000 leaves.
+# A model is sent to every executor that scores with it.
 MAX_MODEL_LEAVES = 2_000_000
 
-FEATURES = array_of(METRIC_NAMES)
+
+def feature_array(features: Sequence[str] = METRIC_NAMES) -> Column:
+    """A profile's metrics as the array that models read."""
+    return F.expr(array_of(map(quote_name, features)))
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """One list of boosted trees per rule type, in rule order."""
+    """One list of boosted trees per rule type, in rule order, over the metrics named in `features`."""
 
     ensembles: Sequence[list[Tree]]
+    features: tuple[str, ...] = METRIC_NAMES
 
     @classmethod
-    def load(cls, trees: DataFrame) -> "Recommender":
-        """Read a model table, checking its size and that it names only known metrics and rule types."""
+    def load(cls, trees: DataFrame, features: Sequence[str] = METRIC_NAMES) -> "Recommender":
+        """Read a model table, checking its size and that it names only these `features` and known rule types."""
         leaves = trees.selectExpr("coalesce(sum(size(leaf_value)), 0)").first()[0]
         if leaves > MAX_MODEL_LEAVES:
             raise ValueError(f"the model has {leaves} leaves; at most {MAX_MODEL_LEAVES} can be sent to tasks")
         stored = sorted(trees.toArrow().to_pylist(), key=lambda tree: tree["tree_id"])
-        unknown = {name for tree in stored for name in tree["split_feature"]} - set(METRIC_NAMES)
+        unknown = {name for tree in stored for name in tree["split_feature"]} - set(features)
         unknown |= {tree["rule_type"] for tree in stored} - set(RULE_TYPES)
         if unknown:
             raise ValueError(f"the model names unknown metrics or rule types: {sorted(map(str, unknown))}")
         ensembles = {rule_type: [] for rule_type in RULE_TYPES}
         for tree in stored:
-            tree["split_feature"] = [METRIC_NAMES.index(name) for name in tree["split_feature"]]
+            tree["split_feature"] = [features.index(name) for name in tree["split_feature"]]
             ensembles[tree["rule_type"]].append(Tree(*(tree[field] for field in Tree._fields)))
-        return cls(list(ensembles.values()))
+        return cls(list(ensembles.values()), tuple(features))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a table that `load` reads back."""
         trees = [(rule_type, tree) for rule_type, ensemble in zip(RULE_TYPES, self.ensembles) for tree in ensemble]
         rows = [
-            (tree_id, rule_type, [METRIC_NAMES[feature] for feature in tree.split_feature], *tree[1:])
+            (tree_id, rule_type, [self.features[feature] for feature in tree.split_feature], *tree[1:])
             for tree_id, (rule_type, tree) in enumerate(trees)
         ]
         return local_table(spark, rows, TREE_SCHEMA).coalesce(1)
@@ -86,9 +90,15 @@ def confidences_by_model(models: Sequence[Recommender], choice: Column, features
     return confidences(choice, features)
 
 
+def as_predictions(confidences: Column) -> Column:
+    """1 for each confidence above the threshold, else 0."""
+    return F.transform(confidences, lambda confidence: (confidence > THRESHOLD).cast("int"))
+
+
 def score_rules(profiles: DataFrame, model: Recommender, keys: Sequence[str] = COLUMN_KEY) -> DataFrame:
     """One row per profile and rule type with its `confidence`. Also works on a stream."""
-    scored = profiles.select(*keys, F.posexplode(model.confidences(F.expr(FEATURES))).alias("position", "confidence"))
+    scores = model.confidences(feature_array(model.features))
+    scored = profiles.select(*keys, F.posexplode(scores).alias("position", "confidence"))
     return scored.selectExpr(*keys, f"{text_array(RULE_TYPES)}[position] AS rule_type", "confidence")
 
 
@@ -102,7 +112,7 @@ def select_rules(
 def recommendations(profiles: DataFrame, model: Recommender, threshold: float = THRESHOLD) -> DataFrame:
     """One row per profile: the selected `rule_types` in rule order, the `best_rule` and its confidence."""
     names, best, least = text_array(RULE_TYPES), "array_max(scores)", f"{threshold!r}D"
-    return profiles.select(*COLUMN_KEY, model.confidences(F.expr(FEATURES)).alias("scores")).selectExpr(
+    return profiles.select(*COLUMN_KEY, model.confidences(feature_array(model.features)).alias("scores")).selectExpr(
         *COLUMN_KEY,
         f"filter({names}, (name, position) -> scores[position] > {least}) AS rule_types",
         f"IF({best} > {least}, {names}[array_position(scores, {best}) - 1], NULL) AS best_rule",

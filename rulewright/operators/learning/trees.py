@@ -8,19 +8,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Tasks receive these functions with their code, so executors need no copy of the library.
+# Tasks receive these functions with their code, so scoring needs no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Settings(NamedTuple):
-    """How trees are boosted. The defaults are untuned."""
+    """How trees are boosted. The defaults are untuned. The share `colsample_bytree` of features is drawn per node."""
 
-    num_leaves: int = 31
-    max_depth: int = 15
+    max_depth: int = 5
     min_child_samples: int = 20
-    lambda_l2: float = 0.0
     learning_rate: float = 0.1
-    n_estimators: int = 100
+    n_estimators: int = 20
     colsample_bytree: float = 1.0
 
 
@@ -35,24 +33,8 @@ class Tree(NamedTuple):
     leaf_value: list[float]
 
     @classmethod
-    def from_nodes(cls, splits: dict[int, tuple[int, float, int, int]], values: dict[int, float]) -> "Tree":
-        """Lay out a tree whose root is node 0, sending missing values left.
-
-        `splits` holds the feature, the threshold and the two children of each inner node, and `values`
-        the value of each leaf.
-        """
-        inner = sorted(splits)
-        leaves = sorted(values.keys() - splits.keys())
-        child = {node: place for place, node in enumerate(inner)}
-        child |= {node: -place - 1 for place, node in enumerate(leaves)}
-        return cls(
-            split_feature=[splits[node][0] for node in inner],
-            threshold=[splits[node][1] for node in inner],
-            missing_left=[True] * len(inner),
-            left_child=[child[splits[node][2]] for node in inner],
-            right_child=[child[splits[node][3]] for node in inner],
-            leaf_value=[values[node] for node in leaves],
-        )
+    def leaf(cls, value: float) -> "Tree":
+        return cls([], [], [], [], [], [value])
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -56,7 +56,7 @@ def lake_table(spark, loads: Sequence[tuple]) -> DataFrame:
 
 def model_for(*rule_types: str) -> Recommender:
     """A model that recommends these rule types for every column, and is exactly undecided on the others."""
-    return Recommender([[Tree([], [], [], [], [], [float(rule_type in rule_types)])] for rule_type in RULE_TYPES])
+    return Recommender([[Tree.leaf(float(rule_type in rule_types))] for rule_type in RULE_TYPES])
 
 
 def plan_of(frame: DataFrame) -> str:

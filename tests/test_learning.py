@@ -1,5 +1,6 @@
 import subprocess
 import sys
+from datetime import date
 
 import numpy as np
 import pytest
@@ -9,23 +10,23 @@ from pyspark.sql import functions as F
 
 from rulewright.operators.labelling.corpus import union_profiles
 from rulewright.operators.labelling.votes import CLUSTER_RULE_SCHEMA, MEMBER_SCHEMA
-from rulewright.operators.learning import boosting, mllib
-from rulewright.operators.learning.boosting import Fit, train_recommenders
+from rulewright.operators.learning.boosting import Fit, classifier_for, train_recommenders, trees_of
 from rulewright.operators.learning.evaluation import hamming_loss, predict, threshold_sweep
 from rulewright.operators.learning.examples import build_examples
 from rulewright.operators.learning.recommender import TREE_SCHEMA, Recommender, recommendations, score_rules
 from rulewright.operators.learning.search import SEARCH_SPACE, cross_validate, draw_settings
-from rulewright.operators.learning.shard import Shard
 from rulewright.operators.learning.splits import assign_folds, split_by_table
-from rulewright.operators.learning.trees import Settings
+from rulewright.operators.learning.trees import Settings, margin_of
+from rulewright.operators.profiling.metrics import METRICS, Metric, share_of
 from rulewright.plans import training
+from rulewright.plans.suggestion import suggest_for_table
 from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import local_table
 from rulewright.vocabulary import RULE_TYPES
 from tests import brute_force
-from tests.support import group, index, rows_of
+from tests.support import group, index, lake_table, rows_of
 
-QUICK = Settings(n_estimators=40, learning_rate=0.2)
+QUICK = Settings(n_estimators=4, learning_rate=0.2)
 
 # The conditions under which the made-up labels below are 1.
 PLANTED = {
@@ -83,30 +84,36 @@ def test_a_model_with_an_unknown_metric_is_refused(spark):
         Recommender.load(local_table(spark, trees, TREE_SCHEMA))
 
 
-@pytest.mark.parametrize("shard", [5000, 400])
-def test_planted_rules_are_learned_on_one_shard_or_many(examples, monkeypatch, shard):
-    monkeypatch.setattr(boosting, "SHARD_EXAMPLES", shard)
+def test_planted_rules_are_learned(examples):
     (model,) = train_recommenders(examples, [Fit(QUICK, "split = 'train'")])
-    assert {len(trees) for trees in model.ensembles} == {QUICK.n_estimators}
+    assert {len(trees) for trees in model.ensembles} == {1, QUICK.n_estimators}
     assert_planted_rules_are_learned(examples, model)
 
 
-def test_examples_that_outgrow_the_shards_go_to_mllib(examples, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_SHARD_EXAMPLES", 100)
-    fitted, trees_of = {}, mllib._trees_of
+def test_a_rare_rule_type_is_learned_among_many_examples_and_the_rate_matters(spark):
+    many = spark.range(50_000).selectExpr(
+        "'t' AS table_name",
+        "string(id) AS column_name",
+        "array(double(id < 60), double(hash(id))) AS features",
+        f"array(int(id < 60)) || array_repeat(0, {len(RULE_TYPES) - 1}) AS targets",
+    )
+    fits = [Fit(QUICK._replace(learning_rate=rate)) for rate in (0.05, 0.1, 0.2)]
+    models = train_recommenders(many, fits, features=["marker", "noise"])
+    assert models[0] != models[1] != models[2]
+    assert sorted(predict(many, models[1]).where("prediction = 1").groupBy("target").count().collect()) == [(1, 60)]
 
-    def keep_classifier(spark, classifier):
-        fitted[classifier.getLabelCol()] = classifier
-        return trees_of(spark, classifier)
 
-    monkeypatch.setattr(mllib, "_trees_of", keep_classifier)
-    (model,) = train_recommenders(examples, [Fit(Settings(n_estimators=3), "split = 'train'")])
-    assert_planted_rules_are_learned(examples, model)
-    # The stored trees give the very probabilities of the classifier they were read from.
-    vectors = examples.withColumn("features", array_to_vector(F.expr("transform(features, x -> nvl(x, -1e300))")))
-    theirs = fitted["avg_in_range"].transform(vectors).select("column_name", vector_to_array("probability")[1])
-    ours = predict(examples, model).where("rule_type = 'avg_in_range'").select("column_name", "probability")
-    assert dict(ours.collect()) == pytest.approx(dict(theirs.collect()))
+def test_stored_trees_give_the_probabilities_of_their_classifier(examples):
+    vectors = examples.select(
+        "column_name",
+        "weight",
+        array_to_vector(F.expr("transform(features, x -> least(nvl(x, -1e300), 1e300))")).alias("features"),
+        F.expr("int(targets[2] = 1 OR hash(column_name) % 9 = 0) AS label"),
+    )
+    classifier = classifier_for(QUICK).fit(vectors)
+    theirs = classifier.transform(vectors).select("column_name", vector_to_array("probability")[1])
+    ours = predict(examples, Recommender([trees_of(classifier)] * len(RULE_TYPES))).select("column_name", "probability")
+    assert dict(ours.collect()) == pytest.approx(dict(theirs.collect()), abs=1e-12)
 
 
 def assert_planted_rules_are_learned(examples, model):
@@ -116,10 +123,10 @@ def assert_planted_rules_are_learned(examples, model):
 
 
 def test_trees_keep_to_their_settings_and_survive_storage(spark, corpus, examples, store):
-    limits = [{"num_leaves": 3}, {"max_depth": 1}, {"min_child_samples": 800}]
+    limits = [{"max_depth": 2}, {"max_depth": 1}, {"min_child_samples": 800}]
     fits = [Fit(QUICK._replace(**limit)) for limit in limits]
     models = train_recommenders(examples, fits)
-    assert [max(len(tree.leaf_value) for trees in model.ensembles for tree in trees) for model in models] == [3, 2, 1]
+    assert [max(len(tree.leaf_value) for trees in model.ensembles for tree in trees) for model in models] == [4, 2, 1]
     assert models[:1] == train_recommenders(examples.repartition(3), fits[:1])
     stored = store.table("model").replace(models[0].to_frame(spark))
     assert Recommender.load(stored) == models[0]
@@ -130,7 +137,7 @@ def test_trees_keep_to_their_settings_and_survive_storage(spark, corpus, example
 
 def test_task_code_loads_where_the_library_is_not_installed():
     script = "import pickle, sys; sys.modules['rulewright'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(Shard), check=True, timeout=60)
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(margin_of), check=True, timeout=60)
 
 
 def test_weights_decide_between_conflicting_examples(examples):
@@ -138,17 +145,15 @@ def test_weights_decide_between_conflicting_examples(examples):
         "table_name",
         "column_name",
         "transform(features, x -> 1D) AS features",
-        "transform(targets, x -> int(int(column_name) < 500)) AS targets",
+        "transform(targets, (x, position) -> int(position = 0 AND int(column_name) < 500)) AS targets",
         "IF(int(column_name) < 500, 0.9D, 0.1D) AS weight",
     )
     for weighted, share in ((True, 450 / 550), (False, 1 / 3)):
-        (model,) = train_recommenders(conflicting, [Fit(QUICK)], weighted=weighted)
+        (model,) = train_recommenders(conflicting, [Fit()], weighted=weighted)
         assert predict(conflicting, model).first().probability == pytest.approx(share, abs=0.01)
 
 
-@pytest.mark.parametrize("shard", [5000, 400])
-def test_no_model_sees_the_fold_it_predicts(examples, monkeypatch, shard):
-    monkeypatch.setattr(boosting, "SHARD_EXAMPLES", shard)
+def test_no_model_sees_the_fold_it_predicts(examples):
     # Only the first fold has positive targets, and the features give that fold away.
     folded = assign_folds(examples).selectExpr(
         "* EXCEPT (features, targets)",
@@ -190,7 +195,7 @@ def test_drawn_settings_cover_the_search_space():
 
 def test_a_resumed_search_repeats_no_trial(corpus, labels, examples, store, monkeypatch):
     started, run_trials = [], training.run_trials
-    monkeypatch.setitem(SEARCH_SPACE, "n_estimators", (20, 30))
+    monkeypatch.setitem(SEARCH_SPACE, "n_estimators", (2, 3))
     monkeypatch.setattr(training, "run_trials", lambda rows, step, seed: started.append(step) or run_trials(rows, step))
     training.tune(examples.where("split = 'train'"), store, trials=1)
     training.train(corpus, labels, store, trials=3)
@@ -199,13 +204,30 @@ def test_a_resumed_search_repeats_no_trial(corpus, labels, examples, store, monk
     assert store.table("best_settings").read().collect() == [min(trials, key=lambda trial: (trial.loss, trial.trial))]
     overall = store.table("holdout_report").read().where("rule_type = 'all' AND loss < 0.05")
     assert sorted(row.model for row in overall.collect()) == ["baseline", "tuned"]
+    with pytest.raises(ValueError, match=r"other inputs \(examples\)"):
+        training.train(corpus, labels.where("rule_type != 'avg_in_range'"), store, trials=3)
 
 
-def test_a_restarted_chain_reuses_its_labels_and_model(spark, corpus, store):
+def test_a_restarted_chain_reuses_its_labels_and_model_for_the_same_inputs_only(spark, corpus, store, monkeypatch):
     members = corpus.where("unique_values > 0.7").selectExpr(
         "table_name", "column_name", "'kmeans' AS clusterer", "'numeric_0' AS cluster_name", "0.9D AS confidence"
     )
     mapped = local_table(spark, [("kmeans", "numeric", 0, "values_are_unique")], CLUSTER_RULE_SCHEMA)
-    for assignments in (members, local_table(spark, [], MEMBER_SCHEMA)):
+    for assignments in (members, members.repartition(3)):
         training.label_train_suggest(corpus, assignments, mapped, spark.range(50), "t", store)
         assert [row.rule_type for row in store.table("suggestions").read().collect()] == ["values_are_unique"]
+        for step in ("label_corpus", "train_recommenders"):
+            monkeypatch.setattr(training, step, None)
+    with pytest.raises(ValueError, match=r"other inputs \(members, seed\)"):
+        training.label_train_suggest(corpus, local_table(spark, [], MEMBER_SCHEMA), mapped, spark.range(50), "t", store, 1)
+
+
+def test_a_model_with_a_metric_of_the_callers_own_suggests_rules(spark, store):
+    metrics = [*METRICS, Metric("x share", "string", share_of("text LIKE 'x%'"))]
+    lake = lake_table(spark, [(f"t{n}", "c", date(2025, 3, 1), ["xa", "xb"] if n % 2 else ["ya", "yb"]) for n in range(80)])
+    members = local_table(spark, [(f"t{n}", "c", "kmeans", f"string_{n % 2}", 0.9) for n in range(70)], MEMBER_SCHEMA)
+    mapped = local_table(spark, [("kmeans", "string", 1, "matches_pattern")], CLUSTER_RULE_SCHEMA)
+    assert training.train_on_lake(lake, members, mapped, store, metrics).first().used_metrics == ["x share"]
+    table = local_table(spark, [("xq", "yq")], "with_x string, without string")
+    rules = suggest_for_table(table, "new", training.load_model(store), store, metrics=metrics)
+    assert rules.select("column_name", "rule_type").collect() == [("with_x", "matches_pattern")]
