@@ -8,6 +8,7 @@ field that is constant or ascending.
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -56,3 +57,8 @@ class RecordType:
 def deliver(packets: DataFrame, receive: Callable[[pa.Table], pa.Table], schema: str = PACKETS) -> DataFrame:
     """Shuffle packets to their groups and call `receive` on each group's packets."""
     return packets.groupBy("to").applyInArrow(lambda group: receive(group), schema)
+
+
+def group_count(rows: DataFrame, total: int, per_group: int) -> int:
+    """Groups enough to hold `per_group` of `total` each, and to keep all cores busy."""
+    return max(ceil(total / per_group), 2 * rows.sparkSession.sparkContext.defaultParallelism)

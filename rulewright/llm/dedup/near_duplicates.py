@@ -3,40 +3,35 @@
 1. Documents with the same shingle set become one *node*.
 2. Nodes that share a pigeonhole key, directly or through others, form a *neighbourhood*. Every pair
    within the signature distance lies in one, and most nodes are in none.
-3. A task joins the nodes of a *tile* and returns only links enough to connect them. A tile holds
-   small neighbourhoods whole, or two blocks of a large one.
-
-A large neighbourhood is first joined around a ring of its blocks, which unites any large group of near
-copies at linear cost. Then the nodes outside its largest class meet all blocks, unless too much of
-their text is theirs alone for any link. Pairs of documents are never listed.
+3. A task joins the nodes of a *tile*, which holds some small neighbourhoods whole, and returns only
+   links enough to connect them. Pairs of documents are never listed.
+
+Boilerplate and mass copies make neighbourhoods too large for a tile. These are split into *circles* of
+nodes that share many keys. A small circle is joined whole, and a large one around a ring of its blocks,
+which unites any large group of near copies at linear cost. A node can have further links only if
+enough of its shingles occur outside what it has met. The few of which that is true are joined block
+against block, except within their largest class.
 """
 
-from collections.abc import Iterator
-from math import ceil
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulewright.llm.common.arrays import owners, portions, run_offsets, run_sizes, run_starts
-from rulewright.llm.common.packets import PACKETS, RecordType, deliver
-from rulewright.llm.common.texts import BLOCK_BYTES, Results, TextBlock, annotate, named
-from rulewright.llm.dedup.minhash import SYMBOL, MinHashScheme
+from rulewright.llm.common.packets import group_count
+from rulewright.llm.common.texts import Results, TextBlock, annotate, named
+from rulewright.llm.dedup.minhash import MinHashScheme
+from rulewright.llm.dedup.postings import key_links, private_shingles
 from rulewright.operators.common.components import linked_components, smallest_reachable
 from rulewright.operators.common.lookup import Lookup, attach
 from rulewright.sources.scratch import write_out
 
-# The weight of a block of nodes: their shingles, and their keys.
+# The weight of a block of nodes: their shingles, and their keys. A tile holds two blocks.
 BLOCK_WEIGHT = 400_000
-RECORDS_PER_BUCKET = 500_000
 
-_RING_COVERS_BLOCKS = 3
-_SEVERAL = -1
+# Nodes that have this share of their keys in common are in one circle. It affects the cost, never the result.
+_CIRCLE_KEY_SHARE = 0.05
+_FITS_A_TILE = "blocks <= 2"
 _DOCUMENT = ["id", "text_hash"]
-_LINKS = "a bigint, b bigint"
-_POSTING = RecordType("posting", np.dtype([("key", "<u8"), ("node", "<i8")]))
-_LINK = RecordType("link", np.dtype([("a", "<i8"), ("b", "<i8")]))
 
 
 def near_duplicate_classes(
@@ -58,10 +53,10 @@ def drop_near_duplicates(
     """The documents that `near_duplicate_classes` keeps, with all their columns and in one row each."""
     classes = _classify(docs, scheme, id_col, text_col)
     verdicts = classes.groupBy(*_DOCUMENT).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
-    exceptions = Lookup(verdicts.where("NOT kept OR copies > 1").drop("copies"), _DOCUMENT)
+    exceptions = Lookup(verdicts.where("NOT kept OR copies > 1").drop("copies"), _DOCUMENT, counting="kept")
     rows = exceptions.attach_to(docs.select(F.struct("*").alias("row"), *_identity(id_col, text_col)), "left")
     kept = rows.where("kept IS NULL")
-    if not exceptions.facts.where("kept").isEmpty():
+    if exceptions.counted:
         kept = kept.unionByName(rows.where("kept").dropDuplicates(_DOCUMENT))
     return kept.select("row.*")
 
@@ -75,16 +70,15 @@ def _classify(docs: DataFrame, scheme: MinHashScheme, id_col: str, text_col: str
     sketches = write_out(_sketch(texts, scheme))
     first = F.min(F.struct(F.isnull("id").alias("unnamed"), *_DOCUMENT)).alias("first")
     sets = sketches.where("n_shingles > 0").groupBy("set_digest", "n_shingles")
-    nodes = sets.agg(first, F.first("signature").alias("signature"))
+    nodes = sets.agg(first, F.first("signature").alias("signature"), F.count("*").alias("copies"))
     # Writing pins the node numbers.
     nodes = write_out(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _members(nodes, linked_components(_key_links(nodes, scheme)), texts, scheme)
-    linked = _join(members, scheme).join(nodes.select("node", "set_digest", "first"), "node")
-    keepers = attach(linked, linked.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
-    keepers = nodes.select("set_digest", "first").join(keepers.select("set_digest", "keeper"), "set_digest", "left")
-    keepers = keepers.select("set_digest", F.coalesce("keeper", "first").alias("keeper"))
-    return attach(sketches.drop("signature"), keepers, ["set_digest"], "left").selectExpr(
+    grouped = nodes.drop("signature").join(_classes(nodes, texts, scheme), "node", "left")
+    grouped = write_out(_or_alone(grouped.where("component IS NOT NULL OR copies > 1"), "component"))
+    keepers = attach(grouped, grouped.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
+    rows = attach(sketches.drop("signature"), keepers.select("set_digest", "keeper"), ["set_digest"], "left")
+    return rows.selectExpr(
         *_DOCUMENT,
         "n_shingles",
         "IF(keeper IS NULL, id, keeper.id) AS component_id",
@@ -97,132 +91,76 @@ def _sketch(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
         sets = scheme.shingle(block)
         return {"n_shingles": sets.sizes, "set_digest": sets.digests(), "signature": [*map(bytes, scheme.sign(sets))]}
 
-    return annotate(texts, F.col("text"), "n_shingles bigint, set_digest binary, signature binary", sketch).drop("text")
-
+    schema = "n_shingles bigint, set_digest binary, signature binary"
+    return annotate(texts, F.col("text"), schema, sketch).drop("text")
 
-def _key_links(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Links that connect all nodes with a common key. A block sends each key once, however many have it."""
-    buckets = _group_count(nodes, nodes.count() * scheme.keys_per_signature, RECORDS_PER_BUCKET)
-    block_size = ceil(RECORDS_PER_BUCKET / scheme.keys_per_signature)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in pa.table(batch).to_batches(block_size):
-                keys = scheme.keys(TextBlock.of(block["signature"]).data.view(SYMBOL).reshape(-1, scheme.symbols))
-                holders = np.repeat(block["node"].to_numpy(), scheme.keys_per_signature)
-                chosen, a, b = _link_by_key(keys.ravel(), holders)
-                postings = _POSTING.new(len(chosen), key=keys.take(chosen), node=holders[chosen])
-                yield from _POSTING.pack(postings, postings["key"] % buckets).to_batches()
-                a, b = smallest_reachable(a, b)
-                yield from _LINK.pack(_LINK.new(len(a), a=a, b=b), a % buckets).to_batches()
+def _classes(nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The `component` of every `node` with a confirmed link."""
+    links = write_out(key_links(nodes, scheme))
+    weight = (F.col("n_shingles") + scheme.keys_per_signature).alias("weight")
+    members = nodes.select("node", "first.id", "first.text_hash", "n_shingles", weight)
+    neighbourhoods = linked_components(links).toDF("node", "neighbourhood")
+    members = _with_blocks(members.join(neighbourhoods, "node"), "neighbourhood")
+    members = write_out(attach(texts, members, _DOCUMENT).drop(*_DOCUMENT).dropDuplicates(["node"]))
+    total, crowded = members.selectExpr("sum(weight)", f"sum(IF({_FITS_A_TILE}, 0, weight))").first()
+    tiles = _circle_tiles(group_count(members, total or 0, BLOCK_WEIGHT))
+    circles = members.where(_FITS_A_TILE).withColumn("circle", F.col("neighbourhood"))
+    if not crowded:
+        return linked_components(_join_tiles(circles, tiles, "node", scheme))
 
-    def receive(packets: pa.Table) -> pa.Table:
-        postings, links = _POSTING.unpack(packets), _LINK.unpack(packets)
-        _, a, b = _link_by_key(postings["key"], postings["node"])
-        return _spanning_links(np.append(a, links["a"]), np.append(b, links["b"]))
+    close = linked_components(links.where(F.col("keys") >= _CIRCLE_KEY_SHARE * scheme.keys_per_signature))
+    crowds = members.where(f"NOT {_FITS_A_TILE}").drop("blocks").join(close.toDF("node", "circle"), "node", "left")
+    crowds = _with_blocks(write_out(_or_alone(crowds, "circle")), "circle")
+    classes = linked_components(_join_tiles(circles.unionByName(crowds), tiles, "node", scheme))
 
-    return deliver(nodes.select("node", "signature").mapInArrow(send, PACKETS), receive, _LINKS)
+    owned = crowds.withColumn("owner", F.expr(f"IF({_FITS_A_TILE}, circle, node)"))
+    counted = crowds.join(private_shingles(owned, crowded, scheme), "node", "left").join(classes, "node", "left")
+    hopeful = counted.where(f"100 * (n_shingles - coalesce(private, 0)) >= {scheme.percent} * n_shingles")
+    return linked_components(_join_blocks(write_out(_or_alone(hopeful, "component")), scheme).union(classes))
 
 
-def _link_by_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The place of one holder of each key, ascending, and links from all other holders to that one."""
-    order = np.argsort(keys)
-    heads = run_starts(keys[order])
-    head_of = np.repeat(order[heads], np.diff(run_offsets(heads)))
-    return np.sort(order[heads]), nodes[order[~heads]], nodes[head_of[~heads]]
+def _or_alone(nodes: DataFrame, group: str) -> DataFrame:
+    return nodes.withColumn(group, F.coalesce(group, "node"))
 
 
-def _spanning_links(a: np.ndarray, b: np.ndarray) -> pa.Table:
-    a, b = smallest_reachable(a, b)
-    return pa.table({"a": a[a != b], "b": b[a != b]})
+def _blocks(where: str = "true") -> Column:
+    return F.expr(f"least(ceil(sum(IF({where}, weight, 0)) / {BLOCK_WEIGHT}), count_if({where}))")
 
 
-def _members(nodes: DataFrame, neighbourhoods: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """The nodes in any `neighbourhood`, with their `text` and `weight` and its number of `blocks`."""
-    weight = (F.col("n_shingles") + scheme.keys_per_signature).alias("weight")
-    members = nodes.select("node", "first.id", "first.text_hash", weight).join(
-        neighbourhoods.withColumnRenamed("component", "neighbourhood"), "node"
-    )
-    members = attach(members, members.groupBy("neighbourhood").agg(_blocks().alias("blocks")), ["neighbourhood"])
-    return write_out(attach(texts, members, _DOCUMENT).drop(*_DOCUMENT).dropDuplicates(["node"]))
+def _with_blocks(nodes: DataFrame, group: str) -> DataFrame:
+    """Add the number of `blocks` of each node's group, which counts as 1 if it fits a tile."""
+    large = nodes.groupBy(group).agg(_blocks().alias("blocks")).where(f"NOT {_FITS_A_TILE}")
+    return attach(nodes, large, [group], "left").fillna(1, ["blocks"])
 
 
-def _blocks(where: str = "true") -> Column:
-    return F.expr(f"least(ceil(sum(IF({where}, weight, 0)) / {BLOCK_WEIGHT}), count_if({where}))")
+def _circle_tiles(shared_tiles: int) -> str:
+    """SQL for a node's tiles: one of the shared ones, or the two on either side of its block in a ring."""
+    block = "pmod(xxhash64(node), blocks)"
+    ring = f"array(xxhash64(circle, {block}), xxhash64(circle, ({block} + 1) % blocks))"
+    return f"IF({_FITS_A_TILE}, array(pmod(xxhash64(circle), {shared_tiles})), {ring})"
 
 
-def _join(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """The `component` of every `node` with a confirmed link."""
-    weight, most_blocks = members.agg(F.sum(F.expr("IF(blocks <= 2, weight, 0)")), F.max("blocks")).first()
-    shared_tile = f"array(pmod(xxhash64(neighbourhood), {_group_count(members, weight or 0, BLOCK_WEIGHT)}))"
-    block = "pmod(xxhash64(node), blocks)"
-    ring = f"array(xxhash64(neighbourhood, {block}), xxhash64(neighbourhood, ({block} + 1) % blocks))"
-    unlinked = members.withColumn("component", F.col("node"))
-    classes = linked_components(_tile_links(unlinked, f"IF(blocks <= 2, {shared_tile}, {ring})", scheme))
-    if (most_blocks or 0) <= _RING_COVERS_BLOCKS:
-        return classes
-    further = _links_across_blocks(members.where(F.col("blocks") > _RING_COVERS_BLOCKS), classes, scheme)
-    return linked_components(further.union(classes))
-
-
-def _links_across_blocks(crowds: DataFrame, classes: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Join every pair of blocks of large neighbourhoods, but for those that both lie in its largest class."""
-    crowds = crowds.join(_unlinkable(crowds, scheme), "node", "left_anti").join(classes, "node", "left")
-    crowds = write_out(crowds.withColumn("component", F.coalesce("component", "node")))
-    sizes = crowds.groupBy("neighbourhood", "component").agg(F.sum("weight").alias("weight"))
-    largest = sizes.groupBy("neighbourhood").agg(F.max_by("component", "weight").alias("largest"))
-    crowds = attach(crowds, largest, ["neighbourhood"])
+def _join_blocks(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Join every two blocks of each neighbourhood, unless both are `closed`: filled by its largest class."""
+    classes = nodes.groupBy("neighbourhood", "component").agg(F.sum("weight").alias("weight"))
+    largest = classes.groupBy("neighbourhood").agg(F.max_by("component", "weight").alias("largest"))
+    nodes = attach(nodes, largest, ["neighbourhood"])
     counts = _blocks("component != largest").alias("open"), _blocks("component = largest").alias("closed")
-    crowds = attach(crowds, crowds.groupBy("neighbourhood").agg(*counts).where("open > 0"), ["neighbourhood"])
+    nodes = attach(nodes, nodes.groupBy("neighbourhood").agg(*counts).where("open > 0"), ["neighbourhood"])
     block = "IF(component = largest, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open))"
     others = "sequence(0L, IF(component = largest, open, open + closed) - 1)"
     tiles = f"transform({others}, other -> xxhash64(neighbourhood, least(block, other), greatest(block, other)))"
-    return _tile_links(crowds.withColumn("block", F.expr(block)), tiles, scheme)
+    return _join_tiles(nodes.withColumn("block", F.expr(block)), tiles, "component", scheme)
 
 
-def _tile_links(members: DataFrame, tiles: str, scheme: MinHashScheme) -> DataFrame:
-    """Links between the `component`s known so far, found by joining each of the members' `tiles`."""
+def _join_tiles(nodes: DataFrame, tiles: str, known_class: str, scheme: MinHashScheme) -> DataFrame:
+    """Links between the classes known so far, found by joining each of the nodes' `tiles`."""
 
     def join(tile: pa.Table) -> pa.Table:
-        known = tile["component"].to_numpy()
-        return _spanning_links(known, scheme.link(scheme.shingle(TextBlock.of(tile["text"])), known))
-
-    return members.selectExpr(f"explode({tiles}) AS tile", "component", "text").groupBy("tile").applyInArrow(join, _LINKS)
-
-
-def _unlinkable(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """The nodes with so many shingles that no other member has that they cannot reach the similarity."""
-    buckets = _group_count(members, members.agg(F.sum("weight")).first()[0], RECORDS_PER_BUCKET)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, nodes = TextBlock.of(batch["text"]), batch["node"].to_numpy()
-            for first, end in portions(texts.offsets, BLOCK_BYTES):
-                sets = scheme.shingle(texts.rows(first, end))
-                postings = _sole_holders(sets.hashes, nodes[first + owners(sets.offsets)])
-                yield from _POSTING.pack(postings, postings["key"] % buckets).to_batches()
-
-    def receive(packets: pa.Table) -> pa.Table:
-        postings = _POSTING.unpack(packets)
-        nodes, counts = np.unique(_sole_holders(postings["key"], postings["node"])["node"], return_counts=True)
-        return pa.table({"node": nodes, "own": counts})
-
-    counts = deliver(members.select("node", "text").mapInArrow(send, PACKETS), receive, "node bigint, own bigint")
-    sizes = members.select("node", (F.col("weight") - scheme.keys_per_signature).alias("size"))
-    counted = sizes.join(counts.groupBy("node").agg(F.sum("own").alias("own")), "node")
-    return counted.where(f"100 * (size - own) < {scheme.percent} * size").select("node")
-
-
-def _sole_holders(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """One posting per distinct key, with its holder, or `_SEVERAL`."""
-    order = np.argsort(keys)
-    heads = run_starts(keys[order])
-    holders = np.empty_like(nodes)
-    holders[order] = np.where(run_sizes(heads) > 1, _SEVERAL, nodes[order])
-    chosen = np.sort(order[heads])
-    return _POSTING.new(len(chosen), key=keys[chosen], node=holders[chosen])
-
+        known = tile["known"].to_numpy()
+        a, b = smallest_reachable(known, scheme.link(scheme.shingle(TextBlock.of(tile["text"])), known))
+        return pa.table({"a": a[a != b], "b": b[a != b]})
 
-def _group_count(rows: DataFrame, total: int, per_group: int) -> int:
-    """Groups enough to hold `per_group` each at most, and to keep all cores busy."""
-    return max(ceil(total / per_group), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    tiled = nodes.selectExpr(f"explode({tiles}) AS tile", f"{known_class} AS known", "text")
+    return tiled.groupBy("tile").applyInArrow(join, "a bigint, b bigint")

@@ -47,12 +47,15 @@ def test_threshold_chains_and_odd_texts(documents):
     # With 30, 40, 53 and 72 shingles, each text is at or above the threshold to the next, but for the last.
     chain = [" ".join(words[: size + 4]) for size in (30, 40, 53, 72)]
     long = prose(1, 60_000)
-    texts = [*chain, "Two  WORDS", "two\nwords", "two words too", "É", "é", long, edited(long, 1, 900), *ODD_TEXTS, None, ""]
+    texts = [
+        *chain, "Two  WORDS", "two\nwords", "two words too", "É", "é", long, edited(long, 1, 900), *ODD_TEXTS, None, ""
+    ]
     assert check(documents, texts)[:11] == [0, 0, 0, 3, 4, 4, 6, 7, 8, 9, 9]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [lookup.MAX_BROADCAST_BYTES, 0])
-def test_a_large_neighbourhood_loses_no_link(documents, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, key_share", [(0, 0.05), (lookup.MAX_BROADCAST_BYTES, 0.6)])
+def test_a_large_neighbourhood_loses_no_link(documents, monkeypatch, broadcast_bytes, key_share):
+    monkeypatch.setattr(near_duplicates, "_CIRCLE_KEY_SHARE", key_share)
     monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 6000)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
     base = prose(0, 150)
