@@ -9,7 +9,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start and end a block of text.
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "footer form header hgroup hr legend li main menu nav ol p pre section summary "
+    "table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup and is never shown as text.

@@ -1,31 +1,25 @@
-"""The main text of web pages, by composite text density (Sun, Song and Liao, SIGIR 2011).
+"""The main text of web pages, by composite text density (see `density`).
 
-An element's density is its characters per tag, scaled down as far as its text and tags are links.
 Content is where the densities of an element's children add up to most. The lowest density on the path
-from there to the body is the threshold that decides about the parts beside and inside it.
-
-Elements that declare themselves furniture (see `roles`) count as links throughout and are never
-returned, and those that declare themselves the article, or hold its headline, weigh more. Density alone
-could not tell an article from the longer comments below it.
+from there to the body is the threshold that decides about the parts beside and inside it. Elements that
+declare themselves the article, or hold its headline, weigh more: density alone could not tell a short
+article from a long notice.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import e, log
 
 from pyspark.sql import DataFrame
 
 from rulewright.llm.common.texts import Results, TextBlock, annotate, valid_text
-from rulewright.llm.extraction.dom import BLOCKS, HEADINGS, Element, parse
-from rulewright.llm.extraction.roles import Role, role_of
+from rulewright.llm.extraction.density import CONTAINERS, PROSE, Node, measure
+from rulewright.llm.extraction.dom import BLOCKS, HEADINGS, parse
+from rulewright.llm.extraction.roles import Role
 
-# Elements that can hold an article; all others are parts of one.
-_CONTAINERS = frozenset("body main article section div td center form".split())
-_LISTINGS = _CONTAINERS | {"ul", "ol", "dl", "table"}
 _DECLARED_WEIGHT, _HEADLINE_WEIGHT = 4, 4
-# Without any link the formula's logarithm would have the base 1.
-_LEAST_LINK_SHARE = 0.05
+_LISTINGS = CONTAINERS | {"ul", "ol", "dl", "table"}
 _LINK_LIST_SHARE = 0.5
+# A box of another kind continues the article if it is prose with this share of the article's density.
+_CONTINUING_DENSITY = 0.5
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
@@ -42,175 +36,115 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    lines = "".join(_Page(parse(html.removeprefix("\ufeff"))).content()).split("\n")
+    best, article = _densest(measure(parse(html.removeprefix("\ufeff"))))
+    threshold = min(node.density for node in _path_to_body(best))
+    content = [article] if article else _with_continuations(best, threshold)
+    lines = "".join(_pieces(content, threshold)).split("\n")
     return "\n".join(filter(None, (" ".join(line.split()) for line in lines)))
 
 
-def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float) -> float:
-    if not chars:
-        return 0.0
-    tags = max(tags, 1)
-    base = log(chars / max(chars - link_chars, 1) * link_chars + page_link_share * chars + e)
-    return chars / tags * log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
-
-
-@dataclass(slots=True)
-class _Measures:
-    """Counts over all that lies inside an element."""
-
-    role: Role
-    own_chars: int
-    chars: int = 0
-    link_chars: int = 0
-    tags: int = 0
-    link_tags: int = 0
-    headline_chars: int = 0
-    has_main: bool = False
-    density: float = 0.0
-    density_sum: float = 0.0
-
-    @property
-    def is_furniture(self) -> bool:
-        return self.role is Role.FURNITURE
-
-    @property
-    def is_headline(self) -> bool:
-        """A top-level heading, or a header or box around one with little else."""
-        return self.headline_chars > 0 and (self.role is Role.HEADER or self.chars < 1.5 * self.headline_chars)
-
-
-class _Page:
-    def __init__(self, elements: list[Element]):
-        self._elements, self._body = elements, elements[0]
-        self._of = {
-            element: _Measures(
-                role_of(element.tag, element.attribute_text),
-                sum(len(child.strip()) for child in element.children if isinstance(child, str)),
-            )
-            for element in elements
-        }
-        self._count()
-        self._weigh()
-
-    def content(self) -> Iterator[str]:
-        """The pieces of the main text, with a line break for every edge of a block and for no other reason."""
-        best, article = self._densest()
-        threshold = min(self._of[element].density for element in _path_to_body(best))
-        pending: list[Element | str] = [article] if article else self._with_continuations(best, threshold)[::-1]
-        while pending:
-            item = pending.pop()
-            if isinstance(item, str):
-                yield item
-                continue
-            edge = ["\n"] if item.tag in BLOCKS or item.tag == "br" else []
-            shown = [child.replace("\n", " ") if isinstance(child, str) else child for child in self._shown(item, threshold)]
-            pending += [*edge, *shown[::-1], *edge]
-
-    def _count(self) -> None:
-        page_chars = sum(measures.own_chars for measures in self._of.values())
-        for element in reversed(self._elements):
-            own = self._of[element]
-            own.chars += own.own_chars
-            own.tags += element.marks
-            if own.role is Role.SUSPECT:
-                wraps_page = own.has_main or (own.headline_chars and 2 * own.chars > page_chars)
-                own.role = Role.PLAIN if wraps_page else Role.FURNITURE
-            if own.is_furniture or element.tag == "a":
-                own.link_chars, own.link_tags = own.chars, own.tags
-            if element.tag == "h1":
-                own.headline_chars = own.chars
-            if element.parent:
-                above = self._of[element.parent]
-                above.chars += own.chars
-                above.link_chars += own.link_chars
-                above.tags += own.tags + 1
-                above.link_tags += own.link_tags + (own.is_furniture or element.tag == "a")
-                if not own.is_furniture:
-                    above.headline_chars += own.headline_chars
-                    above.has_main |= own.has_main or own.role is Role.MAIN
-
-    def _weigh(self) -> None:
-        page = self._of[self._body]
-        link_share = max(page.link_chars / max(page.chars, 1), _LEAST_LINK_SHARE)
-        for element, own in self._of.items():
-            own.density = composite_density(own.chars, own.link_chars, own.tags, own.link_tags, link_share)
-            if element.tag in _CONTAINERS:
-                # Text directly in a container counts as one more child.
-                own.density_sum += composite_density(own.own_chars, 0, 1, 0, link_share)
-            if element.parent and own.role is not Role.HEADER:
-                self._of[element.parent].density_sum += own.density
-
-    def _densest(self) -> tuple[Element, Element | None]:
-        """The container with the greatest weighted density sum, and the declared article that it lies in."""
-        candidates = []
-        pending = [(self._body, None, False, False)]
-        while pending:
-            element, article, declared, follows_headline = pending.pop()
-            own, children = self._of[element], self._filled_children(element)
-            article = article or (element if own.role is Role.ARTICLE else None)
-            declared |= own.role in (Role.ARTICLE, Role.MAIN)
-            headlines = [self._is_own_headline(child) for child in children]
-            if element.tag in _CONTAINERS:
-                weight = _DECLARED_WEIGHT**declared * _HEADLINE_WEIGHT ** (follows_headline or any(headlines))
-                # A declared article with the page's headline leaves no doubt, however short it is.
-                certain = article is not None and self._of[article].headline_chars > 0
-                candidates.append(((certain, weight * own.density_sum), element, article))
-            for child, follows in zip(children, [False, *headlines]):
-                if self._of[child].role is not Role.HEADER and self._of[child].tags + (child.tag in _CONTAINERS):
-                    pending.append((child, article, declared, follows))
-        return max(candidates, key=lambda candidate: candidate[0])[1:]
-
-    def _with_continuations(self, best: Element, threshold: float) -> list[Element]:
-        """The best element with its headline, and with like siblings that reach the threshold."""
-        while best.parent and not self._of[best.parent].own_chars and self._filled_children(best.parent) == [best]:
-            best = best.parent
-        if best.parent is None:
-            return [best]
-        siblings = self._filled_children(best.parent)
-        before = [] if self._of[best].headline_chars else siblings[: siblings.index(best)]
-        headline = [sibling for sibling in before if self._is_own_headline(sibling)][-1:]
-
-        def continues(sibling: Element) -> bool:
-            same_kind = sibling.tag == "section" or (best.attribute_text and sibling.attribute_text == best.attribute_text)
-            return sibling.tag == best.tag and bool(same_kind) and self._of[sibling].density >= threshold
-
-        return [sibling for sibling in siblings if sibling is best or sibling in headline or continues(sibling)]
-
-    def _shown(self, element: Element, threshold: float) -> list[Element | str]:
-        """Those children of an element in the content that belong to the main text."""
-        own = self._of[element]
-        if own.is_furniture:
-            return []
-        if own.role is Role.HEADER and element.tag not in HEADINGS:
-            return [] if element.parent is self._body else list(self._headings_in(element))
-        if element.tag in _LISTINGS and own.density <= threshold and self._is_link_list(element):
-            return []
-        return element.children
-
-    def _is_link_list(self, element: Element) -> bool:
-        """Mostly links, with no block of prose among them."""
-        parts = [child for child in self._filled_children(element) if child.tag in BLOCKS and child.tag not in HEADINGS]
-        return all(self._of[part].link_chars > _LINK_LIST_SHARE * self._of[part].chars for part in [element, *parts])
-
-    def _is_own_headline(self, element: Element) -> bool:
-        """A headline that is not the site's name in the page's header."""
-        own = self._of[element]
-        return own.is_headline and not (own.role is Role.HEADER and element.parent is self._body)
-
-    def _filled_children(self, element: Element) -> list[Element]:
-        children = (child for child in element.children if isinstance(child, Element))
-        return [child for child in children if self._of[child].chars and not self._of[child].is_furniture]
-
-    def _headings_in(self, element: Element) -> Iterator[Element]:
-        pending = [element]
-        while pending:
-            if (element := pending.pop()).tag in HEADINGS:
-                yield element
-            else:
-                pending += self._filled_children(element)[::-1]
-
-
-def _path_to_body(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
+def _densest(body: Node) -> tuple[Node, Node | None]:
+    """The container with the greatest weighted density sum, and the declared article that it lies in."""
+    candidates = []
+    pending = [(body, None, False, False)]
+    while pending:
+        node, article, declared, follows_headline = pending.pop()
+        article = article or (node if node.role is Role.ARTICLE else None)
+        declared |= node.role in (Role.ARTICLE, Role.MAIN)
+        headlines = [*map(_is_headline, node.parts)]
+        if node.tag in CONTAINERS:
+            weight = _DECLARED_WEIGHT**declared * _HEADLINE_WEIGHT ** (follows_headline or any(headlines))
+            # A declared article with the page's headline leaves no doubt, however short it is.
+            certain = article is not None and article.headline_chars > 0
+            candidates.append(((certain, weight * node.density_sum), node, article))
+        for part, follows in zip(node.parts, [False, *headlines]):
+            if part.role is not Role.HEADER and (part.parts or part.tag in CONTAINERS):
+                pending.append((part, article, declared, follows))
+    return max(candidates, key=lambda candidate: candidate[0])[1:]
+
+
+def _path_to_body(node: Node | None) -> Iterator[Node]:
+    while node:
+        yield node
+        node = node.parent
+
+
+def _is_page_header(node: Node) -> bool:
+    return node.role is Role.HEADER and node.parent.parent is None and node.tag not in HEADINGS
+
+
+def _is_headline(node: Node) -> bool:
+    """A top-level heading, or a header or box around one with little else, but not the site's own header."""
+    is_little_else = node.role is Role.HEADER or node.chars < 1.5 * node.headline_chars
+    return node.headline_chars > 0 and is_little_else and not _is_page_header(node)
+
+
+def _with_continuations(best: Node, threshold: float) -> list[Node]:
+    """The best node with its headline, and with the siblings that reach the threshold and carry the article on."""
+    core = best
+    while best.parent and not best.parent.own_chars and best.parent.parts == [best]:
+        best = best.parent
+    if best.parent is None:
+        return [core]
+    siblings = best.parent.parts
+    place = siblings.index(best)
+    headlines = [] if best.headline_chars else [at for at in range(place) if _is_headline(siblings[at])]
+
+    def continues(at: int, sibling: Node) -> bool:
+        if headlines and at <= headlines[-1]:
+            return at == headlines[-1]
+        if sibling.tag in PROSE:
+            return bool(headlines)
+        if sibling.tag != best.tag or sibling.density < threshold:
+            return False
+        if sibling.tag == "section" or (best.attribute_text and sibling.attribute_text == best.attribute_text):
+            return True
+        tags = [part.tag for part in sibling.parts]
+        is_dense = sibling.density >= _CONTINUING_DENSITY * best.density
+        return is_dense and tags.count("p") > 1 and PROSE.issuperset(tags) and (at > place or not best.headline_chars)
+
+    chosen = [sibling for at, sibling in enumerate(siblings) if at == place or continues(at, sibling)]
+    return [core if node is best else node for node in chosen]
+
+
+def _pieces(content: list[Node], threshold: float) -> Iterator[str]:
+    """The text of the content, with a line break for every edge of a block and for no other reason."""
+    in_article = content[0].role is Role.ARTICLE
+    pending: list[Node | str] = content[::-1]
+    while pending:
+        if isinstance(item := pending.pop(), str):
+            yield item
+            continue
+        edge = ["\n"] if item.tag in BLOCKS or item.tag == "br" else []
+        # An article within the article is a comment on it, unless it is most of it.
+        is_nested = in_article and item.tag == "article" and not item.headline_chars
+        shown = [] if is_nested and 2 * item.chars < content[0].chars else _shown(item, threshold)[::-1]
+        pending += [*edge, *(child.replace("\n", " ") if isinstance(child, str) else child for child in shown), *edge]
+
+
+def _shown(node: Node, threshold: float) -> list[Node | str]:
+    """Those children of a node in the content that belong to the main text."""
+    if node.role is Role.FURNITURE or _is_page_header(node):
+        return []
+    if node.role is Role.HEADER and node.tag not in HEADINGS:
+        return list(_headings_in(node))
+    if node.tag in _LISTINGS and node.density <= threshold and _is_link_list(node):
+        return []
+    return node.children
+
+
+def _is_link_list(node: Node) -> bool:
+    """Mostly links, with no block of prose among them."""
+    blocks = [part for part in node.parts if part.tag in BLOCKS and part.tag not in HEADINGS]
+    links = sum(part.link_chars for part in node.parts)
+    is_mostly_links = links > _LINK_LIST_SHARE * (node.own_chars + sum(part.chars for part in node.parts))
+    return is_mostly_links and all(block.link_share > _LINK_LIST_SHARE for block in blocks)
+
+
+def _headings_in(node: Node) -> Iterator[Node]:
+    pending = [node]
+    while pending:
+        if (node := pending.pop()).tag in HEADINGS:
+            yield node
+        else:
+            pending += node.parts[::-1]

@@ -33,7 +33,7 @@ _FURNITURE_WORDS = frozenset(
     ad ads advert adverts advertisement advertising banner promo sponsor sponsored
     comment comments reply replies discussion""".split()
 )
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z][A-Z0-9]*")
 # Names such as `has-sidebar` or `tag-social` describe a state or a topic, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?:\b|_)(?:has|with|without|no|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

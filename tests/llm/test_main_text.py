@@ -4,7 +4,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rulewright.llm.extraction.main_text import composite_density, extract_main_text, main_text
+from rulewright.llm.extraction.density import composite_density
+from rulewright.llm.extraction.main_text import extract_main_text, main_text
 from rulewright.sources.tables import local_table
 from tests.llm.corpora import prose, untouched, with_clashing_columns
 
@@ -15,18 +16,27 @@ HEADLINE = "<h1>The headline</h1>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 COMMENTS = "".join(f"<div><a href=/u>reader {n}</a><p>{prose(n, 70)}</p></div>" for n in range(10, 18))
 NOTE = prose(9, 25)
+SOUP = "<div> </div> <p> <a> </a> <h1> <header> <li> <td> <article> <form> </article> x <".split()
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header>{HEADLINE}<p>By someone
         </header>{STORY}<aside>{NOTE}</aside><footer>{NOTE}</footer></article><section>{COMMENTS}</section></main>""",
-    "class names": f"""<div class="page has-sidebar"><div id=cookieNotice>{NOTE}</div><div class="post">{HEADLINE}{STORY}
+    "class names": f"""<div class="page has-sidebar"><div id=cookieNotice>{NOTE}</div>
+        <div class="post">{HEADLINE}{STORY}
         <div class="ad-slot">{NOTE}</div><form><p>{NOTE}</form></div><div class="comments">{COMMENTS}</div></div>""",
-    "no hints": f"<div>{LINKS}</div><div>{NOTE}</div><div><div>{HEADLINE}{STORY}{LINKS}</div><div>{COMMENTS}</div></div>",
+    "no hints": f"""<div>{LINKS}</div><div>{NOTE}</div>
+        <div><div>{HEADLINE}{STORY}{LINKS}</div><div>{COMMENTS}</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{'<br><br>'.join(PARAGRAPHS)}<tr><td>{NOTE}</table>",
     "wrapped in a form": f"<form><div>{LINKS}</div><div>{HEADLINE}{STORY}</div><div>{NOTE}</div></form>",
     "headline outside": f"<div>{LINKS}</div><div>{HEADLINE}<div>{STORY}</div></div><div>{NOTE}</div>",
-    "split in parts": f"""<div>{LINKS}</div><div>{HEADLINE}<div class=t><p>{PARAGRAPHS[0]}<p>Short.</div><div>{LINKS}</div>
-        <div class=t><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div><div>{NOTE}</div>""",
+    "split in parts": f"""<div>{LINKS}</div><div>{HEADLINE}<div class=t><p>{PARAGRAPHS[0]}<p>Short.</div>
+        <div>{LINKS}</div><div class=t><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div><div>{NOTE}</div>""",
+    "unlike parts": f"""<div>{LINKS}</div><div>{HEADLINE}<div class=ad3f><p>{PARAGRAPHS[0]}<p>Short.</div>
+        <div class=k7><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div><div><p>{NOTE}</div>""",
+    "lead paragraph": f"<div>{HEADLINE}<p>{PARAGRAPHS[0]}<div><p>{'<p>'.join(PARAGRAPHS[1:])}</div></div><p>{NOTE}",
+    "comments inside": f"<article>{HEADLINE}{STORY}<div><h2>Replies</h2>{COMMENTS}</div><article>{NOTE}</article>",
+    "misleading name": f"<div class=sidebar-layout><article>{HEADLINE}{STORY}</article></div><div>{COMMENTS}</div>",
+    "mostly furniture": f"<div><div>{HEADLINE}{STORY}</div><div id=comments>{COMMENTS * 5}</div></div>",
     "flat": f"<html><head><title>Site</title><body>{LINKS}{HEADLINE}{STORY}<p hidden>{NOTE}",
 }
 
@@ -66,7 +76,7 @@ def test_hostile_pages_take_no_recursion_and_little_time(piece):
     assert main_text(f"<article><h1>kept</h1></article>{piece * 30_000}&#{'9' * 5000}") == "kept"
 
 
-@given(st.lists(st.sampled_from("<div> </div> <p> <a> </a> <h1> <header> <li> <td> <article> <form> </article> x <".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(max_examples=500, deadline=None)
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
