@@ -14,6 +14,7 @@ ID = np.dtype("<u4")
 
 CACHE_BYTES = 96 * 1024 * 1024
 _BYTES_PER_ENTRY = 110
+_KEPT_SHARE = 0.7
 
 
 def id_type(packed: bool) -> str:
@@ -63,7 +64,7 @@ class Encoder(Protocol):
 
 
 class PieceCache:
-    """Remembers the ids of pieces, within `CACHE_BYTES`; when it is full it starts afresh."""
+    """Remembers the ids of pieces within `CACHE_BYTES`. Common pieces show up first, so it forgets the latest."""
 
     def __init__(self, encode: Callable[[list[bytes]], Tokens]):
         self._encode = encode
@@ -72,10 +73,10 @@ class PieceCache:
 
     def encode(self, vocabulary: TextBlock, codes: np.ndarray, offsets: np.ndarray) -> Tokens:
         """The ids of texts whose pieces, from `offsets` on, are given as `codes` into a `vocabulary`."""
+        known, pieces = self._known, vocabulary.to_list()
         if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        pieces = vocabulary.to_list()
+            while self._bytes > CACHE_BYTES * _KEPT_SHARE:
+                self._bytes -= sum(map(len, known.popitem())) + _BYTES_PER_ENTRY
         if missing := [piece for piece in pieces if piece not in known]:
             fresh = self._encode(missing).pack()
             known.update(zip(missing, fresh.to_list(), strict=True))

@@ -13,15 +13,16 @@ from rulewright.llm.common.texts import NOT_WHITE_SPACE, TextBlock, Words, byte_
 from rulewright.llm.tokens.ids import ID, PieceCache, Tokens
 
 _LETTERS = byte_set(string.ascii_letters.encode())
-_STOPS = byte_set(b".,")
+_STOP_SIGNS = ".,!?;:"
+_STOPS = byte_set(_STOP_SIGNS.encode())
 _WORDS_PER_CALL = 256
-_PROBE = " It's  a\ttest, e.g. of\r\n12 Wörter... \u0301x "
+_PROBE = " It's  a\ttest, e.g. of\r\n12 Wörter... \u0301x " + "a".join(_STOP_SIGNS)
 
 
 class LibraryTokenizer:
     """Encodes as `Tokenizer.encode(text, add_special_tokens=False)` does, never truncated or padded.
 
-    Set `by_word` for a tokenizer that drops white space and ends a word at a full stop or comma. The
+    Set `by_word` for a tokenizer that drops white space and ends a word at any of `.,!?;:`. The
     library then sees each distinct word once, which gives the same ids several times faster.
     """
 
@@ -61,9 +62,11 @@ class LibraryTokenizer:
         return Tokens.of([encode(text.decode(), add_special_tokens=False).ids for text in texts.to_list()])
 
     def _encode_words(self, words: list[bytes]) -> Tokens:
+        """The library is fastest on a line of many words; each token's offset tells which word it is from."""
         ids, counts = [], []
         for some in batched(map(bytes.decode, words), _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_starts = offsets_of(np.array([len(word) + 1 for word in some]))
             ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+            counts.append(np.diff(np.searchsorted([end - 1 for _, end in encoding.offsets], word_starts)))
         return Tokens(np.array(ids, ID), offsets_of(np.concatenate(counts)))
