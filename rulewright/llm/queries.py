@@ -17,7 +17,7 @@ from rulewright.llm.filters.decontamination import find_contamination
 from rulewright.llm.filters.quality import QualityModel, fit_quality
 from rulewright.llm.filters.toxicity import fit_toxicity
 from rulewright.llm.search.hamming import nearest_codes, sign_code
-from rulewright.llm.tokens.byte_bpe import ByteBpe, decode_ids, encode_texts
+from rulewright.llm.tokens.byte_bpe import ByteBpe, encode_texts
 from rulewright.llm.tokens.library_tokenizer import LibraryTokenizer
 from rulewright.llm.tokens.sharding import interleave_shards
 from rulewright.llm.tokens.token_files import read_token_files, write_token_files
@@ -65,7 +65,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes of the corpus, and a digest of the rest."""
     return find_repeats(table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
     )
 
 
@@ -78,9 +82,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the bytes that they decode to."""
-    tokenizer = multilingual_bpe()
-    encoded = encode_texts(spread(table(spark, folder, "documents")), tokenizer, packed=True)
-    return decode_ids(encoded, tokenizer).selectExpr(
+    docs = spread(table(spark, folder, "documents"))
+    return encode_texts(docs, multilingual_bpe(), packed=True, round_trip=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

@@ -149,12 +149,21 @@ class ByteBpe:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: ByteBpe, *, text_col: str = "text", packed: bool = False, offsets: bool = False
+    docs: DataFrame,
+    tokenizer: ByteBpe,
+    *,
+    text_col: str = "text",
+    packed: bool = False,
+    offsets: bool = False,
+    round_trip: bool = False,
 ) -> DataFrame:
-    """Add `token_ids` and `n_tokens`; with `offsets` also `token_starts`, each token's first byte in the text.
+    """Add `token_ids` (see `id_type` for `packed`) and `n_tokens`.
+
+    `offsets` adds `token_starts`, each token's first byte in the text. `round_trip` adds what `decode_ids`
+    would, without sending the ids to Python a second time.
 
     Rows are independent of each other, and nothing is shuffled. A null or empty text has no tokens,
-    there are no special tokens, and bytes that are not UTF-8 are read as U+FFFD. See `id_type` for `packed`.
+    there are no special tokens, and bytes that are not UTF-8 are read as U+FFFD.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -164,9 +173,12 @@ def encode_texts(
         if offsets:
             starts = shared.value.spell(tokens.ids).offsets[:-1] - np.repeat(texts.offsets[:-1], tokens.counts)
             results["token_starts"] = lists_of(starts, tokens.offsets)
+        if round_trip:
+            results["decoded"] = shared.value.decode(tokens).to_arrow()
         return results
 
-    schema = f"token_ids {id_type(packed)}, n_tokens bigint" + ", token_starts array<int>" * offsets
+    optional = ["token_starts array<int>"] * offsets + ["decoded binary"] * round_trip
+    schema = ", ".join([f"token_ids {id_type(packed)}", "n_tokens bigint", *optional])
     return annotate(docs, valid_text(text_col), schema, encode)
 
 
