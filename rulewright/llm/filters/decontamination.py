@@ -122,7 +122,9 @@ class _Windows:
 
         old_rows, old = earlier.value_parent_indices().to_numpy(), earlier.flatten()
         old_first, old_end = (words.offsets[old_rows] + old.field(side).to_numpy() for side in ("start", "end"))
-        hit_rows, first, end = merge_spans(np.append(rows, old_rows), np.append(first, old_first), np.append(end, old_end))
+        hit_rows, first, end = merge_spans(
+            np.append(rows, old_rows), np.append(first, old_first), np.append(end, old_end)
+        )
         n_hit = np.bincount(hit_rows, end - first, len(texts)).astype(np.int64)
         starts, ends = words.starts[first], words.ends[end - 1]
         return {

@@ -16,12 +16,11 @@ FOLDS = 5
 MAX_TERMS = 50_000
 MILD, STRONG = 1, 2
 
-# How many times likelier a term of each tier is in toxic text than in other text.
-_ODDS_RATIOS = {STRONG: 40, MILD: 8}
-# The chance that a harmless term looks as toxic as a listed one is at most this.
-_SIGNIFICANCE = 1e-6
-# A stem is so many first characters of a word, followed by the mark.
-_STEM_LENGTHS = (4, 5, 6)
+# Per tier: how many times likelier its terms are in toxic text than in other text, and the greatest
+# chance that a harmless term looks as toxic.
+_TIERS = {STRONG: (30, 1e-5), MILD: (10, 2e-3)}
+# A stem is so many first characters of a longer word, followed by the mark.
+_STEM_LENGTHS = range(3, 10)
 _STEM_MARK = "-"
 
 LETTERS = byte_set(string.ascii_letters.encode() + bytes(range(0x80, 0x100)))
@@ -54,21 +53,33 @@ class Lexicon:
     terms: pa.Array
     tiers: np.ndarray
 
+    @classmethod
+    def of(cls, tiers: dict[str, list[int]]) -> "Lexicon":
+        return cls(pa.array(list(tiers), pa.string()), np.array(list(tiers.values()), np.int8).reshape(-1, FOLDS + 1))
+
     def tiers_of(self, spellings: pa.Array) -> np.ndarray:
         """Per word and column the highest tier of the word and its stems, or 0."""
-        stems = [pc.utf8_slice_codeunits(spellings, 0, length) for length in _STEM_LENGTHS]
-        terms = [spellings, *(pc.binary_join_element_wise(stem, _STEM_MARK, "") for stem in stems)]
-        tiers = np.vstack([self.tiers, np.zeros(FOLDS + 1, np.int8)])
-        return np.maximum.reduce([tiers[pc.index_in(term, self.terms).fill_null(-1).to_numpy()] for term in terms])
+        table = np.vstack([self.tiers, np.zeros(FOLDS + 1, np.int8)])
+
+        def look_up(terms: pa.Array) -> np.ndarray:
+            return table[pc.index_in(terms, self.terms).fill_null(-1).to_numpy()]
+
+        tiers, lengths = look_up(spellings), pc.utf8_length(spellings).to_numpy()
+        for length in _STEM_LENGTHS:
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), _STEM_MARK, "")
+            tiers = np.maximum(tiers, look_up(stems) * (lengths > length)[:, None])
+        return tiers
 
 
 def learn_lexicon(examples: DataFrame) -> Lexicon:
     """The `MAX_TERMS` commonest toxic terms of examples with a `label`, a `fold` and distinct `words`."""
     cells = {f"n_{label}_{fold}": f"label = {label} AND fold = {fold}" for label in (0, 1) for fold in range(FOLDS)}
-    totals = examples.selectExpr(*(f"sum(IF({test}, size(words), 0)) AS {cell}" for cell, test in cells.items())).first()
+    totals = examples.selectExpr(
+        *(f"sum(IF({test}, size(words), 0)) AS {cell}" for cell, test in cells.items())
+    ).first()
     uses = examples.select("label", "fold", F.explode("words").alias("word"))
     by_word = uses.groupBy("word").agg(*(F.count_if(F.expr(test)).alias(cell) for cell, test in cells.items()))
-    stems = (f"IF(length(word) >= {length}, left(word, {length}) || '{_STEM_MARK}', NULL)" for length in _STEM_LENGTHS)
+    stems = (f"IF(length(word) > {length}, left(word, {length}) || '{_STEM_MARK}', NULL)" for length in _STEM_LENGTHS)
     terms = by_word.withColumn("term", F.explode(F.expr(f"array(word, {', '.join(stems)})"))).dropna()
     by_term = terms.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
 
@@ -80,9 +91,7 @@ def learn_lexicon(examples: DataFrame) -> Lexicon:
     toxic_uses = F.expr("+".join(f"n_1_{fold}" for fold in range(FOLDS)))
     tiers = F.array(*map(tier_without, range(FOLDS + 1))).alias("tiers")
     listed = by_term.where(toxic_uses > 1).select("term", tiers, toxic_uses.alias("uses")).where("array_max(tiers) > 0")
-    found = listed.orderBy(F.desc("uses"), "term").limit(MAX_TERMS).collect()
-    table = np.array([row.tiers for row in found], np.int8).reshape(-1, FOLDS + 1)
-    return Lexicon(pa.array([row.term for row in found], pa.string()), table)
+    return Lexicon.of(dict(listed.orderBy(F.desc("uses"), "term").limit(MAX_TERMS).select("term", "tiers").collect()))
 
 
 def _tier(toxic: Column, other: Column, usual: float) -> Column:
@@ -92,7 +101,9 @@ def _tier(toxic: Column, other: Column, usual: float) -> Column:
         return F.when(count > 0, count * F.log(F.try_divide(count, (toxic + other) * share))).otherwise(0)
 
     # By the Chernoff bound, chance alone gives such counts with a probability below exp(-surprise).
-    tier = F.when(surprise(toxic, usual) + surprise(other, 1 - usual) < -log(_SIGNIFICANCE), 0)
-    for level, ratio in _ODDS_RATIOS.items():
-        tier = tier.when(toxic * (1 - usual) >= other * (ratio * usual), level)
-    return tier.otherwise(0)
+    surprising = surprise(toxic, usual) + surprise(other, 1 - usual)
+    reached = (
+        F.when((surprising >= -log(chance)) & (toxic * (1 - usual) >= other * (ratio * usual)), tier)
+        for tier, (ratio, chance) in _TIERS.items()
+    )
+    return F.coalesce(*reached, F.lit(0))

@@ -35,7 +35,10 @@ _SATURATION = 4.0
 
 @dataclass(frozen=True)
 class PuModel:
-    """Logistic regression on how far each feature lies above, or below, what is usual for positives."""
+    """Logistic regression on how far each feature lies above, or below, what is usual for positives.
+
+    All weights but the first, the intercept, are at most 0: one oddity never makes up for another.
+    """
 
     centre: np.ndarray
     scale: np.ndarray
@@ -87,7 +90,8 @@ class _Sample:
         """Newton steps, each halved until it lowers the risk."""
         risk, step = self._risk_and_step(model)
         for _ in range(MAX_STEPS):
-            trial = replace(model, weights=model.weights + step)
+            intercept, *slopes = model.weights + step
+            trial = replace(model, weights=np.r_[intercept, np.minimum(slopes, 0)])
             trial_risk, next_step = self._risk_and_step(trial)
             if abs(trial_risk - risk) <= _TOLERANCE * risk:
                 return trial if trial_risk < risk else model
@@ -130,7 +134,15 @@ class _Sample:
         positive_gradient, negative_gradient, *hessian = totals[2:].reshape(-1, size)
         ridge = max(0.2 / self.positives, 1e-4)
         gradients = np.column_stack([positive_gradient + ridge * model.weights, negative_gradient])
-        for_positives, for_negatives = -np.linalg.solve(hessian + ridge * np.eye(size), gradients).T
+        free = np.ones(size, bool)
+        while True:
+            steps = -np.linalg.solve(hessian * np.outer(free, free) + ridge * np.eye(size), gradients * free[:, None])
+            # Weights at their bound that would cross it stay out of the step.
+            crossing = np.r_[False, (model.weights[1:] == 0) & (steps[1:].sum(axis=1) > 0)]
+            if not crossing.any():
+                break
+            free &= ~crossing
+        for_positives, for_negatives = steps.T
         # The negatives' risk pulls only as far as it takes, to first order, to bring it down to zero.
         excess = negative_risk + negative_gradient @ for_positives
         pull = np.clip(excess / max(-negative_gradient @ for_negatives, 1e-12), 0, 1)

@@ -1,10 +1,11 @@
 """Telling prose from junk, given only some documents that are known to be good."""
 
+import json
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewright.functions.sql import unused_name
@@ -12,6 +13,7 @@ from rulewright.llm.common.arrays import count_per_segment, distinct, lists_of,
 from rulewright.llm.common.texts import NOT_WHITE_SPACE, Results, TextBlock, Words, annotate, byte_set, named
 from rulewright.llm.filters.positive_unlabelled import PuModel, fit_positive_unlabelled
 from rulewright.operators.common.lookup import attach
+from rulewright.sources import files
 from rulewright.sources.scratch import write_out
 
 # Kinds of bytes whose shares of a text are features.
@@ -51,10 +53,11 @@ def text_features(texts: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     def words_that(flags: np.ndarray) -> np.ndarray:
         return count_per_segment(flags, words.offsets)
 
+    letters = count_per_segment(vocabulary.look_up(_LETTERS), vocabulary.offsets)
     counts = {
         "short_words": words_that((vocabulary.sizes <= 3)[codes]) + _USUAL_SHORT_WORDS * _EXTRA_WORDS,
         "long_words": words_that((vocabulary.sizes > 20)[codes]),
-        "letterless_words": words_that((count_per_segment(vocabulary.look_up(_LETTERS), vocabulary.offsets) == 0)[codes]),
+        "letterless_words": words_that((letters == 0)[codes]),
         "words_ending_in_signs": words_that(~_LETTERS[texts.data[words.ends - 1]]),
         "doubled_words": words_that((codes[1:] == codes[:-1]) & (words.rows[1:] == words.rows[:-1])),
         "repeated_pairs": _repeated_runs(words, 2),
@@ -85,6 +88,23 @@ class QualityModel:
 
     classifier: PuModel | None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        fields = self.classifier and {
+            name: np.asarray(value).tolist() for name, value in asdict(self.classifier).items()
+        }
+        files.publish(spark, path, json.dumps({"features": FEATURES, "classifier": fields}).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        saved = json.loads(files.read_text(spark, path))
+        if tuple(saved["features"]) != FEATURES:
+            raise ValueError(f"{path} was fitted on other features")
+        fields = saved["classifier"]
+        return cls(
+            fields and PuModel(*(np.array(fields[name]) for name in ("centre", "scale", "weights")), fields["prior"])
+        )
+
     def score(self, docs: DataFrame, *, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """Add the probability that each whole text is good. A null, empty or blank text scores 0."""
         classifier = self.classifier
@@ -94,7 +114,8 @@ class QualityModel:
             features, n_words = text_features(texts)
             return {score: np.where(n_words > 0, classifier.probability(features) if classifier else 0.5, 0.0)}
 
-        return annotate(docs, named(text_col), f"{score} double", compute).withColumn(score_col, F.col(score)).drop(score)
+        scored = annotate(docs, named(text_col), f"{score} double", compute)
+        return scored.withColumn(score_col, F.col(score)).drop(score)
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5, *, text_col: str = "text") -> DataFrame:
         """The rows that score at least `threshold`, unchanged."""

@@ -1,15 +1,17 @@
 """Scoring toxicity by gradient-boosted trees over dense features, with isotonic calibration."""
 
+import json
 import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewright.functions.sql import unused_name
@@ -25,6 +27,7 @@ from rulewright.llm.filters.lexicon import (
     lower_case_words,
     plain_spellings,
 )
+from rulewright.sources import files
 from rulewright.sources.scratch import materialize, write_out
 from rulewright.sources.tables import local_table
 from rulewright.vocabulary import SEED
@@ -32,7 +35,7 @@ from rulewright.vocabulary import SEED
 FEATURES = (
     "strong_terms",
     "strong_density",
-    "mild_density",
+    "listed_density",
     "second_person_density",
     "addressed_density",
     "capital_rate",
@@ -82,7 +85,7 @@ def toxicity_features(texts: TextBlock, lexicon: Lexicon, columns: np.ndarray) -
     features = {
         "strong_terms": count_per_segment(tier == STRONG, words.offsets),
         "strong_density": per_word(tier == STRONG),
-        "mild_density": per_word(tier == MILD),
+        "listed_density": per_word(tier >= MILD),
         "second_person_density": per_word(pronoun),
         "addressed_density": per_word(near_pronoun & (tier > 0)),
         "capital_rate": per_byte(texts.look_up(_CAPITALS)),
@@ -103,6 +106,21 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder. The lexicon, in `lexicon.json`, comes last."""
+        if self.trees is not None:
+            PipelineModel([self.trees, self.calibration]).save(f"{folder}/stages")
+        terms = dict(zip(self.lexicon.terms.to_pylist(), self.lexicon.tiers.tolist()))
+        files.publish(
+            spark, f"{folder}/lexicon.json", json.dumps({"terms": terms, "base_rate": self.base_rate}).encode()
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        saved = json.loads(files.read_text(spark, f"{folder}/lexicon.json"))
+        stages = PipelineModel.load(f"{folder}/stages").stages if files.exists(spark, f"{folder}/stages") else []
+        return cls(Lexicon.of(saved["terms"]), saved["base_rate"], *stages)
+
     def score(self, docs: DataFrame, *, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """Add the probability that each whole text is toxic. A null or empty text scores 0."""
         has_text = F.octet_length(named(text_col)) > 0

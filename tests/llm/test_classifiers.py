@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from rulewright.llm.common.texts import TextBlock
@@ -30,29 +29,30 @@ def abusive(seed):
 
 
 def test_toxicity_features_of_a_worked_example():
-    lexicon = Lexicon(pa.array(["zork-", "meh"]), np.array([[STRONG] * (FOLDS + 1), [MILD] * (FOLDS + 1)], np.int8))
-    texts = TextBlock.of(["YOU z0rker! sooo very, very meh “zork”", "", "you"])
+    lexicon = Lexicon.of({"zork-": [STRONG] * (FOLDS + 1), "meh": [MILD] * (FOLDS + 1)})
+    texts = TextBlock.of(["YOU z0rker! sooo very, very meh “zorks”", "", "you"])
     found = toxicity.toxicity_features(texts, lexicon, np.full(3, FOLDS))
     assert dict(zip(toxicity.FEATURES, found[0])) == {
         "strong_terms": 2,
         "strong_density": 2 / 7,
-        "mild_density": 1 / 7,
+        "listed_density": 3 / 7,
         "second_person_density": 1 / 7,
         "addressed_density": 1 / 7,
-        "capital_rate": 3 / 42,
-        "exclamation_rate": 1 / 42,
-        "punctuation_rate": 2 / 42,
+        "capital_rate": 3 / 43,
+        "exclamation_rate": 1 / 43,
+        "punctuation_rate": 2 / 43,
         "disguised_word_rate": 1 / 7,
-        "stretched_letter_rate": 1 / 42,
+        "stretched_letter_rate": 1 / 43,
     }
     assert not found[1].any() and found[2].sum() == 1
 
 
-def test_toxicity_is_recognised_in_unseen_and_odd_rows(spark, documents):
+def test_toxicity_is_recognised_in_unseen_and_odd_rows(spark, documents, tmp_path):
     rows = [(doc, abusive(doc) if doc % 6 == 0 else prose(doc, 120)) for doc in range(900)]
     labels = [(doc, int(doc % 6 == 0)) for doc in range(600)] + [(None, 1), (1, None), (0, 1), (5000, 1)]
     docs = with_clashing_columns(documents([*rows, rows[0], (None, None)]), "fold", "words")
-    model = toxicity.fit_toxicity(docs, local_table(spark, labels, LABELS), max_examples=500)
+    toxicity.fit_toxicity(docs, local_table(spark, labels, LABELS), max_examples=500).save(spark, str(tmp_path))
+    model = toxicity.ToxicityModel.load(spark, str(tmp_path))
     assert {"zork-", "grelt"} <= set(model.lexicon.terms.to_pylist())
 
     disguised = (None, f"{prose(1, 60)} Z0RKISH {prose(2, 60)} gr3lt sn@rp")
@@ -68,7 +68,8 @@ def test_toxicity_without_examples_of_both_kinds(spark, documents):
     for labels, score in [([], 0), ([(1, 0)], 0), ([(1, 1)], 1)]:
         model = toxicity.fit_toxicity(docs, local_table(spark, labels, LABELS))
         assert [row.score for row in model.score(docs).collect()] == [score, 0]
-    assert toxicity.fit_toxicity(documents([]), local_table(spark, [(1, 1)], LABELS)).score(documents([])).collect() == []
+    model = toxicity.fit_toxicity(documents([]), local_table(spark, [(1, 1)], LABELS))
+    assert model.score(documents([])).collect() == []
 
 
 def test_quality_features_do_not_depend_on_the_neighbouring_texts():
@@ -77,7 +78,7 @@ def test_quality_features_do_not_depend_on_the_neighbouring_texts():
     assert np.array_equal(together, [quality.text_features(TextBlock.of([text]))[0][0] for text in texts])
 
 
-def test_quality_and_its_prior_are_learned_without_bad_examples(documents):
+def test_quality_and_its_prior_are_learned_without_bad_examples(spark, documents, tmp_path):
     def text(doc):
         made = prose(doc, 40 + doc % 200)
         return JUNK[doc // 4 % 4](made) if doc % 4 == 0 else made
@@ -85,6 +86,8 @@ def test_quality_and_its_prior_are_learned_without_bad_examples(documents):
     rows = [(doc, text(doc)) for doc in range(1200)]
     docs = with_clashing_columns(documents([*rows[:800], rows[1], (None, text(1)), (2, None)]), "positive", "score")
     model = quality.fit_quality(docs, documents([(doc, None) for doc in [*range(1, 800, 4), 1, None, 5000]]))
+    model.save(spark, str(tmp_path / "quality.json"))
+    model = quality.QualityModel.load(spark, str(tmp_path / "quality.json"))
     assert model.classifier.prior == pytest.approx(0.75, abs=0.05)
 
     found = model.score(documents([*rows[800:], *enumerate(ODD_TEXTS)])).collect()
@@ -98,7 +101,9 @@ def test_the_clamp_keeps_an_overstated_prior_from_accepting_everything(spark):
     draw = np.random.default_rng(0)
     points = np.append(draw.normal(0, 1, 1000), draw.normal(12, 1, 1000))
     rows = [([float(point)], place < 300) for place, point in enumerate(points)]
-    model = fit_positive_unlabelled(local_table(spark, rows, "features array<double>, positive boolean"), np.zeros(1), 0.52)
+    model = fit_positive_unlabelled(
+        local_table(spark, rows, "features array<double>, positive boolean"), np.zeros(1), 0.52
+    )
     good, bad = model.probability(np.array([[0.0], [12.0]]))
     assert 0.9 < good < 0.9999 and bad < 0.5
 
