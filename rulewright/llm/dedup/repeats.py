@@ -72,7 +72,9 @@ def find_repeats(
     return found.withColumns({name: F.col(results)[name] for name in StructType.fromDDL(_RESULTS).names}).drop(results)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 100, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The documents without the whole characters that `find_repeats` removes.
 
     A document goes if only white space is left of it. One without repeats stays as it is, even if empty or null.
@@ -186,7 +188,8 @@ class _Job:
         n_rows = texts.row_at(spans["end"] - 1) - first_rows + 1
         rows, spans = ranges(first_rows, n_rows), np.repeat(spans, n_rows)
         rows, spans = rows[texts.sizes[rows] > 0], spans[texts.sizes[rows] > 0]
-        starts, ends = np.maximum(spans["start"], texts.offsets[rows]), np.minimum(spans["end"], texts.offsets[rows + 1])
+        starts = np.maximum(spans["start"], texts.offsets[rows])
+        ends = np.minimum(spans["end"], texts.offsets[rows + 1])
         if self.whole_characters:
             continues = np.append(texts.data & 0xC0 == 0x80, False)
             continues[texts.offsets] = False

@@ -70,11 +70,13 @@ def nearest_codes(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
         query, row, distance = MultiIndex(_segments(shard["code"], width)).nearest(_segments(block["code"], width), k)
-        return pa.table({"query_id": block["id"].take(query), "neighbour_id": shard["id"].take(row), "distance": distance})
+        return pa.table(
+            {"query_id": block["id"].take(query), "neighbour_id": shard["id"].take(row), "distance": distance}
+        )
 
     def tiled(table: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        numbers = f"int(pmod(xxhash64(id), {own_count})) AS {own}", f"explode(sequence(0, {other_count - 1})) AS {other}"
-        return table.selectExpr("*", *numbers).groupBy("shard", "block")
+        dealt = table.selectExpr("*", f"int(pmod(xxhash64(id), {own_count})) AS {own}")
+        return dealt.selectExpr("*", f"explode(sequence(0, {other_count - 1})) AS {other}").groupBy("shard", "block")
 
     tiles = tiled(indexed, "shard", shards, "block", blocks).cogroup(tiled(asked, "block", blocks, "shard", shards))
     found = tiles.applyInArrow(search, "query_id bigint, neighbour_id bigint, distance int")

@@ -37,7 +37,9 @@ def interleave_shards(
     shuffled, total = _numbered(rows, ["source", "draw", "tie"])
     sources = shuffled.groupBy("source").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     fraction = (F.col("position") - F.col("first") + random_draw(["source"], seed)) / F.col("size")
-    ranked = attach(shuffled, sources, ["source"]).select("row", fraction.alias("fraction"), F.col("position").alias("tie"))
+    ranked = attach(shuffled, sources, ["source"]).select(
+        "row", fraction.alias("fraction"), F.col("position").alias("tie")
+    )
     interleaved, _ = _numbered(ranked, ["fraction", "tie"])
 
     shard = f"position * {shards} div {max(total, 1)}"
@@ -57,7 +59,9 @@ def _numbered(rows: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
     """The rows with their `position` from 0 in a total order, and how many there are."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The checkpoint pins these numbers, so that recomputing a later step cannot change them.
-    ranges = materialize(ranges.withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    ranges = materialize(
+        ranges.withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
     parts = materialize(ranges.groupBy("part").agg(F.count("*").alias("size"), F.min("serial").alias("first")))
     # The window and the broadcast hold one row per partition.
     shift = F.sum("size").over(Window.orderBy("part")) - F.col("size") - F.col("first")

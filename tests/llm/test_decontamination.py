@@ -12,7 +12,9 @@ from tests.llm.corpora import ODD_TEXTS, prose, untouched, with_clashing_columns
 BENCHMARK = "item_id bigint, text string"
 
 
-@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4), min_size=1))
+@given(
+    st.lists(st.integers(1, 3), max_size=200), st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4), min_size=1)
+)
 @settings(max_examples=200, deadline=None)
 def test_the_index_locates_every_occurrence(text, phrases):
     padded = np.array([[0] * (4 - len(phrase)) + phrase for phrase in phrases])
@@ -33,8 +35,12 @@ def test_findings_equal_the_brute_force(spark, documents, monkeypatch, part_byte
     def part(first, end):
         return " ".join(words[first:end])
 
-    items = [(1, part(0, 25)), (10, part(10, 30)), (1, part(28, 40)), (None, part(0, 10)), (3, None), (4, "?!"), *short_items]
-    texts = [part(0, 40), f"x {part(3, 12)} y", f"x, {part(3, 13).title().replace(' ', ' -- ')}! y", part(0, 5), part(5, 10)]
+    items = [
+        (1, part(0, 25)), (10, part(10, 30)), (1, part(28, 40)), (None, part(0, 10)), (3, None), (4, "?!"), *short_items
+    ]
+    texts = [
+        part(0, 40), f"x {part(3, 12)} y", f"x, {part(3, 13).title().replace(' ', ' -- ')}! y", part(0, 5), part(5, 10)
+    ]
     texts += [f"{prose(1, 400_000)} {part(12, 24)} short ITEM {prose(2, 9)} {part(30, 40)}", *ODD_TEXTS]
     rows = [*enumerate(texts), (None, part(0, 11)), (0, texts[0])]
     docs = with_clashing_columns(documents(rows), "n_hit", "item_ids", "rest")

@@ -41,7 +41,8 @@ def test_shards_blocks_and_a_hot_code(spark, monkeypatch):
 
 
 def test_few_rows_short_codes_and_empty_tables(spark):
-    some, none = local_table(spark, [(1, b"\x01"), (2, b"\x01\x03\x01"), (3, b"")], CODES), local_table(spark, [], CODES)
+    some = local_table(spark, [(1, b"\x01"), (2, b"\x01\x03\x01"), (3, b"")], CODES)
+    none = local_table(spark, [], CODES)
     found = hamming.nearest_codes(some, some.where("vec_id = 1"), 5)
     assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 1), (1, 2, 3, 3), (1, 3, 1, 2)]
     assert hamming.nearest_codes(none, some).collect() == hamming.nearest_codes(some, none).collect() == []

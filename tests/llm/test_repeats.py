@@ -18,7 +18,9 @@ def check(found, rows, length):
     assert all(row.n_bytes == len(utf8(row.text)) == row.n_removed + len(row.kept_bytes) for row in found)
 
 
-@given(st.lists(st.lists(st.sampled_from([b"a", b"\0", b"abab", b"aaaaaaa", b"cab"])).map(b"".join)), st.integers(4, 40))
+@given(
+    st.lists(st.lists(st.sampled_from([b"a", b"\0", b"abab", b"aaaaaaa", b"cab"])).map(b"".join)), st.integers(4, 40)
+)
 @settings(max_examples=300, deadline=None)
 def test_dictionary_and_parse_give_the_order_of_all_suffixes(texts, depth):
     parser, block = Parser(depth), TextBlock.of(texts)
@@ -38,7 +40,9 @@ def test_copies_edits_and_odd_rows(documents, monkeypatch):
     found = repeats.find_repeats(with_clashing_columns(documents(rows[::-1]), "n_bytes", "shard")).collect()
     check(found, rows, 100)
     assert untouched(found)
-    assert [row.n_removed for row in sorted(found, key=lambda row: row.doc_id or 0) if row.doc_id in (2, 3, 6)] == [0, 100, 0]
+    assert [
+        row.n_removed for row in sorted(found, key=lambda row: row.doc_id or 0) if row.doc_id in (2, 3, 6)
+    ] == [0, 100, 0]
 
 
 def test_spans_of_neighbouring_documents_stay_apart(documents):

@@ -39,7 +39,9 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(corpus):
 
 
 def test_odd_rows_and_more_shards_than_rows(spark):
-    docs = with_clashing_columns(local_table(spark, [(1, "a"), (1, "a"), (None, None)], SOURCED), "shard", "place", "tie")
+    docs = with_clashing_columns(
+        local_table(spark, [(1, "a"), (1, "a"), (None, None)], SOURCED), "shard", "place", "tie"
+    )
     rows = interleave_shards(docs, 5).collect()
     assert len({row.shard for row in rows}) == 3 and {row.slot for row in rows} == {0} and untouched(rows)
     assert interleave_shards(local_table(spark, [], SOURCED), 5).collect() == []

@@ -36,7 +36,9 @@ def plane_file(sequences, layout, largest_id):
     return file
 
 
-@given(st.lists(st.lists(st.integers(0, 2**32 - 1), max_size=20), max_size=6), st.integers(1, 19), st.sampled_from([1, 8]))
+@given(
+    st.lists(st.lists(st.integers(0, 2**32 - 1), max_size=20), max_size=6), st.integers(1, 19), st.sampled_from([1, 8])
+)
 @settings(deadline=None)
 def test_any_document_is_read_back_through_the_indexes(sequences, block_ids, plane_bits):
     reader = PlaneReader(plane_file(sequences, PlaneLayout(block_ids, plane_bits), 2**32 - 1))
