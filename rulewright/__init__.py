@@ -1,5 +1,6 @@
 """Profile tables on Spark, recommend data-quality rules for their columns, and check data against them."""
 
+from rulewright.operators.labelling.votes import Voter
 from rulewright.operators.learning.recommender import Recommender
 from rulewright.operators.profiling.metrics import METRICS, Metric, share_of
 from rulewright.operators.profiling.profiler import profile_table
@@ -19,6 +20,7 @@ __all__ = [
     "Recommender",
     "RowRules",
     "Store",
+    "Voter",
     "check_table",
     "profile_table",
     "quarantine",

@@ -109,8 +109,8 @@ def _supported(members: DataFrame, cluster_rules: DataFrame, voters: Sequence[Vo
 def cluster_votes(members: DataFrame, cluster_rules: DataFrame, voters: Sequence[Voter] = VOTERS) -> DataFrame:
     """One row per vote: a column, a rule type, and the `clusterer` and `band` of the voter that fires."""
     bands = array_of(f"IF({voter.takes}, {quote_text(voter.band)}, NULL)" for voter in voters)
-    supported = _supported(members, cluster_rules, voters)
-    return supported.selectExpr(*COLUMN_KEY, "clusterer", "rule_type", f"explode({bands}) AS band").where("band IS NOT NULL")
+    votes = _supported(members, cluster_rules, voters).selectExpr("* EXCEPT (confidence)", f"explode({bands}) AS band")
+    return votes.where("band IS NOT NULL")
 
 
 def vote_matrix(

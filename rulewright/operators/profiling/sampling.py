@@ -29,7 +29,9 @@ def sample_rows(
     row = F.struct("*").alias("row")
     if key:
         schema = source_columns(table.schema)
-        candidates = table.select(row, *(F.expr(f"{schema[name].value} AS key_{place}") for place, name in enumerate(key)))
+        candidates = table.select(
+            row, *(F.expr(f"{schema[name].value} AS key_{place}") for place, name in enumerate(key))
+        )
     else:
         candidates = _oversample(table.select(row), limit, seed)
     return random_order(candidates, candidates.columns[1:], limit=limit, seed=seed).select("row.*")

@@ -9,7 +9,15 @@ from rulewright.functions import moments
 from rulewright.functions.sql import is_one_of, switch
 from rulewright.operators.common.anchors import with_anchors
 from rulewright.operators.common.lookup import Lookup, attach, join_on
-from rulewright.operators.profiling.cells import PRESENT, SHAPE, VALUE, attach_to_cells, count_values, keys_of, text_form
+from rulewright.operators.profiling.cells import (
+    PRESENT,
+    SHAPE,
+    VALUE,
+    attach_to_cells,
+    count_values,
+    keys_of,
+    text_form,
+)
 from rulewright.operators.rules.catalog import BAND, band_error, vet_rules
 from rulewright.operators.rules.fitting import ANCHORED_RULES, RULE_AGGREGATES, top_values
 from rulewright.sources.scratch import materialize
@@ -150,7 +158,8 @@ def with_evidence_size(results: DataFrame, counts: DataFrame, size: int = EVIDEN
         CASE WHEN rule_type = 'values_are_unique' THEN repeats
              WHEN {is_one_of("rule_type", AGGREGATE_RULES)} THEN 1
              ELSE violation_count END"""
-    return join_on(results, repeats, keys).withColumn("sample_rows", F.expr(f"int(least({rows}, {size}))")).drop("repeats")
+    sample_rows = f"int(least({rows}, {size})) AS sample_rows"
+    return join_on(results, repeats, keys).selectExpr("* EXCEPT (repeats)", sample_rows)
 
 
 def unseen_values(counts: DataFrame, domains: DataFrame) -> DataFrame:

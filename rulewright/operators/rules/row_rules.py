@@ -107,7 +107,9 @@ class RowRules:
         violations = self.flag(table).select(F.explode_outer(routing_columns(table.schema)[0]).alias("rule_id"), row)
         order = [F.col("row")[name] for name in order_by] or [F.xxhash64(F.col("row").cast("string"))]
         first = top_per_group(violations.where("rule_id IS NOT NULL"), ["rule_id"], order, size)
-        return first.select(*(F.col(name).alias(unused_name(name, table.columns)) for name in ("rule_id", "place")), "row.*")
+        return first.select(
+            *(F.col(name).alias(unused_name(name, table.columns)) for name in ("rule_id", "place")), "row.*"
+        )
 
     def estimate_error_rates(self, table: DataFrame, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
         """Error rates on one random sample of `sample_rows` rows; `row_count` is the whole table's."""

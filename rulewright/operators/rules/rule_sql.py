@@ -153,7 +153,9 @@ def _middle_values(measures: str) -> str:
             f"SELECT bucket AS chosen, sum(n) AS size, {before} + sum(sum(n)) OVER (ORDER BY bucket) - sum(n) AS below,"
             f" {total} AS total FROM (SELECT *, {bucket} AS bucket FROM {source}) GROUP BY bucket"
         )
-        steps.append(f"step_{number} AS (SELECT * FROM ({ranked}) WHERE total BETWEEN 2 * below AND 2 * (below + size))")
+        steps.append(
+            f"step_{number} AS (SELECT * FROM ({ranked}) WHERE total BETWEEN 2 * below AND 2 * (below + size))"
+        )
         source = f"(SELECT /*+ BROADCAST(step_{number}) */ * FROM counts JOIN step_{number} ON {bucket} = chosen)"
         before, total = "min(min(below)) OVER ()", "max(total)"
     return f"(WITH {', '.join(steps)} SELECT chosen AS m FROM step_{len(buckets)})"
@@ -167,7 +169,10 @@ def _aggregate_texts(band: float) -> dict[str, tuple[str, str, str]]:
         rule_type: (
             f"/* the aggregate differs from {{rho_sql}} by more than {band:.0%} */",
             f"SELECT {band_error(actual, '{rho_sql}', band)} AS error_rate FROM {source}",
-            f"SELECT '{rule_type}' AS check_type, {{rho_sql}} AS expected_value, {actual} AS actual_value FROM {source}",
+            (
+                f"SELECT '{rule_type}' AS check_type, {{rho_sql}} AS expected_value,"
+                f" {actual} AS actual_value FROM {source}"
+            ),
         )
         for rule_type, (actual, source) in aggregates.items()
     }

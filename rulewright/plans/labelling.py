@@ -34,7 +34,9 @@ def carry_over_map(old_members: DataFrame, cluster_rules: DataFrame, new_members
     unmapped = store.table("unmapped_clusters").replace(clusters.where("NOT mapped").drop("mapped"))
     without_rules, unknown = unmapped.selectExpr("count(*)", "count_if(shared_count = 0)").first()
     if without_rules:
-        log.warning("%d new clusters get no rule type; %d of them share no member with an old one", without_rules, unknown)
+        log.warning(
+            "%d new clusters get no rule type; %d of them share no member with an old one", without_rules, unknown
+        )
     store.table("cluster_rules").replace(evidence.where("carried").select(*CLUSTER_KEY, "rule_type"))
     return evidence
 

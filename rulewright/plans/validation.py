@@ -142,5 +142,7 @@ def export_and_run(table: DataFrame, view: str, rules: DataFrame, store: Store)
     nothing = local_table(spark, [], "rule_id bigint, error_rate double, sample_rows int")
     queries = batched(exported.sortWithinPartitions("column_name").toLocalIterator(), _RULES_PER_QUERY)
     # Only the statements of one wave of queries are held at a time.
-    outcomes = [outcome for wave in batched(queries, MAX_CONCURRENT_JOBS) for outcome in map_concurrently(spark, run, wave)]
+    outcomes = [
+        outcome for wave in batched(queries, MAX_CONCURRENT_JOBS) for outcome in map_concurrently(spark, run, wave)
+    ]
     return exported.join(reduce(DataFrame.unionByName, outcomes, nothing), "rule_id")

@@ -40,7 +40,8 @@ def read_csv(
     # Spark nulls every field that equals the null marker, so the marker must be one that no file holds.
     settings = {**DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, **options}
     # Field counts are only checked while the parser sees all fields.
-    records = spark.read.schema(schema).options(**settings, columnNameOfCorruptRecord=_BROKEN, columnPruning=False).csv(folder)
+    settings |= {"columnPruning": False, "columnNameOfCorruptRecord": _BROKEN}
+    records = spark.read.schema(schema).options(**settings).csv(folder)
     broken = F.col(_BROKEN)
     # Spark refuses a scan of nothing but the broken text, so this true condition reads a field as well.
     reads_a_field = F.expr(f"coalesce(length({quote_name(columns[0])}), 0) >= 0")

@@ -54,7 +54,9 @@ class StoredTable:
         columns = ", ".join(map(quote_name, [*versions.values()][-1].names))
         # A partitioned write of no rows leaves no file that SQL could take a schema from.
         filled = [scan for scan, version in zip(scans, versions.items()) if self._scan(*version).inputFiles()]
-        numbered = (f"SELECT {columns}, {number} AS _version FROM {scan}" for number, scan in enumerate(filled or scans))
+        numbered = (
+            f"SELECT {columns}, {number} AS _version FROM {scan}" for number, scan in enumerate(filled or scans)
+        )
         age = f"rank() OVER (PARTITION BY {', '.join(map(quote_name, keys))} ORDER BY _version DESC)"
         return f"(SELECT {columns} FROM (SELECT *, {age} AS _age FROM ({' UNION ALL '.join(numbered)})) WHERE _age = 1)"
 
@@ -86,7 +88,9 @@ class StoredTable:
 
     def _described_versions(self) -> tuple[dict[str, StructType], list[str]]:
         """The schema of each live version by its folder, and the keys by which later ones replace rows."""
-        markers = {folder: json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}")) for folder in self._live_versions()}
+        markers = {
+            folder: json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}")) for folder in self._live_versions()
+        }
         if not markers:
             raise FileNotFoundError(f"no finished table in {self.path}")
         schemas = {folder: StructType.fromJson(marker["schema"]) for folder, marker in markers.items()}

@@ -368,8 +368,9 @@ def dbscan(points: dict, radius_squared: float, min_neighbours: int) -> dict:
 
 def assignments(members):
     return {
-        (row["table_name"], row["column_name"], row["clusterer"]): {**row, "cluster": (row["clusterer"], name[1], int(name[2]))}
+        (row["table_name"], row["column_name"], clusterer): {**row, "cluster": (clusterer, name[1], int(name[2]))}
         for row in members
+        for clusterer in [row["clusterer"]]
         if (name := re.fullmatch(r"([a-z]+)_(-?[0-9]{1,9})", row["cluster_name"] or ""))
     }
 
@@ -381,13 +382,12 @@ def fires(assignment, cluster_map, rule_type, least, below=math.inf):
 
 
 def carried_over(old, cluster_map, new):
-    """By new cluster and rule type: its members, those with an old cluster, and those whose old cluster has the type."""
-    clusters = {}
+    """By new cluster and rule type: its members, those with an old cluster, and those whose old one has the type."""
+    counts = {}
     for member, assignment in new.items():
-        clusters.setdefault(assignment["cluster"], []).append(old.get(member))
-    return {
-        (*cluster, rule_type): (len(members), len(shared), sum((*one["cluster"], rule_type) in cluster_map for one in shared))
-        for cluster, members in clusters.items()
-        for shared in [list(filter(None, members))]
-        for rule_type in RULE_TYPES
-    }
+        for rule_type in RULE_TYPES:
+            key = (*assignment["cluster"], rule_type)
+            supports = member in old and (*old[member]["cluster"], rule_type) in cluster_map
+            members, shared, support = counts.get(key, (0, 0, 0))
+            counts[key] = members + 1, shared + (member in old), support + supports
+    return counts

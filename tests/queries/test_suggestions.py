@@ -73,7 +73,8 @@ def test_lake_suggestions_come_with_sql_that_gives_what_they_say(spark, samples)
         assert spark.sql(rule["sample_sql"]).count() == rule["sample_rows"]
         if rule_type in ROW_RULES:
             cells = len(samples.lake[rule["table_name"], rule["column_name"]])
-            assert spark.table("lake_cells").where(rule["violation_condition_sql"]).count() == round(rule["error_rate"] * cells)
+            violating = spark.table("lake_cells").where(rule["violation_condition_sql"])
+            assert violating.count() == round(rule["error_rate"] * cells)
     assert all(rule.pop(name) for rule in rules for name in SQL_COLUMNS)
     assert_same_rows(rules, samples.per_lake_column(described), *RULE_KEY)
 
