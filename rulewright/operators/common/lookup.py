@@ -6,7 +6,7 @@ from copy import copy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulewright.sources.scratch import materialize, materialize_counting
+from rulewright.sources.scratch import materialize, materialize_observing
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -32,8 +32,8 @@ class Lookup:
     def __init__(self, facts: DataFrame, keys: Sequence[str], *, counting: str = "false"):
         """`counted` will be the number of facts that meet the condition `counting`."""
         row_bytes = f"octet_length({_ROW_AS_TEXT}) + {_BYTES_PER_FIELD * len(facts.columns)}"
-        self.facts, (self.size_bytes, self.counted) = materialize_counting(facts, row_bytes, f"int({counting})")
-        self.keys = list(keys)
+        self.facts, seen = materialize_observing(facts, size=f"sum({row_bytes})", counted=f"count_if({counting})")
+        self.keys, self.size_bytes, self.counted = list(keys), seen["size"] or 0, seen["counted"]
 
     @property
     def is_broadcast(self) -> bool:

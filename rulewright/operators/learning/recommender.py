@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rulewright.functions.sql import array_of, quote_name, text_array
 from rulewright.operators.learning.trees import Tree, margin_of, sigmoid, to_matrix
 from rulewright.operators.profiling.metrics import METRIC_NAMES
+from rulewright.sources.scratch import materialize_observing
 from rulewright.sources.tables import local_table
 from rulewright.vocabulary import COLUMN_KEY, RULE_TYPES
 
@@ -45,8 +46,8 @@ class Recommender:
     @classmethod
     def load(cls, trees: DataFrame, features: Sequence[str] = METRIC_NAMES) -> "Recommender":
         """Read a model table, checking its size and that it names only these `features` and known rule types."""
-        leaves = trees.selectExpr("coalesce(sum(size(leaf_value)), 0)").first()[0]
-        if leaves > MAX_MODEL_LEAVES:
+        trees, seen = materialize_observing(trees, leaves="coalesce(sum(size(leaf_value)), 0)")
+        if (leaves := seen["leaves"]) > MAX_MODEL_LEAVES:
             raise ValueError(f"the model has {leaves} leaves; at most {MAX_MODEL_LEAVES} can be sent to tasks")
         stored = sorted(trees.toArrow().to_pylist(), key=lambda tree: tree["tree_id"])
         unknown = {name for tree in stored for name in tree["split_feature"]} - set(features)

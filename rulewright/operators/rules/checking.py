@@ -1,5 +1,6 @@
 """Checking counts against any number of rules. Rules stay a table and meet the values in joins."""
 
+from collections.abc import Set
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -46,15 +47,15 @@ def count_ruled_values(cells: DataFrame, rules: DataFrame) -> DataFrame:
     return count_values(needed.drop("reads_text"))
 
 
-def check_counts(counts: DataFrame, rules: DataFrame, band: float = BAND) -> DataFrame:
+def check_counts(
+    counts: DataFrame, rules: DataFrame, band: float = BAND, rule_types: Set[str] = frozenset(RULE_TYPES)
+) -> DataFrame:
     """Check rules on materialized counts, separately for each slice that the counts are keyed by.
 
     Adds `problem` (see `vet_rules`), `row_count`, a row rule's `violation_count`, an aggregate's
-    `actual_value`, and `error_rate`.
+    `actual_value`, and `error_rate`. If the rules have only some `rule_types`, the others' work is skipped.
     """
     keys = keys_of(counts)
-    known = rules.where(is_one_of("rule_type", RULE_TYPES)).select("rule_type").distinct()
-    rule_types = {rule_type for (rule_type,) in known.collect()}
     results = vet_rules(join_on(rules, _statistics(counts, rule_types), _shared_keys(counts, rules), "left"))
     if rule_types.isdisjoint(ROW_RULES):
         results = results.withColumn("violation_count", F.lit(0))
@@ -75,7 +76,7 @@ def check_counts(counts: DataFrame, rules: DataFrame, band: float = BAND) -> Dat
     )
 
 
-def _statistics(counts: DataFrame, rule_types: set[str]) -> DataFrame:
+def _statistics(counts: DataFrame, rule_types: Set[str]) -> DataFrame:
     """Per column: its kind, its counts, and the aggregates that `rule_types` check, each under that name."""
     keys = keys_of(counts)
     aggregates = {name: sql if name in rule_types else "double(NULL)" for name, sql in RULE_AGGREGATES.items()}

@@ -17,7 +17,7 @@ from rulewright.operators.profiling.cells import count_table, to_cells
 from rulewright.operators.rules.catalog import BAND, HAS_LARGE_SET, band_error
 from rulewright.operators.rules.checking import check_counts
 from rulewright.operators.rules.rule_sql import bind_to_schema, one_pass_aggregates, violating_share
-from rulewright.sources.scratch import materialize
+from rulewright.sources.scratch import materialize, materialize_observing
 from rulewright.sources.tables import spread
 from rulewright.vocabulary import VALUE_RULES
 
@@ -44,12 +44,22 @@ class TableCheck:
         self._table, self._by, self._band = table, by, band
         described = list(dict.fromkeys([*rules.columns, "rule_id"]))
         bound = bind_to_schema(rules, table.drop(*by).schema)
-        compiled = materialize(bound.selectExpr(*described, "problem", *_COMPILED, f"{_NEEDS_COUNTS} AS needs_counts"))
+        # The schema and the rule types bound what is observed.
+        compiled, seen = materialize_observing(
+            bound.selectExpr(*described, "problem", *_COMPILED, f"{_NEEDS_COUNTS} AS needs_counts"),
+            pairs="collect_set(IF(problem IS NULL, array(column_name, rule_type, string(needs_counts)), NULL))",
+        )
         usable = compiled.where("problem IS NULL")
         scanned = usable.where("NOT needs_counts").select("rule_id", "rule_type", *_COMPILED).take(MAX_SCAN_RULES + 1)
         self._rules = compiled.select(*described, "problem")
         self._scanned = scanned if len(scanned) <= MAX_SCAN_RULES else []
         self._counted = (usable.where("needs_counts") if self._scanned else usable).select(*described)
+        pairs = [
+            (name, rule_type) for name, rule_type, needed in seen["pairs"] if needed == "true" or not self._scanned
+        ]
+        self._counted_types = {rule_type for _, rule_type in pairs}
+        self._counted_columns = sorted({name for name, _ in pairs})
+        self._compared_columns = {name for name, rule_type in pairs if rule_type in VALUE_RULES}
 
     def results(self) -> DataFrame:
         outcomes = self._by_scan() if self._scanned else self._by_counts()
@@ -63,17 +73,11 @@ class TableCheck:
         schema = source_columns(self._table.schema)
         lengths = {
             name: F.expr(schema[name].measure)
-            for name, is_compared in self._counted_columns.items()
-            if schema[name].kind == "string" and not is_compared
+            for name in self._counted_columns
+            if schema[name].kind == "string" and name not in self._compared_columns
         }
         reduced = self._table.withColumns(lengths)
-        return materialize(count_table(reduced, by=self._by, columns=sorted(self._counted_columns)))
-
-    @cached_property
-    def _counted_columns(self) -> dict[str, bool]:
-        """The columns to count, and whether a rule compares their values."""
-        is_compared = F.bool_or(F.col("rule_type").isin(*VALUE_RULES))
-        return dict(self._counted.groupBy("column_name").agg(is_compared).collect())
+        return materialize(count_table(reduced, by=self._by, columns=self._counted_columns))
 
     def _by_scan(self) -> DataFrame:
         outcomes = array_of(map(self._outcome, self._scanned))
@@ -93,7 +97,7 @@ class TableCheck:
         return struct_of(rule_id=f"{rule.rule_id}L", actual_value=actual, error_rate=rate)
 
     def _by_counts(self) -> DataFrame:
-        checked = check_counts(self.counts, self._counted, self._band)
+        checked = check_counts(self.counts, self._counted, self._band, self._counted_types)
         return checked.select(*self._by, "row_count", "rule_id", "actual_value", "error_rate")
 
 

@@ -17,8 +17,9 @@ from rulewright.operators.rules.catalog import MAX_LISTED_VALUES, PARAMETERS, RU
 from rulewright.operators.rules.checking import check_counts, with_evidence_size
 from rulewright.operators.rules.fitting import fit_selected, value_domains, with_set_size
 from rulewright.operators.rules.rule_sql import SQL_COLUMNS, export_lake_sql, export_sql
-from rulewright.sources.scratch import materialize, materialize_counting, write_out
+from rulewright.sources.scratch import materialize, materialize_observing, write_out
 from rulewright.sources.store import Store, StoredTable
+from rulewright.vocabulary import RULE_TYPES
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +36,15 @@ def recommend(
     An empty table gets no rules.
     """
     selected = materialize(select_rules(profile_counts(counts, metrics).where("row_count > 0"), model, threshold))
-    rules, (failures,) = materialize_counting(fit_selected(counts, selected), "int(NOT fitted)")
-    if failures:
-        unfitted = rules.where("NOT fitted").groupBy("rule_type").agg(F.count("*"), F.min("column_name"))
-        for rule_type in unfitted.collect():
-            log.warning("%s cannot be fitted to %d of its recommended columns, such as %s", *rule_type)
+    unfitted = {
+        rule_type: f"IF(rule_type = '{rule_type}' AND NOT fitted, column_name, NULL)" for rule_type in RULE_TYPES
+    }
+    tallies = {rule_type: f"struct(count({column}), min({column}))" for rule_type, column in unfitted.items()}
+    rules, failures = materialize_observing(fit_selected(counts, selected), **tallies)
+    for rule_type, tally in failures.items():
+        columns, example = tally.values()
+        if columns:
+            log.warning("%s cannot be fitted to %d of its recommended columns, such as %s", rule_type, columns, example)
     return rules.where("fitted").drop("fitted")
 
 

@@ -84,7 +84,8 @@ def aggregate_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected against actual for every stored mean, sum, median and deviation rule."""
     data = Dataset(spark, data_dir)
     rules = data.table("rule_catalog").where(is_one_of("rule_type", AGGREGATE_RULES))
-    results = checking.check_counts(write_out(checking.count_ruled_values(data.all_cells(), rules)), rules)
+    counts = write_out(checking.count_ruled_values(data.all_cells(), rules))
+    results = checking.check_counts(counts, rules, rule_types=set(AGGREGATE_RULES))
     return with_band(results.where("problem IS NULL")).selectExpr(
         "rule_id",
         "rule_type AS check_type",

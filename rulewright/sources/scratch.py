@@ -1,11 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulewright.functions.sql import struct_of
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
@@ -31,14 +34,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_counting(frame: DataFrame, *totals: str) -> tuple[DataFrame, list[int]]:
-    """`materialize`, and the sums of some integer SQL expressions, which are taken on the way without a job."""
-    sums = (F.expr(f"coalesce(sum({total}), 0) AS total_{place}") for place, total in enumerate(totals))
-    observed = frame.observe("totals", *sums)
+def materialize_observing(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of some small SQL aggregates, which are taken on the way without a job."""
+    values = F.to_json(F.expr(struct_of(**aggregates)), {"ignoreNullFields": "false"})
+    observed = frame.observe("aggregates", values.alias("values"))
     stored = materialize(observed)
     # An `Observation` would wait for a listener event, and a busy application drops those.
-    row = observed._jdf.queryExecution().observedMetrics().apply("totals")
-    return stored, [row.getLong(place) for place in range(len(totals))]
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("aggregates").getString(0))
 
 
 def write_out(frame: DataFrame) -> DataFrame:
