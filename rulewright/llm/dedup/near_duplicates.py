@@ -149,7 +149,9 @@ def _join_blocks(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
     counts = _blocks("component != largest").alias("open"), _blocks("component = largest").alias("closed")
     nodes = attach(nodes, nodes.groupBy("neighbourhood").agg(*counts).where("open > 0"), ["neighbourhood"])
     block = "IF(component = largest, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open))"
-    others = "sequence(0L, IF(component = largest, open, open + closed) - 1)"
+    partners = "sequence(0L, IF(component = largest, open, open + closed) - 1)"
+    # A tile also joins each of its blocks with itself, so only a lone block needs one of its own.
+    others = f"IF(open + closed = 1, array(block), array_remove({partners}, block))"
     tiles = f"transform({others}, other -> xxhash64(neighbourhood, least(block, other), greatest(block, other)))"
     return _join_tiles(nodes.withColumn("block", F.expr(block)), tiles, "component", scheme)
 

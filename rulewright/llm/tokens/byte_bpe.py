@@ -17,6 +17,9 @@ from rulewright.llm.common.texts import Results, TextBlock, annotate, named, val
 from rulewright.llm.tokens.ids import ID, PieceCache, Tokens, id_type
 from rulewright.llm.tokens.pretokenize import split_pieces
 
+# Merging in bulk is cheap, so only the commonest pieces are worth remembering.
+CACHE_BYTES = 16 * 1024 * 1024
+
 # Pieces up to this length merge side by side as rows of a matrix; longer ones use a heap each.
 _MATRIX_BYTES = 48
 _NO_MERGE = np.iinfo(np.int32).max
@@ -57,7 +60,7 @@ class ByteBpe:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._merge)
+        return PieceCache(self._merge, CACHE_BYTES)
 
     @cached_property
     def _tokens(self) -> pa.Array:

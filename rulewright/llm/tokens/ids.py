@@ -6,13 +6,13 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rulewright.llm.common.arrays import lists_of, offsets_of
 from rulewright.llm.common.texts import TextBlock
 
 ID = np.dtype("<u4")
 
-CACHE_BYTES = 96 * 1024 * 1024
 _BYTES_PER_ENTRY = 110
 _KEPT_SHARE = 0.7
 
@@ -64,23 +64,29 @@ class Encoder(Protocol):
 
 
 class PieceCache:
-    """Remembers the ids of pieces within `CACHE_BYTES`. Common pieces show up first, so it forgets the latest."""
+    """Remembers the ids of pieces within `capacity` bytes. Common pieces show up first, so it forgets the latest."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Tokens]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], Tokens], capacity: int):
+        self._encode, self._capacity = encode, capacity
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
     def encode(self, vocabulary: TextBlock, codes: np.ndarray, offsets: np.ndarray) -> Tokens:
         """The ids of texts whose pieces, from `offsets` on, are given as `codes` into a `vocabulary`."""
-        known, pieces = self._known, vocabulary.to_list()
-        if self._bytes > CACHE_BYTES:
-            while self._bytes > CACHE_BYTES * _KEPT_SHARE:
-                self._bytes -= sum(map(len, known.popitem())) + _BYTES_PER_ENTRY
-        if missing := [piece for piece in pieces if piece not in known]:
+        pieces = vocabulary.to_arrow()
+        encoded = pa.array([*map(self._known.get, vocabulary.to_list())], pa.large_binary())
+        if encoded.null_count:
+            missing = TextBlock.of(pieces.filter(encoded.is_null())).to_list()
             fresh = self._encode(missing).pack()
-            known.update(zip(missing, fresh.to_list(), strict=True))
-            self._bytes += sum(map(len, missing)) + len(fresh.data) + _BYTES_PER_ENTRY * len(missing)
-        encoded = pa.array([known[piece] for piece in pieces], pa.large_binary())
+            encoded = pc.replace_with_mask(encoded, encoded.is_null(), fresh.to_arrow())
+            self._remember(missing, fresh)
         by_piece = Tokens.unpack(TextBlock.of(encoded.take(codes)))
         return Tokens(by_piece.ids, by_piece.offsets[offsets])
+
+    def _remember(self, pieces: list[bytes], ids: TextBlock) -> None:
+        self._known.update(zip(pieces, ids.to_list(), strict=True))
+        self._bytes += sum(map(len, pieces)) + len(ids.data) + _BYTES_PER_ENTRY * len(pieces)
+        if self._bytes > self._capacity:
+            while self._bytes > self._capacity * _KEPT_SHARE:
+                piece, packed = self._known.popitem()
+                self._bytes -= len(piece) + len(packed) + _BYTES_PER_ENTRY

@@ -12,6 +12,8 @@ from rulewright.llm.common.arrays import offsets_of
 from rulewright.llm.common.texts import NOT_WHITE_SPACE, TextBlock, Words, byte_set
 from rulewright.llm.tokens.ids import ID, PieceCache, Tokens
 
+CACHE_BYTES = 128 * 1024 * 1024
+
 _LETTERS = byte_set(string.ascii_letters.encode())
 _STOP_SIGNS = ".,!?;:"
 _STOPS = byte_set(_STOP_SIGNS.encode())
@@ -55,7 +57,7 @@ class LibraryTokenizer:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_words)
+        return PieceCache(self._encode_words, CACHE_BYTES)
 
     def _encode_whole(self, texts: TextBlock) -> Tokens:
         encode = self._tokenizer.encode

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from rulewright.llm.common.texts import TextBlock
 from rulewright.llm.queries import multilingual_bpe
-from rulewright.llm.tokens import ids
+from rulewright.llm.tokens import byte_bpe
 from rulewright.llm.tokens.byte_bpe import ByteBpe, decode_ids, encode_texts
 from rulewright.llm.tokens.pretokenize import code_point_classes, split_pieces
 from tests.llm.brute_force import SPLIT_PATTERN, library_bpe, utf8
@@ -49,7 +49,7 @@ def test_merges_follow_any_order_of_ranks(tokens, texts):
 
 
 def test_a_full_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(ids, "CACHE_BYTES", 20_000)
+    monkeypatch.setattr(byte_bpe, "CACHE_BYTES", 20_000)
     tokenizer, library = multilingual_bpe(), library_bpe()
     for text in (prose(seed, 100) for seed in range(6)):
         assert sequences(tokenizer.encode(TextBlock.of([text]))) == [library.encode_ordinary(text)]

@@ -107,3 +107,10 @@ def test_long_texts_differ_by_their_last_character(spark):
         for name, texts in columns.items()
     ]
     assert_same_rows(profile_long_text(to_cells(table)), expected, "column_name")
+
+
+def test_nested_values_are_counted_by_digest_with_their_shapes(spark):
+    arrays = [[1, 2], [1, 2], [3, 4], [10, 2], [*range(5000)], [*range(4999), 4998], None]
+    profile = profile_table(local_table(spark, zip(arrays), "numbers array<int>")).first()
+    assert (profile.property_count, profile.unique_values_count, profile.top_value_counts) == (6, 5, 2)
+    assert (profile.unique_pattern_count, profile.top_pattern_counts, profile.bottom_pattern_counts) == (3, 3, 1)
