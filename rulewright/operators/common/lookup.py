@@ -20,6 +20,9 @@ STREAM_SALTS = 16
 
 _ROW_AS_TEXT = "string(struct(*))"
 _BYTES_PER_FIELD = 16
+# The partition tells exact copies of a row apart. Their order plays no part, so a retried task sends
+# each row where it went before.
+_SCATTER = f"xxhash64({_ROW_AS_TEXT}, spark_partition_id())"
 
 
 class Lookup:
@@ -52,7 +55,7 @@ class Lookup:
         return self._salted_stream_join(rows, how) if rows.isStreaming else self._salted_join(rows, how)
 
     def _salted_stream_join(self, rows: DataFrame, how: str) -> DataFrame:
-        scattered = rows.withColumn("_salt", F.expr(f"pmod(hash({_ROW_AS_TEXT}), {STREAM_SALTS})"))
+        scattered = rows.withColumn("_salt", F.expr(f"pmod({_SCATTER}, {STREAM_SALTS})"))
         copied = self.facts.withColumn("_salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
         return join_on(scattered, copied, [*self.keys, "_salt"], how).drop("_salt")
 
@@ -65,9 +68,7 @@ class Lookup:
             marked = join_on(frame, F.broadcast(hot), self.keys, "left")
             return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
 
-        # The salt depends on the row alone, so a retried task sends each row where it went before.
-        # Exact copies therefore stay together, and adaptive execution splits their partition.
-        scattered = salted(rows, f"IF(_salts IS NULL, 0, pmod(xxhash64({_ROW_AS_TEXT}), _salts))")
+        scattered = salted(rows, f"IF(_salts IS NULL, 0, pmod({_SCATTER}, _salts))")
         copied = salted(self.facts, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
         return join_on(scattered, copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

@@ -15,7 +15,7 @@ from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import local_table
 from tests import brute_force
 from tests.odd_table import INF, odd_table, per_column
-from tests.support import assert_same_rows, group, plan_of, rows_of
+from tests.support import assert_same_rows, group, plan_of, rows_of, session_setting
 
 
 @pytest.fixture
@@ -34,6 +34,14 @@ def test_a_salted_join_equals_a_plain_one(spark, nothing_is_small, how):
     assert Counter(salted.collect()) == Counter(lookup.join_on(rows, facts, ["key"], how).collect())
 
 
+def test_exact_copies_of_a_row_are_joined_by_several_tasks(spark, nothing_is_small):
+    copies = materialize(spark.range(3200, numPartitions=32).selectExpr("'hot' AS key"))
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = lookup.attach(copies, local_table(spark, [("hot", 1)], "key string, fact int"), ["key"])
+        per_task = Counter(joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 3200 and max(per_task.values()) < 1600
+
+
 def test_medians_stay_exact_while_brackets_shrink(spark, monkeypatch):
     monkeypatch.setattr(anchors, "MAX_BRACKET_VALUES", 5)
     monkeypatch.setattr(anchors, "HISTOGRAM_BUCKETS", 16)
