@@ -27,6 +27,8 @@ from rulewright.llm.common.arrays import merge_spans, portions, ranges, run_offs
 from rulewright.llm.common.packets import PACKETS, RecordType, deliver
 from rulewright.llm.common.texts import SPANS, TextBlock, named, spans_per_row
 from rulewright.llm.dedup.prefix_free import PHRASE, Parser
+from rulewright.operators.common.lookup import attach
+from rulewright.sources.scratch import write_out
 from rulewright.sources.shipping import ship_library
 
 SHARD_BYTES = 3 * 1024 * 1024
@@ -40,6 +42,7 @@ _MIN_SHARD_BYTES = 128 * 1024
 _BYTES_PER_ROW = 64
 _SORTED_BYTES = 32 * 1024 * 1024
 _NULL_ID = np.iinfo(np.int64).max
+_ROW = ["doc", "draw"]
 
 # Contexts with the same `key` meet. `doc`, `shard` and `start` together are the place in the corpus.
 _OCCURRENCE = [("key", "<u4"), ("doc", "<i8"), ("shard", "<i4"), *PHRASE]
@@ -90,14 +93,11 @@ def _with_results(
 ) -> tuple[DataFrame, str]:
     """The documents with one more column, a struct of `_RESULTS`, and that column's name."""
     ship_library(docs.sparkSession)
-    shards = _shard_count(docs, text_col)
-    job = _Job(parser, ceil(shards / SHARDS_PER_BUCKET), whole_characters)
     names = ["text" if name == text_col else f"column_{place}" for place, name in enumerate(docs.columns)]
     doc = F.coalesce(named(id_col).cast("bigint"), F.lit(_NULL_ID))
     draw = F.shiftrightunsigned(F.xxhash64(doc, named(text_col)), 11)
-    # Shards are ranges of draws, so the order of rows with equal ids does not depend on their number.
-    shard = F.floor(draw / float(2**53) * shards)
-    sharded = docs.select("*", doc, draw, shard).toDF(*names, "doc", "draw", "shard")
+    sharded, shards = _with_shards(docs.select("*", doc, draw).toDF(*names, "doc", "draw"))
+    job = _Job(parser, ceil(shards / SHARDS_PER_BUCKET), whole_characters)
 
     def visit_shards(packets: DataFrame, visit, schema: str | StructType) -> DataFrame:
         rows = sharded.toDF(*sharded.columns).groupBy("shard")
@@ -111,11 +111,25 @@ def _with_results(
     return found.toDF(*docs.columns, results), results
 
 
-def _shard_count(docs: DataFrame, text_col: str) -> int:
-    size = F.coalesce(F.octet_length(named(text_col)), F.lit(0)).cast("bigint") + _BYTES_PER_ROW
-    total = docs.agg(F.sum(size)).first()[0] or 1
-    to_fill_cores = min(4 * docs.sparkSession.sparkContext.defaultParallelism, total // _MIN_SHARD_BYTES)
-    return max(ceil(total / SHARD_BYTES), to_fill_cores)
+def _with_shards(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their `shard`, and the number of shards that their bytes call for."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _BYTES_PER_ROW
+    alike = rows.groupBy(*_ROW).agg(F.sum(size).alias("bytes"), F.max(size).alias("each"))
+    total, most_copied = alike.selectExpr("coalesce(sum(bytes), 1)", "coalesce(max(bytes - each), 0)").first()
+    to_fill_cores = min(4 * rows.sparkSession.sparkContext.defaultParallelism, total // _MIN_SHARD_BYTES)
+    shards = max(ceil(total / SHARD_BYTES), to_fill_cores)
+    # Shards are ranges of draws, so the order of rows with equal ids does not depend on their number.
+    shard = F.floor(F.col("draw") / float(2**53) * shards)
+    if most_copied <= SHARD_BYTES:
+        return rows.withColumn("shard", shard), shards
+
+    # Copies of one row would overfill its shard. All but the first move to later shards, which changes no
+    # result, because the first holds all their strings. Writing pins the numbers that tell them apart.
+    rows = write_out(rows.withColumn("copy", F.monotonically_increasing_id()))
+    firsts = rows.groupBy(*_ROW).agg(F.min("copy").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    moved = F.when(F.col("copy") > F.col("first"), shards + F.pmod(F.xxhash64("copy"), F.lit(shards)))
+    rows = attach(rows, firsts, _ROW, "left").withColumn("shard", moved.otherwise(shard))
+    return rows.drop("copy", "first", "copies"), shards
 
 
 class _Shard:

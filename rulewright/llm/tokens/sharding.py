@@ -33,8 +33,10 @@ def interleave_shards(
         named(source_col).alias("source"),
         F.xxhash64(F.lit(seed), named(id_col)).alias("draw"),
         F.xxhash64(F.lit(seed), F.struct("*").cast("string")).alias("tie"),
+        # Copies of a row are told apart by the partition they come from, so that ranges can split them.
+        F.spark_partition_id().alias("origin"),
     )
-    shuffled, total = _numbered(rows, ["source", "draw", "tie"])
+    shuffled, total = _numbered(rows, ["source", "draw", "tie", "origin"])
     sources = shuffled.groupBy("source").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     fraction = (F.col("position") - F.col("first") + random_draw(["source"], seed)) / F.col("size")
     ranked = attach(shuffled, sources, ["source"]).select(

@@ -68,8 +68,10 @@ def write_token_files(
         system.move(draft, f"{path}/{name}")
         yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
-    order = F.asc_nulls_last("id"), F.xxhash64("text")
     texts = docs.select(named(id_col).cast("bigint").alias("id"), valid_text(text_col).alias("text"))
+    # Copies of a row are told apart by the partition they come from, so that ranges can split them.
+    texts = texts.withColumn("origin", F.spark_partition_id())
+    order = F.asc_nulls_last("id"), F.xxhash64("text"), "origin"
     written = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _WRITTEN)
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")

@@ -56,6 +56,15 @@ def test_a_passage_in_thousands_of_documents(documents, monkeypatch):
     check(repeats.find_repeats(documents(rows), 24).collect(), rows, 24)
 
 
+def test_copies_of_one_row_are_spread_over_shards(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 20_000)
+    passage = prose(0, 40)
+    rows = [(1, passage), *[(2, prose(1, 40) + passage)] * 300, (3, prose(1, 40)), *[(None, "short")] * 900]
+    check(repeats.find_repeats(documents(rows)).collect(), rows, 100)
+    sharded, _ = repeats._with_shards(documents(rows).selectExpr("text", "doc_id AS doc", "0L AS draw"))
+    assert max(size for _, size in sharded.groupBy("shard").count().collect()) < 150
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(documents):
     shared = prose(5, 40)
     rows = [(1, f"é{shared}é"), (2, f"start ©{shared}è end"), (3, f" {shared} "), (4, None), (5, "")]

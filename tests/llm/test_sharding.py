@@ -47,6 +47,12 @@ def test_odd_rows_and_more_shards_than_rows(spark):
     assert interleave_shards(local_table(spark, [], SOURCED), 5).collect() == []
 
 
+def test_every_copy_of_one_row_gets_its_own_slot(spark):
+    copies = spark.range(400, numPartitions=4).selectExpr("1L AS doc_id", "'web' AS source")
+    places = interleave_shards(copies, 8).select("shard", "slot").collect()
+    assert sorted(places) == [(shard, slot) for shard in range(8) for slot in range(50)]
+
+
 def test_written_shards_are_in_slot_order(corpus, tmp_path):
     write_shards(interleave_shards(corpus, 2), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))

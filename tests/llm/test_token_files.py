@@ -15,6 +15,7 @@ from rulewright.llm.tokens.library_tokenizer import LibraryTokenizer
 from rulewright.llm.tokens.plane_format import PlaneLayout, PlaneReader, PlaneWriter
 from rulewright.llm.tokens.token_files import read_token_files, write_token_files
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
+from tests.support import session_setting
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +106,13 @@ def test_starts_run_on_across_files(spark, documents, by_word, tmp_path):
     }
 
 
+def test_copies_of_one_row_are_split_over_files(spark, by_word, tmp_path):
+    copies = spark.range(400, numPartitions=4).selectExpr("1L AS doc_id", "'a b' AS text")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        manifest = write_token_files(copies, str(tmp_path), by_word)
+    assert [entry.n_documents for entry in manifest.collect()] == [100] * 4
+
+
 def test_empty_table_and_unfinished_folder(spark, documents, by_word, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_token_files(spark, str(tmp_path))
