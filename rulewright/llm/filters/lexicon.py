@@ -81,7 +81,8 @@ def learn_lexicon(examples: DataFrame) -> Lexicon:
     by_word = uses.groupBy("word").agg(*(F.count_if(F.expr(test)).alias(cell) for cell, test in cells.items()))
     stems = (f"IF(length(word) > {length}, left(word, {length}) || '{_STEM_MARK}', NULL)" for length in _STEM_LENGTHS)
     terms = by_word.withColumn("term", F.explode(F.expr(f"array(word, {', '.join(stems)})"))).dropna()
-    by_term = terms.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
+    sums = (F.sum(cell).alias(cell) for cell in cells)
+    by_term = terms.groupBy("term").agg(*sums, _is_needlessly_short().alias("short")).where("NOT short")
 
     def tier_without(left_out: int) -> Column:
         other, toxic = ([f"n_{label}_{fold}" for fold in range(FOLDS) if fold != left_out] for label in (0, 1))
@@ -94,6 +95,14 @@ def learn_lexicon(examples: DataFrame) -> Lexicon:
     return Lexicon.of(dict(listed.orderBy(F.desc("uses"), "term").limit(MAX_TERMS).select("term", "tiers").collect()))
 
 
+def _is_needlessly_short() -> Column:
+    """Whether a longer stem has just the same words as `term`, and so the same evidence with fewer false matches."""
+    longer = F.length("term") - len(_STEM_MARK) + 1
+    all_have_one = (longer <= max(_STEM_LENGTHS)) & (F.min(F.length("word")) > longer)
+    following = F.ascii(F.substring("word", longer, F.lit(1)))
+    return all_have_one & (F.min(following) == F.max(following))
+
+
 def _tier(toxic: Column, other: Column, usual: float) -> Column:
     """The tier of a term with so many uses in toxic and other texts, when a share `usual` of all uses is toxic."""
 

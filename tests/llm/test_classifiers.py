@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rulewright.llm.common.texts import TextBlock
 from rulewright.llm.filters import quality, toxicity
-from rulewright.llm.filters.lexicon import FOLDS, MILD, STRONG, Lexicon
+from rulewright.llm.filters.lexicon import FOLDS, MILD, STRONG, Lexicon, learn_lexicon
 from rulewright.llm.filters.positive_unlabelled import fit_positive_unlabelled
 from rulewright.sources.tables import local_table
 from tests.llm.corpora import ODD_TEXTS, prose, untouched, with_clashing_columns
@@ -47,6 +48,14 @@ def test_toxicity_features_of_a_worked_example():
     assert not found[1].any() and found[2].sum() == 1
 
 
+def test_of_stems_with_the_same_evidence_only_the_longest_is_listed(spark):
+    toxic = [(1, doc % FOLDS, ["grelting", f"zork{doc:02d}", "plain"]) for doc in range(50)]
+    other = [(0, doc % FOLDS, ["plain", "calm", "mild"]) for doc in range(500)]
+    lexicon = learn_lexicon(local_table(spark, toxic + other, "label int, fold int, words array<string>"))
+    tiers = lexicon.tiers_of(pa.array(["grelting", "greltings", "zorkish", "great", "zorro", "plain"]))
+    assert tiers[:, FOLDS].tolist() == [STRONG, STRONG, STRONG, 0, 0, 0]
+
+
 def test_toxicity_is_recognised_in_unseen_and_odd_rows(spark, documents, tmp_path):
     rows = [(doc, abusive(doc) if doc % 6 == 0 else prose(doc, 120)) for doc in range(900)]
     labels = [(doc, int(doc % 6 == 0)) for doc in range(600)] + [(None, 1), (1, None), (0, 1), (5000, 1)]
