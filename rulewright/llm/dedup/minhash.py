@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from math import comb
 
 import numpy as np
@@ -14,6 +14,7 @@ from rulewright.llm.common.texts import NOT_WHITE_SPACE, TextBlock, Words
 # A signature keeps 16 bits of each minimum.
 SYMBOL = np.dtype("<u2")
 
+_MAX_CHUNKS, _MAX_CHUNK_SYMBOLS = 64, 8
 _CACHED_SHINGLES = 32_768
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,7 +41,7 @@ class MinHashScheme:
     A signature has `chunks` chunks of `chunk_symbols` symbols. If two signatures differ in at most
     `max_distance` symbols, then by the pigeonhole principle some chunk has at most `chunk_errors` errors.
     Masking every choice of that many symbols in every chunk gives keys of which the two must share one
-    (Norouzi, Punjani and Fleet, CVPR 2012). See `miss_probability` before lowering `percent`.
+    (Norouzi, Punjani and Fleet, CVPR 2012). A lower `percent` needs more chunks; see `for_similarity`.
     """
 
     percent: int = 75
@@ -53,6 +54,15 @@ class MinHashScheme:
         if not (0 < self.percent <= 100 and 0 <= self.chunk_errors < self.chunk_symbols):
             raise ValueError("the similarity is a percentage, and a chunk needs more symbols than errors")
 
+    @classmethod
+    def for_similarity(cls, percent: int, shingle_words: int = 5, miss_probability: float = 2.5e-6) -> "MinHashScheme":
+        """The scheme with the longest chunks, and the fewest of them, that misses a pair no more often than this."""
+        for chunk_symbols, chunks in product(range(_MAX_CHUNK_SYMBOLS, 1, -1), range(1, _MAX_CHUNKS + 1)):
+            scheme = cls(percent, shingle_words, chunks, chunk_symbols)
+            if scheme.miss_probability <= miss_probability:
+                return scheme
+        raise ValueError(f"a similarity of {percent}% needs more than {_MAX_CHUNKS} chunks")
+
     @property
     def symbols(self) -> int:
         return self.chunks * self.chunk_symbols

@@ -78,3 +78,11 @@ def test_one_row_of_each_class_stays(documents):
 
 def test_empty_table(documents):
     assert near_duplicates.drop_near_duplicates(documents([])).collect() == []
+
+
+def test_a_scheme_is_chosen_for_any_reasonable_similarity():
+    assert MinHashScheme.for_similarity(75) == MinHashScheme()
+    assert MinHashScheme(50).miss_probability > 0.9
+    assert all(MinHashScheme.for_similarity(percent).miss_probability < 3e-6 for percent in (30, 50, 90, 100))
+    with pytest.raises(ValueError, match="chunks"):
+        MinHashScheme.for_similarity(1)
