@@ -133,6 +133,11 @@ class ToxicityModel:
         scored = rows.select(*columns, "prediction").toDF(*docs.columns, score)
         return scored.withColumn(score_col, F.when(has_text, F.col(score)).otherwise(0.0)).drop(score)
 
+    def keep_harmless(self, docs: DataFrame, threshold: float = 0.5, *, text_col: str = "text") -> DataFrame:
+        """The rows that score below `threshold`, unchanged."""
+        score = unused_name("score", docs.columns)
+        return self.score(docs, text_col=text_col, score_col=score).where(F.col(score) < threshold).drop(score)
+
 
 def fit_toxicity(
     docs: DataFrame,
