@@ -6,9 +6,12 @@ The data folder holds the Parquet tables `documents`, `labels` and `benchmark`.
 session, the documents that its predecessor kept and that folder. All but the last return the columns
 they were given, extra ones too, with `n_chars` counted anew where a text was cut. An empty table
 passes through as an empty table.
+
+As a script it keeps each stage's result in the output folder, and goes on from there after a stop.
 """
 
 import sys
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,7 @@ from rulewright.llm.queries import multilingual_bpe, quality_model, table
 from rulewright.llm.tokens.byte_bpe import encode_texts
 from rulewright.session import build_session
 from rulewright.sources.scratch import write_out
+from rulewright.sources.store import Store
 from rulewright.sources.tables import spread
 
 
@@ -70,6 +74,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, store: Store) -> DataFrame:
+    """Like `run`, with each result stored under its stage's name. A restart skips the finished stages.
+
+    A store that holds results for other inputs is refused. Stores and returns `stage_report`: the
+    `documents` and `text_bytes` that were left after each `step`.
+    """
+    inputs = {name: table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")}
+    store.claim("pipeline", **inputs)
+    docs = inputs["documents"]
+    sizes = [_size(docs, 0, "input")]
+    for step, (name, stage) in enumerate(STAGES, 1):
+        docs = store.table(name).ensure(partial(stage, spark, docs, sf_dir))
+        sizes.append(_size(docs, step, name))
+    return store.table("stage_report").ensure(lambda: reduce(DataFrame.union, sizes)).orderBy("step")
+
+
+def _size(docs: DataFrame, step: int, stage: str) -> DataFrame:
+    counts = "count(*) AS documents", "coalesce(sum(octet_length(text)), 0) AS text_bytes"
+    return docs.selectExpr(f"{step} AS step", f"'{stage}' AS stage", *counts)
+
+
 def _recounting(docs: DataFrame, cut) -> DataFrame:
     """Apply `cut`, and bring `n_chars` up to date for the texts that it shortened."""
     if "n_chars" not in docs.columns:
@@ -83,4 +108,5 @@ def _recounting(docs: DataFrame, cut) -> DataFrame:
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    session = build_session()
+    run_resumable(session, sys.argv[1], Store(session, sys.argv[2])).show()
