@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rulewright.functions import moments
 from rulewright.operators.common import anchors, components, lookup
 from rulewright.operators.common.ranking import random_order
+from rulewright.operators.profiling import profiler
 from rulewright.operators.profiling.profiler import profile_table
 from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import local_table
@@ -89,3 +90,21 @@ def test_components_of_a_chain_a_star_and_a_lone_node(spark, monkeypatch, task_e
     nodes, edges = spark.range(61).toDF("node"), local_table(spark, pairs, "a bigint, b bigint")
     found = group(rows_of(components.connected_components(nodes, edges)), "component").values()
     assert sorted(sorted(row["node"] for row in rows) for rows in found) == [[*range(40)], [*range(40, 60)], [60]]
+
+
+def test_small_slices_need_no_join_and_are_profiled_like_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 2000)
+    table = spark.range(400).selectExpr(
+        "IF(id < 200, -1, nullif(id % 20, 0)) AS shop",
+        "IF(id = 399, 'none', lpad(string(id % 7), 1 + id % 3, '0')) AS code",
+        "IF(id % 20 = 3, NULL, 1e9 + id / 8) AS price",
+    )
+    small = profile_table(table, by=["shop"])
+    assert "Join" not in plan_of(small)
+    expected = rows_of(small)
+    assert Counter(row["semantic_dtype"] for row in expected) == {"numeric": 40, "string": 1, "boolean": 1}
+    for limit in (100, 0):
+        monkeypatch.setattr(profiler, "MAX_SLICE_CELLS", limit)
+        profile = profile_table(table, by=["shop"])
+        assert "SortMergeJoin" not in plan_of(profile)
+        assert_same_rows(profile, expected, "shop", "column_name")
