backtest_all_rules: shuffle each value once when checking rules

Symptom: A backtest of a 20 MB lake (3.4 million cells) wrote and read 496 MB of shuffle.
Evidence: The check shuffled all counted values twice by column (100 MB) and again for each of three set rules (104 MB); the sets went through the statistics join (26 MB) and then once per period (47 MB).
Fix: Values meet all sets of their column in one merge join, whose matches are taken off the present count. All other checks and the pattern fit read counts merged by shape. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1744 -> 1259 s, shuffle 7.63 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 1.85 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 386 -> 520 MB; at 6 GB of input CPU 7353 -> 4649 s, shuffle 51.72 -> 30.31 GB, spill 0.00 -> 0.00 GB, read 18.66 -> 13.62 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1627 -> 1174 s, shuffle 7.32 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.84 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 419 -> 487 MB.

@@ -52,6 +52,11 @@ def ascii_shape(text: str) -> str:
     return f"translate({text}, {quote_text(characters + others)}, '{symbols}{'_' * len(others)}')"
 
 
+def shape_example(text: str) -> str:
+    """A text of the same shape, and the same one for all texts of that shape."""
+    return f"replace({shape(text)}, 'P', {quote_text(SHAPE_SYMBOLS['P'][0])})"
+
+
 def digest(text: str) -> str:
     """32 bytes that stand for a whole text, where the text itself would be too long to shuffle or to keep."""
     return f"unhex(sha2({text}, 256))"

@@ -169,6 +169,15 @@ def count_values(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*keys_of(cells), *VALUE).agg(F.sum("n").alias("n"))
 
 
+def condense(counts: DataFrame) -> DataFrame:
+    """The counts with one row for all of a column's texts of the same shape, and their number as `distinct_count`.
+
+    Lengths and shapes stay as they are, and rules other than sets see no more of a text than that.
+    """
+    alike = counts.withColumn("text", F.expr(text.shape_example("text"))).groupBy(*keys_of(counts), *VALUE)
+    return alike.agg(F.sum("n").alias("n"), F.count("measure").alias("distinct_count"))
+
+
 def attach_to_cells(cells: DataFrame, facts: Lookup) -> DataFrame:
     """Join facts about columns to uncounted cells.
 

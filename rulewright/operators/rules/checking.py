@@ -3,7 +3,7 @@
 from collections.abc import Set
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulewright.functions import moments
@@ -27,12 +27,15 @@ from rulewright.vocabulary import AGGREGATE_RULES, COLUMN_KEY, ROW_RULES, RULE_T
 EVIDENCE_ROWS = 10
 
 _DUPLICATE_RATE = "try_divide(present_count - distinct_count, present_count)"
+_IS_ROW_RULE = is_one_of("rule_type", ROW_RULES)
 _IS_SET_RULE = is_one_of("rule_type", SET_RULES)
 _COUNTS = {
     "row_count": "sum(n)",
     "present_count": moments.count_of(PRESENT),
     "distinct_count": "count(measure)",
 }
+_CONDENSED_COUNTS = _COUNTS | {"distinct_count": "sum(distinct_count)"}
+_PLAIN_PARAMETERS = ("rho_num", "rho_micros", "rho_text")
 
 
 def _shared_keys(cells: DataFrame, rules: DataFrame) -> list[str]:
@@ -48,79 +51,144 @@ def count_ruled_values(cells: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def check_counts(
-    counts: DataFrame, rules: DataFrame, band: float = BAND, rule_types: Set[str] = frozenset(RULE_TYPES)
+    counts: DataFrame,
+    rules: DataFrame,
+    band: float = BAND,
+    rule_types: Set[str] = frozenset(RULE_TYPES),
+    *,
+    sets: DataFrame | None = None,
+    condensed: DataFrame | None = None,
 ) -> DataFrame:
     """Check rules on materialized counts, separately for each slice that the counts are keyed by.
 
     Adds `problem` (see `vet_rules`), `row_count`, a row rule's `violation_count`, an aggregate's
     `actual_value`, and `error_rate`. If the rules have only some `rule_types`, the others' work is skipped.
+
+    Members of sets are read from `sets` if it is given: the same rules, which spares them a copy per slice.
+    With the materialized result of `condense`, only set rules read the counts themselves.
     """
     keys = keys_of(counts)
-    results = vet_rules(join_on(rules, _statistics(counts, rule_types), _shared_keys(counts, rules), "left"))
+    actual = switch("rule_type", {rule_type: rule_type for rule_type in AGGREGATE_RULES})
+    column_rate = f"""
+        CASE WHEN rule_type = 'values_are_unique' THEN {_DUPLICATE_RATE}
+             WHEN {is_one_of("rule_type", AGGREGATE_RULES)} THEN {band_error("actual_value", "rho_num", band)} END"""
+    # The statistics are used up here, so that no rule carries all of them through the next join.
+    results = (
+        vet_rules(join_on(rules, _statistics(counts, rule_types, condensed), _shared_keys(counts, rules), "left"))
+        .selectExpr("*", f"IF(problem IS NULL, nanvl({actual}, NULL) + 0D, NULL) AS actual_value")
+        .selectExpr("*", f"{column_rate} AS _column_rate")
+        .drop(*AGGREGATE_RULES, "kind", "present_count", "distinct_count")
+    )
     if rule_types.isdisjoint(ROW_RULES):
         results = results.withColumn("violation_count", F.lit(0))
     else:
         results = materialize(results)
-        violations = count_violations(counts, results.where("problem IS NULL")).drop("row_count", "error_rate")
-        results = join_on(results, violations, [*keys, "rule_id"], "left")
-    actual = switch("rule_type", {rule_type: rule_type for rule_type in AGGREGATE_RULES})
-    error_rate = f"""
-        CASE WHEN problem IS NOT NULL THEN NULL
-             WHEN rule_type = 'values_are_unique' THEN {_DUPLICATE_RATE}
-             WHEN {is_one_of("rule_type", AGGREGATE_RULES)} THEN {band_error("actual_value", "rho_num", band)}
-             ELSE try_divide(violation_count, row_count) END"""
-    return (
-        results.selectExpr("*", f"IF(problem IS NULL, nanvl({actual}, NULL) + 0D, NULL) AS actual_value")
-        .selectExpr("*", f"{error_rate} AS error_rate")
-        .drop(*AGGREGATE_RULES, "kind", "rho_micros", "present_count", "distinct_count")
+        violations = count_violations(counts, results.where("problem IS NULL"), sets=sets, condensed=condensed)
+        results = join_on(results, violations.drop("row_count", "error_rate"), [*keys, "rule_id"], "left")
+    error_rate = f"IF({_IS_ROW_RULE}, try_divide(violation_count, row_count), _column_rate)"
+    return results.selectExpr(
+        "* EXCEPT (_column_rate, rho_micros, actual_value)",
+        "actual_value",
+        f"IF(problem IS NULL, {error_rate}, NULL) AS error_rate",
     )
 
 
-def _statistics(counts: DataFrame, rule_types: Set[str]) -> DataFrame:
+def _statistics(counts: DataFrame, rule_types: Set[str], condensed: DataFrame | None) -> DataFrame:
     """Per column: its kind, its counts, and the aggregates that `rule_types` check, each under that name."""
     keys = keys_of(counts)
     aggregates = {name: sql if name in rule_types else "double(NULL)" for name, sql in RULE_AGGREGATES.items()}
+    values, tallies = (counts, _COUNTS) if condensed is None else (condensed, _CONDENSED_COUNTS)
     if rule_types & ANCHORED_RULES:
-        counts = with_anchors(counts, keys)
-    return counts.groupBy(*keys, "kind").agg(*(F.expr(sql).alias(name) for name, sql in (_COUNTS | aggregates).items()))
+        values = with_anchors(values, keys)
+    return values.groupBy(*keys, "kind").agg(*(F.expr(sql).alias(name) for name, sql in (tallies | aggregates).items()))
 
 
-def count_violations(counts: DataFrame, rules: DataFrame) -> DataFrame:
-    """`row_count`, `violation_count` and `error_rate` per slice of materialized counts and vetted, usable row rule."""
+def count_violations(
+    counts: DataFrame, rules: DataFrame, *, sets: DataFrame | None = None, condensed: DataFrame | None = None
+) -> DataFrame:
+    """`row_count`, `violation_count` and `error_rate` per slice of materialized counts and vetted, usable row rule.
+
+    For `sets` and `condensed`, see `check_counts`.
+    """
+    keys = keys_of(counts)
+    sets = rules if sets is None else sets
+    # Rules that share an id are added up, so a set's members count as often as its id occurs.
+    copies = F.count("*").over(Window.partitionBy(*_keys_in(counts, rules), "rule_id"))
+    set_rules = rules.where(_IS_SET_RULE).withColumn("_copies", copies)
+    row_rules = set_rules.unionByName(rules.where(f"NOT {_IS_SET_RULE}"), allowMissingColumns=True)
+    tests = _row_tests(counts, row_rules, "_copies")
+    tested = _test_values(counts if condensed is None else condensed.select(*counts.columns), tests)
+    if tests.is_broadcast:
+        # Leaving out the columns without a set pays only if it takes no shuffle.
+        counts = tests.derive(lambda facts: facts.where(_IS_SET_RULE)).attach_to(counts, "left_semi")
+    allowed = _allowed_values(counts, set_members(sets, _keys_in(counts, sets)))
+    violations = F.expr("sum(violations) - coalesce(max(_copies) * sum(_allowed), 0)")
     return (
-        _test_values(counts, rules)
-        .groupBy(*keys_of(counts), "rule_id")
-        .agg(F.sum("n").alias("row_count"), F.sum("violations").alias("violation_count"))
+        tested.unionByName(allowed, allowMissingColumns=True)
+        .groupBy(*keys, "rule_id")
+        .agg(F.sum("n").alias("row_count"), violations.alias("violation_count"))
         .selectExpr("*", "try_divide(violation_count, row_count) AS error_rate")
     )
 
 
 def violating_values(counts: DataFrame, rules: DataFrame, size: int = EVIDENCE_ROWS) -> DataFrame:
     """The values of materialized counts that most often violate each vetted, usable row rule, with their `cnt`."""
-    offending = _test_values(counts, rules).where("violations > 0").drop("n").withColumnRenamed("violations", "n")
-    return top_values(offending, size).selectExpr("rule_id", "place", "value_text", "n AS cnt")
+    tests = _row_tests(counts, rules)
+    flagged = _test_values(counts, tests).where("violations > 0")
+    # Sets are met in a join on the value.
+    candidates = flagged.where(_IS_SET_RULE).selectExpr("*", f"{text_form()} AS allowed_value")
+    members = set_members(rules, tests.keys)
+    outside = join_on(candidates, members, members.columns, "left_anti")
+    offending = flagged.where(f"NOT {_IS_SET_RULE}").unionByName(outside.drop("allowed_value"))
+    commonest = top_values(offending.drop("rule_type", "violations"), size)
+    return commonest.selectExpr("rule_id", "place", "value_text", "n AS cnt")
+
 
+def _keys_in(counts: DataFrame, rules: DataFrame) -> list[str]:
+    return [key for key in keys_of(counts) if key in rules.columns]
 
-def _test_values(counts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Values by `rule_id`, whose `n` add up to the rule's rows and whose `violations` to its violations."""
-    on = [key for key in keys_of(counts) if key in rules.columns]
-    identity = [*keys_of(counts), "rule_id", *VALUE]
-    rules = rules.where(is_one_of("rule_type", ROW_RULES))
-    paired = attach(counts, rules.select(*on, "rule_id", "rule_type", "rho_num", "rho_micros", "rho_text"), on)
+
+def _row_tests(counts: DataFrame, rules: DataFrame, *kept: str) -> Lookup:
+    """The row rules without their sets, to be joined to the counts."""
+    on = _keys_in(counts, rules)
+    return Lookup(rules.where(_IS_ROW_RULE).select(*on, "rule_id", "rule_type", *_PLAIN_PARAMETERS, *kept), on)
+
+
+def _test_values(counts: DataFrame, tests: Lookup) -> DataFrame:
+    """Each value with each row rule of its column, and its `violations` of it: `n` or 0.
+
+    A set rule flags every present value here. The caller takes the set's members off.
+    """
     violates = {
         "min_in_range": "IF(kind = 'timestamp', whole < rho_micros, measure < rho_num)",
         "max_in_range": "IF(kind = 'timestamp', whole > rho_micros, measure > rho_num)",
         "values_are_not_empty": f"NOT {PRESENT}",
-        "values_are_empty": PRESENT,
+        **dict.fromkeys(("values_are_empty", *SET_RULES), PRESENT),
         "matches_pattern": f"{PRESENT} AND {SHAPE} != rho_text",
     }
-    by_predicate = paired.selectExpr(*identity, "n", f"IF({switch('rule_type', violates)}, n, 0) AS violations")
-    # Sets are met in a join on the value.
-    candidates = paired.where(f"{_IS_SET_RULE} AND {PRESENT}").selectExpr(
-        *identity, "n AS violations", f"{text_form()} AS allowed_value"
+    violations = f"IF({switch('rule_type', violates)}, n, 0) AS violations"
+    return tests.attach_to(counts).selectExpr("*", violations).drop(*_PLAIN_PARAMETERS)
+
+
+def _allowed_values(counts: DataFrame, members: DataFrame) -> DataFrame:
+    """The count of each value, as `_allowed`, for every `rule_id` whose `set_members` hold it.
+
+    A value is shuffled once, however many sets its column has.
+    """
+    # Null keys match in a struct. Unlike `join_on`, it lets the join use the window's shuffle and sort.
+    column = f"struct({', '.join(_keys_in(counts, members))}) AS _column"
+    same_value = ["allowed_value", "_column"]
+    by_rule = Window.partitionBy(*same_value).orderBy("rule_id")
+    distinct_members = (
+        members.selectExpr(column, "allowed_value", "rule_id")
+        .withColumn("is_repeat", F.row_number().over(by_rule) > F.rank().over(by_rule))
+        .where("NOT is_repeat")
+        .drop("is_repeat")
     )
-    outside = join_on(candidates, set_members(rules, on), [*on, "rule_id", "allowed_value"], "left_anti")
-    return by_predicate.unionByName(outside.selectExpr(*identity, "0L AS n", "violations"))
+    slices = [key for key in keys_of(counts) if key not in members.columns]
+    values = counts.where(PRESENT).selectExpr(column, *slices, f"{text_form()} AS allowed_value", "n AS _allowed")
+    # Both sides grow with the data, and are far larger in memory than the files that Spark estimates them by.
+    return values.join(distinct_members.hint("merge"), same_value).select("_column.*", *slices, "rule_id", "_allowed")
 
 
 def set_members(rules: DataFrame, keys: list[str]) -> DataFrame:

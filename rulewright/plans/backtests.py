@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewright.operators.learning.recommender import THRESHOLD, Recommender
-from rulewright.operators.profiling.cells import count_table, count_values, keys_of, to_cells
+from rulewright.operators.profiling.cells import condense, count_table, count_values, keys_of, to_cells
 from rulewright.operators.rules.catalog import with_status
 from rulewright.operators.rules.checking import check_counts, unseen_values
 from rulewright.operators.rules.fitting import ONE_PASS_RULES, fit_rules, value_domains
@@ -46,10 +46,15 @@ def backtest(cells: DataFrame, is_later: str, store: Store) -> DataFrame:
     `is_later` is a boolean key of the cells. Columns that lack one of the periods are left out.
     """
     counts = write_out(count_values(cells))
+    condensed = write_out(condense(counts))
     early = counts.where(~F.col(is_later)).drop(is_later)
-    rules = store_large_sets(materialize(fit_rules(early)), early, store)
+    patterns = fit_rules(condensed.where(~F.col(is_later)).select(*early.columns), ["matches_pattern"])
+    others = fit_rules(early, [rule_type for rule_type in RULE_TYPES if rule_type != "matches_pattern"])
+    rules = store_large_sets(materialize(others.unionByName(patterns)), early, store)
+    # One member shows that a set is usable. The whole lists go only where they meet the values.
+    brief = rules.withColumn("rho_set", F.slice("rho_set", 1, 1))
     return (
-        with_status(check_counts(counts, rules))
+        with_status(check_counts(counts, brief, sets=rules, condensed=condensed))
         .groupBy(*keys_of(early), "rule_type")
         .agg(
             F.expr(f"max(error_rate) FILTER (WHERE NOT {is_later})").alias("early_error_rate"),

@@ -95,6 +95,12 @@ def test_lake_cells_are_counted_before_any_join_shuffles_them(samples, monkeypat
     assert joined and not any("cell_text" in columns for plan in joined for columns in columns_read(plan))
 
 
+def test_a_backtest_shuffles_values_once_for_all_sets_and_both_periods(explain, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    values, members = (keys for keys in shuffle_keys(explain(checks.backtest_all_rules)) if "allowed_value" in keys)
+    assert (values | members).isdisjoint({"rule_id", "is_later"})
+
+
 def test_counting_cells_combines_copies_before_the_shuffle(spark, samples):
     plan = plan_of(count_values(Dataset(spark, str(samples.folder)).lake_cells()))
     assert plan.index("partial_sum") < plan.index("Arguments: hashpartitioning")

@@ -2,15 +2,16 @@ from datetime import date
 
 import pytest
 
-from rulewright.operators.profiling.cells import count_table
+from rulewright.operators.common import lookup
+from rulewright.operators.profiling.cells import condense, count_table, count_values, lake_cells
 from rulewright.operators.rules import table_checks
-from rulewright.operators.rules.catalog import merge_rules, with_status
-from rulewright.operators.rules.checking import repeated_values
+from rulewright.operators.rules.catalog import merge_rules, usable_text_rules, with_status
+from rulewright.operators.rules.checking import check_counts, count_violations, repeated_values, violating_values
 from rulewright.operators.rules.fitting import exact_bounds, fit_rules
 from rulewright.operators.rules.row_rules import RowRules
 from rulewright.operators.rules.rule_sql import export_sql
 from rulewright.operators.rules.table_checks import check_table
-from rulewright.plans.backtests import fit_then_check
+from rulewright.plans.backtests import backtest, fit_then_check
 from rulewright.plans.suggestion import suggest_for_lake
 from rulewright.plans.validation import export_and_run
 from rulewright.sources.scratch import materialize
@@ -66,6 +67,57 @@ def test_checking_by_scan_and_by_join(spark, monkeypatch, scan_rules, rows):
     assert_same_rows(results.select("rule_id", "actual_value", "error_rate"), outcomes(EARLY_RULES, rows), "rule_id")
 
 
+def test_condensed_counts_give_the_same_error_rates(spark):
+    counts = materialize(count_table(odd_table(spark)))
+    results = check_counts(counts, as_table(spark, EARLY_RULES), condensed=materialize(condense(counts)))
+    assert_same_rows(results.select("rule_id", "actual_value", "error_rate"), outcomes(EARLY_RULES), "rule_id")
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.MAX_BROADCAST_BYTES, -1])
+def test_sets_with_null_keys_repeated_members_and_repeated_ids(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    cells = [(table, "c", text) for table in ("t", None, "") for text in ("a", "a", "b", "", None)]
+    lake = local_table(spark, cells, "table_name string, column_name string, cell_text string")
+    counts = materialize(count_values(lake_cells(lake)))
+    sets = [
+        (1, None, ["a", "a", None]),
+        (2, "t", ["a"]),
+        (2, "t", ["a"]),
+        (3, "t", ["a"]),
+        (3, "t", ["b"]),
+        (4, "", ["unseen"]),
+        (None, "t", ["", "b"]),
+    ]
+    rows = [(rule_id, table, "c", "values_in_set", None, None, None, members) for rule_id, table, members in sets]
+    rules = usable_text_rules(local_table(spark, rows, RULE_SCHEMA))
+    found = {row.rule_id: (row.violation_count, row.row_count) for row in count_violations(counts, rules).collect()}
+    assert found == {1: (2, 5), 2: (4, 10), 3: (2, 10), 4: (4, 5), None: (2, 5)}
+    worst = violating_values(counts, rules, 1).select("rule_id", "value_text", "cnt")
+    assert set(worst.collect()) == {(1, "", 1), (2, "", 1), (3, "", 1), (4, "a", 2), (None, "a", 2)}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.MAX_BROADCAST_BYTES, -1])
+def test_a_backtest_of_odd_columns(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    periods = {
+        "signs": (["a;", "b!", "b!", "cP", "\u00e9\u0663", "", None], ["c?", "b!", "dP", "\U0001f600", None]),
+        "large": ([*map(str, range(1100))], ["5", "5", "1100", None]),
+        "filled late": ([None], ["x"]),
+        None: (["x", "y"], ["y", "z", ""]),
+        "ended": (["x"], []),
+        "new": ([], ["x"]),
+    }
+    cells = [("t", name, bool(at), text) for name, sides in periods.items() for at in (0, 1) for text in sides[at]]
+    lake = local_table(spark, cells, "table_name string, column_name string, is_later boolean, cell_text string")
+    expected = []
+    for name, sides in periods.items():
+        for rule in brute_force.fit_all(sides[0]) if all(sides) else []:
+            early, later = (brute_force.check(rule, side)["error_rate"] for side in sides)
+            expected.append({**rule, "column_name": name, "early_error_rate": early, "later_error_rate": later})
+    results = backtest(lake_cells(lake, by=["is_later"]), "is_later", store).drop("table_name", "holds")
+    assert_same_rows(results, expected, "column_name", "rule_type")
+
+
 def test_exported_sql_survives_odd_names_and_values(spark, store):
     rules = [rule for rule in EARLY_RULES if rule["column_name"] in ("a.b `c`", "amount", "time")]
     results = export_and_run(odd_table(spark), "odd", as_table(spark, rules), store)
