lake_suggestion_sql: fit and rehearse rules from shared results

Symptom: Suggesting and rehearsing rules for 3.4 million lake cells read 30.2 million rows.
Evidence: After scoring, the 1.8 million value counts were scanned nine times, four to fit and five to rehearse, and means, medians and deviations were computed in both steps.
Fix: One scan cuts each column down to the values, shapes or lengths that its rules look at. A second takes one summary for fit, error rates and evidence sizes, and lists values only for columns with a set rule. All other steps read these two results.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1618 -> 1224 s, shuffle 4.83 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.34 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 371 -> 336 MB; at 6 GB of input CPU 7799 -> 5431 s, shuffle 51.14 -> 31.45 GB, spill 3.60 -> 0.83 GB, read 30.83 -> 17.44 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 876 -> 868 MB; with hot keys, at 1 GB of input CPU 1400 -> 1238 s, shuffle 4.60 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.29 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 338 -> 336 MB.

@@ -34,9 +34,12 @@ def find_anchors(counts: DataFrame, keys: Sequence[str], number: str, *extra: Co
     return anchors.derive(lambda facts: facts.drop("bracket_values"))
 
 
-def with_anchors(counts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """The counts, each row with the anchors of its group's `measure` and any `extra` aggregates."""
-    return find_anchors(counts, keys, "measure", *extra).attach_to(counts)
+def with_anchors(counts: DataFrame, keys: Sequence[str], *extra: Column, source: DataFrame | None = None) -> DataFrame:
+    """The counts, each row with the anchors of its group's `measure` and any `extra` aggregates.
+
+    These can be taken from a `source` that holds the same measures in fewer rows. Groups that it lacks are left out.
+    """
+    return find_anchors(counts if source is None else source, keys, "measure", *extra).attach_to(counts)
 
 
 def anchors_over(group: WindowSpec, number: str) -> dict[str, Column]:

@@ -169,13 +169,18 @@ def count_values(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*keys_of(cells), *VALUE).agg(F.sum("n").alias("n"))
 
 
-def condense(counts: DataFrame) -> DataFrame:
-    """The counts with one row for all of a column's texts of the same shape, and their number as `distinct_count`.
+def condense(counts: DataFrame, stand_in: str = text.shape_example("text")) -> DataFrame:
+    """The counts with one row for all of a column's texts that have the same length and the same SQL `stand_in`.
 
-    Lengths and shapes stay as they are, and rules other than sets see no more of a text than that.
+    By default that is one text per shape, as rules other than sets see no more of a text. A row stands for
+    `distinct_count` present values, and for `repeated_count` values that occur more than once.
     """
-    alike = counts.withColumn("text", F.expr(text.shape_example("text"))).groupBy(*keys_of(counts), *VALUE)
-    return alike.agg(F.sum("n").alias("n"), F.count("measure").alias("distinct_count"))
+    alike = counts.withColumn("text", F.expr(stand_in)).groupBy(*keys_of(counts), *VALUE)
+    return alike.agg(
+        F.sum("n").alias("n"),
+        F.count("measure").alias("distinct_count"),
+        F.count_if(F.col("n") > 1).alias("repeated_count"),
+    )
 
 
 def attach_to_cells(cells: DataFrame, facts: Lookup) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rulewright.functions import moments
 from rulewright.functions.sql import is_one_of, switch
+from rulewright.functions.text import shape_example
 from rulewright.operators.common.anchors import with_anchors
 from rulewright.operators.common.lookup import Lookup, attach, join_on
 from rulewright.operators.profiling.cells import (
@@ -15,12 +16,13 @@ from rulewright.operators.profiling.cells import (
     SHAPE,
     VALUE,
     attach_to_cells,
+    condense,
     count_values,
     keys_of,
     text_form,
 )
 from rulewright.operators.rules.catalog import BAND, band_error, vet_rules
-from rulewright.operators.rules.fitting import ANCHORED_RULES, RULE_AGGREGATES, top_values
+from rulewright.operators.rules.fitting import ANCHORED_RULES, RULE_AGGREGATES, SUMMARY_RULES, summarize, top_values
 from rulewright.sources.scratch import materialize
 from rulewright.vocabulary import AGGREGATE_RULES, COLUMN_KEY, ROW_RULES, RULE_TYPES, SET_RULES, VALUE_RULES
 
@@ -34,7 +36,8 @@ _COUNTS = {
     "present_count": moments.count_of(PRESENT),
     "distinct_count": "count(measure)",
 }
-_CONDENSED_COUNTS = _COUNTS | {"distinct_count": "sum(distinct_count)"}
+_TALLIES = _COUNTS | {"repeated_count": "count_if(n > 1)"}
+_CONDENSED_TALLIES = _COUNTS | {"distinct_count": "sum(distinct_count)", "repeated_count": "sum(repeated_count)"}
 _PLAIN_PARAMETERS = ("rho_num", "rho_micros", "rho_text")
 
 
@@ -50,6 +53,28 @@ def count_ruled_values(cells: DataFrame, rules: DataFrame) -> DataFrame:
     return count_values(needed.drop("reads_text"))
 
 
+def condense_for(counts: DataFrame, rules: DataFrame) -> DataFrame:
+    """`condense` each ruled column to what its rules look at: values for sets, shapes for a pattern, else lengths."""
+    keys = _shared_keys(counts, rules)
+    needs = {"reads_text": SET_RULES, "reads_shape": ["matches_pattern"], "needs_summary": SUMMARY_RULES}
+    flags = (F.bool_or(F.col("rule_type").isin(*rule_types)).alias(need) for need, rule_types in needs.items())
+    stand_in = f"CASE WHEN reads_text THEN text WHEN reads_shape THEN {shape_example('text')} END"
+    return condense(attach(counts, rules.groupBy(*keys).agg(*flags), keys), stand_in)
+
+
+def summarize_ruled(counts: DataFrame, condensed: DataFrame) -> DataFrame:
+    """One row per column in the result of `condense_for`, with the aggregates that fit and check its rules.
+
+    Deviations are summed value by value. On condensed counts, their last digits would depend on the other rules.
+    """
+    keys = keys_of(counts)
+    set_size = F.expr("sum(IF(reads_text, distinct_count, NULL))").alias("distinct_values")
+    values = with_anchors(counts, keys, set_size, source=condensed.where("needs_summary"))
+    tallies = (F.expr(sql).alias(name) for name, sql in _CONDENSED_TALLIES.items())
+    others = condensed.where("NOT needs_summary").groupBy(*keys, "kind").agg(*tallies)
+    return summarize(values, keys, SUMMARY_RULES, **_TALLIES).unionByName(others, allowMissingColumns=True)
+
+
 def check_counts(
     counts: DataFrame,
     rules: DataFrame,
@@ -58,23 +83,26 @@ def check_counts(
     *,
     sets: DataFrame | None = None,
     condensed: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Check rules on materialized counts, separately for each slice that the counts are keyed by.
 
-    Adds `problem` (see `vet_rules`), `row_count`, a row rule's `violation_count`, an aggregate's
+    Adds `problem` (see `vet_rules`), `row_count`, `repeated_count`, a row rule's `violation_count`, an aggregate's
     `actual_value`, and `error_rate`. If the rules have only some `rule_types`, the others' work is skipped.
 
     Members of sets are read from `sets` if it is given: the same rules, which spares them a copy per slice.
     With the materialized result of `condense`, only set rules read the counts themselves.
+    With a `summary` from `summarize_ruled`, no aggregate is taken again.
     """
     keys = keys_of(counts)
+    statistics = _statistics(counts, rule_types, condensed, summary)
     actual = switch("rule_type", {rule_type: rule_type for rule_type in AGGREGATE_RULES})
     column_rate = f"""
         CASE WHEN rule_type = 'values_are_unique' THEN {_DUPLICATE_RATE}
              WHEN {is_one_of("rule_type", AGGREGATE_RULES)} THEN {band_error("actual_value", "rho_num", band)} END"""
     # The statistics are used up here, so that no rule carries all of them through the next join.
     results = (
-        vet_rules(join_on(rules, _statistics(counts, rule_types, condensed), _shared_keys(counts, rules), "left"))
+        vet_rules(join_on(rules, statistics, _shared_keys(counts, rules), "left"))
         .selectExpr("*", f"IF(problem IS NULL, nanvl({actual}, NULL) + 0D, NULL) AS actual_value")
         .selectExpr("*", f"{column_rate} AS _column_rate")
         .drop(*AGGREGATE_RULES, "kind", "present_count", "distinct_count")
@@ -93,11 +121,15 @@ def check_counts(
     )
 
 
-def _statistics(counts: DataFrame, rule_types: Set[str], condensed: DataFrame | None) -> DataFrame:
+def _statistics(
+    counts: DataFrame, rule_types: Set[str], condensed: DataFrame | None, summary: DataFrame | None
+) -> DataFrame:
     """Per column: its kind, its counts, and the aggregates that `rule_types` check, each under that name."""
     keys = keys_of(counts)
+    if summary is not None:
+        return summary.select(*keys, "kind", *_TALLIES, *RULE_AGGREGATES)
     aggregates = {name: sql if name in rule_types else "double(NULL)" for name, sql in RULE_AGGREGATES.items()}
-    values, tallies = (counts, _COUNTS) if condensed is None else (condensed, _CONDENSED_COUNTS)
+    values, tallies = (counts, _TALLIES) if condensed is None else (condensed, _CONDENSED_TALLIES)
     if rule_types & ANCHORED_RULES:
         values = with_anchors(values, keys)
     return values.groupBy(*keys, "kind").agg(*(F.expr(sql).alias(name) for name, sql in (tallies | aggregates).items()))
@@ -219,16 +251,13 @@ def repeated_values(counts: DataFrame, rules: DataFrame, size: int = EVIDENCE_RO
     return join_on(unique, repeated, keys).selectExpr("rule_id", "place", "value_text", "n AS cnt")
 
 
-def with_evidence_size(results: DataFrame, counts: DataFrame, size: int = EVIDENCE_ROWS) -> DataFrame:
+def with_evidence_size(results: DataFrame, size: int = EVIDENCE_ROWS) -> DataFrame:
     """Add to the results of `check_counts` the number of rows, `sample_rows`, that each rule's evidence has."""
-    keys = keys_of(counts)
-    repeats = counts.groupBy(*keys).agg(F.count_if(F.col("n") > 1).alias("repeats"))
     rows = f"""
-        CASE WHEN rule_type = 'values_are_unique' THEN repeats
+        CASE WHEN rule_type = 'values_are_unique' THEN repeated_count
              WHEN {is_one_of("rule_type", AGGREGATE_RULES)} THEN 1
              ELSE violation_count END"""
-    sample_rows = f"int(least({rows}, {size})) AS sample_rows"
-    return join_on(results, repeats, keys).selectExpr("* EXCEPT (repeats)", sample_rows)
+    return results.where("row_count IS NOT NULL").selectExpr("*", f"int(least({rows}, {size})) AS sample_rows")
 
 
 def unseen_values(counts: DataFrame, domains: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ ANCHORED_RULES = {"median_in_range", "std_dev_in_range"}
 _TOP_RULES = {"top_N_values_in_set": TOP_N, "most_frequent_value_in_set": 1}
 _TWO_PASS_RULES = {*ANCHORED_RULES, "values_in_set"}
 
+# These are fitted to one aggregate per column.
+SUMMARY_RULES = [rule for rule in RULE_TYPES if rule not in (*_TOP_RULES, "matches_pattern")]
+
 # These take a single scan, so plain cells will do in place of materialized counts.
 ONE_PASS_RULES = set(RULE_TYPES) - {*_TOP_RULES, *_TWO_PASS_RULES, "matches_pattern"}
 
@@ -50,19 +53,19 @@ def fit_rules(counts: DataFrame, rule_types: Sequence[str] = RULE_TYPES) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def fit_selected(counts: DataFrame, selected: DataFrame) -> DataFrame:
+def fit_selected(counts: DataFrame, selected: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Fit just the pairs of column and `rule_type` in `selected`, whose other columns are kept.
 
     `fitted` is false for a pair that cannot be fitted. Values are ranked and shaped only for the
-    columns that ask for such a rule.
+    columns that ask for such a rule. A `summary`, from `summarize` for all rule types, saves two passes.
     """
     keys = keys_of(counts)
     wishes = selected.groupBy(*keys).agg(F.collect_set("rule_type").alias("wanted"))
     chosen = attach(counts, wishes, keys)
-    parts = [
-        fitter(chosen.where(f"arrays_overlap(wanted, {text_array(offered)})").drop("wanted"), offered)
-        for fitter, offered in _FITTERS.items()
-    ]
+    parts = []
+    for fitter, offered in _FITTERS.items():
+        asking = chosen.where(f"arrays_overlap(wanted, {text_array(offered)})").drop("wanted")
+        parts.append(fitter(asking, offered, summary) if fitter is _fit_summaries else fitter(asking, offered))
     fitted = reduce(DataFrame.unionByName, parts).withColumn("fitted", F.lit(True))
     return join_on(selected, fitted, [*keys, "rule_type"], "left").fillna(False, ["fitted"])
 
@@ -83,22 +86,31 @@ def _as_rules(columns: DataFrame, keys: list[str], parameters: dict[str, dict[st
     return fitted.where("rho_num IS NOT NULL OR rho_text IS NOT NULL OR set_size > 0")
 
 
-def _fit_summaries(counts: DataFrame, rule_types: list[str]) -> DataFrame:
-    """The rules whose parameter is one aggregate per column."""
-    keys = keys_of(counts)
-    aggregates = {
+def summarize(counts: DataFrame, keys: list[str], rule_types: Sequence[str], **further: str) -> DataFrame:
+    """One row per column with the aggregates that `rule_types` are fitted to, and any `further` SQL aggregates.
+
+    For medians and deviations the counts need their anchors. A set is listed if its `distinct_values` allow it.
+    """
+    aggregates = further | {
         "least": "min(measure)",
         "greatest": "max(measure)",
         "earliest": "min(whole)",
         "latest": "max(whole)",
         **{rule_type: sql for rule_type, sql in RULE_AGGREGATES.items() if rule_type in rule_types},
     }
-    if _TWO_PASS_RULES.intersection(rule_types):
-        counts = with_anchors(counts, keys, F.count("measure").alias("distinct_values"))
     if "values_in_set" in rule_types:
         is_listed = f"{PRESENT} AND distinct_values <= {MAX_LISTED_VALUES}"
         aggregates |= {"set_size": "count(measure)", "members": f"collect_list(IF({is_listed}, {SORT_KEY}, NULL))"}
-    summary = counts.groupBy(*keys, "kind").agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    return counts.groupBy(*keys, "kind").agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+
+
+def _fit_summaries(counts: DataFrame, rule_types: list[str], summary: DataFrame | None = None) -> DataFrame:
+    """The rules whose parameter is one aggregate per column."""
+    keys = keys_of(counts)
+    if summary is None:
+        if _TWO_PASS_RULES.intersection(rule_types):
+            counts = with_anchors(counts, keys, F.count("measure").alias("distinct_values"))
+        summary = summarize(counts, keys, rule_types)
 
     def of_measure(aggregate: str) -> dict[str, str]:
         return {"rho_num": f"IF(kind = 'timestamp', NULL, {aggregate})"}
@@ -136,7 +148,7 @@ def _fit_pattern(counts: DataFrame, rule_types: list[str]) -> DataFrame:
 
 
 _FITTERS = {
-    _fit_summaries: [rule for rule in RULE_TYPES if rule not in (*_TOP_RULES, "matches_pattern")],
+    _fit_summaries: SUMMARY_RULES,
     _fit_top_values: list(_TOP_RULES),
     _fit_pattern: ["matches_pattern"],
 }

@@ -14,7 +14,7 @@ from rulewright.operators.profiling.metrics import METRICS, Metric
 from rulewright.operators.profiling.profiler import profile_counts
 from rulewright.operators.profiling.sampling import SAMPLE_ROWS, sample_rows
 from rulewright.operators.rules.catalog import MAX_LISTED_VALUES, PARAMETERS, RULE_KEY, complete_rules, merge_rules
-from rulewright.operators.rules.checking import check_counts, with_evidence_size
+from rulewright.operators.rules.checking import check_counts, condense_for, summarize_ruled, with_evidence_size
 from rulewright.operators.rules.fitting import fit_selected, value_domains, with_set_size
 from rulewright.operators.rules.rule_sql import SQL_COLUMNS, export_lake_sql, export_sql
 from rulewright.sources.scratch import materialize, materialize_observing, write_out
@@ -26,21 +26,38 @@ log = logging.getLogger(__name__)
 _IS_LARGE_SET = f"coalesce(set_size, 0) > {MAX_LISTED_VALUES}"
 
 
-def recommend(
+def choose_rules(
     counts: DataFrame, model: Recommender, threshold: float = THRESHOLD, metrics: Sequence[Metric] = METRICS
+) -> DataFrame:
+    """Profile materialized counts, and keep each column's rule types whose confidence is above the threshold."""
+    return materialize(select_rules(profile_counts(counts, metrics).where("row_count > 0"), model, threshold))
+
+
+def recommend(
+    counts: DataFrame,
+    model: Recommender,
+    threshold: float = THRESHOLD,
+    metrics: Sequence[Metric] = METRICS,
+    *,
+    selected: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """The fitted rules whose confidence is above the threshold, from materialized counts.
 
     `metrics` must hold the model's features. The model sees converted values, but rules are fitted on
     raw ones, because that is what they will check. Rules that cannot be fitted are logged and left out.
     An empty table gets no rules.
+
+    If the result of `choose_rules` is given as `selected`, `counts` need hold only what those rules look at.
+    For `summary`, see `fit_selected`.
     """
-    selected = materialize(select_rules(profile_counts(counts, metrics).where("row_count > 0"), model, threshold))
+    if selected is None:
+        selected = choose_rules(counts, model, threshold, metrics)
     unfitted = {
         rule_type: f"IF(rule_type = '{rule_type}' AND NOT fitted, column_name, NULL)" for rule_type in RULE_TYPES
     }
     tallies = {rule_type: f"struct(count({column}), min({column}))" for rule_type, column in unfitted.items()}
-    rules, failures = materialize_observing(fit_selected(counts, selected), **tallies)
+    rules, failures = materialize_observing(fit_selected(counts, selected, summary), **tallies)
     for rule_type, tally in failures.items():
         columns, example = tally.values()
         if columns:
@@ -114,11 +131,18 @@ def suggest_for_lake(
     SQL gives today. They are taken from the counts at hand, as no lake could afford a scan per rule.
     """
     counts = write_out(count_values(lake_cells(lake)))
-    rules = as_rule_table(recommend(counts, model, threshold, metrics), counts, store)
+    selected = choose_rules(counts, model, threshold, metrics)
+    # Fitting and checking take several passes each, and most rules need only the lengths or shapes of texts.
+    condensed = write_out(condense_for(counts, selected))
+    ruled = condensed.select(*counts.columns)
+    summary = summarize_ruled(counts, condensed)
+    if rehearse:
+        summary = materialize(summary)
+    rules = as_rule_table(recommend(ruled, model, selected=selected, summary=summary), ruled, store)
     suggestions = store.table("suggestions").replace(export_lake_sql(rules, relation))
     if not rehearse:
         return suggestions
-    outcomes = with_evidence_size(check_counts(counts, rules), counts)
+    outcomes = with_evidence_size(check_counts(ruled, rules, summary=summary))
     return suggestions.join(outcomes.select(*RULE_KEY, "error_rate", "sample_rows"), list(RULE_KEY))
 
 

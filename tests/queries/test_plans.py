@@ -9,7 +9,7 @@ from rulewright.operators.profiling.cells import count_values
 from rulewright.operators.rules.table_checks import check_table
 from rulewright.queries import checks, column_types, estimates, labelling, metrics, profiles, suggestions
 from rulewright.queries.dataset import Dataset
-from tests.support import assert_same_rows, plan_of, rule_table
+from tests.support import assert_same_rows, plan_of, record_plans, rule_table
 
 
 @pytest.fixture
@@ -17,6 +17,23 @@ def explain(spark, samples):
     return lambda query: plan_of(query(spark, str(samples.folder)))
 
 
+@pytest.fixture
+def explain_all(spark, explain, monkeypatch):
+    """The plans of all steps of a query, in order."""
+    plans = record_plans(spark, monkeypatch)
+
+    def of_query(query):
+        last = explain(query)
+        return [*plans, last]
+
+    return of_query
+
+
+def folders_read(plans):
+    """The folder of each file scan."""
+    return [folder for plan in plans for folder in re.findall(r"Location: \w+ \[(.*)\]", plan)]
+
+
 def columns_read(plan):
     """The columns of each file scan."""
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
@@ -101,6 +118,15 @@ def test_a_backtest_shuffles_values_once_for_all_sets_and_both_periods(explain,
     assert (values | members).isdisjoint({"rule_id", "is_later"})
 
 
+def test_lake_rules_are_fitted_and_rehearsed_from_two_scans_and_one_summary(explain_all):
+    plans = explain_all(suggestions.lake_suggestion_sql)
+    _, lake, counts, *later = folders_read(plans)
+    (scoring,) = (step for step, plan in enumerate(plans) if "ArrowEvalPython" in plan)
+    assert lake.endswith("lake_cells.parquet") and lake not in later
+    assert folders_read(plans[scoring + 1 :]).count(counts) == 2
+    assert sum("percentile(" in plan for plan in plans[scoring + 1 :]) == 1
+
+
 def test_counting_cells_combines_copies_before_the_shuffle(spark, samples):
     plan = plan_of(count_values(Dataset(spark, str(samples.folder)).lake_cells()))
     assert plan.index("partial_sum") < plan.index("Arguments: hashpartitioning")

@@ -65,6 +65,22 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def record_plans(spark, monkeypatch) -> list[str]:
+    """A list that gets the plan of every frame that is checkpointed or written from now on."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(step):
+        def recorded(frame):
+            plans.append(plan_of(frame))
+            return step(frame)
+
+        return recorded
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return plans
+
+
 @contextmanager
 def session_setting(spark, name: str, value: str):
     before = spark.conf.get(name)

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -16,7 +17,7 @@ from rulewright.plans.suggestion import suggest_for_lake
 from rulewright.plans.validation import export_and_run
 from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import local_table
-from rulewright.vocabulary import ROW_RULES, RULE_TYPES
+from rulewright.vocabulary import ROW_RULES, RULE_TYPES, SET_RULES
 from tests import brute_force
 from tests.odd_table import COLUMNS, INF, NAN, odd_table, per_column
 from tests.support import RULE_SCHEMA, assert_same_rows, index, lake_table, model_for, rows_of, rule_table
@@ -154,6 +155,31 @@ def test_lake_sql_survives_odd_names_and_large_sets(spark, store):
     assert spark.table("grown").where(rule.violation_condition_sql).count() == 1
 
 
+@pytest.mark.parametrize("left_out", [(), SET_RULES, (*SET_RULES, "matches_pattern")])
+def test_lake_rules_that_look_at_values_shapes_or_lengths(spark, store, left_out):
+    columns = {
+        "signs": ["a;", "b!", "b!", "cP", "dP", "dP", "\u00e9\u0663", "\U0001f600", "", None, None],
+        "large": [*map(str, range(1100)), "7"],
+        "empty": [None, None],
+        None: ["x", "y"],
+    }
+    lake = lake_table(spark, [("t", name, date(2025, 3, 1), texts) for name, texts in columns.items()])
+    model = model_for(*set(RULE_TYPES).difference(left_out))
+    expected = []
+    for name, texts in columns.items():
+        for rule in (rule for rule in brute_force.fit_all(texts) if rule["rule_type"] not in left_out):
+            if rule["rule_type"] in ROW_RULES:
+                evidence = sum(brute_force.violates(rule, text) for text in texts)
+            else:
+                repeated = sum(n > 1 for n in Counter(texts).values())
+                evidence = repeated if rule["rule_type"] == "values_are_unique" else 1
+            expected.append({**brute_force.check(rule, texts), "column_name": name, "sample_rows": min(evidence, 10)})
+    key = ("column_name", "rule_type")
+    rehearsed = suggest_for_lake(lake, model, store, rehearse=True).select(*key, "error_rate", "sample_rows")
+    assert_same_rows(rehearsed, [rule for rule in expected if rule["column_name"] is not None], *key)
+    assert_same_rows(store.table("suggestions").read().select(*key, "rho_num", "rho_text", "rho_set"), expected, *key)
+
+
 def test_any_number_of_row_rules_is_applied(spark):
     rules = rule_table(spark, [("id", "max_in_range", float(bound)) for bound in range(10_050)])
     table = local_table(spark, [(0,), (700,), (20_000,)], "id bigint")
