suggest_rules_lake: skip scans and lookups that add no rows

Symptom: Suggesting rules for 3.4 million lake cells read 21.3 million rows, in ten scans of the value counts.
Evidence: Median and mode scanned all 1.8 million counts twice for numbers among unparsed texts, where a lake has none, and the fit broadcast the wanted rule types anew for each of its passes.
Fix: The lake's profile is told that all columns are text, so Spark drops both scans. The fit takes the wanted rule types from the condensed counts, and tallies that only a rehearsal reads are taken only for one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1327 -> 1220 s, shuffle 2.83 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.23 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7401 -> 5799 s, shuffle 36.23 -> 29.08 GB, spill 3.48 -> 0.83 GB, read 21.97 -> 16.72 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 876 -> 876 MB; with hot keys, at 1 GB of input CPU 1273 -> 1170 s, shuffle 2.66 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.18 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -84,13 +84,14 @@ def profile_cells(cells: DataFrame, metrics: Sequence[Metric] = METRICS) -> Data
     return profile_counts(write_out(count_values(cells)), metrics)
 
 
-def profile_counts(counts: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+def profile_counts(counts: DataFrame, metrics: Sequence[Metric] = METRICS, *, all_text: bool = False) -> DataFrame:
     """Infer each column's type from its materialized counts, convert its values and take the metrics.
 
     Regexes and parsers run once per distinct value. Metrics are doubles, and null where they belong
-    to another type or are undefined or infinite.
+    to another type or are undefined or infinite. `all_text` says that every column is stored as a string,
+    as in a lake, which saves two scans.
     """
-    return _evaluate(_convert(counts), [*keys_of(counts), *TYPES], metrics)
+    return _evaluate(_convert(counts, all_text), [*keys_of(counts), *TYPES], metrics)
 
 
 def _tested(counts: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def _tested(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", f"{CELL_TESTS} AS tests").selectExpr("*", f"{number} AS number")
 
 
-def _convert(counts: DataFrame) -> DataFrame:
+def _convert(counts: DataFrame, all_text: bool = False) -> DataFrame:
     """Materialized counts in their columns' real types, each with its column's types and anchors."""
     keys = keys_of(counts)
     anchors = find_anchors(_tested(counts), [*keys, "kind"], "number", shared_tests("tests"))
@@ -112,7 +113,11 @@ def _convert(counts: DataFrame) -> DataFrame:
     marked = typed.selectExpr("*", "kind = 'string' AND target_type != 'string' AS parsed")
     # Only text that is parsed is stored and counted again: '007' and '7' have become one value.
     parsed = materialize(count_values(convert_cells(marked.where("parsed")).drop("layout")))
-    return retype_cells(marked.where("NOT parsed")).drop("layout").unionByName(parsed).drop("parsed")
+    unparsed = retype_cells(marked.where("NOT parsed")).drop("layout")
+    if all_text:
+        # Unparsed text is a string. As a constant, that lets Spark drop this scan from the steps that read numbers.
+        unparsed = unparsed.withColumn("semantic_dtype", F.lit("string"))
+    return unparsed.unionByName(parsed).drop("parsed")
 
 
 def _convert_slices(table: DataFrame, by: Sequence[str], count: Callable[..., DataFrame]) -> DataFrame:

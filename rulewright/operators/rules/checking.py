@@ -54,25 +54,37 @@ def count_ruled_values(cells: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def condense_for(counts: DataFrame, rules: DataFrame) -> DataFrame:
-    """`condense` each ruled column to what its rules look at: values for sets, shapes for a pattern, else lengths."""
-    keys = _shared_keys(counts, rules)
-    needs = {"reads_text": SET_RULES, "reads_shape": ["matches_pattern"], "needs_summary": SUMMARY_RULES}
-    flags = (F.bool_or(F.col("rule_type").isin(*rule_types)).alias(need) for need, rule_types in needs.items())
-    stand_in = f"CASE WHEN reads_text THEN text WHEN reads_shape THEN {shape_example('text')} END"
-    return condense(attach(counts, rules.groupBy(*keys).agg(*flags), keys), stand_in)
+    """`condense` each ruled column to what its rules look at: values for sets, shapes for a pattern, else lengths.
+
+    `wanted` lists the column's rule types that are fitted to these rows. The others are fitted by `summarize_ruled`.
+    """
+    keys, rule_type = _shared_keys(counts, rules), F.col("rule_type")
+    needs = rules.groupBy(*keys).agg(
+        F.bool_or(rule_type.isin(*SET_RULES)).alias("reads_text"),
+        F.bool_or(rule_type.isin(*SUMMARY_RULES)).alias("needs_summary"),
+        F.collect_set(F.when(~rule_type.isin(*SUMMARY_RULES), rule_type)).alias("wanted"),
+    )
+    stand_in = f"""
+        CASE WHEN reads_text THEN text
+             WHEN array_contains(wanted, 'matches_pattern') THEN {shape_example("text")} END"""
+    return condense(attach(counts, needs, keys), stand_in)
 
 
-def summarize_ruled(counts: DataFrame, condensed: DataFrame) -> DataFrame:
-    """One row per column in the result of `condense_for`, with the aggregates that fit and check its rules.
+def summarize_ruled(counts: DataFrame, condensed: DataFrame, *, for_checks: bool) -> DataFrame:
+    """The aggregates that rules are fitted to, for each column of `condense_for` that has such rules.
 
+    With `for_checks` the result is materialized, and also has the tallies of the other columns.
     Deviations are summed value by value. On condensed counts, their last digits would depend on the other rules.
     """
     keys = keys_of(counts)
     set_size = F.expr("sum(IF(reads_text, distinct_count, NULL))").alias("distinct_values")
     values = with_anchors(counts, keys, set_size, source=condensed.where("needs_summary"))
+    summary = summarize(values, keys, SUMMARY_RULES, **_TALLIES)
+    if not for_checks:
+        return summary
     tallies = (F.expr(sql).alias(name) for name, sql in _CONDENSED_TALLIES.items())
     others = condensed.where("NOT needs_summary").groupBy(*keys, "kind").agg(*tallies)
-    return summarize(values, keys, SUMMARY_RULES, **_TALLIES).unionByName(others, allowMissingColumns=True)
+    return materialize(summary.unionByName(others, allowMissingColumns=True))
 
 
 def check_counts(

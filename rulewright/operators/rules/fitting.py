@@ -58,10 +58,11 @@ def fit_selected(counts: DataFrame, selected: DataFrame, summary: DataFrame | No
 
     `fitted` is false for a pair that cannot be fitted. Values are ranked and shaped only for the
     columns that ask for such a rule. A `summary`, from `summarize` for all rule types, saves two passes.
+    Counts that already list the rule types to fit on them, as `wanted`, need no join.
     """
-    keys = keys_of(counts)
+    keys = keys_of(counts.drop("wanted"))
     wishes = selected.groupBy(*keys).agg(F.collect_set("rule_type").alias("wanted"))
-    chosen = attach(counts, wishes, keys)
+    chosen = counts if "wanted" in counts.columns else attach(counts, wishes, keys)
     parts = []
     for fitter, offered in _FITTERS.items():
         asking = chosen.where(f"arrays_overlap(wanted, {text_array(offered)})").drop("wanted")

@@ -26,11 +26,9 @@ log = logging.getLogger(__name__)
 _IS_LARGE_SET = f"coalesce(set_size, 0) > {MAX_LISTED_VALUES}"
 
 
-def choose_rules(
-    counts: DataFrame, model: Recommender, threshold: float = THRESHOLD, metrics: Sequence[Metric] = METRICS
-) -> DataFrame:
-    """Profile materialized counts, and keep each column's rule types whose confidence is above the threshold."""
-    return materialize(select_rules(profile_counts(counts, metrics).where("row_count > 0"), model, threshold))
+def choose_rules(profiles: DataFrame, model: Recommender, threshold: float = THRESHOLD) -> DataFrame:
+    """The rule types whose confidence is above the threshold, for each profiled column that has rows."""
+    return materialize(select_rules(profiles.where("row_count > 0"), model, threshold))
 
 
 def recommend(
@@ -52,7 +50,7 @@ def recommend(
     For `summary`, see `fit_selected`.
     """
     if selected is None:
-        selected = choose_rules(counts, model, threshold, metrics)
+        selected = choose_rules(profile_counts(counts, metrics), model, threshold)
     unfitted = {
         rule_type: f"IF(rule_type = '{rule_type}' AND NOT fitted, column_name, NULL)" for rule_type in RULE_TYPES
     }
@@ -131,14 +129,13 @@ def suggest_for_lake(
     SQL gives today. They are taken from the counts at hand, as no lake could afford a scan per rule.
     """
     counts = write_out(count_values(lake_cells(lake)))
-    selected = choose_rules(counts, model, threshold, metrics)
+    selected = choose_rules(profile_counts(counts, metrics, all_text=True), model, threshold)
     # Fitting and checking take several passes each, and most rules need only the lengths or shapes of texts.
     condensed = write_out(condense_for(counts, selected))
     ruled = condensed.select(*counts.columns)
-    summary = summarize_ruled(counts, condensed)
-    if rehearse:
-        summary = materialize(summary)
-    rules = as_rule_table(recommend(ruled, model, selected=selected, summary=summary), ruled, store)
+    summary = summarize_ruled(counts, condensed, for_checks=rehearse)
+    fitted = recommend(condensed.select(*counts.columns, "wanted"), model, selected=selected, summary=summary)
+    rules = as_rule_table(fitted, ruled, store)
     suggestions = store.table("suggestions").replace(export_lake_sql(rules, relation))
     if not rehearse:
         return suggestions

@@ -127,6 +127,16 @@ def test_lake_rules_are_fitted_and_rehearsed_from_two_scans_and_one_summary(expl
     assert sum("percentile(" in plan for plan in plans[scoring + 1 :]) == 1
 
 
+def test_lake_suggestions_skip_scans_and_joins_that_add_nothing(explain_all):
+    plans = explain_all(suggestions.suggest_rules_lake)
+    _, _, counts, *_ = folders_read(plans)
+    (scoring,) = (plan for plan in plans if "ArrowEvalPython" in plan)
+    (fitting,) = (plan for plan in plans if "WindowGroupLimit" in plan)
+    assert folders_read([scoring]) == [counts, counts]
+    assert len(re.findall(r"\) BroadcastExchange", fitting)) == 1
+    assert folders_read(plans).count(counts) == 6
+
+
 def test_counting_cells_combines_copies_before_the_shuffle(spark, samples):
     plan = plan_of(count_values(Dataset(spark, str(samples.folder)).lake_cells()))
     assert plan.index("partial_sum") < plan.index("Arguments: hashpartitioning")

@@ -1,12 +1,13 @@
 import pytest
 
-from rulewright.operators.profiling.cells import to_cells
+from rulewright.operators.profiling.cells import count_values, lake_cells, to_cells
 from rulewright.operators.profiling.metrics import BASE, Metric, metrics_named, placeholder_share
-from rulewright.operators.profiling.profiler import profile_long_text, profile_table
+from rulewright.operators.profiling.profiler import profile_counts, profile_long_text, profile_table
+from rulewright.sources.scratch import materialize
 from rulewright.sources.tables import local_table
 from tests import brute_force
 from tests.odd_table import NAN, odd_table, per_column
-from tests.support import assert_same_rows, index, rows_of, session_setting
+from tests.support import assert_same_rows, index, lake_table, rows_of, session_setting
 
 
 def by_column(profile):
@@ -114,3 +115,10 @@ def test_nested_values_are_counted_by_digest_with_their_shapes(spark):
     profile = profile_table(local_table(spark, zip(arrays), "numbers array<int>")).first()
     assert (profile.property_count, profile.unique_values_count, profile.top_value_counts) == (6, 5, 2)
     assert (profile.unique_pattern_count, profile.top_pattern_counts, profile.bottom_pattern_counts) == (3, 3, 1)
+
+
+def test_a_profile_of_odd_texts_is_the_same_if_they_are_declared_as_text(spark):
+    columns = {"words": ["a", "7", "", None], "numbers": ["007", "7", " ", "2.5"], "blank": [""], None: ["t", None]}
+    lake = lake_table(spark, [("t", name, None, texts * 2) for name, texts in columns.items()])
+    counts = materialize(count_values(lake_cells(lake)))
+    assert_same_rows(profile_counts(counts, all_text=True), rows_of(profile_counts(counts)), "column_name")
